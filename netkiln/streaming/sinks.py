@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from netkiln.runtime import materialize
 from netkiln.sources.commits import KeyedTable, list_commits
 
 
@@ -33,13 +34,8 @@ def write_batches(stream: DataFrame, output_at: str, write: Callable[[DataFrame,
     """Call ``write`` with the new or changed rows of each micro-batch and the tag to commit them under."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # Stateful operators only advance if the batch is computed, even when a replay has nothing to write.
-            batch.count()
-            write(batch, f"batch.{number}")
-        finally:
-            batch.unpersist()
+        # Stateful operators must run exactly once per batch, even when a replay has nothing left to write.
+        write(materialize(batch), f"batch.{number}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_at}/checkpoint")
     return writer.foreachBatch(handle)
