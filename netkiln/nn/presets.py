@@ -55,7 +55,7 @@ def linear_softmax(shape: tuple[int, ...] = DIGIT_SHAPE, classes: int = DIGIT_CL
     return NetworkSpec(shape, (Layer("dense", classes, activation="softmax"),), **_ADAM | settings)
 
 
-def mlp_regressor(inputs: int = 2, hidden: Sequence[int] = (2,), outputs: int = 1, **settings) -> NetworkSpec:
+def mlp_regressor(inputs: int = 2, hidden_widths: Sequence[int] = (2,), outputs: int = 1, **settings) -> NetworkSpec:
     """ReLU hidden layers and a linear output."""
-    layers = [Layer("dense", width, activation="relu") for width in hidden]
+    layers = [Layer("dense", width, activation="relu") for width in hidden_widths]
     return NetworkSpec((inputs,), (*layers, Layer("dense", outputs, activation="identity")), **settings)

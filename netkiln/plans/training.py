@@ -222,7 +222,7 @@ def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def xor_holdout_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a regressor wide enough to learn exclusive-or, and predict the held-out rows."""
     examples, held_out = inputs.dense_examples(spark, sf_dir), inputs.is_held_out("id")
-    spec = presets.mlp_regressor(inputs=2, hidden=(24,), updater="adam", learning_rate=0.05)
+    spec = presets.mlp_regressor(inputs=2, hidden_widths=(24,), updater="adam", learning_rate=0.05)
     schedule = Schedule(batch_size=32, max_rounds=10, min_workers=2, seed=SHUFFLE_SEED)
     untrained = fresh_model(spark, spec, presets.REGRESSOR_SEED)
     model = fit_network(examples.where(~held_out), untrained, schedule, min_rounds=20).model
@@ -241,7 +241,7 @@ def price_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     rows = materialize(spread_if_small(rows, table_path(sf_dir, "lineitem"), "id"))
     train = rows.where(F.col("split") == "train").withColumn("label", F.array("target"))
-    spec = presets.mlp_regressor(inputs=4, hidden=(16,), updater="adam", learning_rate=0.03)
+    spec = presets.mlp_regressor(inputs=4, hidden_widths=(16,), updater="adam", learning_rate=0.03)
     schedule = Schedule(batch_size=256, max_rounds=16, min_workers=4, seed=SHUFFLE_SEED)
     model = recipes.fit_standardized_regressor(train, spec, schedule, min_rounds=16)
     _save(spark, model)

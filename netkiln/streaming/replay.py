@@ -13,9 +13,10 @@ from netkiln.sources.tables import TABLES, scan_table, table_path
 from netkiln.streaming.sinks import StreamJob
 
 _BYTES_PER_TASK = 256 << 20
+_INPUT_BYTES_PER_STATE_PARTITION = 4 << 30
 
 # Beyond this much input, state is kept on disk in RocksDB rather than on the executors' heaps.
-_HEAP_STATE_INPUT_BYTES = 256 << 20
+HEAP_STATE_INPUT_BYTES = 256 << 20
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,15 +31,21 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", task_slots(spark) * _BYTES_PER_TASK).parquet(folder)
 
 
-def _session_sized_for(spark: SparkSession, input_bytes: int) -> SparkSession:
-    """A sibling session whose state store suits the input. A stream keeps both choices for its lifetime."""
+def stream_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling session with settings for one stream, which leaves those of the caller's session alone."""
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", max(task_slots(spark), input_bytes // (16 * _BYTES_PER_TASK)))
-    for name, value in ROCKSDB_STATE.items() if input_bytes > _HEAP_STATE_INPUT_BYTES else ():
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
 
+def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """A state store that suits the input. A stream keeps its kind and its partitions for life."""
+    partitions = max(task_slots(spark), input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
+    store = ROCKSDB_STATE if input_bytes > HEAP_STATE_INPUT_BYTES else {}
+    return store | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def replay_table(
     spark: SparkSession, folder: str, table: str, job: Callable[[DataFrame, str], StreamJob], increments: int = 3
 ) -> DataFrame:
@@ -47,7 +54,7 @@ def replay_table(
     The rows land in increments of no particular order. The job starts from its checkpoint for each and stops
     when it has caught up, as it would under a scheduler.
     """
-    session = _session_sized_for(spark, files.total_bytes(spark, table_path(folder, table)))
+    session = stream_session(spark, _state_settings(spark, files.total_bytes(spark, table_path(folder, table))))
     work = scratch_folder(spark, f"replay-{table}")
     increment = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(increments))
     files.make_folder(spark, f"{work}/landing")
