@@ -27,6 +27,7 @@ _ARGUMENTS = {
     "learning_rate": {"type": float, "help": "overrides the network's learning rate"},
     "plateau_decay": {"type": float, "help": "factor for the rate after an epoch whose loss did not fall"},
     "max_rounds": {"type": _positive, "help": "the most averaging rounds in an epoch"},
+    "max_batch_size": {"type": _positive, "help": "let minibatches grow to this once an epoch has its most rounds"},
     "min_workers": {"type": _positive, "help": "the fewest workers in a round; by default the task slots"},
     "min_count": {"type": _positive, "help": "words seen less often count as unknown"},
     "embedding": {"type": _positive, "help": "width of the embedding"},
@@ -60,14 +61,14 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, str]] = {
     "train-text": (
         text.train_text_classifier,
         "batch_size epochs corpus_at model_at words_at labels_at",
-        "reports_at max_rounds plateau_decay learning_rate min_count embedding hidden",
+        "reports_at max_rounds min_workers max_batch_size plateau_decay learning_rate min_count embedding hidden",
     ),
     "score-texts": (text.score_texts, "model_at words_at labels_at texts_at predictions_at", "network"),
     "export-images": (images.export_images, "files_at sets_at", "batch_size seed overwrite"),
     "train-images": (
         images.train_image_classifier,
         "images_at epochs model_at batch_size",
-        "reports_at max_rounds plateau_decay learning_rate",
+        "reports_at max_rounds min_workers plateau_decay learning_rate",
     ),
     "train-images-with-test": (
         images.train_with_test_set,

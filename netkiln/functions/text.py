@@ -15,14 +15,14 @@ _DELETED = r"\p{P}\p{N}"
 _SEPARATORS = r" \t\r\n\f"
 
 
-def normalize_text(text: ColumnLike, strip_pattern: str = f"[{_DELETED}]+") -> Column:
+def normalize_text(text: ColumnLike, strip_pattern: str = f"[{_DELETED}]") -> Column:
     """Delete what matches ``strip_pattern`` and lower-case the rest."""
     stripped = F.regexp_replace(text, strip_pattern, "")
     # The root collation keeps lower-casing independent of the executor's locale.
     return F.collate(F.lower(F.collate(stripped, "UNICODE")), "UTF8_BINARY")
 
 
-def tokenize(text: ColumnLike, separator_pattern: str = f"[{_SEPARATORS}]+") -> Column:
+def tokenize(text: ColumnLike, separator_pattern: str = f"[{_SEPARATORS}]") -> Column:
     """Split text into non-empty tokens. A null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator_pattern), "")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from netkiln.nn.model import Model, fresh_model
 from netkiln.operators.examples import dense_status
 from netkiln.operators.parameters import model_summary
 from netkiln.operators.scoring import predict_values
-from netkiln.runtime import materialize, small_table
+from netkiln.runtime import concurrently, materialize, small_table
 from netkiln.sources.commits import quarantine, read_table, write_table
 from netkiln.sources.examples import require_columns
 from netkiln.sources.models import load_model, save_model, weights_table
 from netkiln.sources.tables import TABLES, spread_if_small
-from netkiln.training.descent import Blocks, descend, full_gradients
+from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
+from netkiln.training.fit import fit_network
 from netkiln.training.recipes import fit_mlp_regressor
+from netkiln.training.shares import Schedule
 
 _ROW_COLUMNS = {"row_id": "bigint", "features": "array<double>", "targets": "array<double>"}
 
@@ -54,7 +57,7 @@ def fit_regressor(
         start = load_model(spark, start_at, network)
     else:
         start = fresh_model(spark, presets.mlp_regressor(**layout), presets.REGRESSOR_SEED)
-    model = Model(start.network.with_settings(updater="sgd", learning_rate=learning_rate, l2=0.0))
+    model = Model(with_plain_descent(start.network, learning_rate))
     rows = read_table(spark, rows_at)
     require_columns(rows, _ROW_COLUMNS, rows_at)
     distinct = spread_if_small(rows.select(*_ROW_COLUMNS).dropDuplicates(["row_id"]), rows_at, "row_id")
@@ -82,7 +85,7 @@ def sweep_learning_rates(
     if not train_blocks.count or not test_blocks.count:
         return small_table(train.sparkSession, [], schema)
     candidates = [(name, rate) for rate in sorted(rates) for name in starts]
-    untrained = [starts[name].network.with_settings(updater="sgd", learning_rate=rate, l2=0.0) for name, rate in candidates]
+    untrained = [with_plain_descent(starts[name].network, rate) for name, rate in candidates]
     trained = [descent.network for descent in descend(train_blocks, untrained, steps)]
     train_losses, test_losses = (
         [slope.loss for slope in full_gradients(blocks, trained)] for blocks in (train_blocks, test_blocks)
@@ -90,3 +93,20 @@ def sweep_learning_rates(
     best = int(np.argmin(np.nan_to_num(test_losses, nan=np.inf)))
     results = [(*candidates[i], train_losses[i], test_losses[i], i == best) for i in range(len(candidates))]
     return small_table(train.sparkSession, results, schema)
+
+
+def sweep_averaging_frequencies(
+    examples: DataFrame, start: Model, frequencies: Sequence[int], batch_size: int = 32
+) -> DataFrame:
+    """Train for an epoch at each averaging frequency, and give the rounds that it took and the final loss.
+
+    Rarer averaging gets fewer rounds, so that all variants take equally many steps one after another.
+    """
+    spark, examples, steps = examples.sparkSession, materialize(examples), max(frequencies)
+    blocks, results = Blocks(examples.select("features", "label")), []
+    if blocks.count:
+        schedules = (Schedule(batch_size, frequency, max_rounds=steps // frequency) for frequency in frequencies)
+        fits = concurrently(spark, *(partial(fit_network, examples, start, schedule) for schedule in schedules))
+        slopes = full_gradients(blocks, [fit.model.network for fit in fits])
+        results = [(frequency, len(fit.rounds), slope.loss) for frequency, fit, slope in zip(frequencies, fits, slopes)]
+    return small_table(spark, results, "frequency int, rounds int, loss double")

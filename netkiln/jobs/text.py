@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netkiln.functions.text import words
+from netkiln.functions.text import Analyzer, words
 from netkiln.jobs.settings import job_schedule, reports_for
 from netkiln.operators.corpus import labeled_examples, max_sequence_length, rejected_lines
 from netkiln.operators.evaluation import accuracy, confusion_matrix
 from netkiln.operators.losses import epoch_losses
 from netkiln.operators.scoring import TextClassifier, predict_text
-from netkiln.operators.vocabulary import build_vocabulary, label_vocabulary, vocabulary_size
-from netkiln.runtime import materialize
-from netkiln.sources.commits import KeyedTable, list_commits, quarantine, read_table, write_table
+from netkiln.operators.vocabulary import build_vocabularies, vocabulary_size
+from netkiln.runtime import materialize, union_all
+from netkiln.sources.commits import KeyedTable, last_commit, quarantine, read_table, write_table
 from netkiln.sources.corpus import read_corpus_lines
 from netkiln.sources.examples import require_columns
 from netkiln.sources.models import classifier_locations, load_text_classifier, save_text_classifier
@@ -24,9 +24,9 @@ from netkiln.training.recipes import fit_text_classifier, new_text_classifier, u
 from netkiln.training.shares import Schedule
 
 
-def text_examples(lines: DataFrame) -> DataFrame:
+def text_examples(lines: DataFrame, analyzer: Analyzer | None = None) -> DataFrame:
     """The examples among numbered lines, as ``id``, ``label`` and ``tokens``."""
-    return labeled_examples(lines).select(F.col("line_id").alias("id"), "label", "tokens")
+    return labeled_examples(lines, analyzer).select(F.col("line_id").alias("id"), "label", "tokens")
 
 
 def train_text_classifier(
@@ -39,7 +39,11 @@ def train_text_classifier(
     labels_at: str,
     reports_at: str | None = None,
     max_rounds: int | None = None,
+    min_workers: int | None = None,
+    max_batch_size: int | None = None,
     plateau_decay: float | None = None,
+    analyzer: Analyzer | None = None,
+    min_count: int = 1,
     **network,
 ) -> DataFrame:
     """Train from a folder of labelled lines, and save the model and both vocabularies in place of earlier ones.
@@ -47,13 +51,15 @@ def train_text_classifier(
     Returns the corpus's dimensions and the training accuracy after each epoch. Unusable lines and the loss of
     every iteration go to ``reports_at``. ``network`` overrides settings of the ``text_lstm`` preset.
     """
-    schedule, reports_at = job_schedule(spark, batch_size, epochs, max_rounds), reports_at or reports_for(model_at)
+    limits = {"max_rounds": max_rounds, "min_workers": min_workers, "max_batch_size": max_batch_size}
+    schedule = job_schedule(spark, batch_size, epochs, by_length=True, **limits)
+    reports_at = reports_at or reports_for(model_at)
     lines = read_corpus_lines(spark, corpus_at)
     quarantine(rejected_lines(lines), f"{reports_at}/quarantine")
-    examples = materialize(text_examples(lines))
+    examples = materialize(text_examples(lines, analyzer))
     classifier, fit = fit_text_classifier(
         examples,
-        new_text_classifier(examples, **network),
+        new_text_classifier(examples, min_count, **network),
         schedule,
         evaluate=True,
         epochs=epochs,
@@ -87,9 +93,8 @@ def train_restartably(
     saved in the same folder. Returns the examples, loss and training accuracy of each finished epoch.
     """
     spark, vocabularies_at = examples.sparkSession, f"{folder}/vocabularies"
-    if not list_commits(spark, vocabularies_at):
-        both = to_stored(build_vocabulary(examples)).unionByName(to_stored(label_vocabulary(examples)))
-        write_table(both, vocabularies_at, overwrite=True)
+    if not last_commit(spark, vocabularies_at):
+        write_table(union_all(map(to_stored, build_vocabularies(examples))), vocabularies_at, overwrite=True)
     stored = read_table(spark, vocabularies_at)
     untrained = untrained_text_classifier(from_stored(stored, "word"), from_stored(stored, "label"), **network)
     log = TrainingLog(spark, f"{folder}/log", checkpoint_every)
@@ -110,15 +115,20 @@ def score_texts(
     texts_at: str,
     predictions_at: str,
     network: str | None = None,
+    analyzer: Analyzer | None = None,
 ) -> DataFrame:
-    """Label a table of ``text_id`` and ``body``, upsert the predictions by id, and return that table."""
+    """Label a table of ``text_id`` and ``body``, upsert the predictions by id, and return that table.
+
+    A model that was trained with an ``analyzer`` needs the same one here.
+    """
     classifier = load_text_classifier(spark, model_at, words_at, labels_at, network)
     texts = read_table(spark, texts_at)
     require_columns(texts, {"text_id": "bigint", "body": "string"}, texts_at)
     distinct = spread_if_small(texts.select("text_id", "body").dropDuplicates(["text_id"]), texts_at, "text_id")
-    tokenized = distinct.select("text_id", words("body").alias("tokens")).withColumn("n_tokens", F.size("tokens"))
+    tokenized = distinct.select("text_id", (analyzer or words)("body").alias("tokens"))
+    scored = predict_text(classifier, tokenized.withColumn("n_tokens", F.size("tokens")))
     predictions = KeyedTable(spark, predictions_at, ["text_id"])
-    predictions.upsert(predict_text(classifier, tokenized).select("text_id", "n_tokens", "prediction", "confidence"))
+    predictions.upsert(scored.select("text_id", "n_tokens", "prediction", "confidence"))
     return predictions.read()
 
 

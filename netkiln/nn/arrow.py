@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
 
 import numpy as np
 import pyarrow as pa
 
 from netkiln.functions.images import MAX_PIXEL
 from netkiln.nn.layers import Sequences
-from netkiln.nn.network import Inputs
+from netkiln.nn.network import Inputs, Network
 from netkiln.nn.spec import NetworkSpec
 
 # How much a task puts through a network at once when the cut is free: images, or else layer outputs.
-_IMAGES_AT_ONCE = 32
+_IMAGES_AT_ONCE = 64
 _DENSE_VALUES_AT_ONCE = 1 << 15
-_SEQUENCE_VALUES_AT_ONCE = 1 << 23
-_SEQUENCES_AT_ONCE = 512
+_SEQUENCE_VALUES_AT_ONCE = 1 << 22
+_SEQUENCES_AT_ONCE = 1024
 
 
 def binary_from_matrix(matrix: np.ndarray) -> pa.Array:
@@ -68,21 +68,35 @@ def renumber_tokens(sequences: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return distinct, pa.ListArray.from_arrays(offsets, positions, mask=sequences.is_null())
 
 
-def working_batches(spec: NetworkSpec, features: pa.Array) -> Iterator[np.ndarray]:
+def working_batches(spec: NetworkSpec, features: pa.Array) -> list[np.ndarray]:
     """Cut the positions of the non-null rows into batches of bounded memory. Sequences go by length."""
-    present = np.flatnonzero(features.is_valid().to_numpy(zero_copy_only=False))
+    present = np.flatnonzero(features.is_valid()) if features.null_count else np.arange(len(features))
     widest = max(layer.n_out or 0 for layer in spec.layers)
     if spec.reads_sequences:
-        lengths = features.value_lengths().fill_null(0).to_numpy()
+        lengths = np.diff(features.offsets)
         present = present[np.argsort(lengths[present], kind="stable")]
         load = np.maximum(lengths[present] * (widest / _SEQUENCE_VALUES_AT_ONCE), 1 / _SEQUENCES_AT_ONCE)
-        cuts = np.flatnonzero(np.diff(np.ceil(np.cumsum(load)))) + 1
+        starts = np.flatnonzero(np.diff(np.ceil(np.cumsum(load)), prepend=0))
     else:
         size = _IMAGES_AT_ONCE if len(spec.input_shape) > 1 else max(_IMAGES_AT_ONCE, _DENSE_VALUES_AT_ONCE // widest)
-        cuts = np.arange(size, len(present), size)
-    return iter(np.split(present, cuts) if len(present) else [])
+        starts = range(0, len(present), size)
+    return [present[start:stop] for start, stop in itertools.pairwise([*starts, len(present)])]
 
 
 def take_rows(column: pa.Array, rows: np.ndarray) -> pa.Array:
     """The given rows of a column, without a copy if they are consecutive."""
-    return column.slice(rows[0], len(rows)) if (np.diff(rows) == 1).all() else column.take(rows)
+    return column.slice(rows[0], len(rows)) if (rows[1:] - rows[:-1] == 1).all() else column.take(rows)
+
+
+def batch_gradient(network: Network, features: pa.Array, labels: pa.Array) -> tuple[float, np.ndarray]:
+    """``Network.gradient`` for a non-empty batch of any size, which is worked through in bounded pieces."""
+    spec, pieces = network.spec, working_batches(network.spec, features)
+    if len(pieces) == 1:
+        return network.gradient(network_inputs(spec, features), network_targets(spec, labels))
+    mean_loss, mean_gradient = 0.0, np.zeros(spec.n_weights, spec.dtype)
+    for rows in pieces:
+        inputs = network_inputs(spec, take_rows(features, rows))
+        loss, gradient = network.gradient(inputs, network_targets(spec, take_rows(labels, rows)))
+        mean_loss += len(rows) / len(labels) * loss
+        mean_gradient += len(rows) / len(labels) * gradient
+    return mean_loss, mean_gradient

@@ -16,8 +16,9 @@ from netkiln.nn.spec import Layer
 
 Tensors = dict[str, np.ndarray]
 
-# Gradients fade over long sequences, and CPUs compute many times slower once values turn subnormal.
-_NEGLIGIBLE = {np.dtype("float32"): 1e-18, np.dtype("float64"): 1e-150}
+# Cells and gradients fade over long sequences, and CPUs compute many times slower once values turn subnormal.
+# Adding this amount, which is far below rounding error for any value that matters, keeps them from getting there.
+_NEGLIGIBLE = {np.dtype("float32"): 1e-15, np.dtype("float64"): 1e-100}
 
 
 class Sequences(NamedTuple):
@@ -140,7 +141,7 @@ def lstm(layer: Layer, weights: Tensors, x: Sequences, mode: Pass):
     # With few sequences left, BLAS is about three times faster when the large matrix is the left factor.
     recurrent_t = np.ascontiguousarray(recurrent.T)
     hidden = np.zeros((len(order), width), projected.dtype)
-    cell, tape = np.zeros_like(hidden), []
+    cell, tape, negligible = np.zeros_like(hidden), [], _NEGLIGIBLE[hidden.dtype]
     for position, n in enumerate(running):
         ids, before = x.ids[starts[:n] + position], cell[:n]
         z = projected[ids]
@@ -148,7 +149,7 @@ def lstm(layer: Layer, weights: Tensors, x: Sequences, mode: Pass):
         z = z.reshape(n, 4, width)
         gates = _sigmoid(z[:, :2] + peepholes[:2] * before[:, None])
         candidate = activate(z[:, 2])
-        cell = gates[:, 0] * candidate + gates[:, 1] * before
+        cell = gates[:, 0] * candidate + gates[:, 1] * before + negligible
         emit = _sigmoid(z[:, 3] + peepholes[2] * cell)
         np.multiply(emit, activate(cell), out=hidden[:n])
         if mode.training:
@@ -166,17 +167,16 @@ def lstm(layer: Layer, weights: Tensors, x: Sequences, mode: Pass):
         into_cell = emit * slope(squashed) + d_z[:, 3] * peepholes[2]
         along_cell = keep + d_z[:, 0] * peepholes[0] + d_z[:, 1] * peepholes[1]
 
-        carried = np.stack([d_y.T[order], np.zeros_like(hidden)])
-        stop, negligible = len(ids), _NEGLIGIBLE[cell.dtype]
+        d_hiddens, d_cells, stop = d_y.T[order], np.zeros_like(hidden), len(ids)
         for n in reversed(running):
             at, stop = slice(stop - n, stop), stop - n
-            d_hidden, d_cell = live = carried[:, :n]
-            live *= np.abs(live) > negligible
-            d_cell += d_hidden * into_cell[at]
-            d_z[at, 3] *= d_hidden
-            d_z[at, :3] *= d_cell[:, None]
+            d_hidden, d_cell, d_gates = d_hiddens[:n], d_cells[:n], d_z[at]
+            d_cell += d_hidden * into_cell[at] + negligible
+            d_gates[:, 3] *= d_hidden
+            d_gates[:, :3] *= d_cell[:, None]
+            d_gates += negligible
             d_cell *= along_cell[at]
-            d_hidden[:] = (recurrent @ d_z[at].reshape(n, -1).T).T
+            d_hidden[:] = (recurrent @ d_gates.reshape(n, -1).T).T
 
         gradients["p"][:2] = np.einsum("tgw,tw->gw", d_z[:, :2], before)
         gradients["p"][2] = np.einsum("tw,tw->w", d_z[:, 3], cell)

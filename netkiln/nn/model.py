@@ -198,7 +198,8 @@ def map_with_embedding_rows(
     """
     requests = grouped.select(F.col("_group").alias("_for"), F.explode(token_ids).alias("token_id")).distinct()
     states = embedding.rows.select("token_id", embedding_state(body.value.spec).alias("state"))
-    deliveries = requests.join(states, "token_id").repartitionById(groups, "_for").groupBy("_for")
+    # Spark cannot estimate the size of freshly drawn rows, so it must not be left to choose a broadcast.
+    deliveries = requests.hint("shuffle_hash").join(states, "token_id").repartitionById(groups, "_for").groupBy("_for")
 
     def run(table: pa.Table, rows: pa.Table) -> pa.Table:
         task_model = TaskModel(body.value, *_embedding_rows(rows, body.value.spec))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.functions.columns import ColumnLike, as_column
-from netkiln.functions.text import has_words, words
+from netkiln.functions.text import Analyzer, has_words, words
 
 
 def _fields(line: ColumnLike) -> Column:
@@ -42,14 +42,16 @@ def parse_labeled_lines(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     return kept.withColumns({"label": F.get(fields, 0), "text": F.get(fields, 1)}).drop("line")
 
 
-def labeled_examples(lines: DataFrame) -> DataFrame:
+def labeled_examples(lines: DataFrame, analyzer: Analyzer | None = None) -> DataFrame:
     """The lines whose label and text both have words, with ``written_label``, ``label``, ``text`` and ``tokens``.
 
-    ``label`` is the first word of the written label, so that ``POS`` and ``pos.`` are one class.
+    ``label`` is the first word of the written label, so that ``POS`` and ``pos.`` are one class. With an
+    ``analyzer``, it makes the tokens, and lines for which it makes none are left out as well.
     """
     parsed = parse_labeled_lines(lines.where(line_defect().isNull()), on_error="drop")
-    cleaned = {"label": F.get(words("written_label"), 0), "tokens": words("text")}
-    return parsed.withColumnRenamed("label", "written_label").withColumns(cleaned)
+    cleaned = {"label": F.get(words("written_label"), 0), "tokens": (analyzer or words)("text")}
+    examples = parsed.withColumnRenamed("label", "written_label").withColumns(cleaned)
+    return examples.where(F.size("tokens") > 0) if analyzer else examples
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

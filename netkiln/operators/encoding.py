@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,12 @@ def _broadcast_lookup(table: DataFrame, default: int, tokens: str) -> Column:
     entries = table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
 
     def look_up(texts: pa.Array) -> pa.Array:
-        places = pc.index_in(texts.flatten(), value_set=entries.value["token"])
-        values = entries.value["_value"].take(places).fill_null(default).combine_chunks()
+        # The batch's distinct tokens are hashed and the entries probe them, since there are far fewer of those.
+        batch, listed = pc.dictionary_encode(texts.flatten()), entries.value
+        places = pc.index_in(listed["token"], value_set=batch.dictionary)
+        found = np.full(len(batch.dictionary), default, np.int32)
+        found[places.drop_null().to_numpy()] = listed["_value"].filter(places.is_valid()).to_numpy()
+        values = found[batch.indices.to_numpy()]
         return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), values)
 
     return F.arrow_udf(look_up, "array<int>")(tokens)

@@ -120,12 +120,14 @@ def best_epoch(scored: DataFrame) -> DataFrame:
 def worst_mistakes(scored: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most confident wrong predictions of each run's final epoch, ranked by ``place``.
 
-    Spark applies the rank limit before the shuffle too, so a huge run sends ``count`` rows per task and epoch.
+    Repeated rows count once; only the mistakes are shuffled for that. Spark applies the rank limit before the
+    next shuffle too, so a huge run sends ``count`` rows per task and epoch.
     """
     usable = scored.where(F.col("prediction").isNotNull())
     final_epochs = usable.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
     by_confidence = Window.partitionBy("run_id", "epoch").orderBy(F.desc("confidence"), "example_id")
-    ranked = usable.where(~_is_correct()).withColumn("place", F.row_number().over(by_confidence))
+    mistakes = usable.where(~_is_correct()).dropDuplicates(["run_id", "epoch", "example_id"])
+    ranked = mistakes.withColumn("place", F.row_number().over(by_confidence))
     worst = ranked.where(F.col("place") <= count).join(final_epochs, ["run_id", "epoch"], "left_semi")
     return worst.select("run_id", "place", "epoch", "example_id", "label", "prediction", "confidence")
 

@@ -63,17 +63,21 @@ def with_lookback(
     order_by: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    block_bits: int = 12,
+    block_bits: Sequence[int] = (8, 20),
 ) -> DataFrame:
     """Add window columns that look at most ``depth`` rows back within a group of any size.
 
     Each group is cut into blocks of its first order column, an integer. Rows deep inside a block see all
     they need there. Only the first ``depth`` rows of a block look further, and what they see lies within
-    ``depth`` rows of some block's edge, so the window over the whole group gets just those edge rows.
+    ``depth`` rows of some block's edge. So just those edge rows go on to the next, coarser blocks, and at
+    last to one window per group. No window then holds more than a few thousand times ``depth`` rows.
     """
-    in_block = Window.partitionBy(*group, F.shiftright(order_by[0], block_bits)).orderBy(*order_by)
-    marks = {"_head": F.row_number().over(in_block) <= depth, "_tail": F.lead(F.lit(1), depth).over(in_block).isNull()}
-    marked = df.withColumns(marks | columns(in_block))
-    edges = marked.where(F.col("_head") | F.col("_tail"))
-    heads = edges.withColumns(columns(Window.partitionBy(*group).orderBy(*order_by))).where("_head")
-    return marked.where(~F.col("_head")).unionByName(heads).drop(*marks)
+    if not block_bits:
+        return df.withColumns(columns(Window.partitionBy(*group).orderBy(*order_by)))
+    bits, *coarser = block_bits
+    block = Window.partitionBy(*group, F.shiftright(order_by[0], bits)).orderBy(*order_by)
+    head, tail = f"_head_{bits}", f"_tail_{bits}"
+    marks = {head: F.row_number().over(block) <= depth, tail: F.lead(F.lit(1), depth).over(block).isNull()}
+    marked = df.withColumns(marks | columns(block))
+    edges = with_lookback(marked.where(F.col(head) | F.col(tail)), group, order_by, depth, columns, coarser)
+    return marked.where(~F.col(head)).unionByName(edges.where(head)).drop(*marks)

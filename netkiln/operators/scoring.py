@@ -73,7 +73,8 @@ def _can_inline(spec: NetworkSpec) -> bool:
 
 def _with_inline_outputs(network: Network, df: DataFrame, features: str, output: str) -> DataFrame:
     """One projection per layer, so that the whole network runs in generated code."""
-    columns, units = df.columns, [f"coalesce(`{features}`[{index}], 0D)" for index in range(network.spec.input_shape[0])]
+    inputs = {f"_input_{i}": F.zeroifnull(F.get(features, i)) for i in range(network.spec.input_shape[0])}
+    columns, df, units = df.columns, df.withColumns(inputs), list(inputs)
     for index, (layer, tensors) in enumerate(zip(network.spec.layers, network.by_layer(network.weights))):
         computed = {}
         for unit, (weights, bias) in enumerate(zip(tensors["w"].T.tolist(), tensors["b"].tolist())):

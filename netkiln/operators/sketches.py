@@ -1,4 +1,4 @@
-"""One-pass estimates from mergeable sketches, which shuffle kilobytes per task however large the input is."""
+"""One-pass estimates from mergeable sketches, which shuffle a fixed amount per task however large the input is."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netkiln.runtime import materialize, task_slots
+
+# The sketches of all tasks are first merged in this many lanes, so that no task has to merge them all.
+_MERGE_LANES = 512
+
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_BITS = 15
 
@@ -15,6 +20,10 @@ _HLL_BITS = 15
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def _lane() -> Column:
+    return F.spark_partition_id() % _MERGE_LANES
+
+
 def distinct_ngram_estimates(df: DataFrame, longest: int, tokens: str = "tokens") -> DataFrame:
     """For each ``n`` up to ``longest``, the exact ``occurrences`` of n-grams and their ``distinct_estimate``.
 
@@ -22,36 +31,47 @@ def distinct_ngram_estimates(df: DataFrame, longest: int, tokens: str = "tokens"
     """
     names = [f"token_{offset}" for offset in range(longest)]
     shifted = df.select(*(F.slice(tokens, start, F.size(tokens)).alias(name) for start, name in enumerate(names, 1)))
-    runs = shifted.select(F.inline(F.arrays_zip(*names)))
+    runs = shifted.withColumn("lane", _lane()).select("lane", F.inline(F.arrays_zip(*names)))
 
-    def figures(n: int) -> Column:
+    def sketch(n: int) -> Column:
         gram = F.when(F.col(names[n - 1]).isNotNull(), F.xxhash64(*names[:n]))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(gram, _HLL_BITS))
-        return F.struct(
-            F.lit(n).alias("n"), F.count(names[n - 1]).alias("occurrences"), estimate.alias("distinct_estimate")
-        )
+        return F.struct(F.count(names[n - 1]).alias("grams"), F.hll_sketch_agg(gram, _HLL_BITS).alias("sketch"))
 
-    return runs.agg(F.array(*map(figures, range(1, longest + 1))).alias("figures")).select(F.inline("figures"))
+    def figures(n: int) -> Column:
+        occurrences = F.zeroifnull(F.sum(f"of_{n}.grams")).alias("occurrences")
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"of_{n}.sketch")).alias("distinct_estimate")
+        return F.struct(F.lit(n).alias("n"), occurrences, estimate)
+
+    lengths = range(1, longest + 1)
+    lanes = runs.groupBy("lane").agg(*(sketch(n).alias(f"of_{n}") for n in lengths))
+    return lanes.agg(F.array(*map(figures, lengths)).alias("figures")).select(F.inline("figures"))
 
 
 def frequent_tokens(df: DataFrame, share: float, tokens: str = "tokens") -> DataFrame:
     """Every token that makes up ``share`` of all ``n_tokens``, and none with less than half of that.
 
-    The sketch is sized so that ``freq_estimate`` errs by at most a quarter of the share.
+    Each lane reports its top tokens, and those are added up. The sketch and the cut at the top each err by
+    at most an eighth of the share, so ``freq_estimate`` errs by at most a quarter of it.
     """
-    counters = math.ceil(4 * _FREQUENT_ITEMS_ERROR / share)
-    top = F.call_function("approx_top_k", F.col("token"), F.lit(math.ceil(2 / share)), F.lit(counters))
-    occurrences = df.select(F.explode_outer(tokens).alias("token")).where(F.col("token").isNotNull())
-    sketched = occurrences.agg(top.alias("top"), F.count("*").alias("n_tokens"))
-    candidates = sketched.select(F.inline("top").alias("token", "freq_estimate"), "n_tokens")
+    reported, counters = math.ceil(8 / share), math.ceil(8 * _FREQUENT_ITEMS_ERROR / share)
+    top = F.call_function("approx_top_k", "token", F.lit(reported), F.lit(counters))
+    occurrences = df.withColumn("lane", _lane()).select("lane", F.explode_outer(tokens).alias("token")).dropna()
+    lanes = materialize(occurrences.groupBy("lane").agg(top.alias("top"), F.count("*").alias("n_tokens")))
+    estimates = lanes.select(F.inline("top").alias("token", "freq")).groupBy("token")
+    total = lanes.agg(F.sum("n_tokens")).scalar()
+    candidates = estimates.agg(F.sum("freq").alias("freq_estimate")).withColumn("n_tokens", total)
     return candidates.where(F.col("freq_estimate") >= 0.75 * share * F.col("n_tokens"))
 
 
 def percentile_estimates(
     df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], count: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """One row per group and ``pct``: the group's exact size as ``count``, and one of its values near that rank."""
+    """One row per group and ``pct``: the group's exact size as ``count``, and one of its values near that rank.
+
+    Spark merges all of a group's summaries in one task, so their number is tied to the cluster, not to the data.
+    """
     found = F.percentile_approx(value, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    groups = df.groupBy(*by).agg(F.count(value).alias(count), found.alias(value))
+    bounded = df.coalesce(4 * task_slots(df.sparkSession))
+    groups = bounded.groupBy(*by).agg(F.count(value).alias(count), found.alias(value))
     rows = groups.select(*by, count, F.inline(F.arrays_zip(F.lit(list(percents)), value)).alias("pct", value))
     return rows.select(*by, "pct", count, value)

@@ -7,6 +7,7 @@ A word vocabulary has the columns ``token``, ``freq`` and ``token_id``; a label
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from netkiln.functions.text import words
 from netkiln.operators.encoding import FIRST_WORD_ID, look_up_tokens
 from netkiln.operators.numbering import with_row_index
-from netkiln.runtime import materialize
+from netkiln.runtime import concurrently, materialize
 
 
 def token_counts(df: DataFrame, tokens: str = "tokens") -> DataFrame:
@@ -45,12 +46,8 @@ def filter_rare_tokens(counts: DataFrame, min_count: int = 1) -> DataFrame:
     return counts.where(F.col("freq") >= min_count)
 
 
-def _by_frequency(entry: str) -> list[Column]:
-    return [F.desc("freq"), F.col(entry)]
-
-
 def _index(counts: DataFrame, entry: str, first_id: int) -> DataFrame:
-    numbered = with_row_index(counts, _by_frequency(entry))
+    numbered = with_row_index(counts, [F.desc("freq"), entry])
     return numbered.select(entry, "freq", (F.col("row_index") + first_id).cast("int").alias(f"{entry}_id"))
 
 
@@ -58,10 +55,8 @@ def build_vocabulary(
     df: DataFrame, min_count: int = 1, max_size: int | None = None, tokens: str = "tokens"
 ) -> DataFrame:
     """Index the tokens that occur ``min_count`` times, by falling frequency and then in code point order."""
-    counts = filter_rare_tokens(token_counts(df, tokens), min_count)
-    if max_size is not None:
-        counts = counts.orderBy(*_by_frequency("token")).limit(max_size)
-    return _index(counts, "token", FIRST_WORD_ID)
+    indexed = _index(filter_rare_tokens(token_counts(df, tokens), min_count), "token", FIRST_WORD_ID)
+    return indexed if max_size is None else indexed.where(F.col("token_id") < FIRST_WORD_ID + max_size)
 
 
 def label_vocabulary(df: DataFrame, first_token: bool = False, label: str = "label") -> DataFrame:
@@ -70,6 +65,12 @@ def label_vocabulary(df: DataFrame, first_token: bool = False, label: str = "lab
     return _index(label_counts(df.select(name.alias("label"))), "label", 0)
 
 
+def build_vocabularies(examples: DataFrame, min_count: int = 1, max_size: int | None = None) -> list[DataFrame]:
+    """The word and the label vocabulary of rows with ``tokens`` and ``label``."""
+    builders = partial(build_vocabulary, examples, min_count, max_size), partial(label_vocabulary, examples)
+    return concurrently(examples.sparkSession, *builders)
+
+
 def vocabulary_size(vocabulary: DataFrame) -> int:
     """The number of entries, without the reserved ids."""
     return vocabulary.count()

@@ -14,9 +14,13 @@ def _distinct(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return without_repeats(scan_table(spark, sf_dir, name), name)
 
 
+def _scored_with_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return evaluation.with_predictions(scan_table(spark, sf_dir, "eval_outputs"))
+
+
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outputs are reduced to a few numbers first, so removing repeats does not shuffle the lists."""
-    return without_repeats(evaluation.with_predictions(scan_table(spark, sf_dir, "eval_outputs")), "eval_outputs")
+    return without_repeats(_scored_with_repeats(spark, sf_dir), "eval_outputs")
 
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,12 +45,12 @@ def best_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def worst_mistakes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most confident wrong predictions of each run's final epoch, for inspection."""
-    return evaluation.worst_mistakes(_scored(spark, sf_dir), count=10)
+    return evaluation.worst_mistakes(_scored_with_repeats(spark, sf_dir), count=10)
 
 
 def prediction_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The examples that each epoch gets newly right or newly wrong, to see whether training has settled."""
-    return evaluation.prediction_changes(evaluation.with_predictions(scan_table(spark, sf_dir, "eval_outputs")))
+    return evaluation.prediction_changes(_scored_with_repeats(spark, sf_dir))
 
 
 def loss_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,6 +68,11 @@ def diverged_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return losses.diverged_runs(scan_table(spark, sf_dir, "step_losses"), scan_table(spark, sf_dir, "weight_snapshots"))
 
 
+def worker_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each worker's examples per second in each run, to find the slow ones that every round has to wait for."""
+    return losses.worker_throughput(_distinct(spark, sf_dir, "step_losses"))
+
+
 def parameter_averaging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The workers' weights and updater state of each round merged, plainly and weighted by examples."""
     return parameters.average_parameters(_distinct(spark, sf_dir, "worker_params"))

@@ -89,6 +89,16 @@ qualifying AS (
 SELECT run_id, bad_steps, first_bad_at, max(iteration) AS restore_iteration
 FROM runs LEFT JOIN qualifying USING (run_id) GROUP BY ALL"""
 
+WORKER_THROUGHPUT = """
+SELECT run_id, worker, count(*) AS minibatches, count(*) FILTER (attempt > 0) AS replayed, sum(n)::BIGINT AS examples,
+    (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) / 1e6 AS seconds,
+    (sum(n) FILTER (place > 1)) / nullif(seconds, 0) AS examples_per_second
+FROM (
+    SELECT *, CASE WHEN n_examples > 0 THEN n_examples ELSE 0 END AS n,
+        row_number() OVER (PARTITION BY run_id, worker ORDER BY logged_at, round_no, step, attempt) AS place
+    FROM (SELECT DISTINCT * FROM step_losses))
+GROUP BY run_id, worker"""
+
 AVERAGED_PARAMETERS = f"""
 SELECT run_id, round_no, layer, tensor, slot, chunk, max(workers) AS workers, max(examples)::BIGINT AS examples,
     list(mean ORDER BY place) AS mean_vals, list(weighted ORDER BY place) AS weighted_vals

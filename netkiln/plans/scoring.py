@@ -43,7 +43,8 @@ def text_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def image_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved classic network's precision, recall and F1 for each digit, on the train and the test set."""
-    model, images = load_image_classifier(spark, sf_dir, "digits_classic"), inputs.labeled_images(spark, sf_dir, *SPLITS)
+    model = load_image_classifier(spark, sf_dir, "digits_classic")
+    images = inputs.labeled_images(spark, sf_dir, *SPLITS)
     return evaluate_image_classifier(model, images, scratch_folder(spark, "report"))
 
 

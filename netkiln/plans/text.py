@@ -68,7 +68,8 @@ def pruned_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def label_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index and save the corpus's classes both cleaned and as written, which shows the spellings that merge."""
-    examples, variants = corpus.labeled_examples(load_table(spark, sf_dir, "corpus_lines")), []
+    examples = materialize(corpus.labeled_examples(load_table(spark, sf_dir, "corpus_lines")).select("written_label"))
+    variants = []
     for variant in ("first_token", "verbatim"):
         labels = vocabulary.label_vocabulary(examples, first_token=variant == "first_token", label="written_label")
         save_vocabulary(labels, scratch_folder(spark, f"labels-{variant}"))
@@ -125,8 +126,7 @@ def pad_and_mask(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sequence_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw lines as complete training records: word indices padded to the longest, a label grid and both masks."""
     examples = materialize(inputs.corpus_examples(spark, sf_dir))
-    indexed = vocabulary.build_vocabulary(examples), vocabulary.label_vocabulary(examples)
-    return encoding.sequence_examples(examples, *indexed).select(
+    return encoding.sequence_examples(examples, *vocabulary.build_vocabularies(examples)).select(
         F.col("id").alias("line_id"), "length", "label_id", "token_ids", "feature_mask", "label_mask", "label_grid"
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,21 @@ from pyspark.sql import functions as F
 
 from netkiln.functions.arrays import all_finite
 from netkiln.functions.images import is_class, is_sound_image
-from netkiln.jobs.images import train_image_classifier, train_with_test_set
-from netkiln.jobs.regression import fit_regressor, sweep_learning_rates
+from netkiln.functions.text import Analyzer
+from netkiln.jobs.images import export_images, train_image_classifier, train_with_test_set
+from netkiln.jobs.regression import fit_regressor, sweep_averaging_frequencies, sweep_learning_rates
 from netkiln.jobs.text import train_restartably, train_text_classifier
 from netkiln.nn import presets
 from netkiln.nn.model import Model, fresh_model
 from netkiln.nn.network import Network
 from netkiln.nn.presets import SHUFFLE_SEED
 from netkiln.operators.encoding import encode_examples
-from netkiln.operators.evaluation import regression_errors
+from netkiln.operators.evaluation import class_metrics, confusion_matrix, regression_errors
 from netkiln.operators.scoring import TextClassifier, predict_classes, predict_text, predict_values
 from netkiln.plans import inputs
-from netkiln.runtime import materialize, scratch_folder, small_table, union_all
+from netkiln.runtime import concurrently, materialize, scratch_folder, small_table, union_all
 from netkiln.sources.commits import write_table
+from netkiln.sources.examples import read_examples
 from netkiln.sources.models import (
     classifier_locations,
     load_catalog,
@@ -33,13 +36,18 @@ from netkiln.sources.models import (
 )
 from netkiln.sources.tables import load_table, scan_table, spread_if_small, table_path
 from netkiln.training import recipes
-from netkiln.training.descent import Blocks, descend, full_gradients
+from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
 from netkiln.training.fit import Fit, fit_network
 from netkiln.training.log import TrainingLog
 from netkiln.training.shallow import fit_per_set, shallow_output
 from netkiln.training.shares import Schedule
 
 
+def _schedule(batch_size: int, max_batch_size: int, rounds: int, by_length: bool = False) -> Schedule:
+    """Shuffled rounds of at least eight workers. The cluster's size has no say, so results are the same anywhere."""
+    return Schedule(batch_size, 5, rounds, 8, max_batch_size, SHUFFLE_SEED, by_length)
+
+
 def _save(spark: SparkSession, model: Model) -> None:
     save_model(spark, model, scratch_folder(spark, "model"))
 
@@ -55,8 +63,8 @@ def _round_summaries(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def text_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the full-size text classifier from a corpus folder for two epochs, with its accuracy after each."""
-    locations = classifier_locations(scratch_folder(spark, "classifier"))
-    return train_text_classifier(spark, 128, 2, inputs.corpus_folder(spark, sf_dir), *locations, max_rounds=2)
+    locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
+    return train_text_classifier(spark, 32, 2, *locations, max_rounds=2, max_batch_size=1024)
 
 
 def image_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +76,26 @@ def image_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def image_holdout_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the classic network from raw files for ten epochs, with a test-set report after each."""
     files_at = inputs.idx_folder(spark, sf_dir)
-    return train_with_test_set(spark, files_at, scratch_folder(spark, "run"), max_rounds=3, min_workers=1)
+    return train_with_test_set(spark, files_at, scratch_folder(spark, "run"), max_rounds=2, min_workers=1)
+
+
+def exported_set_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The image jobs in a row: export the raw files, train on the stored train set, and report on the test set."""
+    sets_at, model_at = scratch_folder(spark, "image-sets"), scratch_folder(spark, "model")
+    export_images(spark, inputs.idx_folder(spark, sf_dir), sets_at)
+    train_image_classifier(spark, sets_at, 2, model_at, 16, max_rounds=4, min_workers=2, learning_rate=0.005)
+    test = spread_if_small(read_examples(spark, sets_at, "test"), sets_at, "id").select("features", "label")
+    return class_metrics(confusion_matrix(predict_classes(load_model(spark, model_at), test)))
+
+
+def ngram_text_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The text job with other vocabulary settings: words and pairs seen five times, and a compact network."""
+    locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
+    terms = {"analyzer": Analyzer(longest_ngram=2), "min_count": 5}
+    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0001}
+    return train_text_classifier(
+        spark, 32, 2, *locations, max_rounds=5, min_workers=4, max_batch_size=256, **terms, **network
+    )
 
 
 def xor_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,16 +107,20 @@ def xor_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_classifier_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a text classifier straight through, and again with a stop inside its second epoch and a restart."""
     examples = materialize(inputs.corpus_examples(spark, sf_dir))
+    schedule = replace(_schedule(16, 256, 3, by_length=True), min_workers=2)
+    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.02, "precision": "float64"}
+    train = partial(train_restartably, examples, schedule=schedule, epochs=2, **network)
+
+    def straight() -> DataFrame:
+        return train(scratch_folder(spark, "run"))
 
-    def train(folder: str, stop_after: tuple[int, int] | None = None) -> DataFrame:
-        schedule = Schedule(batch_size=32, max_rounds=3, seed=SHUFFLE_SEED)
-        network = {"embedding": 16, "hidden": 16, "learning_rate": 0.02, "precision": "float64"}
-        return train_restartably(examples, folder, schedule, epochs=2, stop_after=stop_after, **network)
+    def restarted() -> DataFrame:
+        folder = scratch_folder(spark, "run")
+        train(folder, stop_after=(1, 0))
+        return train(folder)
 
-    interrupted = scratch_folder(spark, "run")
-    train(interrupted, stop_after=(1, 0))
-    variants = {"straight": train(scratch_folder(spark, "run")), "restarted": train(interrupted)}
-    return union_all(epochs.select(F.lit(name).alias("variant"), "*") for name, epochs in variants.items())
+    variants = zip(("straight", "restarted"), concurrently(spark, straight, restarted))
+    return union_all(epochs.select(F.lit(name).alias("variant"), "*") for name, epochs in variants)
 
 
 def averaged_regressor_training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,6 +136,12 @@ def averaged_regressor_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     return small_table(spark, weights, "layer int, tensor string, value_no int, weight double")
 
 
+def averaging_frequency_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What averaging after 1, 5 or 20 minibatches costs a regressor in rounds, and what it gains in loss."""
+    start = load_model(spark, sf_dir, "xor_wide")
+    return sweep_averaging_frequencies(inputs.dense_examples(spark, sf_dir), start, frequencies=(1, 5, 20))
+
+
 def averaged_softmax_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a linear baseline for the images from zero weights, with loss and distance moved for each of 4 rounds."""
     start = Model(Network.zeros(presets.linear_softmax(precision="float64")))
@@ -132,7 +169,7 @@ def image_training_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plateau_decay_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thirty full-batch epochs from rate 1, halving the rate whenever the loss stops falling."""
-    start = load_model(spark, sf_dir, "xor_wide").network.with_settings(updater="sgd", learning_rate=1.0, l2=0.0)
+    start = with_plain_descent(load_model(spark, sf_dir, "xor_wide").network, learning_rate=1.0)
     examples = Blocks(inputs.dense_examples(spark, sf_dir).select("features", "label"))
     (descent,) = descend(examples, [start], steps=30, plateau_decay=0.5)
     epochs = [(epoch, *figures) for epoch, figures in enumerate(zip(descent.losses, descent.learning_rates))]
@@ -148,7 +185,7 @@ def learning_rate_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def per_set_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store one small regressor per data set, and show its loss and its outputs at the four corners."""
-    start = load_model(spark, sf_dir, "xor_start").network.with_settings(updater="sgd", learning_rate=0.01, l2=0.0)
+    start = with_plain_descent(load_model(spark, sf_dir, "xor_start").network, learning_rate=0.01)
     fitted = fit_per_set(inputs.dense_examples(spark, sf_dir), start, steps=500)
     corners = (shallow_output("weights", start.spec, corner) for corner in ((0, 0), (0, 1), (1, 0), (1, 1)))
     return write_table(fitted, scratch_folder(spark, "regressors")).select(
@@ -173,10 +210,9 @@ def text_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a compact text classifier on four fifths of the corpus, and predict the rest."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train = examples.where(~held_out)
-    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.02, "l2": 0.0001, "precision": "float64"}
-    untrained = recipes.new_text_classifier(train, min_count=3, **network)
-    schedule = Schedule(batch_size=64, max_rounds=16, min_workers=4, seed=SHUFFLE_SEED)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=16)
+    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0002, "precision": "float64"}
+    untrained = recipes.new_text_classifier(train, min_count=5, **network)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, _schedule(32, 512, 12, by_length=True), min_rounds=12)
     _save_classifier(spark, classifier)
     predicted = predict_text(classifier, examples.where(held_out))
     return predicted.select(F.col("id").alias("line_id"), "label", "prediction", "confidence")
@@ -187,10 +223,8 @@ def language_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = materialize(inputs.tokenized_documents(spark, sf_dir))
     to_predict = inputs.is_held_out("doc_id") | F.col("lang").isNull()
     train = documents.where(~to_predict & (F.size("tokens") > 0)).withColumnsRenamed({"doc_id": "id", "lang": "label"})
-    network = {"embedding": 8, "hidden": 12, "learning_rate": 0.04, "l2": 0.0}
-    untrained = recipes.new_text_classifier(train, min_count=10, **network)
-    schedule = Schedule(batch_size=32, max_rounds=8, min_workers=2, seed=SHUFFLE_SEED)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=8)
+    untrained = recipes.new_text_classifier(train, min_count=4, embedding=8, hidden=12, learning_rate=0.05, l2=0.0)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, _schedule(12, 256, 8, by_length=True), min_rounds=8)
     _save_classifier(spark, classifier)
     return predict_text(classifier, documents.where(to_predict)).select("doc_id", "lang", "prediction")
 
@@ -199,9 +233,9 @@ def text_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the saved review classifier to new words and classes, train it on, and predict with old and new."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train, saved = examples.where(~held_out), inputs.review_classifier(spark, sf_dir)
-    extended = recipes.extend_text_classifier(replace(saved, model=saved.model.with_learning_rate(0.01)), train)
-    schedule = Schedule(batch_size=64, max_rounds=16, min_workers=4, seed=SHUFFLE_SEED)
-    refreshed, _ = recipes.fit_text_classifier(train, extended, schedule, epochs=2)
+    eager = saved.model.network.with_settings(learning_rate=0.025, l2=0.0001, precision="float32")
+    extended = recipes.extend_text_classifier(replace(saved, model=Model(eager)), train)
+    refreshed, _ = recipes.fit_text_classifier(train, extended, _schedule(32, 512, 20, by_length=True), min_rounds=20)
     _save_classifier(spark, refreshed)
     old = predict_text(saved, examples.where(held_out).withColumn("old_tokens", F.col("tokens")), "old_tokens")
     both = predict_text(refreshed, old.withColumnRenamed("prediction", "old_prediction").drop("confidence"))
@@ -210,9 +244,9 @@ def text_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a fresh network with the saved strided layout, and predict the test images."""
-    spec = replace(load_spec(spark, sf_dir, "digits_strided"), updater="adam", learning_rate=0.003, precision="float32")
-    schedule = Schedule(batch_size=32, max_rounds=8, min_workers=2, seed=SHUFFLE_SEED)
-    model = recipes.fit_image_classifier(inputs.labeled_images(spark, sf_dir, "train"), spec, schedule, min_rounds=16).model
+    spec = replace(load_spec(spark, sf_dir, "digits_strided"), updater="adam", learning_rate=0.005, precision="float32")
+    train = inputs.labeled_images(spark, sf_dir, "train")
+    model = recipes.fit_image_classifier(train, spec, _schedule(16, 64, 12), min_rounds=12).model
     _save(spark, model)
     test = load_table(spark, sf_dir, "digit_images", where=(F.col("split") == "test") & is_sound_image("pixels"))
     labelled = test.select("image_id", F.when(is_class("label"), F.col("label")).alias("label"), "pixels")
@@ -222,10 +256,9 @@ def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def xor_holdout_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a regressor wide enough to learn exclusive-or, and predict the held-out rows."""
     examples, held_out = inputs.dense_examples(spark, sf_dir), inputs.is_held_out("id")
-    spec = presets.mlp_regressor(inputs=2, hidden_widths=(24,), updater="adam", learning_rate=0.05)
-    schedule = Schedule(batch_size=32, max_rounds=10, min_workers=2, seed=SHUFFLE_SEED)
+    spec = presets.mlp_regressor(inputs=2, hidden_widths=(30,), updater="adam", learning_rate=0.05)
     untrained = fresh_model(spark, spec, presets.REGRESSOR_SEED)
-    model = fit_network(examples.where(~held_out), untrained, schedule, min_rounds=20).model
+    model = fit_network(examples.where(~held_out), untrained, _schedule(32, 1024, 12), min_rounds=12).model
     _save(spark, model)
     return predict_values(model, examples.where(held_out).selectExpr("id AS row_id", "label[0] AS target", "features"))
 
@@ -241,11 +274,10 @@ def price_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     rows = materialize(spread_if_small(rows, table_path(sf_dir, "lineitem"), "id"))
     train = rows.where(F.col("split") == "train").withColumn("label", F.array("target"))
-    spec = presets.mlp_regressor(inputs=4, hidden_widths=(16,), updater="adam", learning_rate=0.03)
-    schedule = Schedule(batch_size=256, max_rounds=16, min_workers=4, seed=SHUFFLE_SEED)
-    model = recipes.fit_standardized_regressor(train, spec, schedule, min_rounds=16)
+    spec = presets.mlp_regressor(inputs=4, hidden_widths=(16,), updater="adam", learning_rate=0.04)
+    model = recipes.fit_standardized_regressor(train, spec, _schedule(64, 2048, 12), min_rounds=12)
     _save(spark, model)
-    return regression_errors(predict_values(model, rows), ["split"]).select("split", "examples", "target_variance", "mse")
+    return regression_errors(predict_values(model, rows), ["split"]).drop("mae", "r2")
 
 
 def training_stats_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

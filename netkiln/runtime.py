@@ -10,16 +10,21 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from netkiln.sources import files
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Scratch rows can be hundreds of kilobytes wide, and a reader decodes up to a row group at once.
@@ -93,6 +98,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    """Start Spark actions on another thread, in the caller's job group, so that they overlap with the caller's."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    started = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return started
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run a few independent actions side by side. Each one's idle slots then go to the others."""
+    started = [in_background(spark, action) for action in actions]
+    wait(started)
+    return [future.result() for future in started]
+
+
 class ScratchTable:
     """Rows written to a new Parquet folder in the shared folder, for loops that must free the space as they go."""
 

@@ -30,32 +30,29 @@ class Commit:
     folder: str
 
 
-def list_commits(spark: SparkSession, location: str) -> list[Commit]:
-    """The finished writes to a location, oldest first."""
-    commits = []
-    for name in files.list_names(spark, f"{location}/{_MARKERS}"):
-        number, _, tag = name.split("-", 2)
-        commits.append(Commit(int(number.removeprefix("v")), tag, f"{location}/_commit={name}"))
-    return commits
+def _newest_first(spark: SparkSession, location: str, tag: str = "*") -> Iterator[Commit]:
+    for name in files.list_names(spark, f"{location}/{_MARKERS}", f"v{'?' * 9}-{'?' * 8}-{tag}"):
+        number, _, found = name.split("-", 2)
+        yield Commit(int(number.removeprefix("v")), found, f"{location}/_commit={name}")
 
 
-def committed_folder(spark: SparkSession, location: str, tag: str) -> str | None:
-    """The folder of the finished write with this tag, if there is one."""
-    return next((commit.folder for commit in list_commits(spark, location) if commit.tag == tag), None)
+def last_commit(spark: SparkSession, location: str, tag: str = "*") -> Commit | None:
+    """The newest finished write to a location, or the newest with the given tag."""
+    return next(_newest_first(spark, location, tag), None)
 
 
 @contextmanager
 def new_commit(spark: SparkSession, location: str, tag: str = FULL) -> Iterator[str]:
     """Yield a new folder to write into, and commit it if the block ends without an error."""
-    number = max((commit.number + 1 for commit in list_commits(spark, location)), default=0)
-    name = f"v{number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
+    previous = last_commit(spark, location)
+    name = f"v{previous.number + 1 if previous else 0:09d}-{uuid.uuid4().hex[:8]}-{tag}"
     yield f"{location}/_commit={name}"
     files.write_bytes(spark, f"{location}/{_MARKERS}/{name}", b"")
 
 
 def require_free(spark: SparkSession, location: str, overwrite: bool = False) -> None:
     """Refuse a location that holds anything, unless overwriting is asked for."""
-    if not overwrite and files.list_names(spark, location):
+    if not overwrite and files.holds_anything(spark, location):
         raise FileExistsError(f"{location} is not empty")
 
 
@@ -67,10 +64,9 @@ def publish(spark: SparkSession, location: str, overwrite: bool = False) -> Abst
 
 def current_folder(spark: SparkSession, location: str) -> str:
     """The latest commit's folder, or the location itself if another tool wrote it."""
-    commits = list_commits(spark, location)
-    if commits:
-        return commits[-1].folder
-    if all(name.startswith("_commit") for name in files.list_names(spark, location)):
+    if commit := last_commit(spark, location):
+        return commit.folder
+    if not files.holds_anything(spark, location, "[^_]*"):
         raise FileNotFoundError(f"nothing complete is stored at {location}")
     return location
 
@@ -94,8 +90,9 @@ def quarantine(rejected: DataFrame, location: str) -> None:
 
 def append_once(df: DataFrame, location: str, tag: str) -> DataFrame:
     """Add rows to a location, unless a write with this tag has already finished. Returns the tag's stored rows."""
-    folder = committed_folder(df.sparkSession, location, tag)
-    if folder is None:
+    if commit := last_commit(df.sparkSession, location, tag):
+        folder = commit.folder
+    else:
         with new_commit(df.sparkSession, location, tag) as folder:
             df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -103,8 +100,12 @@ def append_once(df: DataFrame, location: str, tag: str) -> DataFrame:
 
 def live_commits(spark: SparkSession, location: str) -> list[Commit]:
     """The commits that make up the present content: the last full one and all after it."""
-    commits = list_commits(spark, location)
-    return commits[max((index for index, commit in enumerate(commits) if commit.tag == FULL), default=0) :]
+    live = []
+    for commit in _newest_first(spark, location):
+        live.append(commit)
+        if commit.tag == FULL:
+            break
+    return live[::-1]
 
 
 def live_folders(spark: SparkSession, location: str) -> list[str]:

@@ -26,7 +26,7 @@ def write_splits(examples: DataFrame, folder: str) -> None:
     """Write examples into a new folder, with a subfolder for each split."""
     require_columns(examples, EXAMPLE_COLUMNS, "an example set")
     examples.write.partitionBy("split").parquet(folder)
-    if not any(name.startswith("split=") for name in files.list_names(examples.sparkSession, folder)):
+    if not files.holds_anything(examples.sparkSession, folder, "split=*"):
         # A partitioned write of no rows leaves no file, and so no schema to read back.
         examples.drop("split").where(F.lit(False)).write.parquet(f"{folder}/split={SPLITS[0]}")
 

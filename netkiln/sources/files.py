@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,19 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    filesystem, location = resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, in falling order; none if it does not exist.
+
+    Each name costs calls into the JVM, so they are fetched only as far as they are read.
+    """
+    filesystem, location = resolve(spark, f"{folder}/{pattern}")
+    return (status.getPath().getName() for status in reversed(filesystem.globStatus(location) or ()))
+
+
+def holds_anything(spark: SparkSession, path: str, pattern: str = "*") -> bool:
+    """Whether a path is a file, or a folder with a matching entry."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.isFile(location) or any(list_names(spark, path, pattern))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

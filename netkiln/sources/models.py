@@ -20,9 +20,9 @@ from netkiln.nn.network import Network
 from netkiln.nn.spec import NetworkSpec
 from netkiln.operators.encoding import FIRST_WORD_ID
 from netkiln.operators.scoring import TextClassifier
-from netkiln.runtime import small_table
+from netkiln.runtime import concurrently, small_table
 from netkiln.sources import files
-from netkiln.sources.commits import current_folder, publish
+from netkiln.sources.commits import current_folder, publish, require_free
 from netkiln.sources.tables import scan_table
 from netkiln.sources.vocabularies import load_vocabulary, save_vocabulary, to_stored
 
@@ -162,9 +162,16 @@ def load_text_classifier(
 def save_text_classifier(
     classifier: TextClassifier, model_at: str, words_at: str, labels_at: str, overwrite: bool = False
 ) -> None:
-    save_vocabulary(classifier.words, words_at, overwrite)
-    save_vocabulary(classifier.labels, labels_at, overwrite)
-    save_model(classifier.words.sparkSession, classifier.model, model_at, overwrite)
+    """Save a model with its updater state, and both its vocabularies."""
+    spark = classifier.words.sparkSession
+    for location in (model_at, words_at, labels_at):
+        require_free(spark, location, overwrite)
+    concurrently(
+        spark,
+        lambda: save_model(spark, classifier.model, model_at, overwrite),
+        lambda: save_vocabulary(classifier.words, words_at, overwrite),
+        lambda: save_vocabulary(classifier.labels, labels_at, overwrite),
+    )
 
 
 def classifier_locations(folder: str) -> tuple[str, str, str]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netkiln.runtime import task_slots
 from netkiln.sources import files
 
 # An input with fewer bytes than this per task slot has too few row groups to keep the cluster busy.
-_SMALL_INPUT_BYTES_PER_SLOT = 16 << 20
+SMALL_INPUT_BYTES_PER_SLOT = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,7 @@ def load_table(spark: SparkSession, folder: str, name: str, where: Column | None
 def spread_if_small(rows: DataFrame, path: str, *key: str) -> DataFrame:
     """Deal the rows read from a small input to all task slots. A large input is left unshuffled."""
     slots = task_slots(rows.sparkSession)
-    if files.total_bytes(rows.sparkSession, path) > slots * _SMALL_INPUT_BYTES_PER_SLOT:
+    if files.total_bytes(rows.sparkSession, path) > slots * SMALL_INPUT_BYTES_PER_SLOT:
         return rows
-    return rows.repartition(slots, *key)
+    # Partitioning by the key itself could merge with an earlier shuffle, which Spark would then coalesce.
+    return rows.repartition(slots, F.xxhash64(*key or rows.columns))

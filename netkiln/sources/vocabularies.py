@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.operators.vocabulary import token_counts, vocabulary_changes
-from netkiln.sources.commits import KeyedTable, committed_folder, write_table
+from netkiln.sources.commits import KeyedTable, last_commit, write_table
 
 # The column that holds a vocabulary's entries in memory, by kind.
 _ENTRY = {"word": "token", "label": "label"}
@@ -48,6 +48,6 @@ def merge_into_vocabulary(examples: DataFrame, location: str) -> None:
     spark = examples.sparkSession
     ((count, digest),) = examples.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("id", "text")))).collect()
     tag = f"corpus.{count}.{digest}"
-    if not committed_folder(spark, location, tag):
+    if not last_commit(spark, location, tag):
         changes = vocabulary_changes(load_vocabulary(spark, location), token_counts(examples))
         _table(spark, location).upsert(to_stored(changes), tag)

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from netkiln.functions.images import DIGIT_CLASSES, MAX_PIXEL, scale_pixels, unpack_pixels
+from netkiln.functions.images import DIGIT_CLASSES, MAX_PIXEL, pack_pixels, scale_pixels, unpack_pixels
 from netkiln.nn.model import Model
 from netkiln.operators.evaluation import confusion_matrix
 from netkiln.operators.examples import is_labeled_image
 from netkiln.operators.scoring import predict_classes
 from netkiln.runtime import ship_package
-from netkiln.sources.commits import append_once, committed_folder, new_commit
+from netkiln.sources.commits import append_once, last_commit, new_commit
 from netkiln.sources.examples import read_examples, write_splits
 from netkiln.sources.idx import decode_shards, unsound_shards
+from netkiln.streaming.repeats import first_arrivals
 from netkiln.streaming.sinks import StreamJob, keep_current, write_batches
 
 _FILE_COLUMNS = ["kind", "split", "modified_micros", "payload"]
@@ -58,7 +59,7 @@ def ingest_image_stream(files: DataFrame, output_at: str) -> StreamJob:
 
     def write(paired: DataFrame, tag: str) -> None:
         append_once(unsound_shards(paired), f"{output_at}/quarantine", tag)
-        if committed_folder(spark, sets_at, tag):
+        if last_commit(spark, sets_at, tag):
             return
         images = decode_shards(paired.withColumn("modified_at", F.timestamp_micros("modified_micros")))
         features = scale_pixels(unpack_pixels("pixels"))
@@ -76,6 +77,7 @@ def ingest_image_stream(files: DataFrame, output_at: str) -> StreamJob:
 
 def evaluate_image_stream(images: DataFrame, output_at: str, model: Model) -> StreamJob:
     """Keep a classifier's confusion matrix over all distinct, labelled images so far in ``confusion_matrix``."""
-    fresh = images.where(is_labeled_image()).select("image_id", "label", "pixels").dropDuplicates(["image_id"])
+    pixels = pack_pixels("pixels").alias("pixels")
+    fresh = first_arrivals(images.where(is_labeled_image()).select("image_id", "label", pixels), ["image_id"])
     matrix = confusion_matrix(predict_classes(model, fresh, "pixels")).withColumnRenamed("examples", "images")
     return keep_current(matrix, output_at, "confusion_matrix", ["label", "prediction"])

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from netkiln.operators.losses import loss_windows, run_status
 from netkiln.operators.parameters import latest_weights
-from netkiln.sources.tables import without_repeats
+from netkiln.sources.tables import TABLES
+from netkiln.streaming.repeats import first_arrivals
 from netkiln.streaming.sinks import StreamJob, keep_current
 
 
 def chart_losses(steps: DataFrame, output_at: str, length: str = "10 minutes", slide: str = "5 minutes") -> StreamJob:
     """Keep each run's loss and throughput per sliding window in ``loss_windows``."""
-    distinct = without_repeats(steps, "step_losses")
+    distinct = first_arrivals(steps, TABLES["step_losses"].key)
     return keep_current(loss_windows(distinct, length, slide), output_at, "loss_windows", ["run_id", "window_start"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from netkiln.runtime import materialize
-from netkiln.sources.commits import KeyedTable, list_commits
+from netkiln.sources.commits import KeyedTable, last_commit
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def keep_current(aggregate: DataFrame, output_at: str, name: str, keys: Sequence
 def add_to_totals(table: KeyedTable, increments: DataFrame, tag: str, derived: dict[str, Column]) -> None:
     """Add one row of sums per key to a table's, and upsert the new totals with the columns ``derived`` from them."""
     keys, totals = list(table.keys), increments
-    if list_commits(table.spark, table.location):
+    if last_commit(table.spark, table.location):
         both = increments.withColumn("_changed", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
         totals = both.groupBy(*keys).agg(*sums, F.some("_changed").alias("_changed")).where("_changed").drop("_changed")

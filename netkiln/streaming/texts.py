@@ -1,6 +1,6 @@
 """Streams of texts: scoring them, counting their words and watching for unknown ones.
 
-None sets a watermark, because a text counts however late it comes. Only the ids of seen texts are kept as state.
+None sets a watermark, because a text counts however late it comes.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from netkiln.operators.encoding import count_unknown, encode_tokens
 from netkiln.operators.scoring import TextClassifier, predict_text
 from netkiln.operators.vocabulary import token_and_text_counts
 from netkiln.sources.commits import KeyedTable, append_once
+from netkiln.streaming.repeats import first_arrivals
 from netkiln.streaming.sinks import StreamJob, add_to_totals, keep_current, write_batches
 
 _HOUR, _DAY = 3600, 86400
@@ -32,10 +33,11 @@ def score_text_stream(texts: DataFrame, output_at: str, classifier: TextClassifi
         hour_start = F.timestamp_seconds(_period(_HOUR) * _HOUR).alias("hour_start")
         scored = predict_text(classifier, batch.select("text_id", hour_start, words("body").alias("tokens")))
         stored = append_once(scored, f"{output_at}/predictions", tag)
-        sums = stored.groupBy(*hourly.keys).agg(F.count("*").alias("texts"), F.sum("confidence").alias("confidence_sum"))
+        hours = stored.groupBy(*hourly.keys)
+        sums = hours.agg(F.count("*").alias("texts"), F.sum("confidence").alias("confidence_sum"))
         add_to_totals(hourly, sums, tag, {"mean_confidence": F.col("confidence_sum") / F.col("texts")})
 
-    fresh = texts.where(has_words("body")).dropDuplicates(["text_id"])
+    fresh = first_arrivals(texts.where(has_words("body")), ["text_id"])
     return StreamJob(write_batches(fresh, output_at, write), lambda: hourly.read().drop("confidence_sum"))
 
 
@@ -59,4 +61,4 @@ def watch_unknown_words(texts: DataFrame, output_at: str, vocabulary: DataFrame)
         )
         add_to_totals(daily, sums, tag, {"unknown_rate": F.try_divide("n_unknown", "n_tokens")})
 
-    return StreamJob(write_batches(texts.dropDuplicates(["text_id"]), output_at, write), daily.read)
+    return StreamJob(write_batches(first_arrivals(texts, ["text_id"]), output_at, write), daily.read)

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netkiln.nn.arrow import matrix_from_binary, network_inputs, network_targets, renumber_tokens
+from netkiln.nn.arrow import batch_gradient, matrix_from_binary, network_inputs, renumber_tokens
 from netkiln.nn.model import (
     EMBEDDING_SCHEMA,
     EmbeddingTable,
@@ -74,15 +74,14 @@ def _train_copy(network: Network, features: pa.Array, labels: pa.Array, batch_si
     """Take one step per minibatch, in place, and report on each."""
     reports = []
     for step, start in enumerate(range(0, len(labels), batch_size)):
+        minibatch, before = features.slice(start, batch_size), network.with_settings(updater="sgd") if watched else None
         began = time.perf_counter()
-        inputs = network_inputs(network.spec, features.slice(start, batch_size))
-        targets = network_targets(network.spec, labels.slice(start, batch_size))
-        before = network.with_settings(updater="sgd") if watched else None
-        loss, gradient = network.gradient(inputs, targets)
+        loss, gradient = batch_gradient(network, minibatch, labels.slice(start, batch_size))
         network.step(gradient)
-        report = {"step": step, "n_examples": targets.shape[-1], "loss": loss, "seconds": time.perf_counter() - began}
+        report = {"step": step, "n_examples": len(minibatch), "loss": loss, "seconds": time.perf_counter() - began}
         if before:
-            report["stats"] = list(step_statistics(network, before.weights, before.activations(inputs)))
+            activations = before.activations(network_inputs(network.spec, minibatch))
+            report["stats"] = list(step_statistics(network, before.weights, activations))
         reports.append(report | {"logged_at": datetime.now(UTC).isoformat()})
     return reports
 
@@ -92,7 +91,8 @@ def _train_shares(
 ) -> Iterator[pa.RecordBatch]:
     spec = task.body.spec
     row_values = len(spec.slots) * spec.embedding_width
-    body_sum, word_sums = np.zeros(task.body.state.size + 1), np.zeros((len(task.rows), row_values + schedule.frequency))
+    body_sum = np.zeros(task.body.state.size + 1)
+    word_sums = np.zeros((len(task.rows), row_values + schedule.frequency))
     used, trained_any = np.empty(0, np.intp), False
     for batch in batches:
         reports = []

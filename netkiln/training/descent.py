@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netkiln.nn.arrow import network_inputs, network_targets, take_rows, working_batches
+from netkiln.nn.arrow import batch_gradient
 from netkiln.nn.model import require_broadcastable
 from netkiln.nn.network import Network
 from netkiln.operators.vector_sums import VECTOR_SCHEMA, collect_partial_sums, emit_vector, summed_vector
@@ -63,6 +63,11 @@ class Descent(NamedTuple):
     learning_rates: list[float]
 
 
+def with_plain_descent(network: Network, learning_rate: float) -> Network:
+    """A copy that trains by plain gradient descent at the given rate, without L2."""
+    return network.with_settings(updater="sgd", learning_rate=learning_rate, l2=0.0)
+
+
 def has_stalled(loss: float, previous_loss: float) -> bool:
     return loss > _PLATEAU * previous_loss
 
@@ -78,12 +83,9 @@ def full_gradients(examples: Blocks, networks: Sequence[Network]) -> list[Slope]
         totals = np.zeros(ends[-1])
         for batch in batches:
             for network, total in zip(networks, np.split(totals, ends)):
-                for rows in working_batches(network.spec, batch["features"]):
-                    inputs = network_inputs(network.spec, take_rows(batch["features"], rows))
-                    targets = network_targets(network.spec, take_rows(batch["label"], rows))
-                    loss, gradient = network.gradient(inputs, targets)
-                    total[0] += len(rows) * loss
-                    total[1:] += len(rows) * gradient
+                loss, gradient = batch_gradient(network, batch["features"], batch["label"])
+                total[0] += len(batch) * loss
+                total[1:] += len(batch) * gradient
         return emit_vector("gradients", totals)
 
     means = summed_vector(examples.sum(add_up, ends[-1]), "gradients", np.float64, ends[-1]) / examples.count

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -16,21 +17,21 @@ from netkiln.operators.scoring import predict_classes
 from netkiln.runtime import materialize, no_rows, union_all
 from netkiln.training.averaging import train_round
 from netkiln.training.descent import has_stalled
-from netkiln.training.log import EVALUATION_SCHEMA, TrainingLog
+from netkiln.training.log import EVALUATION_SCHEMA, LogWriter, TrainingLog
 from netkiln.training.shares import Schedule, Shares
 
-# Without checkpoints, the log is written after each epoch and at least once in so many rounds.
-_LOG_EVERY = 16
-
 
 class RoundSummary(NamedTuple):
-    """``loss`` is the mean seen during the round; ``moved`` the distance of its weights from the initial ones."""
+    """``loss`` is the mean seen during the round, and ``moved`` the distance of its weights from the initial ones.
+
+    That distance is not measured for an embedding that is kept as a table.
+    """
 
     epoch: int
     round_no: int
     examples: int
     loss: float
-    moved: float
+    moved: float | None
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,26 @@ def _epoch_loss(rounds: list[RoundSummary], epoch: int) -> float:
     return float(np.average([summary.loss for summary in own], weights=[summary.examples for summary in own]))
 
 
+def _decay_on_plateau(model: Model, rounds: list[RoundSummary], factor: float) -> Model:
+    epoch = rounds[-1].epoch
+    stalled = epoch > 0 and has_stalled(_epoch_loss(rounds, epoch), _epoch_loss(rounds, epoch - 1))
+    return model.with_learning_rate(model.spec.learning_rate * factor) if stalled else model
+
+
+def _distance(model: Model, other: Model) -> float | None:
+    return None if model.embedding else float(np.linalg.norm(model.network.weights - other.network.weights))
+
+
 def _evaluate(model: Model, examples: DataFrame, epoch: int) -> DataFrame:
     scored = predict_classes(model, examples.select("features", "label"))
     return confusion_matrix(scored.withColumn("epoch", F.lit(epoch)), ["epoch"])
 
 
-def _resume(log: TrainingLog | None, model: Model, setup: dict) -> tuple[Model, list[RoundSummary]]:
-    checkpoint = log and log.last_checkpoint()
+def _resume(log: TrainingLog, model: Model, setup: dict) -> tuple[Model, list[RoundSummary]]:
+    """The model and finished rounds of the log's last checkpoint. Without one, a new run starts from ``model``."""
+    checkpoint = log.last_checkpoint()
     if not checkpoint:
-        if log:
-            log.start()
+        log.start()
         return model, []
     saved, progress = checkpoint
     if progress["setup"] != setup:
@@ -68,7 +79,7 @@ def _resume(log: TrainingLog | None, model: Model, setup: dict) -> tuple[Model,
 
 def fit_network(
     examples: DataFrame,
-    model: Model,
+    start: Model,
     schedule: Schedule,
     epochs: int = 1,
     *,
@@ -89,31 +100,31 @@ def fit_network(
         log: where to record iterations, evaluations and checkpoints, and to resume from.
         stop_after: an epoch and a round within it after which to stop, for a run that is to be continued.
     """
-    initial_weights = model.network.weights
-    evaluations, unlogged, embedding_files = [no_rows(examples.sparkSession, EVALUATION_SCHEMA)], [], None
-    with Shares(examples, schedule) as shares:
+    evaluations, embedding_files = [no_rows(examples.sparkSession, EVALUATION_SCHEMA)], None
+    with Shares(examples, schedule) as shares, LogWriter(log) if log else nullcontext() as writer:
         epochs = max(epochs, math.ceil(min_rounds / shares.rounds) if shares.rounds else 0)
-        setup = {"examples": shares.n_examples, "weights": model.spec.n_weights, **asdict(schedule)}
-        model, rounds = _resume(log, model, setup)
+        setup = {"examples": shares.n_examples, "weights": start.spec.n_weights, **asdict(schedule)}
+        model, rounds = _resume(log, start, setup) if log else (start, [])
         for round_no in range(len(rounds), epochs * shares.rounds):
             epoch, place = divmod(round_no, shares.rounds)
             result = train_round(model, shares, place, log.watched_workers if log else None)
+            model = result.model
+            rounds = [*rounds, RoundSummary(epoch, round_no, result.examples, result.loss, _distance(model, start))]
+
+            # The previous round's embedding table can go as soon as the log has finished reading it.
             if embedding_files:
+                if writer:
+                    writer.wait()
                 embedding_files.drop()
-            model, embedding_files = result.model, result.embedding_files
-            moved = math.nan if model.embedding else float(np.linalg.norm(model.network.weights - initial_weights))
-            rounds.append(RoundSummary(epoch, round_no, result.examples, result.loss, moved))
+            embedding_files = result.embedding_files
 
             ends_epoch, stops = place == shares.rounds - 1, (epoch, place) == stop_after
             evaluation = _evaluate(model, evaluate_on, epoch) if ends_epoch and evaluate_on is not None else None
-            if ends_epoch and plateau_decay and epoch:
-                if has_stalled(_epoch_loss(rounds, epoch), _epoch_loss(rounds, epoch - 1)):
-                    model = model.with_learning_rate(model.spec.learning_rate * plateau_decay)
-            if log:
-                unlogged.append(result.iterations.withColumns({"epoch": F.lit(epoch), "round_no": F.lit(round_no)}))
-                if ends_epoch or stops or len(unlogged) >= (log.checkpoint_every or _LOG_EVERY):
-                    log.record(union_all(unlogged), evaluation, model, {"setup": setup, "rounds": rounds})
-                    unlogged = []
+            if ends_epoch and plateau_decay:
+                model = _decay_on_plateau(model, rounds, plateau_decay)
+            if writer:
+                iterations = result.iterations.withColumns({"epoch": F.lit(epoch), "round_no": F.lit(round_no)})
+                writer.add(iterations, evaluation, model, {"setup": setup, "rounds": rounds}, now=ends_epoch or stops)
             elif evaluation is not None:
                 evaluations.append(materialize(evaluation))
             if stops:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.nn.model import Model
-from netkiln.runtime import no_rows
+from netkiln.runtime import in_background, no_rows, union_all
 from netkiln.sources import files
 from netkiln.sources.commits import live_commits, new_commit
 from netkiln.sources.models import read_model, write_model
@@ -18,6 +20,9 @@ EVALUATION_SCHEMA = "epoch int, label int, prediction int, examples long"
 
 _LOGGED_ITERATION_SCHEMA = f"run_id long, attempt int, epoch int, round_no int, {ITERATION_SCHEMA}"
 
+# Without checkpoints, a log is written after each epoch and at least once in so many rounds.
+_LOG_EVERY = 16
+
 
 @dataclass(frozen=True)
 class TrainingLog:
@@ -41,6 +46,7 @@ class TrainingLog:
             files.write_json(self.spark, f"{folder}/run.json", {"run_id": self.run_id})
 
     def record(self, iterations: DataFrame, evaluation: DataFrame | None, model: Model, progress: dict) -> None:
+        """Commit some rounds' results together. The commit's tag lists what it contains."""
         contents = {"iterations": True, "evaluation": evaluation is not None, "checkpoint": self.checkpoint_every}
         with new_commit(self.spark, self.location, ".".join(filter(contents.get, contents))) as folder:
             identified = iterations.withColumns({"run_id": F.lit(self.run_id).cast("long"), "attempt": F.lit(0)})
@@ -77,3 +83,32 @@ class TrainingLog:
         if not folders:
             return None
         return read_model(self.spark, folders[-1]), files.read_json(self.spark, f"{folders[-1]}/progress.json")
+
+
+class LogWriter:
+    """Gathers the rounds of a run and writes them to its log in order, while training goes on."""
+
+    def __init__(self, log: TrainingLog):
+        self._log = log
+        self._unwritten: list[DataFrame] = []
+        self._writing: Future | None = None
+
+    def __enter__(self) -> LogWriter:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.wait()
+
+    def add(self, iterations: DataFrame, evaluation: DataFrame | None, model: Model, progress: dict, now: bool) -> None:
+        """Take one round, and start a write if it is due or asked for with ``now``."""
+        self._unwritten.append(iterations)
+        if now or len(self._unwritten) >= (self._log.checkpoint_every or _LOG_EVERY):
+            self.wait()
+            record = partial(self._log.record, union_all(self._unwritten), evaluation, model, progress)
+            self._writing, self._unwritten = in_background(self._log.spark, record), []
+
+    def wait(self) -> None:
+        """Let the running write finish, and raise its error if it failed."""
+        writing, self._writing = self._writing, None
+        if writing:
+            writing.result()

@@ -15,14 +15,13 @@ from netkiln.operators.encoding import FIRST_WORD_ID, encode_examples
 from netkiln.operators.examples import image_training_examples
 from netkiln.operators.scoring import TextClassifier
 from netkiln.operators.vocabulary import (
-    build_vocabulary,
+    build_vocabularies,
     extend_vocabulary,
     label_counts,
-    label_vocabulary,
     token_counts,
     vocabulary_size,
 )
-from netkiln.runtime import materialize
+from netkiln.runtime import concurrently, materialize
 from netkiln.training.descent import Blocks, descend
 from netkiln.training.fit import Fit, fit_network
 from netkiln.training.shallow import descend_shallow, is_shallow
@@ -40,8 +39,7 @@ def new_text_classifier(
     **network,
 ) -> TextClassifier:
     """Build both vocabularies from ``label`` and ``tokens``, and an untrained ``text_lstm`` to match."""
-    words, labels = build_vocabulary(examples, min_count, max_words), label_vocabulary(examples)
-    return untrained_text_classifier(words, labels, seed, **network)
+    return untrained_text_classifier(*build_vocabularies(examples, min_count, max_words), seed, **network)
 
 
 def untrained_text_classifier(
@@ -58,8 +56,11 @@ def extend_text_classifier(
     classifier: TextClassifier, examples: DataFrame, seed: int = presets.TEXT_SEED
 ) -> TextClassifier:
     """Add the examples' unlisted words and labels, keeping all existing indices and weights."""
-    words = extend_vocabulary(classifier.words, token_counts(examples), "token")
-    labels = extend_vocabulary(classifier.labels, label_counts(examples), "label")
+    words, labels = concurrently(
+        examples.sparkSession,
+        lambda: extend_vocabulary(classifier.words, token_counts(examples), "token"),
+        lambda: extend_vocabulary(classifier.labels, label_counts(examples), "label"),
+    )
     model = grow_embedding(examples.sparkSession, classifier.model, FIRST_WORD_ID + vocabulary_size(words), seed)
     return TextClassifier(grow_outputs(model, vocabulary_size(labels)), words, labels)
 

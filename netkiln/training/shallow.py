@@ -31,7 +31,7 @@ from netkiln.training.descent import Blocks
 FITTED_SCHEMA = "set_id long, examples long, loss double, weights array<double>"
 
 # A set is trained within one task if it has at most its fair share of all rows, kept within these bounds.
-TASK_ROWS = (250_000, 8_000_000)
+TASK_ROWS = (50_000, 8_000_000)
 
 _LOOKAHEAD = 128
 _ROUNDING = 1e-12

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -24,18 +24,33 @@ class Schedule:
     ``frequency`` consecutive minibatches form a *share*, which one worker trains on between two averagings.
     Shares are dealt to the rounds in turn. An epoch has as many rounds as leave each at least ``min_workers``
     shares, but no more than ``max_rounds``: beyond that, more data means more workers, not more Spark jobs.
+    Given a ``max_batch_size``, it first means larger minibatches, which cost less per example.
+
+    With ``by_length``, a share's sequences are batched from short to long, so that few minibatches have to
+    wait for a long one.
     """
 
     batch_size: int = 32
     frequency: int = 5
     max_rounds: int | None = None
     min_workers: int = 1
+    max_batch_size: int | None = None
     seed: int | None = None
+    by_length: bool = False
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.frequency, self.min_workers, 1 if self.max_rounds is None else self.max_rounds) < 1:
+        sizes = (self.batch_size, self.frequency, self.max_rounds, self.min_workers, self.max_batch_size)
+        if any(size is not None and size < 1 for size in sizes):
             raise ValueError(f"sizes and counts must be positive in {self}")
 
+    def sized_for(self, n_examples: int) -> Schedule:
+        """The schedule with its minibatches grown so that each round has a whole multiple of ``min_workers``."""
+        if not (self.max_batch_size and self.max_rounds and n_examples):
+            return self
+        filling = n_examples / (self.max_rounds * self.min_workers * self.frequency)
+        grown = math.ceil(filling / math.ceil(filling / self.max_batch_size))
+        return replace(self, batch_size=max(self.batch_size, grown))
+
     def rounds_for(self, shares: int) -> int:
         rounds = max(shares // self.min_workers, min(shares, 1))
         return min(rounds, self.max_rounds or rounds)
@@ -51,22 +66,24 @@ class Shares:
     def __init__(self, examples: DataFrame, schedule: Schedule):
         order = ["id"] if schedule.seed is None else [shuffle_key("id", schedule.seed), "id"]
         rows, self.n_examples, partitions = number_rows(examples.select("id", "features", "label"), order)
-        self.spark, self.schedule = examples.sparkSession, schedule
-        self._size = schedule.batch_size * schedule.frequency
+        self.spark, self.schedule = examples.sparkSession, schedule.sized_for(self.n_examples)
+        self._size = self.schedule.batch_size * schedule.frequency
         self._count = math.ceil(self.n_examples / self._size)
         self.rounds = schedule.rounds_for(self._count)
+        self._table = ScratchTable(self._pack(rows, partitions), "shares", partition_by=["round_no"])
 
+    def _pack(self, rows: DataFrame, partitions: int) -> DataFrame:
         share, rounds = quotient("row_index", self._size), max(self.rounds, 1)
+        dealt = rows.withColumns({"round_no": share % rounds, "worker": quotient(share, rounds).cast("int")})
+        # Every round gets a file per task slot at least. On small data, one task writes for several rounds.
         files_per_round = max(task_slots(self.spark), partitions // rounds)
-        worker = quotient(share, rounds).cast("int")
-        placed = rows.withColumns({"round_no": share % rounds, "worker": worker, "file": worker % files_per_round})
-        in_order = F.sort_array(F.collect_list(F.struct("row_index", "features", "label")))
-        packed = (
-            placed.repartitionById(files_per_round, "file")
-            .groupBy("round_no", "worker", "file")
-            .agg(in_order["features"].alias("features"), in_order["label"].alias("labels"))
-        )
-        self._table = ScratchTable(packed.drop("file"), "shares", partition_by=["round_no"])
+        lanes = max(1, partitions // files_per_round)
+        task = F.col("round_no") % lanes * files_per_round + F.col("worker") % files_per_round
+        placed = dealt.withColumn("task", task.cast("int")).repartitionById(lanes * files_per_round, "task")
+        within_share = [F.size("features"), "row_index"] if self.schedule.by_length else ["row_index"]
+        in_order = F.sort_array(F.collect_list(F.struct(*within_share, "features", "label")))
+        lists = in_order["features"].alias("features"), in_order["label"].alias("labels")
+        return placed.groupBy("round_no", "worker", "task").agg(*lists).drop("task")
 
     def __enter__(self) -> Shares:
         return self

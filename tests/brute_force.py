@@ -174,10 +174,10 @@ class SlowNetwork:
                 slots["value"] = slots["value"] - rate * g
         return loss
 
-    def train_by_averaging(self, examples: list[tuple], batch_size: int, rounds: int) -> list[dict]:
+    def train_by_averaging(self, examples: list[tuple], batch_size: int, rounds: int, frequency: int = 5) -> list[dict]:
         """One epoch over (features, label) pairs in order, with a summary of each round."""
         start, summaries = copy.deepcopy(self.state), []
-        shares = list(itertools.batched(examples, 5 * batch_size))
+        shares = list(itertools.batched(examples, frequency * batch_size))
         for round_no in range(min(rounds, len(shares))):
             dealt = shares[round_no::rounds]
             copies, sizes, loss = [copy.deepcopy(self) for _ in dealt], [len(share) for share in dealt], 0
@@ -186,7 +186,7 @@ class SlowNetwork:
             for key, slots in self.state.items():
                 for slot in slots:
                     slots[slot] = np.average([network.state[key][slot] for network in copies], 0, sizes)
-            self.settings["steps_done"] += 5
+            self.settings["steps_done"] += frequency
             moved = float(sum(((self.state[key]["value"] - start[key]["value"]) ** 2).sum() for key in start) ** 0.5)
             summaries.append({"round_no": round_no, "examples": sum(sizes), "loss": loss / sum(sizes), "moved": moved})
         return summaries

@@ -36,11 +36,13 @@ def _close(actual, expected, tolerance: float) -> bool:
     return are_floats and math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12)
 
 
+def _in_order(rows: DataFrame | list[dict]) -> list[dict]:
+    listed = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted(listed, key=lambda row: [_exact_part(value) for value in row.values()])
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
-    actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=lambda row: [*map(_exact_part, row.values())])
-        for rows in (actual, expected)
-    )
+    actual, expected = _in_order(actual), _in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"

@@ -44,7 +44,7 @@ def labels_file(labels: list[int], magic: int = 2049, n: int | None = None) -> b
 
 def _corpus_lines() -> list[tuple]:
     lines = ["", "\t", "no tab", "pos\t", "pos\t\t\t", "\tno label", "1\tdigits", "pos\t123 !!!", "pos\t\textra"]
-    lines += ["POS.\tbael\textra\t", '"neg" review\t"quoted \\ text', "other\t𝐀 ａ", "pos\t ", "﻿pos\tmarked"]
+    lines += ["POS.\tbael\textra\t", '"neg" review\t"quoted \\ text', "other\t𝐀 ａ", "pos\t ", "\ufeffpos\tmarked"]
     return [(-index, "Odd é.tsv", line) for index, line in enumerate(lines + ["neg\tzua zua"] * 250)]
 
 

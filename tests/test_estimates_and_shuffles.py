@@ -63,7 +63,8 @@ def test_a_split_depends_only_on_identity_and_seed(spark):
 
 
 def test_each_epoch_is_an_unrelated_permutation(spark, sample_dir):
-    places = examples.epoch_shuffle(spark, sample_dir).toPandas().pivot(index="image_id", columns="epoch", values="place")
+    shuffled = examples.epoch_shuffle(spark, sample_dir).toPandas()
+    places = shuffled.pivot(index="image_id", columns="epoch", values="place")
     assert sorted(places[0]) == sorted(places[1]) == list(range(len(places)))
     correlations = np.corrcoef([np.arange(len(places)), places[0], places[1]]) - np.eye(3)
     assert abs(correlations).max() <= 5 / len(places) ** 0.5

@@ -57,7 +57,7 @@ def test_a_text_model_replaces_the_last_one_reproduces_its_accuracy_and_scores_t
     assert predictions.count() == load_table(spark, tiny_dir, "incoming_texts").count()
 
 
-def test_an_exported_set_trains_a_model_that_reproduces_its_report_and_scores_images(spark, tiny_dir, odd_dir, tmp_path):
+def test_an_exported_set_trains_a_model_that_reproduces_its_report_and_scores(spark, tiny_dir, odd_dir, tmp_path):
     export = ["export-images", inputs.idx_folder(spark, tiny_dir), f"{tmp_path}/sets"]
     main(export)
     with pytest.raises(FileExistsError):

@@ -77,7 +77,7 @@ def test_numbering_spreads_a_hot_group_and_ignores_partitioning(spark):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 
-@pytest.mark.parametrize(("depth", "block_bits"), [(1, 0), (3, 2), (3, 5), (9, 3)])
+@pytest.mark.parametrize(("depth", "block_bits"), [(1, [0]), (3, [2]), (3, [5]), (9, [3]), (2, [3, 6])])
 def test_lookback_in_blocks_equals_one_window(spark, depth, block_bits):
     with_gaps = spark.range(-300, 300).where(F.xxhash64("id") % 3 != 0).withColumn("group", F.xxhash64("id", "id") % 2)
 

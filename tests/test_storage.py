@@ -23,7 +23,14 @@ from netkiln.sources.vocabularies import load_vocabulary, merge_into_vocabulary,
 from tests.compare import assert_same_rows
 from tests.odd_tables import images_file, labels_file
 
-REVIEWS = ["pos\tGood movie, good cast!", "neg\tBad movie.", "pos\tGreat   cast 2024", "neg\tbad bad plot\tmore", "pos\tGOOD"]
+# Made-up reviews.
+REVIEWS = [
+    "pos\tGood movie, good cast!",
+    "neg\tBad movie.",
+    "pos\tGreat   cast 2024",
+    "neg\tbad bad plot\tignored field",
+    "pos\tGOOD",
+]
 
 
 def tuples(df):
@@ -84,7 +91,7 @@ def test_strict_reading_fails_on_a_malformed_line_and_lenient_reading_sets_it_as
 
 
 def test_lines_that_start_with_a_byte_order_mark_survive_a_round_trip(spark, location):
-    lines = small_table(spark, [("﻿pos\ttext",)] * 9, "line string")
+    lines = small_table(spark, [("\ufeffpos\ttext",)] * 9, "line string")
     write_corpus_lines(lines.repartition(2), location)
     assert_same_rows(read_corpus_lines(spark, location).select("line"), lines)
 
@@ -106,7 +113,8 @@ def test_rare_words_are_marked_or_dropped(reviews, use_unk, expected):
 
 
 def test_merging_a_corpus_again_changes_nothing(spark, reviews, location):
-    save_vocabulary(small_table(spark, [("plot", 9, 2), ("old", 1, 3)], "token string, freq long, token_id int"), location)
+    saved = small_table(spark, [("plot", 9, 2), ("old", 1, 3)], "token string, freq long, token_id int")
+    save_vocabulary(saved, location)
     for corpus in (reviews, reviews.repartition(3)):
         merge_into_vocabulary(corpus, location)
         merged = [tuple(row[:2]) for row in load_vocabulary(spark, location).orderBy("token_id").collect()]
@@ -144,7 +152,7 @@ def test_a_set_with_the_wrong_schema_is_refused(spark, location):
 
 
 def test_examples_from_matrices(spark):
-    assert tuples(examples_from_arrays(spark, np.eye(2), [[1], [0]])) == [(0, [1.0, 0.0], [1.0]), (1, [0.0, 1.0], [0.0])]
+    assert tuples(examples_from_arrays(spark, np.eye(2), [[1], [0]])) == [(0, [1, 0], [1]), (1, [0, 1], [0])]
     with pytest.raises(ValueError, match="do not match"):
         examples_from_arrays(spark, np.eye(2), [[1]])
 

@@ -1,6 +1,7 @@
 """The training queries: exact ones against brute force on odd rows, the others by what they learn."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -46,6 +47,16 @@ def test_averaged_regressor_training(spark, sample_dir):
     assert_same_rows(training.averaged_regressor_training(spark, sample_dir), expected)
 
 
+def test_averaging_frequency_sweep(spark, sample_dir):
+    rows, expected = brute_force.sound_rows(sample_dir), []
+    for frequency in (1, 5, 20):
+        network = SlowNetwork.saved(sample_dir, "xor_wide")
+        pairs = [(row["features"], row["targets"]) for row in rows]
+        rounds = network.train_by_averaging(pairs, 32, 20 // frequency, frequency)
+        expected.append({"frequency": frequency, "rounds": len(rounds), "loss": loss_on(network, rows)})
+    assert_same_rows(training.averaging_frequency_sweep(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"], indirect=True)
 def test_averaged_softmax_training(spark, tables):
     settings = {"input_shape": [784], "layers": [{"kind": "dense", "activation": "softmax"}]}
@@ -57,7 +68,8 @@ def test_averaged_softmax_training(spark, tables):
 
 
 def test_text_training_resume(spark, odd_dir):
-    expected = SlowNetwork.saved(odd_dir, "review_lstm").train_by_averaging(brute_force.encoded_examples(odd_dir), 32, 4)
+    examples = brute_force.encoded_examples(odd_dir)
+    expected = SlowNetwork.saved(odd_dir, "review_lstm").train_by_averaging(examples, 32, 4)
     assert_same_rows(training.text_training_resume(spark, odd_dir), expected)
 
 
@@ -105,7 +117,8 @@ def test_per_set_regressors(spark, odd_dir):
 def test_text_gradient_norms(spark, odd_dir):
     _, gradients = SlowNetwork.saved(odd_dir, "review_lstm").gradient(*zip(*brute_force.encoded_examples(odd_dir)))
     expected = [
-        {"layer": layer, "tensor": name, "n_values": g.size, "gradient_norm": (g**2).sum() ** 0.5, "max_abs": abs(g).max()}
+        {"layer": layer, "tensor": name, "n_values": g.size}
+        | {"gradient_norm": (g**2).sum() ** 0.5, "max_abs": abs(g).max()}
         for (layer, name), g in gradients.items()
     ]
     assert_same_rows(training.text_gradient_norms(spark, odd_dir), expected)
@@ -118,6 +131,7 @@ def test_text_gradient_norms(spark, odd_dir):
         training.averaged_softmax_training,
         training.text_training_resume,
         training.image_training_resume,
+        training.averaging_frequency_sweep,
         training.plateau_decay_training,
         training.learning_rate_sweep,
         training.per_set_regressors,
@@ -152,6 +166,19 @@ def test_image_holdout_job_learns(spark, sample_dir):
     assert totals.correct[9] / totals.support[9] >= 0.7
 
 
+def test_an_exported_set_trains_a_useful_classifier(spark, sample_dir):
+    totals = training.exported_set_training(spark, sample_dir).toPandas().sum()
+    assert totals.support == totals.predicted and totals.correct / totals.support >= 0.8
+
+
+def test_ngram_text_classifier_indexes_frequent_words_and_pairs_and_learns(spark, sample_dir):
+    texts = [[*tokens, *pairwise(tokens)] for tokens in column(brute_force.text_examples(sample_dir), "tokens")]
+    terms = sum(freq >= 5 for freq in Counter(chain(*texts)).values())
+    last = max(training.ngram_text_classifier(spark, sample_dir).collect())
+    assert (last.examples, last.words, last.max_length) == (len(texts), terms, max(map(len, texts)))
+    assert last.accuracy >= 0.78
+
+
 def test_restarted_training_equals_straight_training(spark, odd_dir):
     report = training.text_classifier_restart(spark, odd_dir).toPandas().set_index(["variant", "epoch"]).sort_index()
     np.testing.assert_allclose(report.loc["restarted"], report.loc["straight"], rtol=1e-9)
