@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from netkiln.jobs.images import load_image_classifier
+from netkiln.runtime import session_settings
 from netkiln.sources.models import load_text_classifier
 from netkiln.sources.vocabularies import load_vocabulary
 from netkiln.streaming import images, runs, texts
-from netkiln.streaming.replay import ROCKSDB_STATE, read_landing, stream_session
+from netkiln.streaming.replay import ROCKSDB_STATE, read_landing
 from netkiln.streaming.sinks import StreamJob
 
 
@@ -47,10 +48,11 @@ def run_stream(
     ``locations`` name the model or vocabularies of the jobs that need them.
     """
     table, job, load = STREAMS[stream]
-    arrivals = read_landing(stream_session(spark, ROCKSDB_STATE), landing_at, table)
+    arrivals = read_landing(spark, landing_at, table)
     prepared = job(arrivals, output_at, load(spark, **locations)) if load else job(arrivals, output_at)
-    if follow:
-        prepared.writer.start().awaitTermination()
-    else:
-        prepared.catch_up()
+    with session_settings(spark, ROCKSDB_STATE):
+        if follow:
+            prepared.writer.start().awaitTermination()
+        else:
+            prepared.catch_up()
     return prepared.result()

@@ -180,7 +180,8 @@ def map_with_network(df: DataFrame, network: Broadcast[Network], work: Work, sch
 
 def count_groups(spark: SparkSession, spec: NetworkSpec, n_tokens: int) -> int:
     """Into how many groups so many tokens must be dealt for each group's embedding rows to fit a task."""
-    return max(task_slots(spark), math.ceil(spec.state_bytes(n_tokens * spec.embedding_width) / GROUP_EMBEDDING_BYTES))
+    slots = task_slots(spark)
+    return slots * (1 + spec.state_bytes(n_tokens * spec.embedding_width) // (slots * GROUP_EMBEDDING_BYTES))
 
 
 def map_with_embedding_rows(

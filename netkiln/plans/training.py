@@ -64,7 +64,7 @@ def _round_summaries(spark: SparkSession, fit: Fit) -> DataFrame:
 def text_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the full-size text classifier from a corpus folder for two epochs, with its accuracy after each."""
     locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
-    return train_text_classifier(spark, 32, 2, *locations, max_rounds=2, max_batch_size=1024)
+    return train_text_classifier(spark, 120, 2, *locations, max_rounds=2, max_batch_size=1024)
 
 
 def image_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,8 +23,6 @@ from pyspark.sql.types import StructType
 
 from netkiln.sources import files
 
-T = TypeVar("T")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Scratch rows can be hundreds of kilobytes wide, and a reader decodes up to a row group at once.
@@ -45,6 +43,22 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, and then restore what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -98,7 +112,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+def in_background[T](spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     """Start Spark actions on another thread, in the caller's job group, so that they overlap with the caller's."""
     pool = ThreadPoolExecutor(max_workers=1)
     started = pool.submit(inheritable_thread_target(spark)(action))
@@ -106,7 +120,7 @@ def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     return started
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent actions side by side. Each one's idle slots then go to the others."""
     started = [in_background(spark, action) for action in actions]
     wait(started)

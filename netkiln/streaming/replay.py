@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkiln.runtime import scratch_folder, task_slots
+from netkiln.runtime import scratch_folder, session_settings, task_slots
 from netkiln.sources import files
 from netkiln.sources.tables import TABLES, scan_table, table_path
 from netkiln.streaming.sinks import StreamJob
@@ -31,14 +31,6 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", task_slots(spark) * _BYTES_PER_TASK).parquet(folder)
 
 
-def stream_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A sibling session with settings for one stream, which leaves those of the caller's session alone."""
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """A state store that suits the input. A stream keeps its kind and its partitions for life."""
     partitions = max(task_slots(spark), input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
@@ -54,12 +46,13 @@ def replay_table(
     The rows land in increments of no particular order. The job starts from its checkpoint for each and stops
     when it has caught up, as it would under a scheduler.
     """
-    session = stream_session(spark, _state_settings(spark, files.total_bytes(spark, table_path(folder, table))))
     work = scratch_folder(spark, f"replay-{table}")
+    rows, landing = scan_table(spark, folder, table), f"{work}/landing"
     increment = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(increments))
-    files.make_folder(spark, f"{work}/landing")
-    prepared = job(read_landing(session, f"{work}/landing", table), f"{work}/output")
-    for number in range(increments):
-        scan_table(spark, folder, table).where(increment == number).write.mode("append").parquet(f"{work}/landing")
-        prepared.catch_up()
+    files.make_folder(spark, landing)
+    prepared = job(read_landing(spark, landing, table), f"{work}/output")
+    with session_settings(spark, _state_settings(spark, files.total_bytes(spark, table_path(folder, table)))):
+        for number in range(increments):
+            rows.where(increment == number).write.mode("append").parquet(landing)
+            prepared.catch_up()
     return prepared.result()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -63,6 +63,8 @@ _MERGE_BLOCK_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class RoundResult:
+    """The averaged model and the mean loss. ``embedding_files`` back the model's embedding table, if it has one."""
+
     model: Model
     examples: int
     loss: float
@@ -89,6 +91,7 @@ def _train_copy(network: Network, features: pa.Array, labels: pa.Array, batch_si
 def _train_shares(
     schedule: Schedule, watched_workers: float | None, task: TaskModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """What a task does: train a copy on each of its shares, and emit the copies' weighted sum."""
     spec = task.body.spec
     row_values = len(spec.slots) * spec.embedding_width
     body_sum = np.zeros(task.body.state.size + 1)
@@ -171,45 +174,60 @@ def _run_workers(
     return map_with_embedding_rows(grouped, groups, token_ids, model.embedding, shared, work, VECTOR_SCHEMA), groups
 
 
+def _parts(output: DataFrame, *parts: str) -> DataFrame:
+    return output.where(F.col("part").isin(*parts))
+
+
+def _report_bytes(spec: NetworkSpec, schedule: Schedule, workers: int, watched_workers: float) -> int:
+    entries = workers + min(workers, watched_workers) * (2 * len(spec.tensors) + len(spec.layers))
+    return entries * schedule.frequency * REPORT_BYTES
+
+
+def _merge_collected(network: Network, sums: pa.Table, examples_by_steps: np.ndarray) -> tuple[Network, float]:
+    """The mean of the copies of a network, with whatever embedding rows it holds, and the mean loss."""
+    body, rows = network.split_embedding()
+    spec = body.spec
+    means = summed_vector(sums, _BODY, spec.dtype, body.state.size + 1) / examples_by_steps.sum()
+    state = means[:-1].reshape(body.state.shape).astype(spec.dtype)
+    merged = Network(spec, state, network.steps_done + len(examples_by_steps))
+    if len(rows):
+        token_ids, touched = summed_rows(sums, _WORDS, spec.dtype)
+        word_sums = np.zeros((len(rows), touched.shape[1]))
+        word_sums[token_ids] = touched
+        merged = merged.with_embedding(_merge_rows(spec, network.steps_done, examples_by_steps, rows, word_sums))
+    return merged, float(means[-1])
+
+
 def train_round(model: Model, shares: Shares, round_no: int, watched_workers: float | None = None) -> RoundResult:
     """Train on the shares of one round of an epoch, and average the copies.
 
     Unless ``watched_workers`` is None, every iteration is reported; those of that many workers with statistics.
     """
-    network, spec, schedule, spark = model.network, model.network.spec, shares.schedule, shares.spark
+    spark, network, reporting = shares.spark, model.network, watched_workers is not None
+    examples_by_steps = shares.examples_by_steps(round_no)
     shared = broadcast_network(spark, network)
-    output, tasks = _run_workers(model, shared, shares, round_no, partial(_train_shares, schedule, watched_workers))
-
-    # The output is written to a table only if it has to be read twice; otherwise one collect gets all of it.
-    workers, reporting = shares.workers(round_no), watched_workers is not None
-    entries = workers + min(workers, watched_workers) * 3 * len(spec.tensors) if reporting else 0
-    output_bytes = tasks * network.state.nbytes + entries * schedule.frequency * REPORT_BYTES
-    written = ScratchTable(output, "round") if model.embedding or reporting and not fits_collect(output_bytes) else None
-    if written:
-        output = written.rows.where(F.col("part").isin([_BODY] if model.embedding else [_BODY, _WORDS]))
-    collected = collect_partial_sums(output, spec.dtype, tasks, network.state.nbytes)
+    work = partial(_train_shares, shares.schedule, watched_workers)
+    output, tasks = _run_workers(model, shared, shares, round_no, work)
+    collect = partial(collect_partial_sums, dtype=network.spec.dtype, tasks=tasks, bytes_per_task=network.state.nbytes)
+
+    # Word sums for an embedding table, and the reports of a large round, must stay on the executors. The output
+    # is then written once and read for each purpose. Otherwise a single collect fetches all of it.
+    report_bytes = _report_bytes(network.spec, shares.schedule, shares.workers(round_no), watched_workers or 0)
+    iterations = embedding_files = None
+    if model.embedding or (reporting and not fits_collect(tasks * network.state.nbytes + report_bytes)):
+        written = ScratchTable(output, "round")
+        if reporting:
+            iterations = materialize(parse_reports(written.rows))
+        if model.embedding:
+            embedding_files = _merge_embedding_table(model, _parts(written.rows, _WORDS), examples_by_steps)
+        sums = collect(_parts(written.rows, _BODY) if model.embedding else _parts(written.rows, _BODY, _WORDS))
+        written.drop()
+    else:
+        sums = collect(output)
+        if reporting:
+            iterations = parse_reports(spark.createDataFrame(select_part(sums, ITERATIONS).combine_chunks()))
     shared.destroy()
 
-    iterations = None
-    if reporting and written:
-        iterations = materialize(parse_reports(written.rows))
-    elif reporting:
-        iterations = parse_reports(spark.createDataFrame(select_part(collected, ITERATIONS).combine_chunks()))
-
-    examples_by_steps = shares.examples_by_steps(round_no)
-    examples = int(examples_by_steps.sum())
-    body, rows = network.split_embedding()
-    means = summed_vector(collected, _BODY, spec.dtype, body.state.size + 1) / examples
-    state = means[:-1].reshape(body.state.shape).astype(spec.dtype)
-    merged, embedding_files = Model(Network(body.spec, state, network.steps_done + schedule.frequency)), None
-    if model.embedding:
-        embedding_files = _merge_embedding_table(model, written.rows.where(F.col("part") == _WORDS), examples_by_steps)
-        merged = replace(merged, embedding=EmbeddingTable(embedding_files.rows, model.embedding.size))
-    elif spec.reads_sequences:
-        token_ids, touched = summed_rows(collected, _WORDS, spec.dtype)
-        sums = np.zeros((len(rows), touched.shape[1]))
-        sums[token_ids] = touched
-        merged = Model(merged.network.with_embedding(_merge_rows(spec, body.steps_done, examples_by_steps, rows, sums)))
-    if written:
-        written.drop()
-    return RoundResult(merged, examples, float(means[-1]), iterations, embedding_files)
+    merged, loss = _merge_collected(network, sums, examples_by_steps)
+    embedding = EmbeddingTable(embedding_files.rows, model.embedding.size) if model.embedding else None
+    return RoundResult(Model(merged, embedding), int(examples_by_steps.sum()), loss, iterations, embedding_files)
