@@ -25,6 +25,7 @@ _ARGUMENTS = {
     "epochs": {"type": _positive, "help": "passes over the training set"},
     "steps": {"type": _positive, "help": "full-batch steps"},
     "learning_rate": {"type": float, "help": "overrides the network's learning rate"},
+    "gradient_limit": {"type": float, "help": "clip every element of the gradient to this size"},
     "plateau_decay": {"type": float, "help": "factor for the rate after an epoch whose loss did not fall"},
     "max_rounds": {"type": _positive, "help": "the most averaging rounds in an epoch"},
     "max_batch_size": {"type": _positive, "help": "let minibatches grow to this once an epoch has its most rounds"},
@@ -61,7 +62,8 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, str]] = {
     "train-text": (
         text.train_text_classifier,
         "batch_size epochs corpus_at model_at words_at labels_at",
-        "reports_at max_rounds min_workers max_batch_size plateau_decay learning_rate min_count embedding hidden",
+        "reports_at max_rounds min_workers max_batch_size min_count "
+        "embedding hidden learning_rate plateau_decay gradient_limit",
     ),
     "score-texts": (text.score_texts, "model_at words_at labels_at texts_at predictions_at", "network"),
     "export-images": (images.export_images, "files_at sets_at", "batch_size seed overwrite"),
@@ -89,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="netkiln", description="Train, apply and monitor neural networks on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, required, options) in _COMMANDS.items():
-        summary = job.__doc__.splitlines()[0]
+        summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         for argument in required.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
@@ -104,4 +106,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = given.pop("command")
     job, _, _ = _COMMANDS[command]
     spark = SparkSession.getActiveSession() or build_session(f"netkiln {command}")
-    job(spark, **given).show(_SHOWN_ROWS)
+    result = job(spark, **given)
+    result.orderBy(result.columns[:2]).show(_SHOWN_ROWS)

@@ -48,16 +48,17 @@ def nest_pixels(values: ColumnLike, shape: tuple[int, ...] = DIGIT_SHAPE) -> Col
     return F.array(*(F.array(*rows[start : start + height]) for start in range(0, len(rows), height)))
 
 
-def unpack_pixels(packed: ColumnLike) -> Column:
-    """Non-null raw bytes as a list of their unsigned values. Spark has no function for this."""
+def unpack_pixels(packed: ColumnLike, scaled: bool = False) -> Column:
+    """Non-null raw bytes as a list of their unsigned values, or of those scaled to 0..1."""
 
     def unpack(images: pa.Array) -> pa.Array:
         images = images.cast(pa.binary())
         _, offsets, content = images.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(images) + 1, 4 * images.offset)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.uint8).astype(np.int32))
+        pixels = np.frombuffer(content, np.uint8)
+        return pa.ListArray.from_arrays(offsets, pixels / MAX_PIXEL if scaled else pixels.astype(np.int32))
 
-    return F.arrow_udf(unpack, "array<int>")(packed)
+    return F.arrow_udf(unpack, "array<double>" if scaled else "array<int>")(packed)
 
 
 def pack_pixels(pixels: ColumnLike) -> Column:

@@ -7,11 +7,13 @@ from dataclasses import astuple
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netkiln.functions.arrays import all_finite
 from netkiln.nn import presets
 from netkiln.nn.model import Model, fresh_model
+from netkiln.operators.evaluation import regression_errors
 from netkiln.operators.examples import dense_status
 from netkiln.operators.parameters import model_summary
 from netkiln.operators.scoring import predict_values
@@ -19,10 +21,10 @@ from netkiln.runtime import concurrently, materialize, small_table
 from netkiln.sources.commits import quarantine, read_table, write_table
 from netkiln.sources.examples import require_columns
 from netkiln.sources.models import load_model, save_model, weights_table
-from netkiln.sources.tables import TABLES, spread_if_small
+from netkiln.sources.tables import TABLES, spread_distinct
 from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
 from netkiln.training.fit import fit_network
-from netkiln.training.recipes import fit_mlp_regressor
+from netkiln.training.recipes import fit_mlp_regressor, fit_standardized_regressor
 from netkiln.training.shares import Schedule
 
 _ROW_COLUMNS = {"row_id": "bigint", "features": "array<double>", "targets": "array<double>"}
@@ -60,7 +62,7 @@ def fit_regressor(
     model = Model(with_plain_descent(start.network, learning_rate))
     rows = read_table(spark, rows_at)
     require_columns(rows, _ROW_COLUMNS, rows_at)
-    distinct = spread_if_small(rows.select(*_ROW_COLUMNS).dropDuplicates(["row_id"]), rows_at, "row_id")
+    distinct = spread_distinct(rows.select(*_ROW_COLUMNS), rows_at, "row_id")
     checked = materialize(distinct.withColumn("status", dense_status(*model.spec.input_shape, model.spec.n_outputs)))
     quarantine(checked.where("status != 'ok'"), f"{output_at}/quarantine")
     sound = checked.where("status = 'ok'")
@@ -73,6 +75,36 @@ def fit_regressor(
     return write_table(predictions, f"{output_at}/predictions", overwrite=True)
 
 
+def regress_columns(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    is_test: Column,
+    model_at: str,
+    hidden_widths: Sequence[int] = (16,),
+    learning_rate: float = 0.04,
+    rounds: int = 12,
+) -> DataFrame:
+    """Fit a regressor to an ordinary table's numeric columns, whatever their scales, and give its errors per split.
+
+    Rows with a value that is not finite are left out. Those that are not ``is_test`` train a model that takes
+    the raw features, which is saved at ``model_at``.
+    """
+    columns = {
+        "id": F.monotonically_increasing_id(),
+        "split": F.when(is_test, "test").otherwise("train"),
+        "features": F.array(*features).cast("array<double>"),
+        "label": F.array(target).cast("array<double>"),
+    }
+    usable = all_finite(F.array(*features, target).cast("array<double>"))
+    examples = materialize(rows.where(usable).withColumns(columns).select(*columns))
+    spec = presets.mlp_regressor(len(features), hidden_widths, updater="adam", learning_rate=learning_rate)
+    schedule = Schedule(64, max_rounds=rounds, min_workers=8, max_batch_size=2048, seed=presets.SHUFFLE_SEED)
+    model = fit_standardized_regressor(examples.where("split = 'train'"), spec, schedule, min_rounds=rounds)
+    save_model(rows.sparkSession, model, model_at, overwrite=True)
+    return regression_errors(predict_values(model, examples.withColumn("target", F.col("label")[0])), ["split"])
+
+
 def sweep_learning_rates(
     train: DataFrame, test: DataFrame, starts: Mapping[str, Model], rates: Sequence[float], steps: int
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from netkiln.sources.commits import KeyedTable, last_commit, quarantine, read_ta
 from netkiln.sources.corpus import read_corpus_lines
 from netkiln.sources.examples import require_columns
 from netkiln.sources.models import classifier_locations, load_text_classifier, save_text_classifier
-from netkiln.sources.tables import spread_if_small
+from netkiln.sources.tables import spread_distinct
 from netkiln.sources.vocabularies import from_stored, to_stored
 from netkiln.training.log import TrainingLog
 from netkiln.training.recipes import fit_text_classifier, new_text_classifier, untrained_text_classifier
@@ -124,7 +124,7 @@ def score_texts(
     classifier = load_text_classifier(spark, model_at, words_at, labels_at, network)
     texts = read_table(spark, texts_at)
     require_columns(texts, {"text_id": "bigint", "body": "string"}, texts_at)
-    distinct = spread_if_small(texts.select("text_id", "body").dropDuplicates(["text_id"]), texts_at, "text_id")
+    distinct = spread_distinct(texts.select("text_id", "body"), texts_at, "text_id")
     tokenized = distinct.select("text_id", (analyzer or words)("body").alias("tokens"))
     scored = predict_text(classifier, tokenized.withColumn("n_tokens", F.size("tokens")))
     predictions = KeyedTable(spark, predictions_at, ["text_id"])

@@ -46,12 +46,12 @@ def matrix_from_lists(column: pa.Array) -> np.ndarray:
 
 
 def network_inputs(spec: NetworkSpec, features: pa.Array) -> Inputs:
-    """Token ids, floating-point features as they are, or pixels (integers or raw bytes) scaled to 0..1."""
+    """Token ids or numbers as they are, except that an image's integer pixels or raw bytes are scaled to 0..1."""
     if spec.reads_sequences:
         return Sequences(features.flatten().to_numpy(), features.value_lengths().to_numpy())
     values = matrix_from_lists(features) if pa.types.is_list(features.type) else matrix_from_binary(features, np.uint8)
     inputs = values.T.astype(spec.dtype, order="C")
-    if values.dtype.kind != "f":
+    if spec.reads_images and values.dtype.kind != "f":
         inputs /= MAX_PIXEL
     return inputs.reshape(*spec.input_shape, len(features))
 
@@ -78,7 +78,7 @@ def working_batches(spec: NetworkSpec, features: pa.Array) -> list[np.ndarray]:
         load = np.maximum(lengths[present] * (widest / _SEQUENCE_VALUES_AT_ONCE), 1 / _SEQUENCES_AT_ONCE)
         starts = np.flatnonzero(np.diff(np.ceil(np.cumsum(load)), prepend=0))
     else:
-        size = _IMAGES_AT_ONCE if len(spec.input_shape) > 1 else max(_IMAGES_AT_ONCE, _DENSE_VALUES_AT_ONCE // widest)
+        size = _IMAGES_AT_ONCE if spec.reads_images else max(_IMAGES_AT_ONCE, _DENSE_VALUES_AT_ONCE // widest)
         starts = range(0, len(present), size)
     return [present[start:stop] for start, stop in itertools.pairwise([*starts, len(present)])]
 

@@ -68,7 +68,8 @@ class NetworkSpec:
 
     ``input_shape`` is ``(n,)`` for vectors, ``(channels, height, width)`` for images and empty for token
     sequences, whose ids must lie below ``embedding_rows``. A network that ends in softmax is trained on
-    cross-entropy, any other on mean squared error.
+    cross-entropy, any other on mean squared error. A ``gradient_limit`` clips every element of the gradient,
+    so that one text whose gradient explodes cannot spoil the average of all workers.
     """
 
     input_shape: tuple[int, ...]
@@ -78,6 +79,7 @@ class NetworkSpec:
     l2: float = 0.0
     embedding_rows: int = 0
     precision: str = "float64"
+    gradient_limit: float | None = None
 
     def __post_init__(self) -> None:
         kinds = [layer.kind for layer in self.layers]
@@ -103,6 +105,10 @@ class NetworkSpec:
     def reads_sequences(self) -> bool:
         return not self.input_shape
 
+    @property
+    def reads_images(self) -> bool:
+        return len(self.input_shape) == 3
+
     @property
     def classifies(self) -> bool:
         return self.layers[-1].activation == "softmax"

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from netkiln.functions.arrays import feature_mask, label_mask, one_hot_labels, pad_sequences
 from netkiln.operators.corpus import max_sequence_length
-from netkiln.operators.joins import fits_broadcast, lookup_join, salted_join
+from netkiln.operators.joins import lookup_join, measured_bytes, salted_join
 from netkiln.runtime import materialize
 
 # Word id 0 is padding and 1 stands for any unlisted word.
 UNKNOWN_ID = 1
 FIRST_WORD_ID = 2
 
+# A broadcast vocabulary stays in compact Arrow form, so it may be larger than the side of a broadcast join.
+TOKEN_BROADCAST_BYTES = 256 << 20
+
 
 def look_up_tokens(df: DataFrame, table: DataFrame, value: str, default: int, tokens: str, output: str) -> DataFrame:
     """Add ``output``: for each token, in order, the integer ``value`` that ``table`` lists, or ``default``.
@@ -25,7 +28,7 @@ def look_up_tokens(df: DataFrame, table: DataFrame, value: str, default: int, to
     token by token, salted so that the commonest words do not land in one task.
     """
     table = table.select("token", F.col(value).alias("_value"))
-    if fits_broadcast(table):
+    if measured_bytes(table) <= TOKEN_BROADCAST_BYTES:
         return df.withColumn(output, _broadcast_lookup(table, default, tokens))
     rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
     occurrences = rows.select("_row", F.posexplode(tokens).alias("_position", "token"))

@@ -13,6 +13,8 @@ from netkiln.runtime import materialize, task_slots
 
 BROADCAST_BYTES = 64 << 20
 
+_SALTS_PER_SLOT = 4
+
 
 def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
@@ -24,10 +26,9 @@ def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
     return F.lit(8)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of scalars, strings, structs and numeric arrays against ``BROADCAST_BYTES``."""
-    ((size,),) = df.agg(F.zeroifnull(F.sum(_size_in_bytes(F.struct("*"), df.schema)))).collect()
-    return size <= BROADCAST_BYTES
+def measured_bytes(df: DataFrame) -> int:
+    """The size of a table of scalars, strings, structs and numeric arrays, by reading it rather than by estimate."""
+    return df.agg(F.zeroifnull(F.sum(_size_in_bytes(F.struct("*"), df.schema)))).first()[0]
 
 
 def salted_join(
@@ -37,7 +38,7 @@ def salted_join(
 
     A row of ``one`` is copied only to the salts that its key really has, so rare keys are not multiplied.
     """
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), 4 * task_slots(many.sparkSession)))
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS_PER_SLOT * task_slots(many.sparkSession)))
     copies = salted.select(*keys, "_salt").distinct().join(one, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -47,6 +48,6 @@ def lookup_join(
 ) -> DataFrame:
     """Add the columns of ``one``, which has a row per key: by broadcast if it measures small, else salted."""
     one = materialize(one)
-    if fits_broadcast(one):
+    if measured_bytes(one) <= BROADCAST_BYTES:
         return many.join(F.broadcast(one), list(keys), how)
     return salted_join(many, one, keys, spread_by, how)

@@ -47,9 +47,9 @@ def _fits_input(spec: NetworkSpec, df: DataFrame, features: str) -> Column:
     kind, size = df.schema[features].dataType, math.prod(spec.input_shape)
     if spec.reads_sequences:
         return F.size(features) > 0
-    if isinstance(kind, T.BinaryType):
+    if spec.reads_images and isinstance(kind, T.BinaryType):
         return F.length(features) == size
-    if isinstance(kind.elementType, T.IntegralType):
+    if spec.reads_images and isinstance(kind.elementType, T.IntegralType):
         return is_sound_image(features, spec.input_shape)
     return is_finite_vector(features, size)
 
@@ -68,7 +68,7 @@ def _predict(task: TaskModel, features: pa.Array) -> pa.Array:
 
 def _can_inline(spec: NetworkSpec) -> bool:
     is_plain = all(layer.kind == "dense" and layer.activation in _INLINE_ACTIVATIONS for layer in spec.layers)
-    return is_plain and len(spec.input_shape) == 1 and spec.n_weights <= INLINE_WEIGHTS
+    return is_plain and not spec.reads_images and spec.n_weights <= INLINE_WEIGHTS
 
 
 def _with_inline_outputs(network: Network, df: DataFrame, features: str, output: str) -> DataFrame:
@@ -88,7 +88,7 @@ def _with_inline_outputs(network: Network, df: DataFrame, features: str, output:
 def with_outputs(model: Model, df: DataFrame, features: str = "features", output: str = "outputs") -> DataFrame:
     """Replace ``features`` with the model's outputs, which are null where the features do not fit its input.
 
-    Features are token ids, floating-point values, or pixels of 0..255 as integers or raw bytes.
+    Features are token ids or numbers. Images may also come unscaled, as integers of 0..255 or as raw bytes.
     """
     network = model.network.with_settings(updater="sgd")
     checked = df.withColumn(features, F.when(_fits_input(network.spec, df, features), F.col(features)))
@@ -104,7 +104,8 @@ def with_outputs(model: Model, df: DataFrame, features: str = "features", output
     if not model.embedding:
         return map_with_network(checked, shared, score, schema)
     rows = materialize(checked.withColumn("_group", F.xxhash64(F.monotonically_increasing_id())))
-    groups = count_groups(df.sparkSession, network.spec, rows.agg(F.sum(F.array_size(features))).first()[0] or 0)
+    n_rows, n_tokens = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(features)))).first()
+    groups = count_groups(df.sparkSession, network.spec, max(n_rows, n_tokens))
     grouped = rows.withColumn("_group", F.pmod("_group", F.lit(groups)).cast("int"))
     return map_with_embedding_rows(grouped, groups, F.col(features), model.embedding, shared, score, schema)
 

@@ -22,10 +22,15 @@ from netkiln.nn.arrow import binary_from_matrix, matrix_from_binary
 
 VECTOR_SCHEMA = "part string, origin long, key long, vals binary"
 
+# The most that is collected at once, and how many tasks' vectors one step of the tree merges.
 COLLECT_BYTES = 256 << 20
 FAN_IN = 64
 
+# What Spark adds to every task's result, and how much of each task's output goes to one group of the tree.
+_RESULT_OVERHEAD_BYTES = 8 << 10
 _BUCKET_BYTES = 1 << 20
+
+# The longest piece of a vector, and the largest Arrow batch of pieces.
 _PIECE_VALUES = 1 << 14
 _BATCH_BYTES = 32 << 20
 
@@ -77,8 +82,8 @@ def summed_vector(table: pa.Table, part: str, dtype: np.dtype, length: int) -> n
     return summed_rows(table, part, dtype)[1].reshape(-1)[:length]
 
 
-def fits_collect(size_in_bytes: int) -> bool:
-    return size_in_bytes <= COLLECT_BYTES
+def fits_collect(tasks: int, bytes_per_task: float) -> bool:
+    return tasks * (bytes_per_task + _RESULT_OVERHEAD_BYTES) <= COLLECT_BYTES
 
 
 def collect_partial_sums(vectors: DataFrame, dtype: np.dtype, tasks: int, bytes_per_task: int) -> pa.Table:
@@ -89,7 +94,7 @@ def collect_partial_sums(vectors: DataFrame, dtype: np.dtype, tasks: int, bytes_
         keys, total = summed_rows(table, part, dtype)
         return pa.Table.from_batches(emit_rows(part, keys, total.astype(dtype), origin))
 
-    while tasks > 1 and not fits_collect(tasks * bytes_per_task):
+    while tasks > 1 and not fits_collect(tasks, bytes_per_task):
         bucket = F.pmod("key", F.lit(math.ceil(bytes_per_task / _BUCKET_BYTES)))
         placed = vectors.withColumns({"origin": quotient("origin", FAN_IN), "bucket": bucket})
         vectors = placed.groupBy("part", "origin", "bucket").applyInArrow(merge, VECTOR_SCHEMA)

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkiln.functions.arrays import all_finite
 from netkiln.functions.images import is_class, is_sound_image
 from netkiln.functions.text import Analyzer
 from netkiln.jobs.images import export_images, train_image_classifier, train_with_test_set
@@ -20,7 +19,7 @@ from netkiln.nn.model import Model, fresh_model
 from netkiln.nn.network import Network
 from netkiln.nn.presets import SHUFFLE_SEED
 from netkiln.operators.encoding import encode_examples
-from netkiln.operators.evaluation import class_metrics, confusion_matrix, regression_errors
+from netkiln.operators.evaluation import class_metrics, confusion_matrix
 from netkiln.operators.scoring import TextClassifier, predict_classes, predict_text, predict_values
 from netkiln.plans import inputs
 from netkiln.runtime import concurrently, materialize, scratch_folder, small_table, union_all
@@ -34,7 +33,7 @@ from netkiln.sources.models import (
     save_model,
     save_text_classifier,
 )
-from netkiln.sources.tables import load_table, scan_table, spread_if_small, table_path
+from netkiln.sources.tables import load_table, spread_if_small, table_path
 from netkiln.training import recipes
 from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
 from netkiln.training.fit import Fit, fit_network
@@ -42,10 +41,14 @@ from netkiln.training.log import TrainingLog
 from netkiln.training.shallow import fit_per_set, shallow_output
 from netkiln.training.shares import Schedule
 
+# A text network that is small enough to train in seconds, and that learns.
+_COMPACT_LSTM = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0002, "gradient_limit": 1.0}
+
 
 def _schedule(batch_size: int, max_batch_size: int, rounds: int, by_length: bool = False) -> Schedule:
     """Shuffled rounds of at least eight workers. The cluster's size has no say, so results are the same anywhere."""
-    return Schedule(batch_size, 5, rounds, 8, max_batch_size, SHUFFLE_SEED, by_length)
+    sizes = {"batch_size": batch_size, "max_batch_size": max_batch_size, "max_rounds": rounds, "min_workers": 8}
+    return Schedule(**sizes, seed=SHUFFLE_SEED, by_length=by_length)
 
 
 def _save(spark: SparkSession, model: Model) -> None:
@@ -92,9 +95,8 @@ def ngram_text_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text job with other vocabulary settings: words and pairs seen five times, and a compact network."""
     locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
     terms = {"analyzer": Analyzer(longest_ngram=2), "min_count": 5}
-    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0001}
     return train_text_classifier(
-        spark, 32, 2, *locations, max_rounds=5, min_workers=4, max_batch_size=256, **terms, **network
+        spark, 32, 2, *locations, max_rounds=5, min_workers=4, max_batch_size=256, **terms, **_COMPACT_LSTM
     )
 
 
@@ -107,9 +109,8 @@ def xor_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_classifier_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a text classifier straight through, and again with a stop inside its second epoch and a restart."""
     examples = materialize(inputs.corpus_examples(spark, sf_dir))
-    schedule = replace(_schedule(16, 256, 3, by_length=True), min_workers=2)
-    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.02, "precision": "float64"}
-    train = partial(train_restartably, examples, schedule=schedule, epochs=2, **network)
+    schedule = replace(_schedule(batch_size=16, max_batch_size=256, rounds=3, by_length=True), min_workers=2)
+    train = partial(train_restartably, examples, schedule=schedule, epochs=2, precision="float64", **_COMPACT_LSTM)
 
     def straight() -> DataFrame:
         return train(scratch_folder(spark, "run"))
@@ -210,9 +211,9 @@ def text_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a compact text classifier on four fifths of the corpus, and predict the rest."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train = examples.where(~held_out)
-    network = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0002, "precision": "float64"}
-    untrained = recipes.new_text_classifier(train, min_count=5, **network)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, _schedule(32, 512, 12, by_length=True), min_rounds=12)
+    untrained = recipes.new_text_classifier(train, min_count=5, precision="float64", **_COMPACT_LSTM)
+    schedule = _schedule(batch_size=32, max_batch_size=512, rounds=12, by_length=True)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=12)
     _save_classifier(spark, classifier)
     predicted = predict_text(classifier, examples.where(held_out))
     return predicted.select(F.col("id").alias("line_id"), "label", "prediction", "confidence")
@@ -223,8 +224,10 @@ def language_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = materialize(inputs.tokenized_documents(spark, sf_dir))
     to_predict = inputs.is_held_out("doc_id") | F.col("lang").isNull()
     train = documents.where(~to_predict & (F.size("tokens") > 0)).withColumnsRenamed({"doc_id": "id", "lang": "label"})
-    untrained = recipes.new_text_classifier(train, min_count=4, embedding=8, hidden=12, learning_rate=0.05, l2=0.0)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, _schedule(12, 256, 8, by_length=True), min_rounds=8)
+    network = _COMPACT_LSTM | {"embedding": 8, "hidden": 12, "learning_rate": 0.05, "l2": 0.0}
+    untrained = recipes.new_text_classifier(train, min_count=4, **network)
+    schedule = _schedule(batch_size=12, max_batch_size=256, rounds=8, by_length=True)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=8)
     _save_classifier(spark, classifier)
     return predict_text(classifier, documents.where(to_predict)).select("doc_id", "lang", "prediction")
 
@@ -233,9 +236,10 @@ def text_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the saved review classifier to new words and classes, train it on, and predict with old and new."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train, saved = examples.where(~held_out), inputs.review_classifier(spark, sf_dir)
-    eager = saved.model.network.with_settings(learning_rate=0.025, l2=0.0001, precision="float32")
-    extended = recipes.extend_text_classifier(replace(saved, model=Model(eager)), train)
-    refreshed, _ = recipes.fit_text_classifier(train, extended, _schedule(32, 512, 20, by_length=True), min_rounds=20)
+    retuned = saved.model.network.with_settings(learning_rate=0.025, l2=0.0001, precision="float32", gradient_limit=1.0)
+    extended = recipes.extend_text_classifier(replace(saved, model=Model(retuned)), train)
+    schedule = _schedule(batch_size=32, max_batch_size=512, rounds=20, by_length=True)
+    refreshed, _ = recipes.fit_text_classifier(train, extended, schedule, min_rounds=20)
     _save_classifier(spark, refreshed)
     old = predict_text(saved, examples.where(held_out).withColumn("old_tokens", F.col("tokens")), "old_tokens")
     both = predict_text(refreshed, old.withColumnRenamed("prediction", "old_prediction").drop("confidence"))
@@ -246,7 +250,8 @@ def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a fresh network with the saved strided layout, and predict the test images."""
     spec = replace(load_spec(spark, sf_dir, "digits_strided"), updater="adam", learning_rate=0.005, precision="float32")
     train = inputs.labeled_images(spark, sf_dir, "train")
-    model = recipes.fit_image_classifier(train, spec, _schedule(16, 64, 12), min_rounds=12).model
+    schedule = _schedule(batch_size=16, max_batch_size=64, rounds=12)
+    model = recipes.fit_image_classifier(train, spec, schedule, min_rounds=12).model
     _save(spark, model)
     test = load_table(spark, sf_dir, "digit_images", where=(F.col("split") == "test") & is_sound_image("pixels"))
     labelled = test.select("image_id", F.when(is_class("label"), F.col("label")).alias("label"), "pixels")
@@ -258,28 +263,12 @@ def xor_holdout_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     examples, held_out = inputs.dense_examples(spark, sf_dir), inputs.is_held_out("id")
     spec = presets.mlp_regressor(inputs=2, hidden_widths=(30,), updater="adam", learning_rate=0.05)
     untrained = fresh_model(spark, spec, presets.REGRESSOR_SEED)
-    model = fit_network(examples.where(~held_out), untrained, _schedule(32, 1024, 12), min_rounds=12).model
+    schedule = _schedule(batch_size=32, max_batch_size=1024, rounds=12)
+    model = fit_network(examples.where(~held_out), untrained, schedule, min_rounds=12).model
     _save(spark, model)
     return predict_values(model, examples.where(held_out).selectExpr("id AS row_id", "label[0] AS target", "features"))
 
 
-def price_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn the discounted price from line item columns of very different scales, and report the error per split."""
-    features = F.array("l_quantity", "l_extendedprice", "l_discount", "l_tax")
-    rows = scan_table(spark, sf_dir, "lineitem").where(all_finite(features)).select(
-        F.monotonically_increasing_id().alias("id"),
-        F.when(inputs.is_held_out("l_orderkey"), "test").otherwise("train").alias("split"),
-        features.alias("features"),
-        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("target"),
-    )
-    rows = materialize(spread_if_small(rows, table_path(sf_dir, "lineitem"), "id"))
-    train = rows.where(F.col("split") == "train").withColumn("label", F.array("target"))
-    spec = presets.mlp_regressor(inputs=4, hidden_widths=(16,), updater="adam", learning_rate=0.04)
-    model = recipes.fit_standardized_regressor(train, spec, _schedule(64, 2048, 12), min_rounds=12)
-    _save(spark, model)
-    return regression_errors(predict_values(model, rows), ["split"]).drop("mae", "r2")
-
-
 def training_stats_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the strided network for an epoch and return what a dashboard shows of every worker's every iteration.
 

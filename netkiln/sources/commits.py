@@ -62,11 +62,15 @@ def publish(spark: SparkSession, location: str, overwrite: bool = False) -> Abst
     return new_commit(spark, location)
 
 
+def _holds_plain_files(spark: SparkSession, location: str) -> bool:
+    return files.holds_anything(spark, location, "[^_]*")
+
+
 def current_folder(spark: SparkSession, location: str) -> str:
     """The latest commit's folder, or the location itself if another tool wrote it."""
     if commit := last_commit(spark, location):
         return commit.folder
-    if not files.holds_anything(spark, location, "[^_]*"):
+    if not _holds_plain_files(spark, location):
         raise FileNotFoundError(f"nothing complete is stored at {location}")
     return location
 
@@ -83,9 +87,9 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(current_folder(spark, location))
 
 
-def quarantine(rejected: DataFrame, location: str) -> None:
+def quarantine(rejected: DataFrame, location: str) -> DataFrame:
     """Set rejected rows aside for inspection, in place of those of an earlier run."""
-    write_table(rejected, location, overwrite=True)
+    return write_table(rejected, location, overwrite=True)
 
 
 def append_once(df: DataFrame, location: str, tag: str) -> DataFrame:
@@ -132,6 +136,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace rows, which must have distinct keys. Repeating a tag changes nothing."""
+        if _holds_plain_files(self.spark, self.location) and not last_commit(self.spark, self.location):
+            raise FileExistsError(f"{self.location} was written by another tool; upsert into a copy of it")
         append_once(rows, self.location, tag or uuid.uuid4().hex)
         if len(live_folders(self.spark, self.location)) > self.compact_after:
             write_table(self.read(), self.location, overwrite=True)

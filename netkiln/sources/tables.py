@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from netkiln.runtime import task_slots
 from netkiln.sources import files
 
-# An input with fewer bytes than this per task slot has too few row groups to keep the cluster busy.
-SMALL_INPUT_BYTES_PER_SLOT = 16 << 20
+# Below these sizes per task slot, an input has too few row groups to keep the cluster busy, and Spark
+# coalesces a shuffle of it into too few tasks.
+SMALL_SCAN_BYTES = 128 << 20
+SMALL_SHUFFLE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -97,15 +100,24 @@ def load_table(spark: SparkSession, folder: str, name: str, where: Column | None
 
     ``where`` is applied at the scan; Spark could not push it below the removal of repeats by itself.
     """
-    rows = scan_table(spark, folder, name)
-    distinct = without_repeats(rows if where is None else rows.where(where), name)
-    return spread_if_small(distinct, table_path(folder, name), *TABLES[name].key)
+    table, rows = TABLES[name], scan_table(spark, folder, name)
+    prepare = spread_distinct if table.repeats else spread_if_small
+    return prepare(rows if where is None else rows.where(where), table_path(folder, name), *table.key)
 
 
 def spread_if_small(rows: DataFrame, path: str, *key: str) -> DataFrame:
     """Deal the rows read from a small input to all task slots. A large input is left unshuffled."""
+    return _spread(rows, path, key, SMALL_SCAN_BYTES)
+
+
+def spread_distinct(rows: DataFrame, path: str, *key: str) -> DataFrame:
+    """One row per key, on all task slots. A large input is shuffled only for the removal of repeats."""
+    return _spread(rows.dropDuplicates(list(key)), path, key, SMALL_SHUFFLE_BYTES)
+
+
+def _spread(rows: DataFrame, path: str, key: Sequence[str], bytes_per_slot: int) -> DataFrame:
     slots = task_slots(rows.sparkSession)
-    if files.total_bytes(rows.sparkSession, path) > slots * SMALL_INPUT_BYTES_PER_SLOT:
+    if files.total_bytes(rows.sparkSession, path) > slots * bytes_per_slot:
         return rows
     # Partitioning by the key itself could merge with an earlier shuffle, which Spark would then coalesce.
-    return rows.repartition(slots, F.xxhash64(*key or rows.columns))
+    return rows.repartition(slots, F.xxhash64(*key)) if key else rows.repartition(slots)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from netkiln.functions.images import DIGIT_CLASSES, MAX_PIXEL, pack_pixels, scale_pixels, unpack_pixels
+from netkiln.functions.images import DIGIT_CLASSES, MAX_PIXEL, pack_pixels, unpack_pixels
 from netkiln.nn.model import Model
 from netkiln.operators.evaluation import confusion_matrix
 from netkiln.operators.examples import is_labeled_image
@@ -62,7 +62,7 @@ def ingest_image_stream(files: DataFrame, output_at: str) -> StreamJob:
         if last_commit(spark, sets_at, tag):
             return
         images = decode_shards(paired.withColumn("modified_at", F.timestamp_micros("modified_micros")))
-        features = scale_pixels(unpack_pixels("pixels"))
+        features = unpack_pixels("pixels", scaled=True)
         examples = images.withColumns({"id": F.xxhash64("shard_id", "image_no"), "features": features})
         with new_commit(spark, sets_at, tag) as folder:
             write_splits(examples.drop("pixels"), folder)

@@ -214,7 +214,7 @@ def train_round(model: Model, shares: Shares, round_no: int, watched_workers: fl
     # is then written once and read for each purpose. Otherwise a single collect fetches all of it.
     report_bytes = _report_bytes(network.spec, shares.schedule, shares.workers(round_no), watched_workers or 0)
     iterations = embedding_files = None
-    if model.embedding or (reporting and not fits_collect(tasks * network.state.nbytes + report_bytes)):
+    if model.embedding or (reporting and not fits_collect(tasks, network.state.nbytes + report_bytes / tasks)):
         written = ScratchTable(output, "round")
         if reporting:
             iterations = materialize(parse_reports(written.rows))

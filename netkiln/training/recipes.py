@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.nn import presets
@@ -93,32 +94,40 @@ def fit_mlp_regressor(examples: DataFrame, model: Model, steps: int) -> Model:
     return Model(descent.network)
 
 
+class _Scaling(NamedTuple):
+    """The mean and the standard deviation of each position of a list column."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+
+    @staticmethod
+    def measure(name: str, width: int) -> Column:
+        values = [F.col(name)[index] for index in range(width)]
+        # A constant's deviation comes out as rounding noise rather than 0, so it is told by its range.
+        spreads = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0) for value in values)
+        return F.array(F.array(*(F.zeroifnull(F.avg(value)) for value in values)), F.array(*spreads))
+
+    def standardize(self, name: str) -> Column:
+        positions = enumerate(zip(self.centre.tolist(), self.spread.tolist()))
+        return F.array(*((F.col(name)[index] - centre) / spread for index, (centre, spread) in positions)).alias(name)
+
+
 def fit_standardized_regressor(examples: DataFrame, spec: NetworkSpec, schedule: Schedule, **options) -> Model:
     """Train a fresh regressor on columns of any scale, by parameter averaging.
 
     Features and targets are standardized for training. The scaling is then folded into the first and the last
     layer, so the returned model takes raw features and predicts in the targets' units.
     """
-    widths = {"features": spec.input_shape[0], "label": spec.n_outputs}
-    elements = {name: [F.col(name)[index] for index in range(width)] for name, width in widths.items()}
-    measures = (lambda value: F.zeroifnull(F.avg(value)), lambda value: F.zeroifnull(F.stddev_pop(value)))
-    measured = examples.agg(
-        *(F.array(*(F.array(*map(measure, values)) for measure in measures)) for values in elements.values())
-    ).first()
-    centre = {name: np.array(means) for name, (means, _) in zip(widths, measured)}
-    spread = {name: np.array([value or 1.0 for value in values]) for name, (_, values) in zip(widths, measured)}
-    standardized = {
-        name: F.array(*((v - c) / s for v, c, s in zip(values, centre[name].tolist(), spread[name].tolist())))
-        for name, values in elements.items()
-    }
+    measured = examples.agg(_Scaling.measure("features", *spec.input_shape), _Scaling.measure("label", spec.n_outputs))
+    features, label = (_Scaling(*np.array(figures)) for figures in measured.first())
+    standardized = examples.select("id", features.standardize("features"), label.standardize("label"))
     untrained = fresh_model(examples.sparkSession, spec, presets.REGRESSOR_SEED)
-    trained = fit_network(examples.withColumns(standardized), untrained, schedule, **options).model
+    network = fit_network(standardized, untrained, schedule, **options).model.network.with_settings(updater="sgd")
 
-    network = trained.network.with_settings(updater="sgd")
     layers = network.by_layer(network.weights)
     first, last = layers[0], layers[-1]
-    first["w"] /= spread["features"][:, None]
-    first["b"] -= centre["features"] @ first["w"]
-    last["w"] *= spread["label"]
-    last["b"][:] = last["b"] * spread["label"] + centre["label"]
+    first["w"] /= features.spread[:, None]
+    first["b"] -= features.centre @ first["w"]
+    last["w"] *= label.spread
+    last["b"][:] = last["b"] * label.spread + label.centre
     return Model(network)

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         # A zone that is not a whole number of hours from UTC exposes results that depend on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from netkiln.cli import main
 from netkiln.jobs.images import load_image_classifier, train_with_test_set
+from netkiln.jobs.regression import regress_columns
 from netkiln.ml import NetworkEstimator
 from netkiln.nn import presets
-from netkiln.operators.evaluation import confusion_matrix
+from netkiln.operators.evaluation import confusion_matrix, regression_errors
 from netkiln.operators.losses import loss_history
-from netkiln.operators.scoring import predict_classes, predict_text
+from netkiln.operators.scoring import predict_classes, predict_text, predict_values
 from netkiln.plans import inputs
 from netkiln.sources.commits import KeyedTable, read_table
 from netkiln.sources.examples import examples_from_arrays, read_examples
@@ -86,6 +87,14 @@ def test_training_without_any_image_fails_clearly(spark, empty_dir, tmp_path):
         train_with_test_set(spark, inputs.idx_folder(spark, empty_dir), str(tmp_path))
 
 
+def test_the_stream_command_loads_the_model_that_its_job_applies(spark, tiny_dir, tmp_path):
+    scan_table(spark, tiny_dir, "digit_images").write.parquet(f"{tmp_path}/landing")
+    model = ["--model-at", tiny_dir, "--network", "digits_classic"]
+    main(["stream", "image-evaluation", f"{tmp_path}/landing", str(tmp_path), *model])
+    counted = read_table(spark, f"{tmp_path}/confusion_matrix").agg(F.sum("images")).first()[0]
+    assert counted == inputs.labeled_images(spark, tiny_dir).count()
+
+
 def test_a_model_of_another_input_shape_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError, match="input shape"):
         load_image_classifier(spark, tiny_dir, "vector_mlp")
@@ -103,7 +112,18 @@ def test_a_fresh_regressor_learns_the_exclusive_or_table(spark, tmp_path):
 
 @pytest.fixture
 def points(spark):
-    return spark.range(1500).selectExpr("sin(id) AS a", "cos(3 * id) AS b", "a - 2 * b AS value", "int(a > b) AS label")
+    plane = spark.range(1500).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b")
+    return plane.selectExpr("*", "a - 2 * b AS value", "int(a > b) AS label")
+
+
+def test_a_regressor_of_unequal_scales_is_saved_with_its_scaling(spark, points, tmp_path):
+    rows = points.selectExpr("id", "a * 1e6 + 3e6 AS big", "b / 1e4 AS small", "7 AS flat", "500 * value + 9e3 AS y")
+    features = ["big", "small", "flat"]
+    errors = regress_columns(rows, features, "y", F.col("id") >= 1200, str(tmp_path)).collect()
+    assert {row.split: row.examples for row in errors} == {"train": 1200, "test": 300}
+    assert all(row.r2 > 0.98 for row in errors)
+    raw = rows.select(F.array(*features).alias("features"), F.col("y").alias("target"))
+    assert regression_errors(predict_values(load_model(spark, str(tmp_path)), raw)).first().r2 > 0.98
 
 
 def test_a_classifier_fits_saves_and_loads_in_a_pipeline(points, tmp_path):

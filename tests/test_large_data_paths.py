@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from netkiln.nn import model as models
 from netkiln.nn import presets
 from netkiln.nn.model import distribute_embedding, fresh_model
 from netkiln.operators import joins, vector_sums
@@ -43,6 +42,7 @@ from tests.test_against_sql import SQL_OF
 )
 def test_salted_joins_replace_broadcasts(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("netkiln.operators.encoding.TOKEN_BROADCAST_BYTES", 0)
     assert_same_rows(query(spark, odd_dir), sql_rows(odd_dir, SQL_OF[query]))
 
 
@@ -98,7 +98,7 @@ def reviews(spark, tiny_dir):
 def test_an_embedding_table_trains_saves_and_scores_like_a_broadcast_one(spark, reviews, monkeypatch, tmp_path):
     (saved, encoded), schedule = reviews, Schedule(batch_size=7, max_rounds=2)
     expected = fit_network(encoded, saved, schedule)
-    monkeypatch.setattr(models, "GROUP_EMBEDDING_BYTES", 1 << 19)
+    monkeypatch.setattr("netkiln.nn.model.GROUP_EMBEDDING_BYTES", 1 << 19)
     log = TrainingLog(spark, str(tmp_path / "log"))
     fit = fit_network(encoded, distribute_embedding(spark, saved), schedule, log=log)
     np.testing.assert_allclose([r.loss for r in fit.rounds], [r.loss for r in expected.rounds], rtol=1e-10)
@@ -114,7 +114,7 @@ def test_an_embedding_table_trains_saves_and_scores_like_a_broadcast_one(spark,
 def test_a_growing_embedding_moves_to_a_table(spark, odd_dir, monkeypatch):
     saved, corpus = inputs.review_classifier(spark, odd_dir), inputs.corpus_examples(spark, odd_dir)
     in_memory = recipes.extend_text_classifier(saved, corpus)
-    monkeypatch.setattr(models, "EMBEDDING_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("netkiln.nn.model.EMBEDDING_BROADCAST_BYTES", 0)
     as_table = recipes.extend_text_classifier(saved, corpus)
     assert as_table.model.embedding and not in_memory.model.embedding and as_table.model.spec == in_memory.model.spec
     texts = inputs.tokenized_incoming(spark, odd_dir)

@@ -12,7 +12,8 @@ from netkiln.training.shares import Schedule, Shares
 @pytest.fixture
 def plan_of(capsys, monkeypatch):
     """Explains a DataFrame. Inputs count as large, so that nothing is repartitioned just to fill the cluster."""
-    monkeypatch.setattr("netkiln.sources.tables.SMALL_INPUT_BYTES_PER_SLOT", 0)
+    monkeypatch.setattr("netkiln.sources.tables.SMALL_SCAN_BYTES", 0)
+    monkeypatch.setattr("netkiln.sources.tables.SMALL_SHUFFLE_BYTES", 0)
 
     def explain(df, mode: str = "simple") -> str:
         df.explain(mode=mode)

@@ -4,8 +4,11 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from netkiln.operators.scoring import with_outputs
 from netkiln.plans import scoring, streams
+from netkiln.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import SlowNetwork, column
 from tests.compare import assert_same_rows
@@ -92,6 +95,14 @@ def test_stream_image_evaluation(spark, odd_dir):
     assert_same_rows(streams.stream_image_evaluation(spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize(("network", "width"), [("xor_rough", 2), ("vector_mlp", 64)])
+def test_integer_vectors_are_not_taken_for_pixels(spark, tiny_dir, network, width):
+    model = load_model(spark, tiny_dir, network)
+    whole = spark.range(-2, 300, 50).select("id", F.array_repeat("id", width).alias("features"))
+    fractional = whole.withColumn("features", F.col("features").cast("array<double>"))
+    assert_same_rows(with_outputs(model, whole).dropna(), with_outputs(model, fractional))
+
+
 def test_network_comparison(spark, odd_dir):
     images = brute_force.sound_images(odd_dir, "test")
     outcomes = {(True, True): "both_right", (True, False): "only_strided", (False, True): "only_classic"}

@@ -82,6 +82,12 @@ def test_upserts_keep_the_newest_row_through_replays_and_compaction(spark, locat
     assert len(commits.live_commits(spark, location)) == 2
 
 
+def test_an_upsert_does_not_hide_a_plain_table(spark, location):
+    spark.range(3).write.parquet(location)
+    with pytest.raises(FileExistsError, match="another tool"):
+        commits.KeyedTable(spark, location, ["id"]).upsert(spark.range(1))
+
+
 def test_strict_reading_fails_on_a_malformed_line_and_lenient_reading_sets_it_aside(spark, tmp_path, location):
     write_corpus_lines(small_table(spark, [("pos\tfine",), ("pos\t\t",)], "line string"), location)
     with pytest.raises(PySparkException, match="malformed line"):
@@ -132,6 +138,14 @@ def test_idx_files_are_found_under_their_published_names(spark, tmp_path, locati
     assert tuples(commits.read_table(spark, str(tmp_path / "aside"))) == [(7, "missing_file", 800)]
 
 
+def test_a_shard_number_used_by_both_splits_is_refused(spark, tmp_path):
+    for split in ("train", "test"):
+        Path(tmp_path, f"{split}-1-images.idx").write_bytes(images_file(1))
+        Path(tmp_path, f"{split}-1-labels.idx").write_bytes(labels_file([2]))
+    with pytest.raises(ValueError, match="more than two files"):
+        read_idx_images(spark, str(tmp_path), str(tmp_path / "_aside"))
+
+
 def test_one_split_loads_without_reading_the_other(spark, location):
     rows = [(1, [0.5], 0, "train"), (2, [0.25], 1, "test")]
     examples = small_table(spark, rows, "id long, features array<double>, label int, split string")

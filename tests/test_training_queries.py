@@ -136,7 +136,6 @@ def test_text_gradient_norms(spark, odd_dir):
         training.learning_rate_sweep,
         training.per_set_regressors,
         training.text_gradient_norms,
-        training.price_regressor,
         training.training_stats_feed,
     ],
 )
@@ -223,12 +222,6 @@ def test_xor_holdout_regressor_learns(spark, sample_dir):
     assert ((predicted.prediction - predicted.target) ** 2).mean(skipna=False) <= 0.06
 
 
-def test_price_regressor_learns_in_the_targets_units(spark, odd_dir):
-    errors = training.price_regressor(spark, odd_dir).toPandas()
-    assert sorted(errors.split) == ["test", "train"] and (errors.mse <= 0.02 * errors.target_variance).all()
-    assert errors.examples.sum() == len(brute_force.read_rows(odd_dir, "lineitem")) - 3
-
-
 def test_training_stats_feed_covers_every_iteration(spark, odd_dir):
     feed = training.training_stats_feed(spark, odd_dir).toPandas()
     iterations = feed.groupby(["round_no", "worker", "step"])
