@@ -4,7 +4,7 @@ Once it is known which units fire for which rows, such a network's error is line
 the exact gradient follows from their second moments. So one pass measures those moments along a *guessed*
 path of future weights, and the steps are replayed from them. Steps whose weights come out as guessed are
 exact and are kept; the remainder is the next, better guess. This is Picard iteration, as in Shih et al. 2023,
-"Parallel Sampling of Diffusion Models". Every pass confirms at least one step, and typically about ten.
+"Parallel Sampling of Diffusion Models". Every pass confirms at least one step, and typically ten to twenty.
 
 A network is its flat weight vector: hidden weights and biases as [input + 1, unit], then the output layer.
 """
