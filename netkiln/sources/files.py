@@ -37,10 +37,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder and return its full URI."""
+    """Create a folder and return its full URI, with mount points resolved so that other clients can use it."""
     filesystem, location = resolve(spark, folder)
     filesystem.mkdirs(location)
-    return filesystem.makeQualified(location).toUri().toString()
+    return filesystem.resolvePath(location).toUri().toString()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

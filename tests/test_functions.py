@@ -19,7 +19,7 @@ def evaluate(spark, expression, values, kind):
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text("aB \t\r\n\f\x0b\xa0.,'-_9½٣$+éÉİß😀ＡЖ\u0301"), min_size=10))
+@given(st.lists(st.none() | st.text("aB \t\r\n\f\x0b\xa0.,'-_9½٣$+éÉİßΣ😀ＡЖ\u0301"), min_size=10))
 def test_words_match_plain_python(spark, texts):
     expected = [brute_force.tokens(value) for value in texts]
     assert evaluate(spark, text.words("value"), texts, "string") == expected
