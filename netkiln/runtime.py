@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +97,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def broadcasting[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Broadcast a value of bounded size for the length of a block. Materialize what is to outlive it."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few in-memory rows. Going through Arrow spares the Python tasks that a list would start."""
     struct = StructType.fromDDL(schema)

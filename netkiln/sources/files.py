@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -36,11 +40,42 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path, with mount points resolved so that other clients can use it."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.resolvePath(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder and return its full URI, with mount points resolved so that other clients can use it."""
+    """Create a folder and return its full URI."""
     filesystem, location = resolve(spark, folder)
     filesystem.mkdirs(location)
-    return filesystem.resolvePath(location).toUri().toString()
+    return full_uri(spark, folder)
+
+
+def _task_filesystem(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file from a Python task, through Arrow's file systems: a shared mount, HDFS, S3 or GCS."""
+    filesystem, path = _task_filesystem(uri)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def create_in_task(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a Python task, below a folder from ``make_folder``.
+
+    The file gets its name only once it is complete. Until then it starts with an underscore, which readers skip,
+    so a task that dies leaves nothing half-written and its next attempt replaces what it had finished.
+    """
+    filesystem, root = _task_filesystem(folder_uri)
+    unfinished, finished = f"{root}/_{uuid.uuid4().hex}", f"{root}/{name}"
+    with filesystem.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
+        yield stream
+    filesystem.create_dir(finished.rpartition("/")[0])
+    filesystem.move(unfinished, finished)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -110,9 +110,14 @@ def spread_if_small(rows: DataFrame, path: str, *key: str) -> DataFrame:
     return _spread(rows, path, key, SMALL_SCAN_BYTES)
 
 
+def spread_if_tiny(rows: DataFrame, path: str, *key: str) -> DataFrame:
+    """Like ``spread_if_small``, but only for an input of a few megabytes per task slot."""
+    return _spread(rows, path, key, SMALL_SHUFFLE_BYTES)
+
+
 def spread_distinct(rows: DataFrame, path: str, *key: str) -> DataFrame:
     """One row per key, on all task slots. A large input is shuffled only for the removal of repeats."""
-    return _spread(rows.dropDuplicates(list(key)), path, key, SMALL_SHUFFLE_BYTES)
+    return spread_if_tiny(rows.dropDuplicates(list(key)), path, *key)
 
 
 def _spread(rows: DataFrame, path: str, key: Sequence[str], bytes_per_slot: int) -> DataFrame:
