@@ -81,8 +81,7 @@ def vocabulary_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the corpus's word counts into a stored copy of the saved vocabulary, keeping every saved index."""
     saved, location = inputs.saved_vocabulary(spark, sf_dir, "word"), scratch_folder(spark, "words")
     save_vocabulary(saved, location)
-    examples = corpus.labeled_examples(load_table(spark, sf_dir, "corpus_lines"))
-    merge_into_vocabulary(examples.withColumnRenamed("line_id", "id"), location)
+    merge_into_vocabulary(corpus.labeled_examples(load_table(spark, sf_dir, "corpus_lines")), location)
     is_new = F.col("token_id") > saved.agg(F.zeroifnull(F.max("token_id"))).scalar()
     return load_vocabulary(spark, location).select("token", "freq", is_new.alias("is_new"), "token_id")
 

@@ -1,8 +1,9 @@
 """All-or-nothing writes to a location, without ever deleting what is there.
 
-Each write goes to a new numbered subfolder and counts only once an empty marker file of the same name
-appears in ``_commits``. A job that dies half-way therefore leaves the previous content readable, and
-"overwriting" is committing a newer subfolder. A location takes one writer at a time.
+Each write goes to a new numbered folder in ``_versions`` and counts only once an empty marker file of the same
+name appears in ``_commits``. A job that dies half-way therefore leaves the previous content readable, and
+"overwriting" is committing a newer folder. Plain Parquet readers skip both folders, so they cannot mistake replaced
+rows for present ones; use ``read_table``. A location takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from netkiln.sources import files
 
-_MARKERS = "_commits"
+_MARKERS, _VERSIONS, _KEYS = "_commits", "_versions", "_keys.json"
 
-# The tag of a commit that replaces everything before it.
-FULL = "full"
+# The tags of commits that replace everything before them: with new content, or with the same in one piece.
+FULL, COMPACTED = "full", "compacted"
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,14 @@ class Commit:
 def _newest_first(spark: SparkSession, location: str, tag: str = "*") -> Iterator[Commit]:
     for name in files.list_names(spark, f"{location}/{_MARKERS}", f"v{'?' * 9}-{'?' * 8}-{tag}"):
         number, _, found = name.split("-", 2)
-        yield Commit(int(number.removeprefix("v")), found, f"{location}/_commit={name}")
+        yield Commit(int(number.removeprefix("v")), found, f"{location}/{_VERSIONS}/_commit={name}")
 
 
 def last_commit(spark: SparkSession, location: str, tag: str = "*") -> Commit | None:
-    """The newest finished write to a location, or the newest with the given tag."""
-    return next(_newest_first(spark, location, tag), None)
+    """The newest finished write to a location, or the newest with the given tag since it was last overwritten."""
+    found = next(_newest_first(spark, location, tag), None)
+    overwrite = next(_newest_first(spark, location, FULL), None) if found and tag != "*" else None
+    return None if overwrite and overwrite.number > found.number else found
 
 
 @contextmanager
@@ -46,7 +49,7 @@ def new_commit(spark: SparkSession, location: str, tag: str = FULL) -> Iterator[
     """Yield a new folder to write into, and commit it if the block ends without an error."""
     previous = last_commit(spark, location)
     name = f"v{previous.number + 1 if previous else 0:09d}-{uuid.uuid4().hex[:8]}-{tag}"
-    yield f"{location}/_commit={name}"
+    yield f"{location}/{_VERSIONS}/_commit={name}"
     files.write_bytes(spark, f"{location}/{_MARKERS}/{name}", b"")
 
 
@@ -82,11 +85,6 @@ def write_table(df: DataFrame, location: str, overwrite: bool = False) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The rows last published at a location, or those of a plain Parquet table."""
-    return spark.read.parquet(current_folder(spark, location))
-
-
 def quarantine(rejected: DataFrame, location: str) -> DataFrame:
     """Set rejected rows aside for inspection, in place of those of an earlier run."""
     return write_table(rejected, location, overwrite=True)
@@ -103,30 +101,40 @@ def append_once(df: DataFrame, location: str, tag: str) -> DataFrame:
 
 
 def live_commits(spark: SparkSession, location: str) -> list[Commit]:
-    """The commits that make up the present content: the last full one and all after it."""
+    """The commits that make up the present content: the last one that replaced all others, and those after it."""
     live = []
     for commit in _newest_first(spark, location):
         live.append(commit)
-        if commit.tag == FULL:
+        if commit.tag in (FULL, COMPACTED):
             break
     return live[::-1]
 
 
-def live_folders(spark: SparkSession, location: str) -> list[str]:
-    return [commit.folder for commit in live_commits(spark, location)] or [current_folder(spark, location)]
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of replaced commits. Nothing reads them any more, so their owner may delete them."""
+    return [commit.folder for commit in _newest_first(spark, location)][len(live_commits(spark, location)) :]
 
 
-def read_appended(spark: SparkSession, location: str) -> DataFrame:
-    """All rows that were added to a location with ``append_once``."""
-    return spark.read.parquet(*live_folders(spark, location))
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The present rows at a location, whether they were published, appended or upserted, or are plain Parquet."""
+    folders = [commit.folder for commit in live_commits(spark, location)] or [current_folder(spark, location)]
+    if len(folders) == 1:
+        return spark.read.parquet(*folders)
+    versions = spark.read.option("basePath", f"{location}/{_VERSIONS}").parquet(*folders)
+    columns = [name for name in versions.columns if name != "_commit"]
+    if files.holds_anything(spark, folders[-1], _KEYS):
+        keys = files.read_json(spark, f"{folders[-1]}/{_KEYS}")["keys"]
+        newest = (F.max_by(name, "_commit").alias(name) for name in versions.columns if name not in keys)
+        versions = versions.groupBy(*keys).agg(*newest)
+    return versions.select(*columns)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with one row per key.
 
-    An upsert writes only the rows it is given, and reading keeps the newest row of each key. Once
-    ``compact_after`` upserts have piled up they are folded into one commit, which keeps reading cheap.
+    An upsert writes only the rows it is given and the names of the keys, and reading keeps the newest row of each
+    key. Once ``compact_after`` upserts have piled up they are folded into one commit, which keeps reading cheap.
     """
 
     spark: SparkSession
@@ -138,16 +146,14 @@ class KeyedTable:
         """Insert or replace rows, which must have distinct keys. Repeating a tag changes nothing."""
         if _holds_plain_files(self.spark, self.location) and not last_commit(self.spark, self.location):
             raise FileExistsError(f"{self.location} was written by another tool; upsert into a copy of it")
-        append_once(rows, self.location, tag or uuid.uuid4().hex)
-        if len(live_folders(self.spark, self.location)) > self.compact_after:
-            write_table(self.read(), self.location, overwrite=True)
+        if tag and last_commit(self.spark, self.location, tag):
+            return
+        with new_commit(self.spark, self.location, tag or "upsert") as folder:
+            rows.write.parquet(folder)
+            files.write_json(self.spark, f"{folder}/{_KEYS}", {"keys": list(self.keys)})
+        if len(live_commits(self.spark, self.location)) > self.compact_after:
+            with new_commit(self.spark, self.location, COMPACTED) as folder:
+                self.read().write.parquet(folder)
 
     def read(self) -> DataFrame:
-        folders = live_folders(self.spark, self.location)
-        if len(folders) == 1:
-            return self.spark.read.parquet(*folders)
-        versions = self.spark.read.option("basePath", self.location).parquet(*folders)
-        columns = [name for name in versions.columns if name != "_commit"]
-        values = [name for name in columns if name not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(*(F.max_by(name, "_commit").alias(name) for name in values))
-        return newest.select(*columns)
+        return read_table(self.spark, self.location)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netkiln.operators.batching import SPLITS
 from netkiln.sources import files
-from netkiln.sources.commits import live_folders, publish
+from netkiln.sources.commits import publish, read_table
 
 EXAMPLE_COLUMNS = {"id": "bigint", "features": "array<double>", "label": "int", "split": "string"}
 
@@ -37,16 +37,9 @@ def write_examples(examples: DataFrame, location: str, overwrite: bool = False)
         write_splits(examples, folder)
 
 
-def read_example_set(spark: SparkSession, location: str) -> DataFrame:
-    """Whatever a location holds, whether exported at once, ingested from a stream or plain Parquet."""
-    folders = live_folders(spark, location)
-    reader = spark.read if len(folders) == 1 else spark.read.option("basePath", location)
-    return reader.parquet(*folders).drop("_commit")
-
-
 def read_examples(spark: SparkSession, location: str, split: str | None = None) -> DataFrame:
     """Load a stored set, or one split of it, refusing a wrong schema."""
-    examples = read_example_set(spark, location)
+    examples = read_table(spark, location)
     require_columns(examples, EXAMPLE_COLUMNS, location)
     return examples if split is None else examples.where(F.col("split") == split)
 

@@ -41,12 +41,13 @@ def load_vocabulary(spark: SparkSession, location: str, kind: str = "word") -> D
 
 
 def merge_into_vocabulary(examples: DataFrame, location: str) -> None:
-    """Upsert the words of examples (``id``, ``text``, ``tokens``) into a stored vocabulary, keeping its indices.
+    """Upsert the words of examples (``text`` and ``tokens``) into a stored vocabulary, keeping its indices.
 
-    The upsert is tagged with a fingerprint of the corpus, so merging the same corpus again changes nothing.
+    The upsert is tagged with a fingerprint of the texts alone, so merging the same corpus again changes nothing,
+    however it is ordered or divided. The fingerprint is a sum, in which equal texts do not cancel.
     """
     spark = examples.sparkSession
-    ((count, digest),) = examples.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("id", "text")))).collect()
+    ((count, digest),) = examples.agg(F.count("*"), F.sum(F.xxhash64("text").cast("decimal(28, 0)"))).collect()
     tag = f"corpus.{count}.{digest}"
     if not last_commit(spark, location, tag):
         changes = vocabulary_changes(load_vocabulary(spark, location), token_counts(examples))

@@ -15,7 +15,7 @@ from netkiln.operators.losses import run_status
 from netkiln.plans import inputs
 from netkiln.runtime import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder, small_table
 from netkiln.sources import files
-from netkiln.sources.commits import KeyedTable, read_appended
+from netkiln.sources.commits import KeyedTable, read_table
 from netkiln.sources.models import load_model, save_model
 from netkiln.sources.tables import TABLES, scan_table
 from netkiln.streaming.images import ingest_image_stream
@@ -66,7 +66,7 @@ def test_a_half_written_checkpoint_is_ignored(spark, rows, start, uninterrupted,
     crash_before_commit(monkeypatch, "_commits/v000000004")
     with pytest.raises(OSError, match="made up"):
         train(SCHEDULE)
-    assert len(list(tmp_path.glob("*/checkpoint"))) == 4 and len(log.last_checkpoint()[1]["rounds"]) == 3
+    assert len(list(tmp_path.glob("_versions/*/checkpoint"))) == 4 and len(log.last_checkpoint()[1]["rounds"]) == 3
 
     fit = train(SCHEDULE)
     np.testing.assert_allclose(fit.model.network.state, uninterrupted.model.network.state, atol=1e-12)
@@ -118,7 +118,7 @@ def test_a_stream_that_dies_between_its_two_tables_counts_each_text_once(spark,
     job.catch_up()
 
     expected = inputs.tokenized_incoming(spark, tiny_dir).where(F.size("tokens") > 0).select("text_id")
-    assert_same_rows(read_appended(spark, f"{tmp_path}/predictions").select("text_id"), expected)
+    assert_same_rows(read_table(spark, f"{tmp_path}/predictions").select("text_id"), expected)
     assert job.result().agg(F.sum("texts")).first()[0] == expected.count()
 
 
@@ -135,7 +135,7 @@ def test_a_file_waits_for_its_partner_across_restarts_and_redelivery_adds_nothin
         job.catch_up()
         stored.append([(row.shard_id, row.images) for row in job.result().collect()])
     assert stored == [[], [(1, 2)], [(1, 2)]]
-    assert [row[:2] for row in read_appended(spark, f"{tmp_path}/quarantine").collect()] == [(2, "count_mismatch")]
+    assert [row[:2] for row in read_table(spark, f"{tmp_path}/quarantine").collect()] == [(2, "count_mismatch")]
 
 
 def test_the_stream_command_resumes_from_its_checkpoint(spark, tiny_dir, tmp_path):

@@ -82,6 +82,27 @@ def test_upserts_keep_the_newest_row_through_replays_and_compaction(spark, locat
     assert len(commits.live_commits(spark, location)) == 2
 
 
+def test_reading_a_table_resolves_all_its_upserts_and_appends(spark, tmp_path, location):
+    table = commits.KeyedTable(spark, location, ["id"])
+    table.upsert(spark.range(100).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(99, 103).withColumn("value", F.lit("new")))
+    assert tuples(commits.read_table(spark, location).groupBy("value").count()) == [("new", 4), ("old", 99)]
+    for tag in ("a", "b", "a"):
+        commits.append_once(spark.range(2), str(tmp_path / "appended"), tag)
+    assert commits.read_table(spark, str(tmp_path / "appended")).count() == 4
+
+
+def test_replaced_rows_are_hidden_from_plain_readers_and_listed_for_removal(spark, location):
+    commits.write_table(spark.range(10), location)
+    replaced = commits.current_folder(spark, location)
+    assert commits.superseded_folders(spark, location) == []
+    commits.write_table(spark.range(7), location, overwrite=True)
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(location)
+    assert commits.superseded_folders(spark, location) == [replaced]
+    assert spark.read.parquet(commits.current_folder(spark, location)).count() == 7
+
+
 def test_an_upsert_does_not_hide_a_plain_table(spark, location):
     spark.range(3).write.parquet(location)
     with pytest.raises(FileExistsError, match="another tool"):
@@ -127,6 +148,21 @@ def test_merging_a_corpus_again_changes_nothing(spark, reviews, location):
         assert merged == [("plot", 10), ("old", 1), ("bad", 3), ("good", 3), ("cast", 2), ("movie", 2), ("great", 1)]
 
 
+def test_a_merge_counts_by_content_and_again_after_an_overwrite(spark, reviews, location):
+    def total():
+        return load_vocabulary(spark, location).agg(F.sum("freq")).first()[0]
+
+    saved = small_table(spark, [("old", 1, 2)], "token string, freq long, token_id int")
+    for _ in range(2):
+        save_vocabulary(saved, location, overwrite=True)
+        merge_into_vocabulary(reviews, location)
+        merge_into_vocabulary(reviews.withColumn("id", F.lit(0)), location)
+        assert total() == 13
+    for text in ("GOOD", "Bad movie."):
+        merge_into_vocabulary(reviews.union(reviews).where(F.col("text") == text), location)
+    assert total() == 19
+
+
 def test_idx_files_are_found_under_their_published_names(spark, tmp_path, location):
     Path(location).mkdir()
     for prefix, labels in (("train", [3, 1, 4]), ("t10k", [0, 9])):
@@ -153,7 +189,9 @@ def test_one_split_loads_without_reading_the_other(spark, location):
     with pytest.raises(FileExistsError):
         write_examples(examples, location)
     write_examples(examples, location, overwrite=True)
-    for path in Path(location).glob("*/split=train/*.parquet"):
+    train_files = list(Path(location).rglob("split=train/*.parquet"))
+    assert train_files
+    for path in train_files:
         # Made-up damage, which any reader of the train split would trip over.
         path.write_bytes(b"not parquet")
     assert tuples(read_examples(spark, location, "test")) == rows[1:]
