@@ -94,7 +94,7 @@ def summed(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size:
     ship_package(df.sparkSession)
     dtype, tasks = np.dtype(np.float64), df.rdd.getNumPartitions()
     sums = collect_partial_sums(df.mapInArrow(add_up, VECTOR_SCHEMA), dtype=dtype, tasks=tasks, bytes_per_task=8 * size)
-    return summed_vector(sums, "sum", dtype, size)
+    return summed_vector(sums, "sum", dtype, size) if len(sums) else np.zeros(size)
 
 
 def with_running_total(df: DataFrame, order_by: Sequence[ColumnLike], size: str, name: str) -> DataFrame:
