@@ -15,13 +15,14 @@ from netkiln.llm.words import is_among, split_words
 
 # What is noted of a mention, with what each adds to its log-odds of being abuse before any labels are seen.
 CONTEXT_PRIORS = {
+    "ordinary_looking": 0.0,
     "misspelled": -0.5,
     "maybe_other_word": -5.0,
-    "quoted": -5.0,
+    "quoted": -6.5,
     "reported": -2.5,
     "negated": -1.5,
     "addressed": 1.5,
-    "piled_up": 0.5,
+    "piled_up": 2.5,
 }
 
 # Words in English, German, French and Spanish that report speech, negate, or address someone.
@@ -32,8 +33,8 @@ _REPORTING = (
 _NEGATING = "not never isn aren wasn nicht kein keine nie jamais nunca".split()
 _ADDRESSING = "you your yourself dich dir dein bist tu toi vous espèce tú eres usted".split()
 
-# How many words a cue reaches, how many a negation does, and how far a quotation mark may be.
-_CUE_WINDOW, _NEGATION_WINDOW, _QUOTE_WINDOW = 5, 3, 30
+# How many words away a cue, a negation, a quotation mark and another term may be.
+_CUE_WINDOW, _NEGATION_WINDOW, _QUOTE_WINDOW, _PILE_WINDOW = 5, 3, 30, 60
 
 # Digits and these signs stand in for letters in disguised words.
 _SIGNS = "@$*"
@@ -106,6 +107,15 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 4 else 1 if len(term) < 9 else 2
 
 
+def _is_piled_up(places: np.ndarray, texts: np.ndarray, terms: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """Which trusted mentions have one of another term right before or after them, within the window."""
+    before, after, piled_up = np.flatnonzero(trusted)[:-1], np.flatnonzero(trusted)[1:], np.zeros(len(places), bool)
+    close = (texts[before] == texts[after]) & (places[after] - places[before] <= _PILE_WINDOW)
+    paired = close & (terms[before] != terms[after])
+    piled_up[before[paired]] = piled_up[after[paired]] = True
+    return piled_up
+
+
 class MentionFinder:
     """Matches terms and their misspellings.
 
@@ -133,15 +143,17 @@ class MentionFinder:
         places = np.flatnonzero((closest >= 0)[prose.codes])
         codes = prose.codes[places]
         plain = pc.utf8_is_alpha(prose.distinct).to_numpy(zero_copy_only=False)
-        doubtful = (distance > 0) & plain & np.append(self._crowded, False)[closest]
+        crowded = np.append(self._crowded, False)[closest]
+        doubtful = (distance > 0) & plain & crowded
         flags = {
+            "ordinary_looking": crowded[codes],
             "misspelled": distance[codes] > 0,
             "maybe_other_word": doubtful[codes],
             "quoted": prose.is_quoted(places),
             "reported": prose.has_near(places, prose.is_listed(_REPORTING), _CUE_WINDOW, _CUE_WINDOW),
             "negated": prose.has_near(places, prose.is_listed(_NEGATING), _NEGATION_WINDOW, 0),
             "addressed": prose.has_near(places, prose.is_listed(_ADDRESSING), _CUE_WINDOW, _CUE_WINDOW),
-            "piled_up": prose.has_near(places, (closest >= 0) & ~doubtful, _CUE_WINDOW, _CUE_WINDOW),
+            "piled_up": _is_piled_up(places, prose.owners[places], closest[codes], ~doubtful[codes]),
         }
         contexts = sum(flags[name].astype(np.int64) << bit for bit, name in enumerate(CONTEXT_PRIORS))
         return Mentions(*np.unique(np.array([prose.owners[places], closest[codes], contexts]), axis=1))

@@ -1,7 +1,8 @@
 """Scoring texts for abuse with a learned lexicon, fuzzy matching and the context of each match.
 
 Every mention of a term has a probability of being abuse, from the term's strength and its context window: a quoted
-or reported insult counts little, and one aimed at the reader counts more. A text is toxic if any mention is abuse.
+or reported insult counts little, and one aimed at the reader or among other insults counts more. A text scores by
+its worst mention, so that the doubtful mentions in a long text do not add up.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkiln.llm.arrays import owners_of
+from netkiln.llm.arrays import owners_of, run_starts
 from netkiln.llm.boosting import logistic
 from netkiln.llm.documents import labelled_sample, valid_text
 from netkiln.llm.levenshtein import MAX_TERM_LETTERS, Lexicon
@@ -24,12 +25,12 @@ from netkiln.llm.tasks import Batches, Columns, map_batches, measure_texts, text
 from netkiln.runtime import materialize
 
 # How many of a corpus's words are taken to be abusive before any labels are seen.
-_EXPECTED_TERMS = 30
+_EXPECTED_TERMS = 10
 # The bounds of the probability that a plain mention of a term is abuse.
-_WEAKEST, _STRONGEST = 0.05, 0.95
+_WEAKEST, _STRONGEST = 0.02, 0.95
 
 _ORDINARY_WORDS_PER_TERM = 20
-# Texts with more distinct mentions say little about any one of them, and are left out when weights are fitted.
+# This bounds what is collected to fit the context weights. Texts with more distinct mentions are plain cases anyway.
 _MENTIONS_TO_FIT = 64
 _BACKGROUND_PRIOR = -3.0
 _FIT_STEPS = 60
@@ -44,11 +45,16 @@ class ToxicityModel:
     context_weights: np.ndarray
     background: float
 
-    def margins(self, mentions: Mentions) -> np.ndarray:
-        return self.strengths[mentions.terms] + context_flags(mentions.contexts) @ self.context_weights
+    def worst(self, mentions: Mentions) -> tuple[Mentions, np.ndarray]:
+        """The worst mention of each text that has any, and its log-odds."""
+        margins = self.strengths[mentions.terms] + context_flags(mentions.contexts) @ self.context_weights
+        order = np.lexsort((-margins, mentions.texts))
+        chosen = order[run_starts(mentions.texts[order])]
+        return Mentions(*(column[chosen] for column in mentions)), margins[chosen]
 
     def probabilities(self, mentions: Mentions, texts: int) -> np.ndarray:
-        evidence = np.bincount(mentions.texts, np.logaddexp(0, self.margins(mentions)), texts)
+        worst, margins = self.worst(mentions)
+        evidence = np.bincount(worst.texts, np.logaddexp(0, margins), texts)
         return -np.expm1(-evidence - np.logaddexp(0, self.background))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -131,13 +137,14 @@ def _collect_mentions(examples: DataFrame, finder: MentionFinder) -> tuple[Menti
 
 def _fit_weights(finder: MentionFinder, strengths: np.ndarray, mentions: Mentions, labels: np.ndarray) -> ToxicityModel:
     """The likeliest weights under standard normal priors, by resilient backpropagation (Riedmiller and Braun 1993)."""
-    priors, flags = np.array([*CONTEXT_PRIORS.values(), _BACKGROUND_PRIOR]), context_flags(mentions.contexts)
+    priors = np.array([*CONTEXT_PRIORS.values(), _BACKGROUND_PRIOR])
     weights, steps, direction = priors, np.full(len(priors), 0.1), np.zeros(len(priors))
     for _ in range(_FIT_STEPS):
         model = ToxicityModel(finder, strengths, weights[:-1], weights[-1])
-        surprise = labels / model.probabilities(mentions, len(labels)) - 1
-        by_mention = surprise[mentions.texts] * logistic(model.margins(mentions))
-        slope = np.append(by_mention @ flags, surprise.sum() * logistic(model.background)) + priors - weights
+        worst, margins = model.worst(mentions)
+        surprise = labels / model.probabilities(worst, len(labels)) - 1
+        by_context = surprise[worst.texts] * logistic(margins) @ context_flags(worst.contexts)
+        slope = np.append(by_context, surprise.sum() * logistic(model.background)) + priors - weights
         steps = np.minimum(steps * np.where(np.sign(slope) * direction < 0, 0.5, 1.2), 1)
         direction = np.sign(slope)
         weights = weights + steps * direction
@@ -155,7 +162,8 @@ def fit_toxicity(
 
     The fit uses the whole texts of at most ``max_examples`` labelled documents, drawn by a hash of the id, and
     nothing else of them. The lexicon has the ``known_terms``, which are single words, and the ``max_terms`` words that
-    best mark toxic texts. Null ids and labels are ignored. Without examples of both kinds, only known terms count.
+    best mark toxic texts. The context weights come from the examples with at most 64 distinct mentions. Null ids and
+    labels are ignored. Without examples of both kinds, only known terms count.
     """
     examples = labelled_sample(documents, labels, max_examples)
     counts = materialize(_word_counts(examples))
