@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netkiln.operators import evaluation, losses, parameters, sketches
+from netkiln.operators import evaluation, losses, parameters, sketches, timings
 from netkiln.sources.tables import scan_table, without_repeats
 
 _EVALUATION = ("run_id", "epoch", "split")
@@ -73,6 +73,11 @@ def worker_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
     return losses.worker_throughput(_distinct(spark, sf_dir, "step_losses"))
 
 
+def averaging_wait_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each round's time goes: loading, computing, waiting for the slowest worker, and restarts."""
+    return timings.round_waits(_distinct(spark, sf_dir, "step_timings"))
+
+
 def parameter_averaging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The workers' weights and updater state of each round merged, plainly and weighted by examples."""
     return parameters.average_parameters(_distinct(spark, sf_dir, "worker_params"))

@@ -122,6 +122,23 @@ FROM (SELECT DISTINCT {_TENSOR} FROM weight_snapshots)
 LEFT JOIN (SELECT *, CASE WHEN isfinite(value) THEN value END AS finite FROM {_SNAPSHOT_VALUES}) USING ({_TENSOR})
 GROUP BY {_TENSOR}"""
 
+ROUND_WAITS = """
+WITH marked AS (
+    SELECT *, attempt = max(attempt) OVER (PARTITION BY run_id, round_no, step, worker) AS is_final
+    FROM (SELECT DISTINCT * FROM step_timings)),
+timed AS (FROM marked WHERE load_ms >= 0 AND compute_ms >= 0),
+busy AS (
+    SELECT run_id, round_no, worker, sum(load_ms) AS loading, sum(compute_ms) AS computing,
+        sum(load_ms + compute_ms) AS ms, max(sum(load_ms + compute_ms)) OVER (PARTITION BY run_id, round_no) AS longest
+    FROM timed WHERE is_final GROUP BY run_id, round_no, worker),
+replays AS (SELECT run_id, round_no, sum(load_ms + compute_ms) AS lost FROM timed WHERE NOT is_final GROUP BY ALL)
+SELECT run_id, round_no, count(*) AS workers, sum(loading)::BIGINT AS load_ms, sum(computing)::BIGINT AS compute_ms,
+    max(ms)::BIGINT AS round_ms, min(worker) FILTER (ms = longest) AS slowest_worker,
+    sum(longest - ms)::BIGINT AS wait_ms, sum(longest - ms) / nullif(sum(longest), 0) AS wait_share,
+    coalesce(max(lost), 0)::BIGINT AS replayed_ms
+FROM busy LEFT JOIN replays USING (run_id, round_no)
+GROUP BY run_id, round_no"""
+
 UPDATE_STATISTICS = f"""
 WITH timeline AS (
     SELECT *, lag(iteration) OVER (PARTITION BY run_id, layer, tensor ORDER BY iteration) AS previous_iteration

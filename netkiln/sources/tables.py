@@ -72,6 +72,11 @@ TABLES = {
         ("run_id", "round_no", "step", "worker", "attempt"),
         repeats=True,
     ),
+    "step_timings": Table(
+        "run_id long, round_no int, step int, worker int, attempt int, host string, load_ms long, compute_ms long",
+        ("run_id", "round_no", "step", "worker", "attempt"),
+        repeats=True,
+    ),
     "eval_outputs": Table(
         "run_id long, epoch int, example_id long, split string, label int, outputs array<double>, scored_at timestamp",
         ("run_id", "epoch", "example_id"),

@@ -2,12 +2,11 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from netkiln.sources.tables import TABLES
-
 
 def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
@@ -15,8 +14,8 @@ def rows_of(df: DataFrame) -> list[dict]:
 
 def sql_rows(folder: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

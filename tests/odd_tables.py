@@ -109,6 +109,15 @@ def _step_losses() -> list[tuple]:
     return long_run + replayed + replayed[6:7] * 150 + [(-3, 0, 0, 0, 0, 0, None, None, at(5))]
 
 
+def _step_timings() -> list[tuple]:
+    durations = [(0, 0), (None, 5), (5, None), (-1, 9), (3, 4), (4, 3)]
+    tied = [(-1, 0, 0, worker, 0, None, *taken) for worker, taken in enumerate(durations)]
+    replayed = [(-1, 1, 0, worker, 1, "a", *taken) for worker, taken in enumerate(durations[:4])]
+    earlier = [(-1, round_no, 0, worker, 0, "b", 10, 20) for round_no in (1, 2) for worker in (1, 2)]
+    never_timed = [(-1, 2, 0, worker, 3, "a", None, None) for worker in (1, 2)]
+    return tied + replayed + earlier * 40 + never_timed
+
+
 def _worker_params() -> list[tuple]:
     sent = [(5, vals) for vals in _BROKEN_LISTS] + [(0, [9.0]), (None, [9.0]), (3, [0.1]), (7, [0.3, 0.7, 0.1])]
     rows = [(-1, 0, worker, n, at(0), 0, "w", "value", [2], 0, vals) for worker, (n, vals) in enumerate(sent)]
@@ -135,6 +144,7 @@ def _odd_rows() -> dict[str, list[tuple]]:
         "lineitem": [(1, None, 1.0, 0.0, 0.0), (5, 1.0, nan, 0.0, 0.0), (6, 1.0, 1.0, 0.0, inf)],
         "eval_outputs": _eval_outputs(),
         "step_losses": _step_losses(),
+        "step_timings": _step_timings(),
         "worker_params": _worker_params(),
         "weight_snapshots": _weight_snapshots(),
     }

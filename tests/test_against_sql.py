@@ -58,6 +58,7 @@ SQL_OF = {
     runs.learning_curves: runs_sql.LEARNING_CURVES,
     runs.diverged_runs: runs_sql.DIVERGED_RUNS,
     runs.worker_throughput: runs_sql.WORKER_THROUGHPUT,
+    runs.averaging_wait_report: runs_sql.ROUND_WAITS,
     runs.parameter_averaging: runs_sql.AVERAGED_PARAMETERS,
     runs.worker_drift: runs_sql.WORKER_DRIFT,
     runs.parameter_stats: runs_sql.TENSOR_STATISTICS,
