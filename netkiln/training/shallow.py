@@ -11,7 +11,7 @@ A network is its flat weight vector: hidden weights and biases as [input + 1, un
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,24 +20,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netkiln.functions.columns import quotient
 from netkiln.nn.arrow import lists_from_matrix, matrix_from_lists
 from netkiln.nn.network import Network
 from netkiln.nn.spec import NetworkSpec
 from netkiln.operators.joins import lookup_join
+from netkiln.operators.numbering import number_rows
 from netkiln.operators.vector_sums import emit_rows, summed_rows
-from netkiln.runtime import materialize, ship_package, small_table, task_slots, union_all
+from netkiln.runtime import ScratchTable, materialize, ship_package, small_table, task_slots, union_all
 from netkiln.training.descent import Blocks
 
 FITTED_SCHEMA = "set_id long, examples long, loss double, weights array<double>"
 
-# A set is trained within one task if it has at most its fair share of all rows, kept within these bounds.
-TASK_ROWS = (50_000, 8_000_000)
+# A task trains a bucket of sets with about this many rows. A set goes into one if it has at most its fair share of
+# all rows, kept within the bounds below, so none is larger than a bucket.
+ROWS_PER_BUCKET = 500_000
+TASK_ROWS = (50_000, ROWS_PER_BUCKET)
 
 _LOOKAHEAD = 128
 _ROUNDING = 1e-12
 _SETS_PER_WAVE = 256
 _ROWS_AT_ONCE = 4096
-_ROWS_PER_BUCKET = 500_000
 
 
 def is_shallow(spec: NetworkSpec) -> bool:
@@ -173,7 +176,7 @@ def fit_per_set(examples: DataFrame, network: Network, steps: int) -> DataFrame:
     """Train a copy of a shallow network on each ``set_id``, giving rows of ``FITTED_SCHEMA``.
 
     Sets that fit a task are hashed into buckets and trained there after a single shuffle. Larger ones stay
-    spread over the cluster and are trained by passes, a bounded number of them at a time.
+    spread over the cluster and are trained by passes, in waves that each read only their own rows.
     """
     if not is_shallow(network.spec):
         raise ValueError("per-set training needs one ReLU layer, one linear output and plain gradient descent")
@@ -181,19 +184,25 @@ def fit_per_set(examples: DataFrame, network: Network, steps: int) -> DataFrame:
     examples = materialize(examples.select("set_id", "features", "label"))
     total = examples.count()
     limit = min(max(total // slots, TASK_ROWS[0]), TASK_ROWS[1])
-    large = materialize(examples.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") > limit))
-    marked = lookup_join(examples, large, ["set_id"], spread_by="features", how="left")
+    sizes = examples.groupBy("set_id").agg(F.count("*").alias("size"))
+    large, n_large, _ = number_rows(sizes.where(F.col("size") > limit), ["set_id"])
+    large = large.select("set_id", "size", quotient("row_index", _SETS_PER_WAVE).alias("wave"))
+    marked = lookup_join(examples, large.drop("size"), ["set_id"], spread_by="features", how="left")
 
     ship_package(spark)
-    buckets = max(slots, total // _ROWS_PER_BUCKET)
+    buckets = max(slots, total // ROWS_PER_BUCKET)
     bucket = F.pmod(F.xxhash64("set_id"), F.lit(buckets)).cast("int")
-    small = marked.where(F.col("size").isNull()).withColumn("bucket", bucket).repartitionById(buckets, "bucket")
+    small = marked.where(F.col("wave").isNull()).withColumn("bucket", bucket).repartitionById(buckets, "bucket")
     fitted = [small.groupBy("bucket").applyInArrow(lambda table: _fit_bucket(network, steps, table), FITTED_SCHEMA)]
-    for wave in itertools.batched(large.toLocalIterator(), _SETS_PER_WAVE):
-        set_ids = [row.set_id for row in wave]
-        paths = _descend_together(examples.where(F.col("set_id").isin(set_ids)), network, steps, set_ids)
-        results = [(*row, path.loss, path.guesses[0]) for row, path in zip(wave, paths)]
-        fitted.append(small_table(spark, results, FITTED_SCHEMA))
+    if n_large:
+        waves = ScratchTable(marked.where(F.col("wave").isNotNull()), "large-sets", partition_by=["wave"])
+        for wave in range(math.ceil(n_large / _SETS_PER_WAVE)):
+            sets, rows = (table.where(F.col("wave") == wave) for table in (large, waves.rows))
+            set_ids, counts, _ = zip(*sets.collect())
+            paths = _descend_together(rows, network, steps, list(set_ids))
+            results = [(*listed, path.loss, path.guesses[0]) for *listed, path in zip(set_ids, counts, paths)]
+            fitted.append(small_table(spark, results, FITTED_SCHEMA))
+        waves.drop()
     return union_all(fitted)
 
 
