@@ -2,10 +2,14 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder of tables. All but
 the last return documents again. The operators in ``netkiln.llm`` say what becomes of null, empty and repeated rows.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from netkiln.llm.packing import pack_documents
 from netkiln.llm.quality import fit_quality, quality_score
 from netkiln.llm.repeats import find_repeats, without_repeats
 from netkiln.llm.simhash import drop_near_duplicates
-from netkiln.runtime import scratch_folder
+from netkiln.runtime import build_session, scratch_folder
+from netkiln.sources.commits import last_commit, read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +64,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    folder, docs = scratch_folder(spark, "pipeline"), plans.read_input(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_at: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back for the next.
+
+    Results go below ``output_at``, by default a new place in the shared folder. Stages that have finished there
+    are not run again, so a pipeline that was interrupted carries on where it stopped.
+    """
+    folder, docs = output_at or scratch_folder(spark, "pipeline"), plans.read_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not last_commit(spark, f"{folder}/{name}"):
+            write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", overwrite=True)
+        docs = read_table(spark, f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {read_table(spark, f'{arguments.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
