@@ -157,6 +157,10 @@ def test_each_stage_of_the_pipeline_acts_on_all_that_the_last_one_kept(spark, fo
     assert Counter(tuple(row.values())[:5] for row in packed) == expected_pieces(mixed, ids_of)
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tiny_dir, tmp_path):
+def test_the_pipeline_takes_empty_tables_and_repeats_no_finished_stage(spark, tiny_dir, tmp_path, monkeypatch, capsys):
     empty = copy_tables(tiny_dir, tmp_path, documents=lambda rows: [], labels=lambda rows: [])
-    assert corpus_pipeline.run(spark, empty).collect() == []
+    assert corpus_pipeline.run(spark, empty, f"{tmp_path}/output").collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", empty, f"{tmp_path}/output"])
+    corpus_pipeline.main()
+    assert capsys.readouterr().out.count(": 0 rows") == len(corpus_pipeline.STAGES)
