@@ -27,10 +27,14 @@ _ARGUMENTS = {
     "learning_rate": {"type": float, "help": "overrides the network's learning rate"},
     "gradient_limit": {"type": float, "help": "clip every element of the gradient to this size"},
     "plateau_decay": {"type": float, "help": "factor for the rate after an epoch whose loss did not fall"},
-    "max_rounds": {"type": _positive, "help": "the most averaging rounds in an epoch"},
-    "max_batch_size": {"type": _positive, "help": "let minibatches grow to this once an epoch has its most rounds"},
-    "min_workers": {"type": _positive, "help": "the fewest workers in a round; by default the task slots"},
-    "min_count": {"type": _positive, "help": "words seen less often count as unknown"},
+    "min_improvement": {"type": float, "help": "the share by which an epoch must lower the test loss to go on"},
+    "workers": {"type": _positive, "help": "copies that train side by side; set it to the cores you want to use"},
+    "frequency": {"type": _positive, "help": "minibatches that a worker trains on between two averagings"},
+    "min_count": {"type": _positive, "help": "terms seen less often are left out of the vocabulary"},
+    "stop_words": {"nargs": "+", "help": "words to drop from every text"},
+    "longest_ngram": {"type": _positive, "help": "also use runs of up to this many words as terms"},
+    "use_unk": {"action": argparse.BooleanOptionalAction, "help": "mark unlisted terms as unknown, or drop them"},
+    "with_term_ids": {"action": "store_true", "help": "also store the network's input for each text"},
     "embedding": {"type": _positive, "help": "width of the embedding"},
     "hidden": {"type": _positive, "help": "width of the LSTM"},
     "inputs": {"type": _positive, "help": "number of features"},
@@ -42,8 +46,9 @@ _ARGUMENTS = {
     "follow": {"action": "store_true", "help": "keep running, instead of stopping once caught up"},
     "stream": {"choices": sorted(streams.STREAMS), "help": "the streaming job"},
     "corpus_at": {"help": "folder of label<TAB>text files"},
-    "files_at": {"help": "folder of IDX image and label files"},
+    "files_at": {"help": "folder of IDX image and label files, plain or gzip-compressed"},
     "landing_at": {"help": "folder in which Parquet files arrive"},
+    "lines_at": {"help": "Parquet table with line_id and line, which is label<TAB>text"},
     "texts_at": {"help": "Parquet table with text_id and body"},
     "images_at": {"help": "Parquet table of images"},
     "rows_at": {"help": "Parquet table with row_id, features and targets"},
@@ -62,20 +67,32 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, str]] = {
     "train-text": (
         text.train_text_classifier,
         "batch_size epochs corpus_at model_at words_at labels_at",
-        "reports_at max_rounds min_workers max_batch_size min_count "
+        "reports_at workers frequency stop_words longest_ngram min_count use_unk "
         "embedding hidden learning_rate plateau_decay gradient_limit",
     ),
-    "score-texts": (text.score_texts, "model_at words_at labels_at texts_at predictions_at", "network"),
+    "continue-text": (
+        text.continue_text_training,
+        "model_at words_at labels_at lines_at output_at",
+        "workers batch_size frequency epochs network",
+    ),
+    "enlarge-embedding": (
+        text.enlarge_embedding,
+        "model_at words_at labels_at lines_at output_at",
+        "longest_ngram network",
+    ),
+    "score-texts": (text.score_texts, "model_at words_at labels_at texts_at predictions_at", "network with_term_ids"),
     "export-images": (images.export_images, "files_at sets_at", "batch_size seed overwrite"),
+    "import-images": (images.import_images, "files_at sets_at", "batch_size seed overwrite"),
     "train-images": (
         images.train_image_classifier,
         "images_at epochs model_at batch_size",
-        "reports_at max_rounds min_workers plateau_decay learning_rate",
+        "reports_at workers frequency plateau_decay learning_rate",
     ),
-    "train-images-with-test": (
-        images.train_with_test_set,
-        "files_at output_at",
-        "epochs batch_size max_rounds min_workers",
+    "train-images-with-test": (images.train_with_test_set, "files_at output_at", "epochs batch_size workers frequency"),
+    "train-images-until-stalled": (
+        images.train_until_stalled,
+        "start_at images_at output_at",
+        "epochs min_improvement batch_size workers frequency network",
     ),
     "score-images": (images.score_images, "model_at images_at predictions_at", "network"),
     "fit-regressor": (
@@ -89,6 +106,7 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, str]] = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="netkiln", description="Train, apply and monitor neural networks on Spark.")
+    parser.add_argument("--rows", type=_positive, default=_SHOWN_ROWS, help="how many rows of the result to show")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, required, options) in _COMMANDS.items():
         summary = job.__doc__.splitlines()[0].replace("``", "")
@@ -103,8 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Check the arguments, run the job, and show the first rows of its result."""
     given = vars(build_parser().parse_args(arguments))
-    command = given.pop("command")
+    command, rows = given.pop("command"), given.pop("rows")
     job, _, _ = _COMMANDS[command]
     spark = SparkSession.getActiveSession() or build_session(f"netkiln {command}")
     result = job(spark, **given)
-    result.orderBy(result.columns[:2]).show(_SHOWN_ROWS)
+    result.orderBy(result.columns[:2]).show(rows)

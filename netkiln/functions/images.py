@@ -41,6 +41,11 @@ def scale_pixels(pixels: ColumnLike) -> Column:
     return F.transform(as_column(pixels).cast("array<double>"), lambda pixel: pixel / float(MAX_PIXEL))
 
 
+def pixel_total(scaled: ColumnLike) -> Column:
+    """The sum of an image's pixels of 0..255, from their scaled values."""
+    return F.round(F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value) * MAX_PIXEL).cast("long")
+
+
 def nest_pixels(values: ColumnLike, shape: tuple[int, ...] = DIGIT_SHAPE) -> Column:
     """A flat, row-major list nested by channel, row and column."""
     channels, height, width = shape

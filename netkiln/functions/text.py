@@ -73,6 +73,9 @@ def ngrams(tokens: ColumnLike, longest: int = 1) -> Column:
     return F.transform(F.array(tokens), expand)[0]
 
 
+_BUILT_IN = {function: function.__name__ for function in (normalize_text, strip_digits, tokenize, characters)}
+
+
 @dataclass(frozen=True)
 class Analyzer:
     """How text becomes terms. The cleaner and tokenizer are any functions from Column to Column."""
@@ -85,3 +88,18 @@ class Analyzer:
     def __call__(self, text: ColumnLike) -> Column:
         tokens = self.tokenizer(self.cleaner(as_column(text)))
         return ngrams(remove_stop_words(tokens, self.stop_words), self.longest_ngram)
+
+    def to_settings(self) -> dict:
+        """The analyzer as JSON. Of a cleaner or tokenizer from elsewhere, it can only say that there was one."""
+        named = {role: _BUILT_IN.get(getattr(self, role), "custom") for role in ("cleaner", "tokenizer")}
+        return named | {"stop_words": list(self.stop_words), "longest_ngram": self.longest_ngram}
+
+    @staticmethod
+    def from_settings(settings: dict, **custom: Callable[[Column], Column]) -> Analyzer:
+        """The analyzer of ``to_settings``. Exactly its ``cleaner`` and ``tokenizer`` that are custom must be given."""
+        needed = [role for role in ("cleaner", "tokenizer") if settings[role] == "custom"]
+        if sorted(custom) != needed:
+            raise ValueError(f"the saved settings need the custom functions {needed}, but were given {sorted(custom)}")
+        known = {name: function for function, name in _BUILT_IN.items()}
+        cleaner, tokenizer = (custom.get(role) or known[settings[role]] for role in ("cleaner", "tokenizer"))
+        return Analyzer(cleaner, tokenizer, tuple(settings["stop_words"]), settings["longest_ngram"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple
 from functools import partial
 
 import numpy as np
@@ -11,17 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.functions.arrays import all_finite
+from netkiln.jobs.reports import summarize_model
 from netkiln.nn import presets
 from netkiln.nn.model import Model, fresh_model
 from netkiln.operators.evaluation import regression_errors
 from netkiln.operators.examples import dense_status
-from netkiln.operators.parameters import model_summary
+from netkiln.operators.numbering import with_content_ids
 from netkiln.operators.scoring import predict_values
 from netkiln.runtime import concurrently, materialize, small_table
 from netkiln.sources.commits import quarantine, read_table, write_table
 from netkiln.sources.examples import require_columns
-from netkiln.sources.models import load_model, save_model, weights_table
-from netkiln.sources.tables import TABLES, spread_distinct
+from netkiln.sources.models import load_model, save_model
+from netkiln.sources.tables import spread_distinct
 from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
 from netkiln.training.fit import fit_network
 from netkiln.training.recipes import fit_mlp_regressor, fit_standardized_regressor
@@ -30,15 +30,6 @@ from netkiln.training.shares import Schedule
 _ROW_COLUMNS = {"row_id": "bigint", "features": "array<double>", "targets": "array<double>"}
 
 
-def summarize_model(spark: SparkSession, model: Model, name: str) -> DataFrame:
-    """``model_summary`` for a model in memory."""
-    spec = model.spec
-    layers = [astuple(layer) for layer in spec.layers]
-    described = (name, spec.input_shape, layers, spec.updater, spec.learning_rate, spec.l2, model.network.steps_done)
-    weights = weights_table(spark, model.network, with_updater=False).withColumn("network", F.lit(name))
-    return model_summary(small_table(spark, [described], TABLES["networks"].schema), weights)
-
-
 def fit_regressor(
     spark: SparkSession,
     rows_at: str,
@@ -82,8 +73,9 @@ def regress_columns(
     is_test: Column,
     model_at: str,
     hidden_widths: Sequence[int] = (16,),
-    learning_rate: float = 0.04,
-    rounds: int = 12,
+    learning_rate: float = 0.02,
+    schedule: Schedule = Schedule(batch_size=32, frequency=250, seed=presets.SHUFFLE_SEED),
+    epochs: int = 2,
 ) -> DataFrame:
     """Fit a regressor to an ordinary table's numeric columns, whatever their scales, and give its errors per split.
 
@@ -91,7 +83,6 @@ def regress_columns(
     the raw features, which is saved at ``model_at``.
     """
     columns = {
-        "id": F.monotonically_increasing_id(),
         "split": F.when(is_test, "test").otherwise("train"),
         "features": F.array(*features).cast("array<double>"),
         "label": F.array(target).cast("array<double>"),
@@ -99,8 +90,8 @@ def regress_columns(
     usable = all_finite(F.array(*features, target).cast("array<double>"))
     examples = materialize(rows.where(usable).withColumns(columns).select(*columns))
     spec = presets.mlp_regressor(len(features), hidden_widths, updater="adam", learning_rate=learning_rate)
-    schedule = Schedule(64, max_rounds=rounds, min_workers=8, max_batch_size=2048, seed=presets.SHUFFLE_SEED)
-    model = fit_standardized_regressor(examples.where("split = 'train'"), spec, schedule, min_rounds=rounds)
+    train = with_content_ids(examples.where("split = 'train'").drop("split"))
+    model = fit_standardized_regressor(train, spec, schedule, epochs=epochs)
     save_model(rows.sparkSession, model, model_at, overwrite=True)
     return regression_errors(predict_values(model, examples.withColumn("target", F.col("label")[0])), ["split"])
 
@@ -137,7 +128,7 @@ def sweep_averaging_frequencies(
     spark, examples, steps = examples.sparkSession, materialize(examples), max(frequencies)
     blocks, results = Blocks(examples.select("features", "label")), []
     if blocks.count:
-        schedules = (Schedule(batch_size, frequency, max_rounds=steps // frequency) for frequency in frequencies)
+        schedules = (Schedule(batch_size, frequency, rounds=steps // frequency) for frequency in frequencies)
         fits = concurrently(spark, *(partial(fit_network, examples, start, schedule) for schedule in schedules))
         slopes = full_gradients(blocks, [fit.model.network for fit in fits])
         results = [(frequency, len(fit.rounds), slope.loss) for frequency, fit, slope in zip(frequencies, fits, slopes)]

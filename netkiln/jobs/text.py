@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netkiln.functions.text import Analyzer, words
-from netkiln.jobs.settings import job_schedule, reports_for
+from netkiln.functions.text import Analyzer, normalize_text, tokenize
+from netkiln.jobs.reports import EpochReports, summarize_model
+from netkiln.jobs.settings import reports_for, require_epochs
+from netkiln.nn.presets import SHUFFLE_SEED
 from netkiln.operators.corpus import labeled_examples, max_sequence_length, rejected_lines
 from netkiln.operators.evaluation import accuracy, confusion_matrix
 from netkiln.operators.losses import epoch_losses
@@ -14,14 +19,14 @@ from netkiln.operators.scoring import TextClassifier, predict_text
 from netkiln.operators.vocabulary import build_vocabularies, vocabulary_size
 from netkiln.runtime import materialize, union_all
 from netkiln.sources.commits import KeyedTable, last_commit, quarantine, read_table, write_table
-from netkiln.sources.corpus import read_corpus_lines
+from netkiln.sources.corpus import identified_lines, read_corpus_lines
 from netkiln.sources.examples import require_columns
 from netkiln.sources.models import classifier_locations, load_text_classifier, save_text_classifier
-from netkiln.sources.tables import spread_distinct
+from netkiln.sources.tables import spread_distinct, spread_if_small
 from netkiln.sources.vocabularies import from_stored, to_stored
 from netkiln.training.log import TrainingLog
-from netkiln.training.recipes import fit_text_classifier, new_text_classifier, untrained_text_classifier
-from netkiln.training.shares import Schedule
+from netkiln.training.recipes import add_ngram_rows, fit_text_classifier, new_text_classifier, untrained_text_classifier
+from netkiln.training.shares import DEFAULT_FREQUENCY, DEFAULT_WORKERS, Schedule
 
 
 def text_examples(lines: DataFrame, analyzer: Analyzer | None = None) -> DataFrame:
@@ -29,6 +34,24 @@ def text_examples(lines: DataFrame, analyzer: Analyzer | None = None) -> DataFra
     return labeled_examples(lines, analyzer).select(F.col("line_id").alias("id"), "label", "tokens")
 
 
+def _read_line_table(spark: SparkSession, lines_at: str, quarantine_at: str) -> DataFrame:
+    lines = read_table(spark, lines_at)
+    require_columns(lines, {"line_id": "bigint", "line": "string"}, lines_at)
+    quarantine(rejected_lines(lines), quarantine_at)
+    return spread_if_small(lines, lines_at, "line_id")
+
+
+def _train_and_report(
+    examples: DataFrame, start: TextClassifier, schedule: Schedule, reports_at: str, **options
+) -> tuple[TextClassifier, DataFrame]:
+    spark = examples.sparkSession
+    reports, log = EpochReports(spark, f"{reports_at}/epochs"), TrainingLog(spark, f"{reports_at}/log")
+    trained, _ = fit_text_classifier(
+        examples, start, schedule, evaluate=True, log=log, after_epoch=reports.add_evaluated, **options
+    )
+    return trained, reports.table()
+
+
 def train_text_classifier(
     spark: SparkSession,
     batch_size: int,
@@ -37,37 +60,37 @@ def train_text_classifier(
     model_at: str,
     words_at: str,
     labels_at: str,
+    *,
     reports_at: str | None = None,
-    max_rounds: int | None = None,
-    min_workers: int | None = None,
-    max_batch_size: int | None = None,
+    workers: int = DEFAULT_WORKERS,
+    frequency: int = DEFAULT_FREQUENCY,
     plateau_decay: float | None = None,
-    analyzer: Analyzer | None = None,
+    cleaner: Callable[[Column], Column] = normalize_text,
+    tokenizer: Callable[[Column], Column] = tokenize,
+    stop_words: Sequence[str] = (),
+    longest_ngram: int = 1,
     min_count: int = 1,
+    use_unk: bool = True,
     **network,
 ) -> DataFrame:
     """Train from a folder of labelled lines, and save the model and both vocabularies in place of earlier ones.
 
-    Returns the corpus's dimensions and the training accuracy after each epoch. Unusable lines and the loss of
-    every iteration go to ``reports_at``. ``network`` overrides settings of the ``text_lstm`` preset.
+    Returns the corpus's dimensions and the training accuracy after each epoch. Unusable lines, the loss of every
+    iteration and each epoch's report, which is also printed, go to ``reports_at``. All settings that turn text into
+    ids are saved with the model. ``network`` overrides settings of the ``text_lstm`` preset.
     """
-    limits = {"max_rounds": max_rounds, "min_workers": min_workers, "max_batch_size": max_batch_size}
-    schedule = job_schedule(spark, batch_size, epochs, by_length=True, **limits)
-    reports_at = reports_at or reports_for(model_at)
+    require_epochs(epochs)
+    schedule = Schedule(batch_size, frequency, workers, seed=SHUFFLE_SEED, by_length=True)
+    analyzer, reports_at = Analyzer(cleaner, tokenizer, stop_words, longest_ngram), reports_at or reports_for(model_at)
     lines = read_corpus_lines(spark, corpus_at)
     quarantine(rejected_lines(lines), f"{reports_at}/quarantine")
-    examples = materialize(text_examples(lines, analyzer))
-    classifier, fit = fit_text_classifier(
-        examples,
-        new_text_classifier(examples, min_count, **network),
-        schedule,
-        evaluate=True,
-        epochs=epochs,
-        plateau_decay=plateau_decay,
-        log=TrainingLog(spark, f"{reports_at}/log"),
+    examples = materialize(text_examples(identified_lines(lines, corpus_at), analyzer))
+    untrained = replace(new_text_classifier(examples, min_count, **network), analyzer=analyzer, use_unk=use_unk)
+    classifier, reports = _train_and_report(
+        examples, untrained, schedule, reports_at, epochs=epochs, plateau_decay=plateau_decay
     )
     save_text_classifier(classifier, model_at, words_at, labels_at, overwrite=True)
-    return accuracy(fit.evaluations, ["epoch"]).select(
+    return reports.select(
         "epoch",
         "examples",
         F.lit(vocabulary_size(classifier.words)).cast("long").alias("words"),
@@ -78,6 +101,59 @@ def train_text_classifier(
     )
 
 
+def continue_text_training(
+    spark: SparkSession,
+    model_at: str,
+    words_at: str,
+    labels_at: str,
+    lines_at: str,
+    output_at: str,
+    workers: int = DEFAULT_WORKERS,
+    batch_size: int = 32,
+    frequency: int = DEFAULT_FREQUENCY,
+    epochs: int = 1,
+    network: str | None = None,
+    **custom: Callable[[Column], Column],
+) -> DataFrame:
+    """Train a saved classifier on a table of ``line_id`` and ``line``, dealing minibatches to the workers in turn.
+
+    Lines are taken in the order of their ids, and those with an unlisted label are left out. ``output_at`` receives
+    the classifier, the unusable lines, the log and the epochs' reports, which are also printed and returned.
+    """
+    require_epochs(epochs)
+    schedule = Schedule(batch_size, frequency, workers, interleaved=True)
+    saved = load_text_classifier(spark, model_at, words_at, labels_at, network, **custom)
+    examples = text_examples(_read_line_table(spark, lines_at, f"{output_at}/quarantine"), saved.analyzer)
+    classifier, reports = _train_and_report(examples, saved, schedule, output_at, epochs=epochs)
+    save_text_classifier(classifier, *classifier_locations(output_at), overwrite=True)
+    return reports
+
+
+def enlarge_embedding(
+    spark: SparkSession,
+    model_at: str,
+    words_at: str,
+    labels_at: str,
+    lines_at: str,
+    output_at: str,
+    longest_ngram: int = 2,
+    network: str | None = None,
+    **custom: Callable[[Column], Column],
+) -> DataFrame:
+    """Give a saved classifier an embedding row for every word and n-gram in a table of ``line_id`` and ``line``.
+
+    ``output_at`` receives the enlarged classifier, the unusable lines and the parameter count of each layer as
+    it loads again, which is also returned.
+    """
+    saved = load_text_classifier(spark, model_at, words_at, labels_at, network, **custom)
+    examples = labeled_examples(_read_line_table(spark, lines_at, f"{output_at}/quarantine"))
+    locations = classifier_locations(output_at)
+    save_text_classifier(add_ngram_rows(saved, examples, longest_ngram), *locations, overwrite=True)
+    saved.release()
+    model = load_text_classifier(spark, *locations, **custom).model
+    return write_table(summarize_model(spark, model, network or "classifier"), f"{output_at}/summary", overwrite=True)
+
+
 def train_restartably(
     examples: DataFrame,
     folder: str,
@@ -115,20 +191,23 @@ def score_texts(
     texts_at: str,
     predictions_at: str,
     network: str | None = None,
-    analyzer: Analyzer | None = None,
+    with_term_ids: bool = False,
+    **custom: Callable[[Column], Column],
 ) -> DataFrame:
     """Label a table of ``text_id`` and ``body``, upsert the predictions by id, and return that table.
 
-    A model that was trained with an ``analyzer`` needs the same one here.
+    Texts become terms by the settings saved with the model; only a custom ``cleaner`` or ``tokenizer`` must be given
+    again. ``with_term_ids`` also keeps the network's input.
     """
-    classifier = load_text_classifier(spark, model_at, words_at, labels_at, network)
-    texts = read_table(spark, texts_at)
+    classifier = load_text_classifier(spark, model_at, words_at, labels_at, network, **custom)
+    texts, kept = read_table(spark, texts_at), "term_ids" if with_term_ids else None
     require_columns(texts, {"text_id": "bigint", "body": "string"}, texts_at)
     distinct = spread_distinct(texts.select("text_id", "body"), texts_at, "text_id")
-    tokenized = distinct.select("text_id", (analyzer or words)("body").alias("tokens"))
-    scored = predict_text(classifier, tokenized.withColumn("n_tokens", F.size("tokens")))
+    tokenized = distinct.select("text_id", classifier.analyzer("body").alias("tokens"))
+    scored = predict_text(classifier, tokenized.withColumn("n_tokens", F.size("tokens")), ids=kept)
     predictions = KeyedTable(spark, predictions_at, ["text_id"])
-    predictions.upsert(scored.select("text_id", "n_tokens", "prediction", "confidence"))
+    predictions.upsert(scored.select("text_id", "n_tokens", "prediction", "confidence", *filter(None, [kept])))
+    classifier.release()
     return predictions.read()
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
+    HasHandleInvalid,
     HasLabelCol,
     HasMaxIter,
     HasPredictionCol,
@@ -30,14 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from netkiln.functions.arrays import argmax
+from netkiln.functions.arrays import argmax, is_finite_vector
+from netkiln.functions.images import is_class
 from netkiln.nn import model as nn
 from netkiln.nn.spec import NetworkSpec
-from netkiln.operators.scoring import with_outputs
-from netkiln.runtime import materialize, task_slots
+from netkiln.operators.numbering import with_content_ids
+from netkiln.operators.scoring import fits_input, with_outputs
 from netkiln.sources.models import read_model, write_model
 from netkiln.training.fit import fit_network
-from netkiln.training.shares import Schedule
+from netkiln.training.shares import DEFAULT_FREQUENCY, DEFAULT_WORKERS, Schedule
 
 
 def _param(name: str, doc: str, converter) -> Param:
@@ -53,6 +55,7 @@ class _NetworkColumns(HasFeaturesCol, HasPredictionCol, HasProbabilityCol):
 class NetworkEstimator(
     Estimator,
     _NetworkColumns,
+    HasHandleInvalid,
     HasLabelCol,
     HasMaxIter,
     HasSeed,
@@ -63,37 +66,50 @@ class NetworkEstimator(
     """Trains a fresh network by parameter averaging.
 
     Features are ML vectors, or anything that ``with_outputs`` takes. ``maxIter`` counts epochs, and
-    ``stepSize``, if set, overrides the specification's learning rate.
+    ``stepSize``, if set, overrides the specification's learning rate. Rows without a label are left out. A row whose
+    features or label do not fit the network fails the fit, or is left out too if ``handleInvalid`` is ``skip``.
     """
 
     network = _param("network", "the NetworkSpec as JSON", TypeConverters.toString)
     batchSize = _param("batchSize", "examples per minibatch", TypeConverters.toInt)
     averagingFrequency = _param("averagingFrequency", "minibatches between two averagings", TypeConverters.toInt)
-    maxRounds = _param("maxRounds", "the most averaging rounds in an epoch", TypeConverters.toInt)
+    numWorkers = _param("numWorkers", "the most copies that train between two averagings", TypeConverters.toInt)
 
     def __init__(self, spec: NetworkSpec | None = None, **params):
         super().__init__()
-        self._setDefault(maxIter=1, seed=0, batchSize=32, averagingFrequency=5, maxRounds=256)
+        self._setDefault(maxIter=1, seed=0, batchSize=32, handleInvalid="error")
+        self._setDefault(averagingFrequency=DEFAULT_FREQUENCY, numWorkers=DEFAULT_WORKERS)
         self._set(**params)
         if spec:
             self._set(network=json.dumps(asdict(spec)))
 
-    def _fit(self, dataset: DataFrame) -> NetworkModel:
-        spark, spec = dataset.sparkSession, NetworkSpec.from_dict(json.loads(self.getOrDefault(self.network)))
-        if self.isSet(self.stepSize):
-            spec = replace(spec, learning_rate=self.getStepSize())
+    def _examples(self, dataset: DataFrame, spec: NetworkSpec) -> DataFrame:
+        """The checked examples, with ids from their content so that partitioning has no say in the result."""
         label = F.col(self.getLabelCol())
         if not spec.classifies and not isinstance(dataset.schema[self.getLabelCol()].dataType, ArrayType):
             label = F.array(label)
-        examples = dataset.dropna(subset=[self.getLabelCol()]).select(
-            F.monotonically_increasing_id().alias("id"),
-            self._features(dataset).alias("features"),
-            label.cast("int" if spec.classifies else "array<double>").alias("label"),
-        )
-        sizes = map(self.getOrDefault, (self.batchSize, self.averagingFrequency, self.maxRounds))
-        schedule = Schedule(*sizes, min_workers=task_slots(spark), seed=self.getSeed())
-        untrained = nn.fresh_model(spark, spec, self.getSeed())
-        fit = fit_network(materialize(examples), untrained, schedule, self.getMaxIter())
+        typed = label.cast("double" if spec.classifies else "array<double>").alias("label")
+        rows = dataset.dropna(subset=[self.getLabelCol()]).select(self._features(dataset).alias("features"), typed)
+        rows, label = with_content_ids(rows), F.col("label")
+        fits = fits_input(spec, rows, "features")
+        if spec.reads_sequences:
+            fits &= F.forall("features", lambda token_id: token_id.between(0, spec.embedding_rows - 1))
+        if spec.classifies:
+            fits, label = fits & is_class(label, spec.n_outputs) & (label % 1 == 0), label.cast("int")
+        else:
+            fits &= is_finite_vector(label, spec.n_outputs)
+        if self.getHandleInvalid() != "skip" and (invalid := rows.where(~F.coalesce(fits, F.lit(False))).count()):
+            raise ValueError(f"{invalid} rows have features or a label that do not fit the network")
+        return rows.where(fits).withColumn("label", label)
+
+    def _fit(self, dataset: DataFrame) -> NetworkModel:
+        spec = NetworkSpec.from_dict(json.loads(self.getOrDefault(self.network)))
+        if self.isSet(self.stepSize):
+            spec = replace(spec, learning_rate=self.getStepSize())
+        sizes = map(self.getOrDefault, (self.batchSize, self.averagingFrequency, self.numWorkers))
+        schedule = Schedule(*sizes, seed=self.getSeed())
+        untrained = nn.fresh_model(dataset.sparkSession, spec, self.getSeed())
+        fit = fit_network(self._examples(dataset, spec), untrained, schedule, self.getMaxIter())
         return self._copyValues(NetworkModel(fit.model))
 
 

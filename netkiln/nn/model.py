@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netkiln.nn.arrow import binary_from_matrix, matrix_from_binary
+from netkiln.nn.arrow import binary_from_matrix, matrix_from_binary, renumber_tokens
 from netkiln.nn.network import Network
 from netkiln.nn.spec import NetworkSpec
-from netkiln.runtime import no_rows, ship_package, task_slots
+from netkiln.runtime import materialize, no_rows, ship_package, task_slots
 
 # Limits on weights together with their updater state: for an embedding that is broadcast, for the rest of a
 # network, and for the embedding rows that one task could need if none of its tokens were repeated.
@@ -57,6 +58,16 @@ class Model:
         spec = replace(self.network.spec, learning_rate=learning_rate)
         return replace(self, network=replace(self.network, spec=spec))
 
+    @cached_property
+    def shared_weights(self) -> Broadcast[Network]:
+        """The network without updater state, broadcast once however often the model is applied."""
+        return broadcast_network(SparkSession.active(), self.network.with_settings(updater="sgd"))
+
+    def release(self) -> None:
+        """Free the broadcast weights. Results that were not yet computed must then be asked for again."""
+        if shared := vars(self).pop("shared_weights", None):
+            shared.destroy()
+
 
 @dataclass(frozen=True)
 class TaskModel:
@@ -80,6 +91,10 @@ def require_broadcastable(spec: NetworkSpec) -> None:
         raise ValueError(f"a network of {spec.n_weights} weights is too large to send to every task")
 
 
+def has_small_embedding(spec: NetworkSpec) -> bool:
+    return spec.state_bytes(spec.embedding_rows * spec.embedding_width) <= EMBEDDING_BROADCAST_BYTES
+
+
 def embedding_batch(token_ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """Rows of shape [token, slot, width] in the layout of ``EMBEDDING_SCHEMA``."""
     weights, updater_state = binary_from_matrix(rows[:, 0]), binary_from_matrix(rows[:, 1:].reshape(len(rows), -1))
@@ -126,8 +141,7 @@ def grow_embedding(spark: SparkSession, model: Model, size: int, seed: int) -> M
     present, spec = model.spec.embedding_rows, replace(model.spec, embedding_rows=size)
     if size <= present:
         return model
-    size_in_bytes = spec.state_bytes(size * spec.embedding_width)
-    if not model.embedding and size_in_bytes <= EMBEDDING_BROADCAST_BYTES:
+    if not model.embedding and has_small_embedding(spec):
         body, rows = model.network.split_embedding()
         return Model(body.with_embedding(np.concatenate([rows, _draw_rows(spec, np.arange(present, size), seed)])))
 
@@ -137,12 +151,29 @@ def grow_embedding(spark: SparkSession, model: Model, size: int, seed: int) -> M
             yield embedding_batch(token_ids, _draw_rows(spec, token_ids, seed))
 
     ship_package(spark)
-    tasks = max(task_slots(spark), size_in_bytes // GROUP_EMBEDDING_BYTES)
+    tasks = max(task_slots(spark), spec.state_bytes(size * spec.embedding_width) // GROUP_EMBEDDING_BYTES)
     added = spark.range(present, size, numPartitions=tasks).mapInArrow(draw, EMBEDDING_SCHEMA)
     model = distribute_embedding(spark, model)
     return Model(model.network, EmbeddingTable(model.embedding.rows.unionByName(added), size))
 
 
+def derive_embedding_rows(model: Model, sources: DataFrame, size: int) -> Model:
+    """Add the rows up to ``size``: for each ``token_id``, the mean of the present rows that its ``features`` list."""
+    spec = model.spec
+
+    def derive(task: TaskModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            token_ids, places = renumber_tokens(batch["features"])
+            listed = task.rows[task.locate(token_ids), 0][places.flatten().to_numpy()]
+            rows = np.zeros((len(batch), len(spec.slots), spec.embedding_width), spec.dtype)
+            rows[:, 0] = np.add.reduceat(listed, places.offsets[:-1]) / places.value_lengths().to_numpy()[:, None]
+            yield embedding_batch(batch["token_id"].to_numpy().astype(np.int64), rows)
+
+    added = map_with_model(model, sources.select("token_id", "features"), "features", derive, EMBEDDING_SCHEMA)
+    model = distribute_embedding(sources.sparkSession, model)
+    return Model(model.network, EmbeddingTable(model.embedding.rows.unionByName(added), size))
+
+
 def grow_outputs(model: Model, n_outputs: int) -> Model:
     """Widen the last layer for further classes. Existing weights stay, and the new ones start at 0."""
     old = model.network
@@ -178,32 +209,32 @@ def map_with_network(df: DataFrame, network: Broadcast[Network], work: Work, sch
     return df.mapInArrow(run, schema)
 
 
-def count_groups(spark: SparkSession, spec: NetworkSpec, n_tokens: int) -> int:
+def _count_groups(spark: SparkSession, spec: NetworkSpec, n_tokens: int) -> int:
     """Into how many groups so many tokens must be dealt for each group's embedding rows to fit a task."""
     slots = task_slots(spark)
-    return slots * (1 + spec.state_bytes(n_tokens * spec.embedding_width) // (slots * GROUP_EMBEDDING_BYTES))
+    return slots * (1 + spec.dtype.itemsize * n_tokens * spec.embedding_width // (slots * GROUP_EMBEDDING_BYTES))
 
 
-def map_with_embedding_rows(
-    grouped: DataFrame,
-    groups: int,
-    token_ids: Column,
-    embedding: EmbeddingTable,
-    body: Broadcast[Network],
-    work: Work,
-    schema: StructType | str,
-) -> DataFrame:
-    """Run ``work`` on each ``_group`` (0 .. groups - 1) with the embedding rows that its ``token_ids`` use.
+def map_with_model(model: Model, df: DataFrame, token_ids: str, work: Work, schema: StructType | str) -> DataFrame:
+    """Run ``work`` on all rows with a model's weights, but not its updater state.
 
-    A word is requested once per group however often it occurs, so frequent words do not skew the join.
+    For an embedding table, the rows are dealt into groups, and each group receives the embedding rows that its
+    ``token_ids`` use. A word is requested once per group, so frequent words do not skew that join.
     """
+    body = model.shared_weights
+    if not model.embedding:
+        return map_with_network(df, body, work, schema)
+    rows = materialize(df.withColumn("_group", F.xxhash64(F.monotonically_increasing_id())))
+    n_rows, n_tokens = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(token_ids)))).first()
+    groups = _count_groups(df.sparkSession, model.spec, max(n_rows, n_tokens))
+    grouped = rows.withColumn("_group", F.pmod("_group", F.lit(groups)).cast("int"))
     requests = grouped.select(F.col("_group").alias("_for"), F.explode(token_ids).alias("token_id")).distinct()
-    states = embedding.rows.select("token_id", embedding_state(body.value.spec).alias("state"))
+    states = model.embedding.rows.select("token_id", F.col("weights").alias("state"))
     # Spark cannot estimate the size of freshly drawn rows, so it must not be left to choose a broadcast.
     deliveries = requests.hint("shuffle_hash").join(states, "token_id").repartitionById(groups, "_for").groupBy("_for")
 
-    def run(table: pa.Table, rows: pa.Table) -> pa.Table:
-        task_model = TaskModel(body.value, *_embedding_rows(rows, body.value.spec))
+    def run(table: pa.Table, delivered: pa.Table) -> pa.Table:
+        task_model = TaskModel(body.value, *_embedding_rows(delivered, body.value.spec))
         return pa.Table.from_batches(work(task_model, iter(table.drop_columns("_group").to_batches())))
 
     return grouped.repartitionById(groups, "_group").groupBy("_group").cogroup(deliveries).applyInArrow(run, schema)

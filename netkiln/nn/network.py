@@ -110,7 +110,7 @@ class Network:
     def step(self, gradient: np.ndarray) -> None:
         """Clip ``gradient`` and add the L2 term (not for biases), both in place, and move the weights against it."""
         if limit := self.spec.gradient_limit:
-            np.clip(np.nan_to_num(gradient, copy=False), -limit, limit, out=gradient)
+            np.clip(gradient, -limit, limit, out=gradient)
         for tensor in self.spec.tensors:
             if self.spec.l2 and tensor.name != "b":
                 gradient[tensor.span] += self.spec.l2 * self.weights[tensor.span]

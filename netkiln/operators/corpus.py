@@ -45,13 +45,12 @@ def parse_labeled_lines(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 def labeled_examples(lines: DataFrame, analyzer: Analyzer | None = None) -> DataFrame:
     """The lines whose label and text both have words, with ``written_label``, ``label``, ``text`` and ``tokens``.
 
-    ``label`` is the first word of the written label, so that ``POS`` and ``pos.`` are one class. With an
-    ``analyzer``, it makes the tokens, and lines for which it makes none are left out as well.
+    ``label`` is the first word of the written label, so that ``POS`` and ``pos.`` are one class. An ``analyzer``
+    makes the tokens instead of ``words``, and may leave none.
     """
     parsed = parse_labeled_lines(lines.where(line_defect().isNull()), on_error="drop")
     cleaned = {"label": F.get(words("written_label"), 0), "tokens": (analyzer or words)("text")}
-    examples = parsed.withColumnRenamed("label", "written_label").withColumns(cleaned)
-    return examples.where(F.size("tokens") > 0) if analyzer else examples
+    return parsed.withColumnRenamed("label", "written_label").withColumns(cleaned)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

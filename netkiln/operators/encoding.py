@@ -5,60 +5,92 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.functions.arrays import feature_mask, label_mask, one_hot_labels, pad_sequences
 from netkiln.operators.corpus import max_sequence_length
 from netkiln.operators.joins import lookup_join, measured_bytes, salted_join
-from netkiln.runtime import materialize
+from netkiln.runtime import materialize, ship_package
 
 # Word id 0 is padding and 1 stands for any unlisted word.
 UNKNOWN_ID = 1
 FIRST_WORD_ID = 2
 
-# A broadcast vocabulary stays in compact Arrow form, so it may be larger than the side of a broadcast join.
-TOKEN_BROADCAST_BYTES = 256 << 20
+# Every Python worker holds its own copy of a broadcast vocabulary.
+TOKEN_BROADCAST_BYTES = 64 << 20
 
 
-def look_up_tokens(df: DataFrame, table: DataFrame, value: str, default: int, tokens: str, output: str) -> DataFrame:
-    """Add ``output``: for each token, in order, the integer ``value`` that ``table`` lists, or ``default``.
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return hash_array(tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)
 
-    A table that measures small is broadcast and the rows are not shuffled at all. A larger one is joined
-    token by token, salted so that the commonest words do not land in one task.
-    """
-    table = table.select("token", F.col(value).alias("_value"))
-    if measured_bytes(table) <= TOKEN_BROADCAST_BYTES:
-        return df.withColumn(output, _broadcast_lookup(table, default, tokens))
-    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    occurrences = rows.select("_row", F.posexplode(tokens).alias("_position", "token"))
-    found = salted_join(occurrences, table, ["token"], spread_by="_row", how="left").fillna({"_value": default})
-    in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
-    joined = rows.join(found.groupBy("_row").agg(in_order.alias("_values")), "_row", "left")
-    return joined.withColumn(output, F.coalesce("_values", F.array())).drop("_row", "_values")
-
-
-def _broadcast_lookup(table: DataFrame, default: int, tokens: str) -> Column:
-    """Hash lookups by Arrow. Spark searches its own maps linearly, and a join must regroup every text."""
-    entries = table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        # The batch's distinct tokens are hashed and the entries probe them, since there are far fewer of those.
-        batch, listed = pc.dictionary_encode(texts.flatten()), entries.value
-        places = pc.index_in(listed["token"], value_set=batch.dictionary)
-        found = np.full(len(batch.dictionary), default, np.int32)
-        found[places.drop_null().to_numpy()] = listed["_value"].filter(places.is_valid()).to_numpy()
+
+class _TokenIndex:
+    """Tokens and their values in the order of their hashes, so that a look-up does not scan the vocabulary."""
+
+    def __init__(self, entries: pa.Table, default: int):
+        tokens, values = (column.combine_chunks() for column in entries.columns)
+        order = np.argsort(hashes := _hashes(tokens))
+        self._hashes, self._tokens, self._values = hashes[order], tokens.take(order), values.to_numpy()[order]
+        self._default = default
+
+    def look_up(self, texts: pa.Array) -> pa.Array:
+        batch = pc.dictionary_encode(texts.flatten())
+        hashes, found = _hashes(batch.dictionary), np.full(len(batch.dictionary), self._default, np.int32)
+        places, ends = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        while len(sought := np.flatnonzero(places < ends)):
+            equal = pc.equal(batch.dictionary.take(sought), self._tokens.take(places[sought]))
+            matched = sought[equal.to_numpy(zero_copy_only=False)]
+            found[matched] = self._values[places[matched]]
+            places += 1
         values = found[batch.indices.to_numpy()]
         return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), values)
 
-    return F.arrow_udf(look_up, "array<int>")(tokens)
+
+class TokenLookup:
+    """The integer ``value`` that a table lists for each ``token``, prepared once for any number of inputs.
+
+    A table that measures small is indexed and broadcast, and the rows are not shuffled at all. A larger one is
+    joined token by token, salted so that the commonest words do not land in one task.
+    """
+
+    def __init__(self, table: DataFrame, value: str = "token_id", default: int = UNKNOWN_ID):
+        self._table, self._default, self._shared = table.select("token", F.col(value).alias("_value")), default, None
+        if measured_bytes(self._table) <= TOKEN_BROADCAST_BYTES:
+            ship_package(table.sparkSession)
+            self._shared = table.sparkSession.sparkContext.broadcast(_TokenIndex(self._table.toArrow(), default))
+
+    def apply(self, df: DataFrame, tokens: str, output: str) -> DataFrame:
+        """Add ``output``: for each token, in order, its value or the default."""
+        if shared := self._shared:
+
+            def look_up(texts: pa.Array) -> pa.Array:
+                return shared.value.look_up(texts)
+
+            return df.withColumn(output, F.arrow_udf(look_up, "array<int>")(tokens))
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        occurrences = rows.select("_row", F.posexplode(tokens).alias("_position", "token"))
+        found = salted_join(occurrences, self._table, ["token"], "_row", "left").fillna({"_value": self._default})
+        in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
+        joined = rows.join(found.groupBy("_row").agg(in_order.alias("_values")), "_row", "left")
+        return joined.withColumn(output, F.coalesce("_values", F.array())).drop("_row", "_values")
+
+    def release(self) -> None:
+        """Free the broadcast, once everything that was looked up has been computed."""
+        if self._shared:
+            self._shared.destroy()
 
 
 def encode_tokens(
-    df: DataFrame, vocabulary: DataFrame, use_unk: bool = True, tokens: str = "tokens", output: str = "token_ids"
+    df: DataFrame,
+    vocabulary: DataFrame | TokenLookup,
+    use_unk: bool = True,
+    tokens: str = "tokens",
+    output: str = "token_ids",
 ) -> DataFrame:
     """Add the ids of all tokens. Unlisted ones become ``UNKNOWN_ID``, or are dropped without ``use_unk``."""
-    encoded = look_up_tokens(df, vocabulary, "token_id", UNKNOWN_ID, tokens, output)
+    encoded = (vocabulary if isinstance(vocabulary, TokenLookup) else TokenLookup(vocabulary)).apply(df, tokens, output)
     return encoded if use_unk else encoded.withColumn(output, known_ids(output))
 
 
@@ -75,13 +107,15 @@ def encode_labels(df: DataFrame, labels: DataFrame, identity: str = "id") -> Dat
     return lookup_join(df, labels.select("label", "label_id"), ["label"], spread_by=identity, how="left")
 
 
-def encode_examples(examples: DataFrame, vocabulary: DataFrame, labels: DataFrame) -> DataFrame:
+def encode_examples(
+    examples: DataFrame, vocabulary: DataFrame | TokenLookup, labels: DataFrame, use_unk: bool = True
+) -> DataFrame:
     """Rows of ``id``, ``label`` and ``tokens`` as the ``id``, ``features`` and ``label`` that trainers take.
 
     Examples with an unlisted label are left out.
     """
     labelled = encode_labels(examples.select("id", "label", "tokens"), labels).where(F.col("label_id").isNotNull())
-    encoded = encode_tokens(labelled, vocabulary, output="features")
+    encoded = encode_tokens(labelled, vocabulary, use_unk, output="features")
     return encoded.select("id", "features", F.col("label_id").alias("label"))
 
 

@@ -37,8 +37,12 @@ def image_examples(images: DataFrame, shape: tuple[int, ...] = DIGIT_SHAPE, clas
 
 
 def image_training_examples(images: DataFrame) -> DataFrame:
-    """Sound, labelled images as the ``id``, ``features`` and ``label`` that trainers take."""
-    return images.select(F.col("image_id").alias("id"), pack_pixels("pixels").alias("features"), "label")
+    """Sound, labelled images as the ``id``, ``features`` and ``label`` that trainers take, each once.
+
+    Pixels are packed to bytes before repeated rows are removed, which quarters that shuffle.
+    """
+    packed = images.select(F.col("image_id").alias("id"), pack_pixels("pixels").alias("features"), "label")
+    return packed.distinct()
 
 
 def is_sound_row(feature_width: int, target_width: int) -> Column:

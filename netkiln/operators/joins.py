@@ -43,11 +43,22 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class LookupTable:
+    """A table with a row per key, computed and measured once for any number of joins."""
+
+    def __init__(self, one: DataFrame, keys: Sequence[str]):
+        self._one, self._keys = materialize(one), list(keys)
+        self._is_small = measured_bytes(self._one) <= BROADCAST_BYTES
+
+    def join(self, many: DataFrame, spread_by: ColumnLike, how: str = "inner") -> DataFrame:
+        """Add the table's columns to ``many``: by broadcast if it measured small, else salted."""
+        if self._is_small:
+            return many.join(F.broadcast(self._one), self._keys, how)
+        return salted_join(many, self._one, self._keys, spread_by, how)
+
+
 def lookup_join(
     many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: ColumnLike, how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of ``one``, which has a row per key: by broadcast if it measures small, else salted."""
-    one = materialize(one)
-    if measured_bytes(one) <= BROADCAST_BYTES:
-        return many.join(F.broadcast(one), list(keys), how)
-    return salted_join(many, one, keys, spread_by, how)
+    """Add the columns of ``one``, which has a row per key, through a ``LookupTable``."""
+    return LookupTable(one, keys).join(many, spread_by, how)

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netkiln.functions.columns import ColumnLike
+from netkiln.functions.columns import ColumnLike, quotient
 from netkiln.operators.joins import lookup_join
-from netkiln.runtime import materialize
+from netkiln.runtime import materialize, task_slots
+
+_COPIES_AT_ONCE = 1 << 14
 
 
 class Numbered(NamedTuple):
@@ -50,6 +52,19 @@ def with_group_index(df: DataFrame, group: Sequence[str], order_by: Sequence[Col
     return placed.select(*df.columns, "row_index", (F.col("row_index") - F.col("_start")).alias(name))
 
 
+def with_content_ids(df: DataFrame, name: str = "id") -> DataFrame:
+    """Add a 64-bit id made of a row's values and its number among equal rows, however the rows are divided.
+
+    Equal rows are counted before the shuffle and made again after it, those of a much-repeated row on many tasks.
+    """
+    counted = materialize(df.select(F.struct("*").alias("row")).groupBy("row").count())
+    last, first = F.col("count") - 1, F.col("run") * _COPIES_AT_ONCE
+    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), quotient(last, _COPIES_AT_ONCE))))
+    spread = runs.where("run = 0").union(runs.where("run > 0").repartition(task_slots(df.sparkSession), "run"))
+    copies = spread.withColumn("copy", F.explode(F.sequence(first, F.least(last, first + _COPIES_AT_ONCE - 1))))
+    return copies.select(F.xxhash64("row", "copy").alias(name), "row.*")
+
+
 def join_by_position(
     left: DataFrame, right: DataFrame, left_order: Sequence[ColumnLike], right_order: Sequence[ColumnLike]
 ) -> DataFrame:

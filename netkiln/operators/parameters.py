@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from netkiln.functions.arrays import all_finite, is_finite
 from netkiln.operators.joins import lookup_join
 from netkiln.operators.numbering import with_lookback
+from netkiln.runtime import materialize
 
 _ROUND_CHUNK = ("run_id", "round_no", "layer", "tensor", "slot", "chunk")
 _SNAPSHOT_TENSOR = ("run_id", "iteration", "layer", "tensor")
@@ -87,7 +88,7 @@ def parameter_histograms(snapshots: DataFrame, bins: int = 20, keys: Sequence[st
 
 def update_stats(snapshots: DataFrame) -> DataFrame:
     """How much each tensor moved since its previous snapshot, also relative to the size of its weights."""
-    tensor = ["run_id", "layer", "tensor"]
+    tensor, snapshots = ["run_id", "layer", "tensor"], materialize(snapshots.select(*_SNAPSHOT_TENSOR, "chunk", "vals"))
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous_iteration": F.lag("iteration").over(window)}
@@ -131,6 +132,12 @@ def tensor_checksums(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def model_summary(networks: DataFrame, weights: DataFrame) -> DataFrame:
     """Each network's layers with their output shapes and parameter counts, without updater state."""
+    values = weights.where("slot = 'value'").select("network", "layer", F.size("vals").alias("n_values"))
+    return layer_summary(networks, values)
+
+
+def layer_summary(networks: DataFrame, values: DataFrame) -> DataFrame:
+    """``model_summary`` from any rows of ``network``, ``layer`` and ``n_values``."""
 
     def output_shape(incoming: Column, layer: Column) -> Column:
         sides = (F.floor((F.get(incoming, axis) - layer.kernel) / layer.stride).cast("int") + 1 for axis in (1, 2))
@@ -144,6 +151,6 @@ def model_summary(networks: DataFrame, weights: DataFrame) -> DataFrame:
         "spec.activation",
         F.aggregate(F.slice("layers", 1, F.col("layer") + 1), "input_shape", output_shape).alias("output_shape"),
     )
-    sizes = weights.where("slot = 'value'").groupBy("network", "layer").agg(F.sum(F.size("vals")).alias("n_params"))
+    sizes = values.groupBy("network", "layer").agg(F.sum("n_values").alias("n_params"))
     counted = layers.join(sizes, ["network", "layer"], "left").fillna({"n_params": 0})
     return counted.withColumn("total_params", F.sum("n_params").over(Window.partitionBy("network")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,13 @@ from pyspark.sql import types as T
 
 from netkiln.functions.arrays import argmax, is_finite_vector
 from netkiln.functions.images import is_sound_image
+from netkiln.functions.text import Analyzer
 from netkiln.nn.arrow import lists_from_matrix, network_inputs, renumber_tokens, take_rows, working_batches
-from netkiln.nn.model import (
-    Model,
-    TaskModel,
-    broadcast_network,
-    count_groups,
-    map_with_embedding_rows,
-    map_with_network,
-)
+from netkiln.nn.model import Model, TaskModel, broadcast_network, map_with_model
 from netkiln.nn.network import Network
 from netkiln.nn.spec import NetworkSpec
-from netkiln.operators.encoding import encode_tokens
-from netkiln.runtime import materialize
+from netkiln.operators.encoding import TokenLookup, encode_tokens
+from netkiln.operators.joins import LookupTable
 
 # A regressor with at most this many weights becomes a Spark expression. The JVM would not compile a larger one.
 INLINE_WEIGHTS = 128
@@ -36,14 +31,35 @@ _INLINE_ACTIVATIONS = {None: "{}", "identity": "{}", "relu": "greatest(0D, {})"}
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A sequence model with the word vocabulary that feeds it and the label vocabulary that names its outputs."""
+    """A sequence model with all that feeds it and names its outputs.
+
+    The ``analyzer`` makes a text's terms, and ``words`` gives them ids. Unlisted terms count as unknown, or are
+    dropped without ``use_unk``. The look-ups are prepared on first use and kept until ``release``.
+    """
 
     model: Model
     words: DataFrame
     labels: DataFrame
+    analyzer: Analyzer = Analyzer()
+    use_unk: bool = True
+
+    @cached_property
+    def word_ids(self) -> TokenLookup:
+        return TokenLookup(self.words)
+
+    @cached_property
+    def label_names(self) -> LookupTable:
+        return LookupTable(self.labels.selectExpr("label_id AS _output", "label AS prediction"), ["_output"])
 
+    def release(self) -> None:
+        """Free all broadcasts. Results that were not yet computed must then be asked for again."""
+        self.model.release()
+        if lookup := vars(self).pop("word_ids", None):
+            lookup.release()
 
-def _fits_input(spec: NetworkSpec, df: DataFrame, features: str) -> Column:
+
+def fits_input(spec: NetworkSpec, df: DataFrame, features: str) -> Column:
+    """Whether a row's features are something that the network can read."""
     kind, size = df.schema[features].dataType, math.prod(spec.input_shape)
     if spec.reads_sequences:
         return F.size(features) > 0
@@ -90,24 +106,16 @@ def with_outputs(model: Model, df: DataFrame, features: str = "features", output
 
     Features are token ids or numbers. Images may also come unscaled, as integers of 0..255 or as raw bytes.
     """
-    network = model.network.with_settings(updater="sgd")
-    checked = df.withColumn(features, F.when(_fits_input(network.spec, df, features), F.col(features)))
-    if _can_inline(network.spec):
-        return _with_inline_outputs(network, checked, features, output).drop(features)
+    checked = df.withColumn(features, F.when(fits_input(model.spec, df, features), F.col(features)))
+    if _can_inline(model.spec):
+        return _with_inline_outputs(model.network, checked, features, output).drop(features)
 
     def score(task: TaskModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column(output, _predict(task, batch[features])).drop_columns(features)
 
     schema = T.StructType([*df.drop(features).schema, T.StructField(output, T.ArrayType(T.DoubleType()))]).toNullable()
-    shared = broadcast_network(df.sparkSession, network)
-    if not model.embedding:
-        return map_with_network(checked, shared, score, schema)
-    rows = materialize(checked.withColumn("_group", F.xxhash64(F.monotonically_increasing_id())))
-    n_rows, n_tokens = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(features)))).first()
-    groups = count_groups(df.sparkSession, network.spec, max(n_rows, n_tokens))
-    grouped = rows.withColumn("_group", F.pmod("_group", F.lit(groups)).cast("int"))
-    return map_with_embedding_rows(grouped, groups, F.col(features), model.embedding, shared, score, schema)
+    return map_with_model(model, checked, features, score, schema)
 
 
 def predict_values(model: Model, df: DataFrame, features: str = "features") -> DataFrame:
@@ -122,13 +130,17 @@ def predict_classes(model: Model, df: DataFrame, features: str = "features") ->
     return scored.withColumns({"prediction": argmax("probabilities"), "confidence": F.array_max("probabilities")})
 
 
-def predict_text(classifier: TextClassifier, df: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """Replace ``tokens`` with the likeliest label as ``prediction`` and its ``confidence``; null without tokens."""
-    encoded = encode_tokens(df, classifier.words, tokens=tokens, output="features").drop(tokens)
-    scored = predict_classes(classifier.model, encoded).withColumnRenamed("prediction", "_output")
-    # There is one label per output of the network, which has itself passed the check for broadcasting.
-    names = classifier.labels.select(F.col("label_id").alias("_output"), F.col("label").alias("prediction"))
-    return scored.join(F.broadcast(names), "_output", "left").drop("_output", "probabilities")
+def predict_text(
+    classifier: TextClassifier, df: DataFrame, tokens: str = "tokens", ids: str | None = None
+) -> DataFrame:
+    """Replace ``tokens`` with the likeliest label as ``prediction`` and its ``confidence``.
+
+    Both are null if no token reaches the network. Those that do are kept in a column named ``ids``, if given.
+    """
+    encoded = encode_tokens(df, classifier.word_ids, classifier.use_unk, tokens, "features").drop(tokens)
+    scored = predict_classes(classifier.model, encoded.withColumn(ids, F.col("features")) if ids else encoded)
+    outputs = scored.withColumnRenamed("prediction", "_output").drop("probabilities")
+    return classifier.label_names.join(outputs, spread_by="confidence", how="left").drop("_output")
 
 
 def activation_stats(network: Network, df: DataFrame, features: str = "features", zero: float = 1e-9) -> DataFrame:
@@ -144,7 +156,7 @@ def activation_stats(network: Network, df: DataFrame, features: str = "features"
             ]
             yield pa.record_batch([*zip(*partials)], ["layer", "n", "total", "squares", "peak", "zeros"])
 
-    inputs = df.where(_fits_input(spec, df, features)).select(features)
+    inputs = df.where(fits_input(spec, df, features)).select(features)
     partials = inputs.mapInArrow(measure, "layer long, n long, total double, squares double, peak double, zeros long")
     n = F.sum("n")
     mean = F.sum("total") / n

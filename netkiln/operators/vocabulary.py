@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.functions.text import words
-from netkiln.operators.encoding import FIRST_WORD_ID, look_up_tokens
+from netkiln.operators.encoding import FIRST_WORD_ID, TokenLookup
 from netkiln.operators.numbering import with_row_index
 from netkiln.runtime import concurrently, materialize
 
+# Up to this many of the most frequent words are picked by a heap in each task, without sorting the others.
+_TOP_WORDS = 100_000
+
 
 def token_counts(df: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Each distinct ``token`` with its number of occurrences, ``freq``."""
@@ -55,7 +58,10 @@ def build_vocabulary(
     df: DataFrame, min_count: int = 1, max_size: int | None = None, tokens: str = "tokens"
 ) -> DataFrame:
     """Index the tokens that occur ``min_count`` times, by falling frequency and then in code point order."""
-    indexed = _index(filter_rare_tokens(token_counts(df, tokens), min_count), "token", FIRST_WORD_ID)
+    counts = filter_rare_tokens(token_counts(df, tokens), min_count)
+    if max_size is not None and max_size <= _TOP_WORDS:
+        counts = counts.orderBy(F.desc("freq"), "token").limit(max_size)
+    indexed = _index(counts, "token", FIRST_WORD_ID)
     return indexed if max_size is None else indexed.where(F.col("token_id") < FIRST_WORD_ID + max_size)
 
 
@@ -102,7 +108,7 @@ def vocabulary_coverage(df: DataFrame, min_counts: Sequence[int], tokens: str =
     counts = materialize(token_counts(df, tokens))
     # A row is covered as long as its rarest word is. Words seen once need no entry in the lookup.
     repeated = counts.where(F.col("freq") > 1).withColumn("freq", F.least("freq", F.lit(max(min_counts))).cast("int"))
-    rarest = look_up_tokens(df, repeated, "freq", 1, tokens, "freqs").select(F.array_min("freqs").alias("rarest"))
+    rarest = TokenLookup(repeated, "freq", 1).apply(df, tokens, "freqs").select(F.array_min("freqs").alias("rarest"))
 
     def figures(min_count: int) -> Column:
         kept = F.col("freq") >= min_count

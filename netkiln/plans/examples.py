@@ -15,7 +15,8 @@ from netkiln.plans import inputs
 from netkiln.runtime import materialize, scratch_folder, union_all
 from netkiln.sources.commits import quarantine, write_table
 from netkiln.sources.examples import read_examples, write_examples
-from netkiln.sources.idx import audit_shards, read_idx_images
+from netkiln.sources.idx import audit_shards
+from netkiln.sources.idx_folders import read_idx_images
 from netkiln.sources.tables import load_table, scan_table
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from netkiln.functions.text import Analyzer
 from netkiln.jobs.text import text_examples
-from netkiln.operators.examples import is_labeled_image, is_sound_row
+from netkiln.operators.examples import image_training_examples, is_labeled_image, is_sound_row
 from netkiln.operators.scoring import TextClassifier
 from netkiln.runtime import scratch_folder
 from netkiln.sources.corpus import write_corpus_lines
-from netkiln.sources.idx import write_idx_files
+from netkiln.sources.idx_folders import write_idx_files
 from netkiln.sources.models import load_text_classifier
-from netkiln.sources.tables import load_table, scan_table, table_path
+from netkiln.sources.tables import load_table, scan_table, spread_if_small, table_path
 from netkiln.sources.vocabularies import from_stored
 
 REVIEW_NETWORK = "review_lstm"
@@ -43,15 +43,29 @@ def saved_vocabulary(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
     return from_stored(scan_table(spark, sf_dir, "saved_vocab"), kind)
 
 
+def review_locations(sf_dir: str) -> tuple[str, str, str]:
+    """Where the catalog with the review classifier is, and its two vocabularies."""
+    return sf_dir, table_path(sf_dir, "saved_vocab"), table_path(sf_dir, "saved_vocab")
+
+
 def review_classifier(spark: SparkSession, sf_dir: str) -> TextClassifier:
-    vocabularies_at = table_path(sf_dir, "saved_vocab")
-    return load_text_classifier(spark, sf_dir, vocabularies_at, vocabularies_at, REVIEW_NETWORK)
+    return load_text_classifier(spark, *review_locations(sf_dir), REVIEW_NETWORK)
 
 
 def labeled_images(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
     return load_table(spark, sf_dir, "digit_images", where=is_labeled_image(*splits))
 
 
+def images_to_score(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
+    """The labelled images with their repeats, which are cheaper to remove from the predictions."""
+    labelled = scan_table(spark, sf_dir, "digit_images").where(is_labeled_image(*splits))
+    return spread_if_small(labelled, table_path(sf_dir, "digit_images"), "image_id")
+
+
+def training_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return image_training_examples(scan_table(spark, sf_dir, "digit_images").where(is_labeled_image("train")))
+
+
 def dense_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound numeric rows as ``id``, ``set_id``, ``features`` and ``label``."""
     sound = load_table(spark, sf_dir, "dense_rows", where=is_sound_row(*DENSE_WIDTHS))

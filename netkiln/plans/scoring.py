@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from netkiln.functions.arrays import argmax
 from netkiln.functions.images import is_sound_image
 from netkiln.jobs.images import evaluate_image_classifier, load_image_classifier, score_images
-from netkiln.jobs.text import evaluate_text_classifier, score_texts
+from netkiln.jobs.text import enlarge_embedding, evaluate_text_classifier, score_texts
 from netkiln.operators import evaluation, parameters, scoring
 from netkiln.operators.batching import SPLITS
+from netkiln.operators.encoding import count_unknown
 from netkiln.plans import inputs
-from netkiln.runtime import materialize, scratch_folder, union_all
-from netkiln.sources.models import load_catalog, load_model, save_model, weights_table
+from netkiln.runtime import scratch_folder, union_all
+from netkiln.sources.models import classifier_locations, load_catalog, load_model, open_catalog, open_model
 from netkiln.sources.tables import load_table, scan_table, table_path
 
 _MODELS_AT_ONCE = 4
@@ -24,9 +25,18 @@ _MODELS_AT_ONCE = 4
 
 def text_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the incoming texts with the saved review classifier, and keep the predictions in a table."""
-    vocabularies_at, texts_at = table_path(sf_dir, "saved_vocab"), table_path(sf_dir, "incoming_texts")
-    predictions_at = scratch_folder(spark, "predictions")
-    return score_texts(spark, sf_dir, vocabularies_at, vocabularies_at, texts_at, predictions_at, inputs.REVIEW_NETWORK)
+    texts_at, predictions_at = table_path(sf_dir, "incoming_texts"), scratch_folder(spark, "predictions")
+    return score_texts(spark, *inputs.review_locations(sf_dir), texts_at, predictions_at, inputs.REVIEW_NETWORK)
+
+
+def large_embedding_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the saved review classifier a row per word and pair of the corpus, and score the incoming texts with it."""
+    lines_at, texts_at = table_path(sf_dir, "corpus_lines"), table_path(sf_dir, "incoming_texts")
+    folder = scratch_folder(spark, "enlarged")
+    enlarge_embedding(spark, *inputs.review_locations(sf_dir), lines_at, folder, network=inputs.REVIEW_NETWORK)
+    scored = score_texts(spark, *classifier_locations(folder), texts_at, f"{folder}/predictions", with_term_ids=True)
+    counts = F.col("n_tokens").alias("n_terms"), count_unknown("term_ids").alias("n_unknown")
+    return scored.select("text_id", *counts, "prediction", "confidence")
 
 
 def image_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +54,7 @@ def text_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def image_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved classic network's precision, recall and F1 for each digit, on the train and the test set."""
     model = load_image_classifier(spark, sf_dir, "digits_classic")
-    images = inputs.labeled_images(spark, sf_dir, *SPLITS)
+    images = inputs.images_to_score(spark, sf_dir, *SPLITS)
     return evaluate_image_classifier(model, images, scratch_folder(spark, "report"))
 
 
@@ -68,11 +78,12 @@ def activation_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def network_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per digit of the test set, which of the two saved convolutional networks is right, and where they agree."""
-    scored = inputs.labeled_images(spark, sf_dir, "test").selectExpr("label", "pixels AS strided", "pixels AS classic")
+    images = inputs.images_to_score(spark, sf_dir, "test")
+    scored = images.selectExpr("image_id", "label", "pixels AS strided", "pixels AS classic")
     for name, model in load_catalog(spark, sf_dir, "digits_strided", "digits_classic").items():
         column = name.removeprefix("digits_")
         scored = scoring.with_outputs(model, scored, column).withColumn(column, argmax("outputs")).drop("outputs")
-    return evaluation.compare_predictions(scored, "strided", "classic", name="images")
+    return evaluation.compare_predictions(scored.dropDuplicates(["image_id"]), "strided", "classic", name="images")
 
 
 def regression_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,15 +102,15 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save every network with and without updater state, load both copies, and give a checksum per tensor."""
 
     def reloaded_weights(name: str) -> DataFrame:
-        model, copies = load_model(spark, sf_dir, name), []
+        stored, copies = open_catalog(spark, sf_dir, name)[name], []
         for with_updater in (True, False):
             location = scratch_folder(spark, "model")
-            save_model(spark, model, location, with_updater=with_updater)
-            loaded = load_model(spark, location).network
+            stored.save(location, with_updater=with_updater)
+            loaded = open_model(spark, location)
             kind = F.lit([layer.kind for layer in loaded.spec.layers])[F.col("layer")]
-            described = {"network": F.lit(name), "with_updater": F.lit(with_updater), "kind": kind}
-            copies.append(weights_table(spark, loaded, with_updater).withColumns(described))
-        return materialize(union_all(copies))
+            described = {"network": F.lit(name), "with_updater": F.lit(loaded.with_updater), "kind": kind}
+            copies.append(loaded.chunks.withColumns(described))
+        return union_all(copies)
 
     names = [row.network for row in scan_table(spark, sf_dir, "networks").select("network").collect()]
     with ThreadPoolExecutor(_MODELS_AT_ONCE) as pool:

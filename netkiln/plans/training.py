@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.functions.images import is_class, is_sound_image
-from netkiln.functions.text import Analyzer
-from netkiln.jobs.images import export_images, train_image_classifier, train_with_test_set
+from netkiln.jobs.images import export_images, train_image_classifier, train_until_stalled, train_with_test_set
 from netkiln.jobs.regression import fit_regressor, sweep_averaging_frequencies, sweep_learning_rates
-from netkiln.jobs.text import train_restartably, train_text_classifier
+from netkiln.jobs.text import continue_text_training, score_texts, train_restartably, train_text_classifier
 from netkiln.nn import presets
 from netkiln.nn.model import Model, fresh_model
 from netkiln.nn.network import Network
 from netkiln.nn.presets import SHUFFLE_SEED
+from netkiln.operators.corpus import labeled_examples
 from netkiln.operators.encoding import encode_examples
 from netkiln.operators.evaluation import class_metrics, confusion_matrix
 from netkiln.operators.scoring import TextClassifier, predict_classes, predict_text, predict_values
+from netkiln.operators.vocabulary import build_vocabulary
 from netkiln.plans import inputs
 from netkiln.runtime import concurrently, materialize, scratch_folder, small_table, union_all
 from netkiln.sources.commits import write_table
+from netkiln.sources.corpus import write_corpus_lines
 from netkiln.sources.examples import read_examples
 from netkiln.sources.models import (
     classifier_locations,
@@ -35,20 +37,18 @@ from netkiln.sources.models import (
 )
 from netkiln.sources.tables import load_table, spread_if_small, table_path
 from netkiln.training import recipes
-from netkiln.training.descent import Blocks, descend, full_gradients, with_plain_descent
+from netkiln.training.descent import Blocks, descend, gradient_norms, with_plain_descent
 from netkiln.training.fit import Fit, fit_network
 from netkiln.training.log import TrainingLog
 from netkiln.training.shallow import fit_per_set, shallow_output
 from netkiln.training.shares import Schedule
 
 # A text network that is small enough to train in seconds, and that learns.
-_COMPACT_LSTM = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0002, "gradient_limit": 1.0}
+_COMPACT_LSTM = {"embedding": 16, "hidden": 16, "learning_rate": 0.03, "l2": 0.0002, "precision": "float64"}
 
 
-def _schedule(batch_size: int, max_batch_size: int, rounds: int, by_length: bool = False) -> Schedule:
-    """Shuffled rounds of at least eight workers. The cluster's size has no say, so results are the same anywhere."""
-    sizes = {"batch_size": batch_size, "max_batch_size": max_batch_size, "max_rounds": rounds, "min_workers": 8}
-    return Schedule(**sizes, seed=SHUFFLE_SEED, by_length=by_length)
+def _text_schedule(batch_size: int, **settings) -> Schedule:
+    return Schedule(batch_size, seed=SHUFFLE_SEED, by_length=True, **settings)
 
 
 def _save(spark: SparkSession, model: Model) -> None:
@@ -67,26 +67,26 @@ def _round_summaries(spark: SparkSession, fit: Fit) -> DataFrame:
 def text_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the full-size text classifier from a corpus folder for two epochs, with its accuracy after each."""
     locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
-    return train_text_classifier(spark, 120, 2, *locations, max_rounds=2, max_batch_size=1024)
+    return train_text_classifier(spark, 640, 2, *locations)
 
 
 def image_classifier_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the strided network on the stored images for two epochs, with a training-set report after each."""
     images_at = table_path(sf_dir, "digit_images")
-    return train_image_classifier(spark, images_at, 2, scratch_folder(spark, "model"), 32, max_rounds=4)
+    return train_image_classifier(spark, images_at, 2, scratch_folder(spark, "model"), 64)
 
 
 def image_holdout_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the classic network from raw files for ten epochs, with a test-set report after each."""
     files_at = inputs.idx_folder(spark, sf_dir)
-    return train_with_test_set(spark, files_at, scratch_folder(spark, "run"), max_rounds=2, min_workers=1)
+    return train_with_test_set(spark, files_at, scratch_folder(spark, "run"), frequency=10)
 
 
 def exported_set_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The image jobs in a row: export the raw files, train on the stored train set, and report on the test set."""
     sets_at, model_at = scratch_folder(spark, "image-sets"), scratch_folder(spark, "model")
     export_images(spark, inputs.idx_folder(spark, sf_dir), sets_at)
-    train_image_classifier(spark, sets_at, 2, model_at, 16, max_rounds=4, min_workers=2, learning_rate=0.005)
+    train_image_classifier(spark, sets_at, 2, model_at, 16, workers=4, learning_rate=0.005)
     test = spread_if_small(read_examples(spark, sets_at, "test"), sets_at, "id").select("features", "label")
     return class_metrics(confusion_matrix(predict_classes(load_model(spark, model_at), test)))
 
@@ -94,10 +94,37 @@ def exported_set_training(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ngram_text_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text job with other vocabulary settings: words and pairs seen five times, and a compact network."""
     locations = inputs.corpus_folder(spark, sf_dir), *classifier_locations(scratch_folder(spark, "classifier"))
-    terms = {"analyzer": Analyzer(longest_ngram=2), "min_count": 5}
-    return train_text_classifier(
-        spark, 32, 2, *locations, max_rounds=5, min_workers=4, max_batch_size=256, **terms, **_COMPACT_LSTM
-    )
+    terms = {"longest_ngram": 2, "min_count": 5}
+    return train_text_classifier(spark, 64, 2, *locations, frequency=25, **terms, **_COMPACT_LSTM)
+
+
+def text_train_and_serve_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train with stop words, pairs and a minimum count, then score the held-out texts from the saved files alone."""
+    lines, held_out = load_table(spark, sf_dir, "corpus_lines"), inputs.is_held_out("line_id")
+    folder = scratch_folder(spark, "run")
+    corpus_at, texts_at, locations = f"{folder}/corpus", f"{folder}/texts", classifier_locations(folder)
+    write_corpus_lines(lines.where(~held_out), corpus_at)
+    commonest = build_vocabulary(labeled_examples(lines.where(~held_out)), max_size=5).collect()
+    terms = {"stop_words": sorted(row.token for row in commonest), "longest_ngram": 2, "min_count": 3, "use_unk": False}
+    train_text_classifier(spark, 64, 2, corpus_at, *locations, frequency=25, **terms, **_COMPACT_LSTM)
+
+    unseen = labeled_examples(lines.where(held_out)).selectExpr("line_id AS text_id", "label", "text AS body")
+    texts = write_table(unseen, texts_at)
+    scored = score_texts(spark, *locations, texts_at, f"{folder}/predictions", with_term_ids=True)
+    return texts.join(scored, "text_id").selectExpr("text_id AS line_id", "label", "term_ids", "prediction")
+
+
+def fixed_worker_training_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continue the saved review classifier for two epochs on eight workers, with each epoch's rounds and results."""
+    locations = *inputs.review_locations(sf_dir), table_path(sf_dir, "corpus_lines"), scratch_folder(spark, "run")
+    settings = {"workers": 8, "batch_size": 32, "frequency": 5, "epochs": 2}
+    return continue_text_training(spark, *locations, **settings, network=inputs.REVIEW_NETWORK).drop("accuracy")
+
+
+def early_stopping_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continue the saved strided network until an epoch lowers its test loss by less than a tenth."""
+    locations = sf_dir, table_path(sf_dir, "digit_images"), scratch_folder(spark, "run")
+    return train_until_stalled(spark, *locations, epochs=10, min_improvement=0.1, network="digits_strided")
 
 
 def xor_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,8 +136,8 @@ def xor_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_classifier_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a text classifier straight through, and again with a stop inside its second epoch and a restart."""
     examples = materialize(inputs.corpus_examples(spark, sf_dir))
-    schedule = replace(_schedule(batch_size=16, max_batch_size=256, rounds=3, by_length=True), min_workers=2)
-    train = partial(train_restartably, examples, schedule=schedule, epochs=2, precision="float64", **_COMPACT_LSTM)
+    schedule = _text_schedule(batch_size=64, workers=6)
+    train = partial(train_restartably, examples, schedule=schedule, epochs=2, **_COMPACT_LSTM)
 
     def straight() -> DataFrame:
         return train(scratch_folder(spark, "run"))
@@ -127,7 +154,7 @@ def text_classifier_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def averaged_regressor_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a saved regressor for one epoch of ten averaging rounds, save it, and list its weights."""
     start = load_model(spark, sf_dir, "xor_wide")
-    model = fit_network(inputs.dense_examples(spark, sf_dir), start, Schedule(batch_size=32, max_rounds=10)).model
+    model = fit_network(inputs.dense_examples(spark, sf_dir), start, Schedule(batch_size=32, rounds=10)).model
     _save(spark, model)
     weights = [
         (tensor.layer, tensor.name, *numbered)
@@ -146,8 +173,8 @@ def averaging_frequency_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 def averaged_softmax_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a linear baseline for the images from zero weights, with loss and distance moved for each of 4 rounds."""
     start = Model(Network.zeros(presets.linear_softmax(precision="float64")))
-    images, log = inputs.labeled_images(spark, sf_dir, "train"), TrainingLog(spark, scratch_folder(spark, "log"))
-    fit = recipes.fit_image_classifier(images, start, Schedule(batch_size=32, max_rounds=4), log=log)
+    images, log = inputs.training_images(spark, sf_dir), TrainingLog(spark, scratch_folder(spark, "log"))
+    fit = recipes.fit_image_classifier(images, start, Schedule(batch_size=32, rounds=4), log=log)
     _save(spark, fit.model)
     return _round_summaries(spark, fit)
 
@@ -155,15 +182,15 @@ def averaged_softmax_training(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_training_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continue the saved review classifier from its Adam state, with loss and distance moved for each of 4 rounds."""
     examples, saved = inputs.corpus_examples(spark, sf_dir), inputs.review_classifier(spark, sf_dir)
-    classifier, fit = recipes.fit_text_classifier(examples, saved, Schedule(batch_size=32, max_rounds=4))
+    classifier, fit = recipes.fit_text_classifier(examples, saved, Schedule(batch_size=32, rounds=4))
     _save(spark, classifier.model)
     return _round_summaries(spark, fit)
 
 
 def image_training_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continue the saved classic network from its momentum, with loss and distance moved for each of 4 rounds."""
-    images, saved = inputs.labeled_images(spark, sf_dir, "train"), load_model(spark, sf_dir, "digits_classic")
-    fit = recipes.fit_image_classifier(images, saved, Schedule(batch_size=64, max_rounds=4))
+    images, saved = inputs.training_images(spark, sf_dir), load_model(spark, sf_dir, "digits_classic")
+    fit = recipes.fit_image_classifier(images, saved, Schedule(batch_size=64, rounds=4))
     _save(spark, fit.model)
     return _round_summaries(spark, fit)
 
@@ -197,23 +224,16 @@ def per_set_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_gradient_norms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of the saved review classifier's gradient over the whole corpus, to spot vanishing or explosion."""
     saved = inputs.review_classifier(spark, sf_dir)
-    examples = Blocks(encode_examples(inputs.corpus_examples(spark, sf_dir), saved.words, saved.labels).drop("id"))
-    norms = []
-    if examples.count:
-        (slope,) = full_gradients(examples, [saved.model.network])
-        for tensor in saved.model.spec.tensors:
-            values = slope.gradient[tensor.span]
-            norms.append((tensor.layer, tensor.name, values.size, np.linalg.norm(values), np.abs(values).max()))
-    return small_table(spark, norms, "layer int, tensor string, n_values long, gradient_norm double, max_abs double")
+    examples = encode_examples(inputs.corpus_examples(spark, sf_dir), saved.word_ids, saved.labels)
+    return gradient_norms(saved.model, examples)
 
 
 def text_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a compact text classifier on four fifths of the corpus, and predict the rest."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train = examples.where(~held_out)
-    untrained = recipes.new_text_classifier(train, min_count=5, precision="float64", **_COMPACT_LSTM)
-    schedule = _schedule(batch_size=32, max_batch_size=512, rounds=12, by_length=True)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=12)
+    untrained = recipes.new_text_classifier(train, **_COMPACT_LSTM)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, _text_schedule(batch_size=64), epochs=4)
     _save_classifier(spark, classifier)
     predicted = predict_text(classifier, examples.where(held_out))
     return predicted.select(F.col("id").alias("line_id"), "label", "prediction", "confidence")
@@ -226,8 +246,7 @@ def language_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     train = documents.where(~to_predict & (F.size("tokens") > 0)).withColumnsRenamed({"doc_id": "id", "lang": "label"})
     network = _COMPACT_LSTM | {"embedding": 8, "hidden": 12, "learning_rate": 0.05, "l2": 0.0}
     untrained = recipes.new_text_classifier(train, min_count=4, **network)
-    schedule = _schedule(batch_size=12, max_batch_size=256, rounds=8, by_length=True)
-    classifier, _ = recipes.fit_text_classifier(train, untrained, schedule, min_rounds=8)
+    classifier, _ = recipes.fit_text_classifier(train, untrained, _text_schedule(batch_size=24, frequency=20), epochs=3)
     _save_classifier(spark, classifier)
     return predict_text(classifier, documents.where(to_predict)).select("doc_id", "lang", "prediction")
 
@@ -236,10 +255,9 @@ def text_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the saved review classifier to new words and classes, train it on, and predict with old and new."""
     examples, held_out = materialize(inputs.corpus_examples(spark, sf_dir)), inputs.is_held_out("id")
     train, saved = examples.where(~held_out), inputs.review_classifier(spark, sf_dir)
-    retuned = saved.model.network.with_settings(learning_rate=0.025, l2=0.0001, precision="float32", gradient_limit=1.0)
+    retuned = saved.model.network.with_settings(learning_rate=0.015, l2=0.0001)
     extended = recipes.extend_text_classifier(replace(saved, model=Model(retuned)), train)
-    schedule = _schedule(batch_size=32, max_batch_size=512, rounds=20, by_length=True)
-    refreshed, _ = recipes.fit_text_classifier(train, extended, schedule, min_rounds=20)
+    refreshed, _ = recipes.fit_text_classifier(train, extended, _text_schedule(batch_size=64, frequency=10), epochs=2)
     _save_classifier(spark, refreshed)
     old = predict_text(saved, examples.where(held_out).withColumn("old_tokens", F.col("tokens")), "old_tokens")
     both = predict_text(refreshed, old.withColumnRenamed("prediction", "old_prediction").drop("confidence"))
@@ -249,9 +267,9 @@ def text_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a fresh network with the saved strided layout, and predict the test images."""
     spec = replace(load_spec(spark, sf_dir, "digits_strided"), updater="adam", learning_rate=0.005, precision="float32")
-    train = inputs.labeled_images(spark, sf_dir, "train")
-    schedule = _schedule(batch_size=16, max_batch_size=64, rounds=12)
-    model = recipes.fit_image_classifier(train, spec, schedule, min_rounds=12).model
+    train = inputs.training_images(spark, sf_dir)
+    schedule = Schedule(batch_size=16, seed=SHUFFLE_SEED)
+    model = recipes.fit_image_classifier(train, spec, schedule, epochs=6).model
     _save(spark, model)
     test = load_table(spark, sf_dir, "digit_images", where=(F.col("split") == "test") & is_sound_image("pixels"))
     labelled = test.select("image_id", F.when(is_class("label"), F.col("label")).alias("label"), "pixels")
@@ -261,10 +279,10 @@ def image_holdout_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def xor_holdout_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a regressor wide enough to learn exclusive-or, and predict the held-out rows."""
     examples, held_out = inputs.dense_examples(spark, sf_dir), inputs.is_held_out("id")
-    spec = presets.mlp_regressor(inputs=2, hidden_widths=(30,), updater="adam", learning_rate=0.05)
+    spec = presets.mlp_regressor(inputs=2, hidden_widths=(30,), updater="adam", learning_rate=0.03)
     untrained = fresh_model(spark, spec, presets.REGRESSOR_SEED)
-    schedule = _schedule(batch_size=32, max_batch_size=1024, rounds=12)
-    model = fit_network(examples.where(~held_out), untrained, schedule, min_rounds=12).model
+    schedule = Schedule(batch_size=32, frequency=50, seed=SHUFFLE_SEED)
+    model = fit_network(examples.where(~held_out), untrained, schedule, epochs=3).model
     _save(spark, model)
     return predict_values(model, examples.where(held_out).selectExpr("id AS row_id", "label[0] AS target", "features"))
 
@@ -276,7 +294,7 @@ def training_stats_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     updates, or its activations.
     """
     log = TrainingLog(spark, scratch_folder(spark, "log"), watched_workers=np.inf)
-    schedule = Schedule(batch_size=64, max_rounds=4, seed=SHUFFLE_SEED)
+    schedule = Schedule(batch_size=64, seed=SHUFFLE_SEED)
     spec = presets.lenet_strided(learning_rate=0.003)
-    recipes.fit_image_classifier(inputs.labeled_images(spark, sf_dir, "train"), spec, schedule, log=log)
+    recipes.fit_image_classifier(inputs.training_images(spark, sf_dir), spec, schedule, log=log)
     return log.layer_statistics().drop("run_id", "attempt")

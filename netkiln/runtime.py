@@ -107,10 +107,10 @@ def broadcasting[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
         shared.destroy()
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence | dict], schema: str) -> DataFrame:
     """A DataFrame of a few in-memory rows. Going through Arrow spares the Python tasks that a list would start."""
     struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    named = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 

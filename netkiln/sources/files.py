@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -57,10 +57,24 @@ def _task_filesystem(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def open_in_task(uri: str) -> pa.NativeFile:
-    """Open a file from a Python task, through Arrow's file systems: a shared mount, HDFS, S3 or GCS."""
+def list_files(folder_uri: str) -> list[tuple[str, int]]:
+    """The relative path and size of each file below a folder, also of empty ones, which Spark's readers pass over.
+
+    As for those readers, a name that starts with an underscore or a dot hides a file or folder.
+    """
+    filesystem, root = _task_filesystem(folder_uri)
+    found = filesystem.get_file_info(FileSelector(root, recursive=True))
+    listed = ((info.path.removeprefix(root).lstrip("/"), info.size) for info in found if info.is_file)
+    return sorted(entry for entry in listed if not any(part.startswith(("_", ".")) for part in entry[0].split("/")))
+
+
+def open_in_task(uri: str, name: str | None = None) -> pa.NativeFile:
+    """Open a file, or the one with a relative ``name`` in a folder, from a Python task.
+
+    Tasks go through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
+    """
     filesystem, path = _task_filesystem(uri)
-    return filesystem.open_input_file(path)
+    return filesystem.open_input_file(f"{path}/{name}" if name else path)
 
 
 @contextmanager

@@ -1,26 +1,38 @@
 """Saving and loading models.
 
 A saved model is a folder with ``network.json`` (specification and step count), ``weights`` (Parquet rows of
-``WEIGHTS_SCHEMA``) and, if its embedding is kept as a table, ``embedding``. A catalog is a folder with the
-tables ``networks`` and ``network_weights``, which hold several named networks in the same layout.
+``WEIGHTS_SCHEMA``), ``embedding`` if that is kept as a table, and for a text classifier ``terms.json`` (how text
+becomes its input). A catalog is a folder with the tables ``networks`` and ``network_weights``, which hold several
+named networks in the same layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, replace
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netkiln.nn.model import EMBEDDING_SCHEMA, EmbeddingTable, Model, require_broadcastable
+from netkiln.functions.columns import quotient
+from netkiln.functions.text import Analyzer
+from netkiln.nn.arrow import matrix_from_lists
+from netkiln.nn.model import (
+    EMBEDDING_SCHEMA,
+    EmbeddingTable,
+    Model,
+    embedding_batch,
+    has_small_embedding,
+    require_broadcastable,
+)
 from netkiln.nn.network import Network
 from netkiln.nn.spec import NetworkSpec
 from netkiln.operators.encoding import FIRST_WORD_ID
 from netkiln.operators.scoring import TextClassifier
-from netkiln.runtime import concurrently, small_table
+from netkiln.runtime import concurrently, materialize, ship_package, small_table
 from netkiln.sources import files
 from netkiln.sources.commits import current_folder, publish, require_free
 from netkiln.sources.tables import scan_table
@@ -30,16 +42,17 @@ WEIGHTS_SCHEMA = "layer int, tensor string, slot string, shape array<int>, chunk
 
 _CHUNK_VALUES = 4096
 _BYTES_PER_FILE = 4 << 20
+_TERMS = "terms.json"
 
 
 class IncompleteModelError(ValueError):
     """Stored weights do not make up the network that their specification describes."""
 
 
-def weights_table(spark: SparkSession, network: Network, with_updater: bool = True) -> DataFrame:
+def weights_table(spark: SparkSession, network: Network) -> DataFrame:
     """A network's tensors as rows of ``WEIGHTS_SCHEMA``: row-major, in chunks, once per updater slot."""
     rows = []
-    for slot, flat in zip(network.spec.slots[: None if with_updater else 1], network.state.astype(np.float64)):
+    for slot, flat in zip(network.spec.slots, network.state.astype(np.float64)):
         for tensor in network.spec.tensors:
             values = flat[tensor.span]
             chunks = np.split(values, range(_CHUNK_VALUES, len(values), _CHUNK_VALUES))
@@ -58,52 +71,134 @@ def _assemble(spec: NetworkSpec, chunks: pa.Table, slots: Sequence[str], steps_d
             found = dict(pieces.get((tensor.layer, tensor.name, slot, tensor.shape), []))
             if sum(map(len, found.values())) != flat[tensor.span].size:
                 raise IncompleteModelError(f"slot {slot!r} of {tensor} is missing or has the wrong size")
-            flat[tensor.span] = np.concatenate([found[chunk] for chunk in sorted(found)])
+            flat[tensor.span] = np.concatenate([[], *(found[chunk] for chunk in sorted(found))])
     return network
 
 
-def write_model(spark: SparkSession, model: Model, folder: str, with_updater: bool = True) -> None:
+def _embedding_table(spec: NetworkSpec, chunks: DataFrame) -> EmbeddingTable:
+    """Cut the chunks of an embedding at the borders of its rows and put each row together, on the executors."""
+    width, start, token_id = spec.embedding_width, F.col("start"), F.col("token_id")
+    before = Window.partitionBy("slot").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = chunks.select("slot", "chunk", F.size("vals").alias("size"))
+    placed = chunks.join(sizes.withColumn("start", F.zeroifnull(F.sum("size").over(before))), ["slot", "chunk"])
+    covered = F.sequence(quotient(start, width), quotient(start + F.col("size") - 1, width))
+    skipped = F.greatest(token_id * width - start, F.lit(0))
+    part = F.slice("vals", (skipped + 1).cast("int"), ((token_id + 1) * width - start - skipped).cast("int"))
+    piece = F.struct(F.array_position(F.lit(list(spec.slots)), F.col("slot")), start, part.alias("part"))
+    pieces = placed.where(F.col("size") > 0).withColumn("token_id", F.explode(covered))
+    whole = pieces.groupBy(token_id).agg(F.flatten(F.sort_array(F.collect_list(piece))["part"]).alias("state"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            stored = matrix_from_lists(batch["state"]).reshape(len(batch), -1, width)
+            rows = np.zeros((len(batch), len(spec.slots), width), spec.dtype)
+            rows[:, : stored.shape[1]] = stored
+            yield embedding_batch(batch["token_id"].to_numpy(), rows)
+
+    ship_package(chunks.sparkSession)
+    return EmbeddingTable(materialize(whole.mapInArrow(pack, EMBEDDING_SCHEMA)), spec.embedding_rows)
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """A model as DataFrames, which is checked and saved without any weight leaving the executors.
+
+    The ``chunks`` hold the tensors of ``spec``, which has no embedding rows if there is an ``embedding`` table.
+    """
+
+    spec: NetworkSpec
+    steps_done: int
+    chunks: DataFrame
+    embedding: EmbeddingTable | None = None
+    with_updater: bool = True
+
+    @staticmethod
+    def of(spark: SparkSession, model: Model) -> StoredModel:
+        network = model.network
+        chunks = weights_table(spark, network).coalesce(1 + network.state.nbytes // _BYTES_PER_FILE)
+        return StoredModel(network.spec, network.steps_done, chunks, model.embedding)
+
+    @staticmethod
+    def read(spark: SparkSession, folder: str) -> StoredModel:
+        stored = files.read_json(spark, f"{folder}/network.json")
+        table_rows, embedding = stored["embedding_table_rows"], None
+        if not {"weights", "embedding" if table_rows else "weights"} <= set(files.list_names(spark, folder)):
+            raise IncompleteModelError(f"{folder} lacks its weights")
+        if table_rows:
+            embedding = EmbeddingTable(spark.read.schema(EMBEDDING_SCHEMA).parquet(f"{folder}/embedding"), table_rows)
+        spec, chunks = NetworkSpec.from_dict(stored), spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
+        return StoredModel(spec, stored["steps_done"], chunks, embedding, stored["with_updater"])
+
+    @property
+    def slots(self) -> tuple[str, ...]:
+        return self.spec.slots if self.with_updater else self.spec.slots[:1]
+
+    def _check_embedding(self) -> None:
+        if self.embedding and self.embedding.rows.count() != self.embedding.size:
+            raise IncompleteModelError(f"the embedding should have {self.embedding.size} rows")
+
+    def checked(self) -> StoredModel:
+        """This model, if every tensor has all its values in every slot."""
+        sizes = self.chunks.groupBy("layer", "tensor", "slot", "shape").agg(F.sum(F.size("vals"))).collect()
+        found = {(layer, name, slot, tuple(shape)): size for layer, name, slot, shape, size in sizes}
+        for tensor in self.spec.tensors:
+            for slot in self.slots:
+                if found.get((tensor.layer, tensor.name, slot, tensor.shape), 0) != math.prod(tensor.shape):
+                    raise IncompleteModelError(f"slot {slot!r} of {tensor} is missing or has the wrong size")
+        self._check_embedding()
+        return self
+
+    def write(self, folder: str, with_updater: bool = True) -> None:
+        """Write the model's files into a new folder."""
+        kept = self if with_updater else replace(self, steps_done=0, with_updater=False)
+        weights = self.chunks.where(F.col("slot").isin(*kept.slots))
+        weights.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/weights")
+        if self.embedding:
+            rows = self.embedding.rows
+            (rows if kept.with_updater else rows.drop("updater_state")).write.parquet(f"{folder}/embedding")
+        description = {
+            "steps_done": kept.steps_done,
+            "with_updater": kept.with_updater,
+            "embedding_table_rows": self.embedding.size if self.embedding else None,
+        }
+        files.write_json(weights.sparkSession, f"{folder}/network.json", asdict(self.spec) | description)
+
+    def save(self, location: str, overwrite: bool = False, with_updater: bool = True) -> None:
+        with publish(self.chunks.sparkSession, location, overwrite) as folder:
+            self.write(folder, with_updater)
+
+    def assemble(self) -> Model:
+        """The model ready to apply or train. Only what tasks get by broadcast is collected, so no large embedding.
+
+        Updater state that was not stored is zero.
+        """
+        spec, chunks, embedding = self.spec, self.chunks, self.embedding
+        self._check_embedding()
+        if not has_small_embedding(spec):
+            embedding = _embedding_table(spec, self.checked().chunks.where(F.col("layer") == 0))
+            spec, chunks = replace(spec, embedding_rows=0), chunks.where(F.col("layer") > 0)
+        elif embedding and not self.with_updater:
+            zeros = np.zeros((len(spec.slots) - 1, spec.embedding_width), spec.dtype)
+            embedding = replace(embedding, rows=embedding.rows.withColumn("updater_state", F.lit(zeros.tobytes())))
+        require_broadcastable(spec)
+        return Model(_assemble(spec, chunks.toArrow(), self.slots, self.steps_done), embedding)
+
+
+def write_model(spark: SparkSession, model: Model, folder: str) -> None:
     """Write a model's files into a new folder."""
-    network = model.network
-    weights = weights_table(spark, network, with_updater).coalesce(1 + network.state.nbytes // _BYTES_PER_FILE)
-    weights.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/weights")
-    if model.embedding:
-        rows = model.embedding.rows
-        (rows if with_updater else rows.drop("updater_state")).write.parquet(f"{folder}/embedding")
-    description = {
-        "steps_done": network.steps_done if with_updater else 0,
-        "with_updater": with_updater,
-        "embedding_table_rows": model.embedding.size if model.embedding else None,
-    }
-    files.write_json(spark, f"{folder}/network.json", asdict(network.spec) | description)
+    StoredModel.of(spark, model).write(folder)
 
 
 def read_model(spark: SparkSession, folder: str) -> Model:
-    """Read what ``write_model`` wrote. Without stored updater state, that state and the step count are zero."""
-    stored = files.read_json(spark, f"{folder}/network.json")
-    spec, table_rows = NetworkSpec.from_dict(stored), stored["embedding_table_rows"]
-    if not {"weights", "embedding" if table_rows else "weights"} <= set(files.list_names(spark, folder)):
-        raise IncompleteModelError(f"{folder} lacks its weights")
-    require_broadcastable(spec)
-    chunks = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights").toArrow()
-    network = _assemble(spec, chunks, spec.slots[: None if stored["with_updater"] else 1], stored["steps_done"])
-    if not table_rows:
-        return Model(network)
-    rows = spark.read.schema(EMBEDDING_SCHEMA).parquet(f"{folder}/embedding")
-    if rows.count() != table_rows:
-        raise IncompleteModelError(f"the embedding in {folder} should have {table_rows} rows")
-    if not stored["with_updater"]:
-        zeros = np.zeros((len(spec.slots) - 1, spec.embedding_width), spec.dtype)
-        rows = rows.withColumn("updater_state", F.lit(zeros.tobytes()))
-    return Model(network, EmbeddingTable(rows, table_rows))
+    """Read what ``write_model`` wrote."""
+    return StoredModel.read(spark, folder).assemble()
 
 
 def save_model(
     spark: SparkSession, model: Model, location: str, overwrite: bool = False, with_updater: bool = True
 ) -> None:
     """Save a model, by default with the updater state that lets training continue where it stopped."""
-    with publish(spark, location, overwrite) as folder:
-        write_model(spark, model, folder, with_updater)
+    StoredModel.of(spark, model).save(location, overwrite, with_updater)
 
 
 def _catalog_entries(spark: SparkSession, folder: str, names: Sequence[str]) -> list[dict]:
@@ -119,8 +214,8 @@ def load_spec(spark: SparkSession, folder: str, name: str) -> NetworkSpec:
     return NetworkSpec.from_dict(*_catalog_entries(spark, folder, [name]))
 
 
-def load_catalog(spark: SparkSession, folder: str, *names: str) -> dict[str, Model]:
-    """The named networks of a catalog, in the order of the names."""
+def open_catalog(spark: SparkSession, folder: str, *names: str) -> dict[str, StoredModel]:
+    """The named networks of a catalog as they are stored, in the order of the names."""
     models = {}
     for entry in _catalog_entries(spark, folder, names):
         chunks = scan_table(spark, folder, "network_weights").where(F.col("network") == entry["network"])
@@ -128,11 +223,19 @@ def load_catalog(spark: SparkSession, folder: str, *names: str) -> dict[str, Mod
         if spec.reads_sequences:
             first = chunks.where(F.col("layer") == 0).select("shape").first()
             spec = replace(spec, embedding_rows=first.shape[0] if first else 1)
-        require_broadcastable(spec)
-        models[entry["network"]] = Model(_assemble(spec, chunks.toArrow(), spec.slots, entry["steps_done"]))
+        models[entry["network"]] = StoredModel(spec, entry["steps_done"], chunks.drop("network"))
     return models
 
 
+def load_catalog(spark: SparkSession, folder: str, *names: str) -> dict[str, Model]:
+    return {name: stored.assemble() for name, stored in open_catalog(spark, folder, *names).items()}
+
+
+def open_model(spark: SparkSession, location: str) -> StoredModel:
+    """The model saved at a location as it is stored, refusing an incomplete one."""
+    return StoredModel.read(spark, current_folder(spark, location)).checked()
+
+
 def load_model(spark: SparkSession, location: str, name: str | None = None) -> Model:
     """The model saved at a location or, given a ``name``, that network of the catalog there."""
     return load_catalog(spark, location, name)[name] if name else read_model(spark, current_folder(spark, location))
@@ -150,11 +253,24 @@ def require_fitting_vocabularies(classifier: TextClassifier) -> None:
 
 
 def load_text_classifier(
-    spark: SparkSession, model_at: str, words_at: str, labels_at: str, name: str | None = None
+    spark: SparkSession,
+    model_at: str,
+    words_at: str,
+    labels_at: str,
+    network: str | None = None,
+    **custom: Callable[[Column], Column],
 ) -> TextClassifier:
-    """A model with both its vocabularies, checked to fit each other. One table may hold both vocabularies."""
+    """A model with its text settings and both vocabularies, checked to fit each other.
+
+    One table may hold both vocabularies. A model that was trained with a ``cleaner`` or ``tokenizer`` of the user's
+    own is refused unless that is given again. One without saved settings, such as a catalog's, has the defaults.
+    """
+    terms = Analyzer().to_settings() | {"use_unk": True}
+    if not network and files.holds_anything(spark, folder := current_folder(spark, model_at), _TERMS):
+        terms = files.read_json(spark, f"{folder}/{_TERMS}")
+    analyzer = Analyzer.from_settings(terms, **custom)
     words, labels = load_vocabulary(spark, words_at, "word"), load_vocabulary(spark, labels_at, "label")
-    classifier = TextClassifier(load_model(spark, model_at, name), words, labels)
+    classifier = TextClassifier(load_model(spark, model_at, network), words, labels, analyzer, terms["use_unk"])
     require_fitting_vocabularies(classifier)
     return classifier
 
@@ -162,16 +278,18 @@ def load_text_classifier(
 def save_text_classifier(
     classifier: TextClassifier, model_at: str, words_at: str, labels_at: str, overwrite: bool = False
 ) -> None:
-    """Save a model with its updater state, and both its vocabularies."""
-    spark = classifier.words.sparkSession
-    for location in (model_at, words_at, labels_at):
+    """Save a model with its updater state and text settings, and both its vocabularies."""
+    spark, terms = classifier.words.sparkSession, classifier.analyzer.to_settings() | {"use_unk": classifier.use_unk}
+    for location in (words_at, labels_at):
         require_free(spark, location, overwrite)
-    concurrently(
-        spark,
-        lambda: save_model(spark, classifier.model, model_at, overwrite),
-        lambda: save_vocabulary(classifier.words, words_at, overwrite),
-        lambda: save_vocabulary(classifier.labels, labels_at, overwrite),
-    )
+    with publish(spark, model_at, overwrite) as folder:
+        files.write_json(spark, f"{folder}/{_TERMS}", terms)
+        concurrently(
+            spark,
+            lambda: write_model(spark, classifier.model, folder),
+            lambda: save_vocabulary(classifier.words, words_at, overwrite),
+            lambda: save_vocabulary(classifier.labels, labels_at, overwrite),
+        )
 
 
 def classifier_locations(folder: str) -> tuple[str, str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from netkiln.functions.images import DIGIT_CLASSES, MAX_PIXEL, pack_pixels, unpack_pixels
+from netkiln.functions.images import DIGIT_CLASSES, pack_pixels, pixel_total, unpack_pixels
 from netkiln.nn.model import Model
 from netkiln.operators.evaluation import confusion_matrix
 from netkiln.operators.examples import is_labeled_image
@@ -45,11 +45,10 @@ def _pair_files(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState)
 
 def shard_summary(examples: DataFrame) -> DataFrame:
     """What an ingested set holds of each shard: its images, their labels and the sum of their pixel bytes."""
-    pixel_sum = F.round(F.aggregate("features", F.lit(0.0), lambda total, value: total + value) * MAX_PIXEL)
     return examples.groupBy("shard_id", "split", "ready_at").agg(
         F.count("*").alias("images"),
         F.array(*(F.count_if(F.col("label") == label) for label in range(DIGIT_CLASSES))).alias("label_counts"),
-        F.sum(pixel_sum.cast("long")).alias("pixel_sum"),
+        F.sum(pixel_total("features")).alias("pixel_sum"),
     )
 
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netkiln.functions.text import has_words, words
+from netkiln.functions.text import words
 from netkiln.operators.corpus import labeled_examples
-from netkiln.operators.encoding import count_unknown, encode_tokens
+from netkiln.operators.encoding import TokenLookup, count_unknown, encode_tokens
 from netkiln.operators.scoring import TextClassifier, predict_text
 from netkiln.operators.vocabulary import token_and_text_counts
 from netkiln.sources.commits import KeyedTable, append_once
@@ -31,13 +31,14 @@ def score_text_stream(texts: DataFrame, output_at: str, classifier: TextClassifi
 
     def write(batch: DataFrame, tag: str) -> None:
         hour_start = F.timestamp_seconds(_period(_HOUR) * _HOUR).alias("hour_start")
-        scored = predict_text(classifier, batch.select("text_id", hour_start, words("body").alias("tokens")))
+        tokenized = batch.select("text_id", hour_start, classifier.analyzer("body").alias("tokens"))
+        scored = predict_text(classifier, tokenized).where(F.col("confidence").isNotNull())
         stored = append_once(scored, f"{output_at}/predictions", tag)
         hours = stored.groupBy(*hourly.keys)
         sums = hours.agg(F.count("*").alias("texts"), F.sum("confidence").alias("confidence_sum"))
         add_to_totals(hourly, sums, tag, {"mean_confidence": F.col("confidence_sum") / F.col("texts")})
 
-    fresh = first_arrivals(texts.where(has_words("body")), ["text_id"])
+    fresh = first_arrivals(texts.where(F.col("body").isNotNull()), ["text_id"])
     return StreamJob(write_batches(fresh, output_at, write), lambda: hourly.read().drop("confidence_sum"))
 
 
@@ -50,10 +51,11 @@ def count_token_stream(lines: DataFrame, output_at: str) -> StreamJob:
 def watch_unknown_words(texts: DataFrame, output_at: str, vocabulary: DataFrame) -> StreamJob:
     """Keep the share of tokens that a vocabulary lacks, per UTC day and channel, in ``daily``."""
     daily = KeyedTable(texts.sparkSession, f"{output_at}/daily", ["day", "channel"])
+    word_ids = TokenLookup(vocabulary)
 
     def write(batch: DataFrame, tag: str) -> None:
         day = F.date_from_unix_date(_period(_DAY).cast("int")).alias("day")
-        encoded = encode_tokens(batch.select(day, "channel", words("body").alias("tokens")), vocabulary)
+        encoded = encode_tokens(batch.select(day, "channel", words("body").alias("tokens")), word_ids)
         sums = encoded.groupBy(*daily.keys).agg(
             F.count("*").alias("texts"),
             F.sum(F.size("token_ids")).alias("n_tokens"),

@@ -10,7 +10,6 @@ merged. The result equals that of training full copies.
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,24 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.nn.arrow import batch_gradient, matrix_from_binary, network_inputs, renumber_tokens
-from netkiln.nn.model import (
-    EMBEDDING_SCHEMA,
-    EmbeddingTable,
-    Model,
-    TaskModel,
-    Work,
-    broadcast_network,
-    count_groups,
-    embedding_batch,
-    embedding_state,
-    map_with_embedding_rows,
-    map_with_network,
-)
+from netkiln.nn.model import Model, TaskModel, broadcast_network, map_with_network
 from netkiln.nn.network import Network, apply_updater
 from netkiln.nn.spec import NetworkSpec
 from netkiln.operators.vector_sums import (
@@ -50,26 +36,26 @@ from netkiln.operators.vector_sums import (
     summed_rows,
     summed_vector,
 )
-from netkiln.runtime import ScratchTable, materialize, task_slots
+from netkiln.runtime import ScratchTable, materialize
+from netkiln.training.blocks import EmbeddingBlocks
 from netkiln.training.monitor import ITERATIONS, REPORT_BYTES, emit_reports, parse_reports, step_statistics
-from netkiln.training.shares import Schedule, Shares
+from netkiln.training.shares import Shares
 
 # The parts of a task's output. Both are sums weighted by example count. The body is followed by the loss;
 # each word's row by the number of examples that trained it in shares of 1, 2, ... minibatches.
 _BODY, _WORDS = "body", "words"
-
-_MERGE_BLOCK_BYTES = 64 << 20
+# What a block of an embedding table adds to the squared distance from the initial weights.
+_MOVED = "moved"
 
 
 @dataclass(frozen=True)
 class RoundResult:
-    """The averaged model and the mean loss. ``embedding_files`` back the model's embedding table, if it has one."""
+    """The mean loss during a round, the distance of its average from the initial weights, and its iterations."""
 
-    model: Model
     examples: int
     loss: float
+    moved: float
     iterations: DataFrame | None
-    embedding_files: ScratchTable | None
 
 
 def _train_copy(network: Network, features: pa.Array, labels: pa.Array, batch_size: int, watched: bool) -> list[dict]:
@@ -89,13 +75,13 @@ def _train_copy(network: Network, features: pa.Array, labels: pa.Array, batch_si
 
 
 def _train_shares(
-    schedule: Schedule, watched_workers: float | None, task: TaskModel, batches: Iterator[pa.RecordBatch]
+    batch_size: int, most_steps: int, watched_workers: float | None, task: TaskModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """What a task does: train a copy on each of its shares, and emit the copies' weighted sum."""
     spec = task.body.spec
     row_values = len(spec.slots) * spec.embedding_width
     body_sum = np.zeros(task.body.state.size + 1)
-    word_sums = np.zeros((len(task.rows), row_values + schedule.frequency))
+    word_sums = np.zeros((len(task.rows), row_values + most_steps))
     used, trained_any = np.empty(0, np.intp), False
     for batch in batches:
         reports = []
@@ -105,7 +91,7 @@ def _train_shares(
                 token_ids, features = renumber_tokens(features)
                 used = task.locate(token_ids)
             copy = task.body.with_embedding(task.rows[used])
-            steps = _train_copy(copy, features, labels.values, schedule.batch_size, worker < (watched_workers or 0))
+            steps = _train_copy(copy, features, labels.values, batch_size, worker < (watched_workers or 0))
             copy.state *= n
             body, rows = copy.split_embedding()
             body_sum[:-1].reshape(body.state.shape)[:] += body.state
@@ -139,48 +125,30 @@ def _merge_rows(
     return total.swapaxes(0, 1)
 
 
-def _merge_embedding_table(model: Model, word_sums: DataFrame, examples_by_steps: np.ndarray) -> ScratchTable:
-    """``_merge_rows`` on the executors. Blocks take every n-th id, which spreads the frequent words evenly."""
-    spec, steps_done = model.spec, model.network.steps_done
-    table_bytes = spec.state_bytes(spec.embedding_rows * spec.embedding_width)
-    blocks = max(task_slots(word_sums.sparkSession), math.ceil(table_bytes / _MERGE_BLOCK_BYTES))
-
-    def merge(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_ids = np.arange(block[0].as_py(), spec.embedding_rows, blocks)
-        before = np.zeros((len(token_ids), len(spec.slots) * spec.embedding_width), spec.dtype)
-        sums = np.zeros((len(token_ids), before.shape[1] + len(examples_by_steps)))
-        for batch in batches:
-            for total, rows in ((before, select_part(batch, "before")), (sums, select_part(batch, _WORDS))):
-                if len(rows):
-                    add_rows_at(total, rows["key"].to_numpy() // blocks, matrix_from_binary(rows["vals"], spec.dtype))
-        before = before.reshape(len(token_ids), len(spec.slots), -1)
-        yield embedding_batch(token_ids, _merge_rows(spec, steps_done, examples_by_steps, before, sums))
-
-    present = model.embedding.rows.select(F.lit("before"), "token_id", embedding_state(spec))
-    both = word_sums.select("part", "key", "vals").union(present)
-    placed = both.withColumn("block", (F.col("key") % blocks).cast("int")).repartitionById(blocks, "block")
-    return ScratchTable(placed.groupBy("block").applyInArrow(merge, EMBEDDING_SCHEMA), "embedding")
-
-
-def _run_workers(
-    model: Model, shared: Broadcast[Network], shares: Shares, round_no: int, work: Work
-) -> tuple[DataFrame, int]:
-    """The output of a round's tasks, and how many tasks there are."""
-    dealt = shares.of_round(round_no)
-    if not model.embedding:
-        return map_with_network(dealt, shared, work, VECTOR_SCHEMA), shares.tasks_per_round
-    groups = min(shares.workers(round_no), count_groups(dealt.sparkSession, model.spec, shares.tokens_per_round))
-    grouped, token_ids = dealt.withColumn("_group", F.col("worker") % groups), F.flatten("features")
-    return map_with_embedding_rows(grouped, groups, token_ids, model.embedding, shared, work, VECTOR_SCHEMA), groups
-
-
-def _parts(output: DataFrame, *parts: str) -> DataFrame:
-    return output.where(F.col("part").isin(*parts))
-
-
-def _report_bytes(spec: NetworkSpec, schedule: Schedule, workers: int, watched_workers: float) -> int:
-    entries = workers + min(workers, watched_workers) * (2 * len(spec.tensors) + len(spec.layers))
-    return entries * schedule.frequency * REPORT_BYTES
+def _merge_block(
+    versions: tuple[EmbeddingBlocks, EmbeddingBlocks, EmbeddingBlocks],
+    steps_done: int,
+    examples_by_steps: np.ndarray,
+    block: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Write a block's next version, given its initial, present and next one. Its pieces of the body are summed."""
+    initial, present, following = versions
+    spec, rows = present.spec, present.read(block)
+    sums, body = np.zeros((len(rows), rows[0].size + len(examples_by_steps))), {}
+    for batch in batches:
+        if len(words := select_part(batch, _WORDS)):
+            add_rows_at(sums, words["key"].to_numpy() // present.count, matrix_from_binary(words["vals"], spec.dtype))
+        if len(pieces := select_part(batch, _BODY)):
+            for key, piece in zip(pieces["key"].to_pylist(), matrix_from_binary(pieces["vals"], spec.dtype)):
+                body[key] = body.get(key, 0) + piece.astype(np.float64)
+        yield select_part(batch, ITERATIONS)
+    merged = _merge_rows(spec, steps_done, examples_by_steps, rows, sums)
+    following.write(block, merged)
+    moved = np.square(merged[:, :1] - initial.read(block, with_updater=False)).sum(dtype=np.float64)
+    yield from emit_vector(_MOVED, np.array([moved]))
+    if body:
+        yield from emit_rows(_BODY, np.array(list(body)), np.array(list(body.values()), spec.dtype))
 
 
 def _merge_collected(network: Network, sums: pa.Table, examples_by_steps: np.ndarray) -> tuple[Network, float]:
@@ -198,36 +166,72 @@ def _merge_collected(network: Network, sums: pa.Table, examples_by_steps: np.nda
     return merged, float(means[-1])
 
 
-def train_round(model: Model, shares: Shares, round_no: int, watched_workers: float | None = None) -> RoundResult:
-    """Train on the shares of one round of an epoch, and average the copies.
-
-    Unless ``watched_workers`` is None, every iteration is reported; those of that many workers with statistics.
-    """
-    spark, network, reporting = shares.spark, model.network, watched_workers is not None
-    examples_by_steps = shares.examples_by_steps(round_no)
-    shared = broadcast_network(spark, network)
-    work = partial(_train_shares, shares.schedule, watched_workers)
-    output, tasks = _run_workers(model, shared, shares, round_no, work)
-    collect = partial(collect_partial_sums, dtype=network.spec.dtype, tasks=tasks, bytes_per_task=network.state.nbytes)
-
-    # Word sums for an embedding table, and the reports of a large round, must stay on the executors. The output
-    # is then written once and read for each purpose. Otherwise a single collect fetches all of it.
-    report_bytes = _report_bytes(network.spec, shares.schedule, shares.workers(round_no), watched_workers or 0)
-    iterations = embedding_files = None
-    if model.embedding or (reporting and not fits_collect(tasks, network.state.nbytes + report_bytes / tasks)):
-        written = ScratchTable(output, "round")
-        if reporting:
-            iterations = materialize(parse_reports(written.rows))
-        if model.embedding:
-            embedding_files = _merge_embedding_table(model, _parts(written.rows, _WORDS), examples_by_steps)
-        sums = collect(_parts(written.rows, _BODY) if model.embedding else _parts(written.rows, _BODY, _WORDS))
-        written.drop()
-    else:
+class Trainer:
+    """Takes a ``model`` through rounds, and measures how far it moves from ``start``."""
+
+    def __init__(self, shares: Shares, start: Model, model: Model):
+        self.model, self._shares, self._start = model, shares, start
+        self._initial = self._present = EmbeddingBlocks.of(start) if start.embedding else None
+        if start.embedding and model is not start:
+            self._present = EmbeddingBlocks.of(model, self._initial.count)
+        self._replaced: list[EmbeddingBlocks] = []
+
+    def _reports_fit(self, round_no: int, tasks: int, watched_workers: float) -> bool:
+        spec, workers = self.model.spec, self._shares.workers(round_no)
+        entries = workers + min(workers, watched_workers) * (2 * len(spec.tensors) + len(spec.layers))
+        report_bytes = entries * self._shares.schedule.frequency * REPORT_BYTES
+        return fits_collect(tasks, self.model.network.state.nbytes + report_bytes / tasks)
+
+    def _collect(
+        self, output: DataFrame, round_no: int, tasks: int, watched_workers: float | None
+    ) -> tuple[pa.Table, DataFrame | None]:
+        """The tasks' sums and their iterations. Those of a large round stay on the executors."""
+        network, reporting = self.model.network, watched_workers is not None
+        sizes = {"tasks": tasks, "bytes_per_task": network.state.nbytes}
+        collect = partial(collect_partial_sums, dtype=network.spec.dtype, **sizes)
+        if reporting and not self._reports_fit(round_no, tasks, watched_workers):
+            written = ScratchTable(output, "round")
+            results = collect(written.rows.where(F.col("part") != ITERATIONS)), materialize(parse_reports(written.rows))
+            written.drop()
+            return results
         sums = collect(output)
-        if reporting:
-            iterations = parse_reports(spark.createDataFrame(select_part(sums, ITERATIONS).combine_chunks()))
-    shared.destroy()
-
-    merged, loss = _merge_collected(network, sums, examples_by_steps)
-    embedding = EmbeddingTable(embedding_files.rows, model.embedding.size) if model.embedding else None
-    return RoundResult(Model(merged, embedding), int(examples_by_steps.sum()), loss, iterations, embedding_files)
+        reports = select_part(sums, ITERATIONS).combine_chunks()
+        return sums, parse_reports(output.sparkSession.createDataFrame(reports)) if reporting else None
+
+    def train_round(self, round_no: int, watched_workers: float | None = None) -> RoundResult:
+        """Train on the shares of one round of an epoch, and make the copies' average the ``model``.
+
+        Unless ``watched_workers`` is None, every iteration is reported; those of that many workers with statistics.
+        """
+        shares, spark, network = self._shares, self._shares.spark, self.model.network
+        dealt, examples_by_steps = shares.of_round(round_no), shares.examples_by_steps(round_no)
+        work = partial(_train_shares, shares.schedule.batch_size, len(examples_by_steps), watched_workers)
+        shared, following = broadcast_network(spark, network), None
+        if present := self._present:
+            following = EmbeddingBlocks(spark, present.spec, present.count)
+            merge = partial(_merge_block, (self._initial, present, following), network.steps_done, examples_by_steps)
+            trained = present.map_shares(dealt, shares.tasks_per_round, shared, work)
+            # The blocks add up the body between them, so they return as much as one task would.
+            output, tasks = present.at_each_block(trained, merge, VECTOR_SCHEMA), 1
+        else:
+            output, tasks = map_with_network(dealt, shared, work, VECTOR_SCHEMA), shares.tasks_per_round
+        sums, iterations = self._collect(output, round_no, tasks, watched_workers)
+        shared.destroy()
+
+        merged, loss = _merge_collected(network, sums, examples_by_steps)
+        moved = np.square(merged.weights - self._start.network.weights).sum(dtype=np.float64)
+        if following:
+            moved += summed_vector(sums, _MOVED, np.float64, 1)[0]
+            self._replaced += [present] * (present is not self._initial)
+        self.model, self._present = Model(merged, following and following.table(spark)), following
+        return RoundResult(int(examples_by_steps.sum()), loss, float(np.sqrt(moved)), iterations)
+
+    def drop_replaced(self) -> None:
+        """Free the embedding tables of earlier rounds, once nothing reads them any more."""
+        while self._replaced:
+            self._replaced.pop().drop(self._shares.spark)
+
+    def finish(self) -> None:
+        """Free all embedding tables but that of the ``model``."""
+        self._replaced += [self._initial] if self._initial else []
+        self.drop_replaced()

@@ -5,6 +5,7 @@ Several networks can share the passes over the data, which is how settings are c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netkiln.nn.arrow import batch_gradient
-from netkiln.nn.model import require_broadcastable
+from netkiln.nn.arrow import batch_gradient, renumber_tokens
+from netkiln.nn.model import Model, TaskModel, map_with_model, require_broadcastable
 from netkiln.nn.network import Network
 from netkiln.operators.vector_sums import VECTOR_SCHEMA, collect_partial_sums, emit_vector, summed_vector
-from netkiln.runtime import materialize, ship_package
+from netkiln.runtime import materialize, ship_package, small_table
 
 # A loss above this fraction of the previous one has stopped falling.
 _PLATEAU = 0.999
@@ -92,6 +93,43 @@ def full_gradients(examples: Blocks, networks: Sequence[Network]) -> list[Slope]
     return [Slope(float(mean[0]), mean[1:]) for mean in np.split(means, ends[:-1])]
 
 
+def gradient_norms(model: Model, examples: DataFrame) -> DataFrame:
+    """The size of the mean loss's gradient over ``features`` and ``label`` rows, for each tensor; none without rows.
+
+    The gradient is summed on the executors, so an embedding may have any size.
+    """
+    tensors, width = model.spec.tensors, model.spec.embedding_width
+    starts, body_start = [tensor.start for tensor in tensors], model.spec.embedding_rows * width
+
+    def add_up(task: TaskModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, body, used = np.zeros((len(task.rows), width)), np.zeros(task.body.spec.n_weights), np.empty(0, np.intp)
+        for batch in filter(len, batches):
+            features = batch["features"]
+            if width:
+                token_ids, features = renumber_tokens(features)
+                used = task.locate(token_ids)
+            _, gradient = batch_gradient(task.body.with_embedding(task.rows[used]), features, batch["label"])
+            rows[used] += len(batch) * gradient[: len(used) * width].reshape(len(used), width)
+            body += len(batch) * gradient[len(used) * width :]
+        places = np.append(task.token_ids[:, None] * width + np.arange(width), body_start + np.arange(len(body)))
+        values = np.append(rows, body)
+        # Each tensor's first weight is always listed, so that a gradient of zeros still gets its row.
+        places, values = np.append(starts, places[values != 0]), np.append(np.zeros(len(starts)), values[values != 0])
+        numbers = np.searchsorted(starts, places, side="right") - 1
+        yield pa.record_batch({"number": numbers, "place": places, "value": values})
+
+    examples = materialize(examples.select("features", "label"))
+    count = examples.count()
+    parts = map_with_model(model, examples, "features", add_up, "number long, place long, value double")
+    slopes = parts.where(F.lit(count > 0)).groupBy("number", "place").agg(F.abs(F.sum("value") / count).alias("slope"))
+    norms = slopes.groupBy("number").agg(
+        F.sqrt(F.sum(F.col("slope") ** 2)).alias("gradient_norm"), F.max("slope").alias("max_abs")
+    )
+    listed = [(number, tensor.layer, tensor.name, math.prod(tensor.shape)) for number, tensor in enumerate(tensors)]
+    described = small_table(examples.sparkSession, listed, "number long, layer int, tensor string, n_values long")
+    return described.join(norms, "number").drop("number")
+
+
 def descend(
     examples: Blocks, networks: Sequence[Network], steps: int, plateau_decay: float | None = None
 ) -> list[Descent]:

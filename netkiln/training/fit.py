@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -15,23 +15,32 @@ from netkiln.nn.model import Model
 from netkiln.operators.evaluation import class_metrics, confusion_matrix, with_every_class
 from netkiln.operators.scoring import predict_classes
 from netkiln.runtime import materialize, no_rows, union_all
-from netkiln.training.averaging import train_round
+from netkiln.training.averaging import Trainer
 from netkiln.training.descent import has_stalled
 from netkiln.training.log import EVALUATION_SCHEMA, LogWriter, TrainingLog
 from netkiln.training.shares import Schedule, Shares
 
 
 class RoundSummary(NamedTuple):
-    """``loss`` is the mean seen during the round, and ``moved`` the distance of its weights from the initial ones.
-
-    That distance is not measured for an embedding that is kept as a table.
-    """
+    """``loss`` is the mean seen during the round, and ``moved`` the distance of its weights from the initial ones."""
 
     epoch: int
     round_no: int
     examples: int
     loss: float
-    moved: float | None
+    moved: float
+
+
+class Epoch(NamedTuple):
+    """A finished epoch, the model after it and, if that was evaluated, its confusion matrix."""
+
+    number: int
+    rounds: int
+    examples: int
+    loss: float
+    moved: float
+    model: Model
+    evaluation: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -56,13 +65,17 @@ def _decay_on_plateau(model: Model, rounds: list[RoundSummary], factor: float) -
     return model.with_learning_rate(model.spec.learning_rate * factor) if stalled else model
 
 
-def _distance(model: Model, other: Model) -> float | None:
-    return None if model.embedding else float(np.linalg.norm(model.network.weights - other.network.weights))
+def _finished_epoch(rounds: list[RoundSummary], model: Model, evaluation: DataFrame | None) -> Epoch:
+    last = rounds[-1]
+    sizes = [summary.examples for summary in rounds if summary.epoch == last.epoch]
+    return Epoch(last.epoch, len(sizes), sum(sizes), _epoch_loss(rounds, last.epoch), last.moved, model, evaluation)
 
 
 def _evaluate(model: Model, examples: DataFrame, epoch: int) -> DataFrame:
     scored = predict_classes(model, examples.select("features", "label"))
-    return confusion_matrix(scored.withColumn("epoch", F.lit(epoch)), ["epoch"])
+    matrix = materialize(confusion_matrix(scored.withColumn("epoch", F.lit(epoch)), ["epoch"]))
+    model.release()
+    return matrix
 
 
 def _resume(log: TrainingLog, model: Model, setup: dict) -> tuple[Model, list[RoundSummary]]:
@@ -83,10 +96,10 @@ def fit_network(
     schedule: Schedule,
     epochs: int = 1,
     *,
-    min_rounds: int = 0,
     evaluate_on: DataFrame | None = None,
     plateau_decay: float | None = None,
     log: TrainingLog | None = None,
+    after_epoch: Callable[[Epoch], bool | None] | None = None,
     stop_after: tuple[int, int] | None = None,
 ) -> Fit:
     """Train a fresh or saved model by parameter averaging.
@@ -94,43 +107,41 @@ def fit_network(
     Args:
         examples: rows of a unique ``id``, ``features`` that fit the model, and a ``label``, which is a class
             index or, for a regressor, a list of targets.
-        min_rounds: run further epochs until there have been this many rounds, which small data needs.
         evaluate_on: labelled rows to classify after each epoch; materialize them if they are costly.
         plateau_decay: multiply the learning rate by this after an epoch whose loss did not fall.
         log: where to record iterations, evaluations and checkpoints, and to resume from.
+        after_epoch: called before the next epoch starts. Training ends early if it returns true.
         stop_after: an epoch and a round within it after which to stop, for a run that is to be continued.
     """
-    evaluations, embedding_files = [no_rows(examples.sparkSession, EVALUATION_SCHEMA)], None
+    evaluations = [no_rows(examples.sparkSession, EVALUATION_SCHEMA)]
     with Shares(examples, schedule) as shares, LogWriter(log) if log else nullcontext() as writer:
-        epochs = max(epochs, math.ceil(min_rounds / shares.rounds) if shares.rounds else 0)
         setup = {"examples": shares.n_examples, "weights": start.spec.n_weights, **asdict(schedule)}
         model, rounds = _resume(log, start, setup) if log else (start, [])
-        for round_no in range(len(rounds), epochs * shares.rounds):
-            epoch, place = divmod(round_no, shares.rounds)
-            result = train_round(model, shares, place, log.watched_workers if log else None)
-            model = result.model
-            rounds = [*rounds, RoundSummary(epoch, round_no, result.examples, result.loss, _distance(model, start))]
-
-            # The previous round's embedding table can go as soon as the log has finished reading it.
-            if embedding_files:
-                if writer:
-                    writer.wait()
-                embedding_files.drop()
-            embedding_files = result.embedding_files
-
-            ends_epoch, stops = place == shares.rounds - 1, (epoch, place) == stop_after
-            evaluation = _evaluate(model, evaluate_on, epoch) if ends_epoch and evaluate_on is not None else None
+        trainer = Trainer(shares, start, model)
+        while (round_no := len(rounds)) < epochs * shares.rounds:
+            (epoch, place), before = divmod(round_no, shares.rounds), trainer.model
+            result = trainer.train_round(place, log.watched_workers if log else None)
+            rounds.append(RoundSummary(epoch, round_no, result.examples, result.loss, result.moved))
+            if writer and start.embedding:
+                writer.wait()
+            trainer.drop_replaced()
+
+            ends_epoch, stops, evaluation = place == shares.rounds - 1, (epoch, place) == stop_after, None
+            if ends_epoch and evaluate_on is not None:
+                evaluations.append(evaluation := _evaluate(trainer.model, evaluate_on, epoch))
             if ends_epoch and plateau_decay:
-                model = _decay_on_plateau(model, rounds, plateau_decay)
+                trainer.model = _decay_on_plateau(trainer.model, rounds, plateau_decay)
             if writer:
-                iterations = result.iterations.withColumns({"epoch": F.lit(epoch), "round_no": F.lit(round_no)})
-                writer.add(iterations, evaluation, model, {"setup": setup, "rounds": rounds}, now=ends_epoch or stops)
-            elif evaluation is not None:
-                evaluations.append(materialize(evaluation))
+                writer.add(epoch, round_no, result.iterations, before, trainer.model)
+                if ends_epoch or stops or writer.is_due:
+                    writer.write(evaluation, trainer.model, {"setup": setup, "rounds": rounds.copy()})
+            if ends_epoch and after_epoch and after_epoch(_finished_epoch(rounds, trainer.model, evaluation)):
+                epochs = epoch + 1
             if stops:
                 break
+    trainer.finish()
     finished = len(rounds) >= epochs * shares.rounds
-    return Fit(model, rounds, log.evaluations() if log else union_all(evaluations), epochs, finished)
+    return Fit(trainer.model, rounds, log.evaluations() if log else union_all(evaluations), epochs, finished)
 
 
 def epoch_metrics(fit: Fit) -> DataFrame:

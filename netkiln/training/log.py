@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.nn.model import Model
-from netkiln.runtime import in_background, no_rows, union_all
+from netkiln.runtime import concurrently, in_background, no_rows, small_table, union_all
 from netkiln.sources import files
 from netkiln.sources.commits import live_commits, new_commit
 from netkiln.sources.models import read_model, write_model
-from netkiln.training.monitor import ITERATION_SCHEMA
+from netkiln.training.monitor import ITERATION_SCHEMA, STATISTICS_SCHEMA, weight_statistics
 
 EVALUATION_SCHEMA = "epoch int, label int, prediction int, examples long"
 
+_AVERAGE_SCHEMA = f"epoch int, round_no int, {STATISTICS_SCHEMA}"
 _LOGGED_ITERATION_SCHEMA = f"run_id long, attempt int, epoch int, round_no int, {ITERATION_SCHEMA}"
 
 # Without checkpoints, a log is written after each epoch and at least once in so many rounds.
@@ -30,13 +31,15 @@ class TrainingLog:
 
     With ``checkpoint_every``, the model is saved after so many rounds and after each epoch, and a new run
     at the same location continues from the last checkpoint. A checkpoint is committed together with the
-    iterations that led to it, so a restart neither loses nor repeats any. The iterations of the first
-    ``watched_workers`` workers of each round also carry statistics of weights, updates and activations.
+    iterations that led to it, so a restart neither loses nor repeats any. ``watch_average`` records statistics of
+    the averaged network after every round. The iterations of the first ``watched_workers`` workers of each round
+    carry such statistics of their own copy, and of its activations.
     """
 
     spark: SparkSession
     location: str
     checkpoint_every: int | None = None
+    watch_average: bool = False
     watched_workers: float = 0
     run_id: int = 0
 
@@ -45,17 +48,15 @@ class TrainingLog:
         with new_commit(self.spark, self.location) as folder:
             files.write_json(self.spark, f"{folder}/run.json", {"run_id": self.run_id})
 
-    def record(self, iterations: DataFrame, evaluation: DataFrame | None, model: Model, progress: dict) -> None:
+    def record(self, tables: dict[str, DataFrame], model: Model, progress: dict) -> None:
         """Commit some rounds' results together. The commit's tag lists what it contains."""
-        contents = {"iterations": True, "evaluation": evaluation is not None, "checkpoint": self.checkpoint_every}
-        with new_commit(self.spark, self.location, ".".join(filter(contents.get, contents))) as folder:
-            identified = iterations.withColumns({"run_id": F.lit(self.run_id).cast("long"), "attempt": F.lit(0)})
-            identified.hint("rebalance").write.parquet(f"{folder}/iterations")
-            if evaluation is not None:
-                evaluation.write.parquet(f"{folder}/evaluation")
+        contents = [*tables, "checkpoint"] if self.checkpoint_every else tables
+        with new_commit(self.spark, self.location, ".".join(contents)) as folder:
+            writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
             if self.checkpoint_every:
-                write_model(self.spark, model, f"{folder}/checkpoint")
                 files.write_json(self.spark, f"{folder}/checkpoint/progress.json", progress)
+                writes.append(partial(write_model, self.spark, model, f"{folder}/checkpoint"))
+            concurrently(self.spark, *writes)
 
     def _folders(self, content: str) -> list[str]:
         commits = live_commits(self.spark, self.location)
@@ -73,6 +74,10 @@ class TrainingLog:
         """One row per watched minibatch, layer, measure and tensor."""
         return self.iterations().select("*", F.inline("stats")).drop("stats")
 
+    def average_statistics(self) -> DataFrame:
+        """One row per round, layer, measure and tensor of the averaged network."""
+        return self._read("averages", _AVERAGE_SCHEMA)
+
     def evaluations(self) -> DataFrame:
         """The confusion matrix after each epoch."""
         return self._read("evaluation", EVALUATION_SCHEMA)
@@ -90,7 +95,8 @@ class LogWriter:
 
     def __init__(self, log: TrainingLog):
         self._log = log
-        self._unwritten: list[DataFrame] = []
+        self._iterations: list[DataFrame] = []
+        self._averages: list[dict] = []
         self._writing: Future | None = None
 
     def __enter__(self) -> LogWriter:
@@ -99,13 +105,28 @@ class LogWriter:
     def __exit__(self, *_) -> None:
         self.wait()
 
-    def add(self, iterations: DataFrame, evaluation: DataFrame | None, model: Model, progress: dict, now: bool) -> None:
-        """Take one round, and start a write if it is due or asked for with ``now``."""
-        self._unwritten.append(iterations)
-        if now or len(self._unwritten) >= (self._log.checkpoint_every or _LOG_EVERY):
-            self.wait()
-            record = partial(self._log.record, union_all(self._unwritten), evaluation, model, progress)
-            self._writing, self._unwritten = in_background(self._log.spark, record), []
+    @property
+    def is_due(self) -> bool:
+        return len(self._iterations) >= (self._log.checkpoint_every or _LOG_EVERY)
+
+    def add(self, epoch: int, round_no: int, iterations: DataFrame, before: Model, after: Model) -> None:
+        """Take one round, with the model before and after it."""
+        place = f"{self._log.run_id}L AS run_id", "0 AS attempt", f"{epoch} AS epoch", f"{round_no} AS round_no"
+        self._iterations.append(iterations.selectExpr(*place, "*"))
+        if self._log.watch_average:
+            statistics = weight_statistics(after.network, before.network.weights)
+            self._averages += (entry | {"epoch": epoch, "round_no": round_no} for entry in statistics)
+
+    def write(self, evaluation: DataFrame | None, model: Model, progress: dict) -> None:
+        """Start writing the rounds taken so far."""
+        tables = {"iterations": union_all(self._iterations).hint("rebalance")}
+        if evaluation is not None:
+            tables["evaluation"] = evaluation
+        if self._averages:
+            tables["averages"] = small_table(self._log.spark, self._averages, _AVERAGE_SCHEMA).coalesce(1)
+        self.wait()
+        self._writing = in_background(self._log.spark, partial(self._log.record, tables, model, progress))
+        self._iterations, self._averages = [], []
 
     def wait(self) -> None:
         """Let the running write finish, and raise its error if it failed."""

@@ -15,10 +15,13 @@ from netkiln.operators.vector_sums import message_batch
 
 ITERATIONS = "iterations"
 
+STATISTICS_SCHEMA = (
+    "layer int, measure string, tensor string, n_values long, mean double, stddev double, mean_abs double, "
+    "low double, high double, counts array<long>"
+)
 ITERATION_SCHEMA = (
     "step int, worker int, n_examples long, loss double, seconds double, logged_at timestamp, "
-    "stats array<struct<layer int, measure string, tensor string, n_values long, mean double, stddev double, "
-    "mean_abs double, low double, high double, counts array<long>>>"
+    f"stats array<struct<{STATISTICS_SCHEMA}>>"
 )
 
 # An upper bound on the encoded size of a report without statistics, and of each entry of its statistics.
@@ -38,12 +41,17 @@ def _summarize(layer: int, measure: str, tensor: str, values: np.ndarray) -> dic
     return summary
 
 
-def step_statistics(network: Network, weights_before: np.ndarray, activations: list[np.ndarray]) -> Iterator[dict]:
-    """Moments and histograms of each tensor after a step, of its update, and of each layer's output."""
+def weight_statistics(network: Network, weights_before: np.ndarray) -> Iterator[dict]:
+    """Moments and histograms of each tensor, and of its change from earlier weights."""
     for tensor in network.spec.tensors:
         weights = network.weights[tensor.span]
         yield _summarize(tensor.layer, "weights", tensor.name, weights)
         yield _summarize(tensor.layer, "updates", tensor.name, weights - weights_before[tensor.span])
+
+
+def step_statistics(network: Network, weights_before: np.ndarray, activations: list[np.ndarray]) -> Iterator[dict]:
+    """The ``weight_statistics`` of a step, and the same for each layer's output."""
+    yield from weight_statistics(network, weights_before)
     for layer, output in enumerate(activations):
         yield _summarize(layer, "activations", "output", output)
 

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.nn import presets
-from netkiln.nn.model import Model, fresh_model, grow_embedding, grow_outputs
+from netkiln.nn.model import Model, derive_embedding_rows, fresh_model, grow_embedding, grow_outputs
 from netkiln.nn.spec import NetworkSpec
-from netkiln.operators.encoding import FIRST_WORD_ID, encode_examples
-from netkiln.operators.examples import image_training_examples
+from netkiln.operators.encoding import FIRST_WORD_ID, TokenLookup, encode_examples, encode_tokens
 from netkiln.operators.scoring import TextClassifier
 from netkiln.operators.vocabulary import (
     build_vocabularies,
@@ -63,25 +62,42 @@ def extend_text_classifier(
         lambda: extend_vocabulary(classifier.labels, label_counts(examples), "label"),
     )
     model = grow_embedding(examples.sparkSession, classifier.model, FIRST_WORD_ID + vocabulary_size(words), seed)
-    return TextClassifier(grow_outputs(model, vocabulary_size(labels)), words, labels)
+    return replace(classifier, model=grow_outputs(model, vocabulary_size(labels)), words=words, labels=labels)
+
+
+def add_ngram_rows(classifier: TextClassifier, texts: DataFrame, longest_ngram: int) -> TextClassifier:
+    """Make a classifier read n-grams, with an embedding row for every unlisted term of the column ``text``.
+
+    A new term's row is the mean of its words' rows, where a new word has the row of unknown words. No existing index
+    or weight changes, and the rows are made on the executors however many they are.
+    """
+    analyzer = replace(classifier.analyzer, longest_ngram=longest_ngram)
+    words = extend_vocabulary(classifier.words, token_counts(texts.select(analyzer("text").alias("tokens"))))
+    added = words.where(F.col("token_id") >= classifier.model.spec.embedding_rows)
+    sources = encode_tokens(added.withColumn("tokens", F.split("token", " ")), classifier.word_ids, output="features")
+    model = derive_embedding_rows(classifier.model, sources, FIRST_WORD_ID + vocabulary_size(words))
+    return replace(classifier, model=model, words=words, analyzer=analyzer)
 
 
 def fit_text_classifier(
     examples: DataFrame, classifier: TextClassifier, schedule: Schedule, evaluate: bool = False, **options
 ) -> tuple[TextClassifier, Fit]:
-    """Train on rows of ``id``, ``label`` and non-empty ``tokens``. ``options`` go to ``fit_network``.
+    """Train on the rows of ``id``, ``label`` and ``tokens`` that keep a token. ``options`` go to ``fit_network``.
 
     With ``evaluate``, the training examples are classified after each epoch.
     """
-    encoded = materialize(encode_examples(examples, classifier.words, classifier.labels))
+    word_ids = TokenLookup(classifier.words)
+    encoded = materialize(encode_examples(examples, word_ids, classifier.labels, classifier.use_unk))
+    word_ids.release()
+    encoded = encoded.where(F.size("features") > 0)
     fit = fit_network(encoded, classifier.model, schedule, evaluate_on=encoded if evaluate else None, **options)
     return replace(classifier, model=fit.model), fit
 
 
-def fit_image_classifier(images: DataFrame, start: NetworkSpec | Model, schedule: Schedule, **options) -> Fit:
-    """Train a fresh or saved network on sound, labelled images. ``options`` go to ``fit_network``."""
-    model = start if isinstance(start, Model) else fresh_model(images.sparkSession, start, presets.IMAGE_SEED)
-    return fit_network(materialize(image_training_examples(images)), model, schedule, **options)
+def fit_image_classifier(examples: DataFrame, start: NetworkSpec | Model, schedule: Schedule, **options) -> Fit:
+    """Train a fresh or saved network on rows of ``image_training_examples``. ``options`` go to ``fit_network``."""
+    model = start if isinstance(start, Model) else fresh_model(examples.sparkSession, start, presets.IMAGE_SEED)
+    return fit_network(examples, model, schedule, **options)
 
 
 def fit_mlp_regressor(examples: DataFrame, model: Model, steps: int) -> Model:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.functions.columns import quotient
@@ -15,45 +16,62 @@ from netkiln.functions.randomness import shuffle_key
 from netkiln.operators.numbering import number_rows
 from netkiln.runtime import ScratchTable, task_slots
 
+DEFAULT_FREQUENCY = 5
+DEFAULT_WORKERS = 8
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """How an epoch is cut up.
+    """How an epoch is cut up. Every setting holds as given, whatever the size of the data or of the cluster.
 
-    Examples are taken in ``id`` order, or shuffled if there is a ``seed``, and cut into minibatches.
-    ``frequency`` consecutive minibatches form a *share*, which one worker trains on between two averagings.
-    Shares are dealt to the rounds in turn. An epoch has as many rounds as leave each at least ``min_workers``
-    shares, but no more than ``max_rounds``: beyond that, more data means more workers, not more Spark jobs.
-    Given a ``max_batch_size``, it first means larger minibatches, which cost less per example.
+    Examples are taken in ``id`` order, or shuffled if there is a ``seed``, and cut into minibatches. A *share* is
+    the ``frequency`` minibatches that one worker trains on between two averagings. A round has at most ``workers``
+    shares, so the rounds of an epoch grow with the data. Naming the ``rounds`` instead lets the workers grow.
 
-    With ``by_length``, a share's sequences are batched from short to long, so that few minibatches have to
-    wait for a long one.
+    Shares are consecutive minibatches and go to the rounds in turn, which makes all rounds about equally large.
+    If ``interleaved``, rounds are consecutive minibatches instead, which go to the workers in turn. With
+    ``by_length``, a share's sequences are batched from short to long, so that few minibatches wait for a long one.
     """
 
     batch_size: int = 32
-    frequency: int = 5
-    max_rounds: int | None = None
-    min_workers: int = 1
-    max_batch_size: int | None = None
+    frequency: int = DEFAULT_FREQUENCY
+    workers: int = DEFAULT_WORKERS
+    rounds: int | None = None
     seed: int | None = None
+    interleaved: bool = False
     by_length: bool = False
 
     def __post_init__(self) -> None:
-        sizes = (self.batch_size, self.frequency, self.max_rounds, self.min_workers, self.max_batch_size)
-        if any(size is not None and size < 1 for size in sizes):
+        if any(size is not None and size < 1 for size in (self.batch_size, self.frequency, self.workers, self.rounds)):
             raise ValueError(f"sizes and counts must be positive in {self}")
-
-    def sized_for(self, n_examples: int) -> Schedule:
-        """The schedule with its minibatches grown so that each round has a whole multiple of ``min_workers``."""
-        if not (self.max_batch_size and self.max_rounds and n_examples):
-            return self
-        filling = n_examples / (self.max_rounds * self.min_workers * self.frequency)
-        grown = math.ceil(filling / math.ceil(filling / self.max_batch_size))
-        return replace(self, batch_size=max(self.batch_size, grown))
-
-    def rounds_for(self, shares: int) -> int:
-        rounds = max(shares // self.min_workers, min(shares, 1))
-        return min(rounds, self.max_rounds or rounds)
+        if self.rounds and self.interleaved:
+            raise ValueError("interleaving needs a fixed number of workers, not of rounds")
+
+    @property
+    def share_size(self) -> int:
+        return self.batch_size * self.frequency
+
+    def rounds_for(self, n_examples: int) -> int:
+        shares = math.ceil(n_examples / self.share_size)
+        return min(shares, self.rounds) if self.rounds else math.ceil(shares / self.workers)
+
+    def deal(self, place: str, n_examples: int) -> dict[str, Column]:
+        """The ``round_no`` and ``worker`` of the example at a place in the epoch's order."""
+        if self.interleaved:
+            round_no, worker = quotient(place, self.workers * self.share_size), quotient(place, self.batch_size)
+            return {"round_no": round_no, "worker": (worker % self.workers).cast("int")}
+        share, rounds = quotient(place, self.share_size), max(self.rounds_for(n_examples), 1)
+        return {"round_no": share % rounds, "worker": quotient(share, rounds).cast("int")}
+
+    def share_sizes(self, n_examples: int, round_no: int) -> Counter[int]:
+        """How many of a round's shares have each number of examples."""
+        if self.interleaved:
+            left = n_examples - round_no * self.workers * self.share_size
+            minibatches = np.clip(left - self.batch_size * np.arange(self.workers * self.frequency), 0, self.batch_size)
+            return Counter(filter(None, minibatches.reshape(-1, self.workers).sum(axis=0).tolist()))
+        (whole, rest), rounds = divmod(n_examples, self.share_size), self.rounds_for(n_examples)
+        short = Counter([rest] if rest and whole % rounds == round_no else [])
+        return Counter({self.share_size: len(range(round_no, whole, rounds))}) + short
 
 
 class Shares:
@@ -66,17 +84,14 @@ class Shares:
     def __init__(self, examples: DataFrame, schedule: Schedule):
         order = ["id"] if schedule.seed is None else [shuffle_key("id", schedule.seed), "id"]
         rows, self.n_examples, partitions = number_rows(examples.select("id", "features", "label"), order)
-        self.spark, self.schedule = examples.sparkSession, schedule.sized_for(self.n_examples)
-        self._size = self.schedule.batch_size * schedule.frequency
-        self._count = math.ceil(self.n_examples / self._size)
-        self.rounds = schedule.rounds_for(self._count)
+        self.spark, self.schedule, self.rounds = examples.sparkSession, schedule, schedule.rounds_for(self.n_examples)
         self._table = ScratchTable(self._pack(rows, partitions), "shares", partition_by=["round_no"])
 
     def _pack(self, rows: DataFrame, partitions: int) -> DataFrame:
-        share, rounds = quotient("row_index", self._size), max(self.rounds, 1)
-        dealt = rows.withColumns({"round_no": share % rounds, "worker": quotient(share, rounds).cast("int")})
-        # Every round gets a file per task slot at least. On small data, one task writes for several rounds.
-        files_per_round = max(task_slots(self.spark), partitions // rounds)
+        dealt = rows.withColumns(self.schedule.deal("row_index", self.n_examples))
+        # A round gets a file per worker or task slot. On small data, one task writes for several rounds.
+        wanted = max(task_slots(self.spark), partitions // max(self.rounds, 1))
+        files_per_round = min(wanted, self.workers(0)) if self.rounds else 1
         lanes = max(1, partitions // files_per_round)
         task = F.col("round_no") % lanes * files_per_round + F.col("worker") % files_per_round
         placed = dealt.withColumn("task", task.cast("int")).repartitionById(lanes * files_per_round, "task")
@@ -92,26 +107,23 @@ class Shares:
         self._table.drop()
 
     def of_round(self, round_no: int) -> DataFrame:
-        """One row per ``worker``, with the lists ``features`` and ``labels`` of its examples."""
-        return self._table.rows.where(f"round_no = {round_no}").drop("round_no")
+        """One row per ``worker``, with the lists ``features`` and ``labels`` of its examples, and their ``file``."""
+        own = self._table.rows.where(f"round_no = {round_no}")
+        return own.selectExpr("worker", "features", "labels", "_metadata.file_path AS file")
 
     def workers(self, round_no: int) -> int:
-        return len(range(round_no, self._count, self.rounds))
+        return self.schedule.share_sizes(self.n_examples, round_no).total()
 
     def examples_by_steps(self, round_no: int) -> np.ndarray:
-        """How many of a round's examples are in shares of 1, 2, ... minibatches. Only the last share is short."""
+        """How many of a round's examples are in shares of 1, 2, ... minibatches, up to the steps that it counts as.
+
+        Those are the steps of its longest share, or of a whole share if the schedule names its rounds.
+        """
         counts = np.zeros(self.schedule.frequency, np.int64)
-        counts[-1] = self.workers(round_no) * self._size
-        if (self._count - 1) % self.rounds == round_no:
-            last = self.n_examples - (self._count - 1) * self._size
-            counts[-1] -= self._size
-            counts[math.ceil(last / self.schedule.batch_size) - 1] += last
-        return counts
+        for size, shares in self.schedule.share_sizes(self.n_examples, round_no).items():
+            counts[math.ceil(size / self.schedule.batch_size) - 1] += size * shares
+        return counts if self.schedule.rounds else np.trim_zeros(counts, "b")
 
     @cached_property
     def tasks_per_round(self) -> int:
         return self.of_round(0).rdd.getNumPartitions()
-
-    @cached_property
-    def tokens_per_round(self) -> int:
-        return self.of_round(0).agg(F.sum(F.size(F.flatten("features")))).first()[0]

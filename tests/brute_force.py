@@ -174,23 +174,38 @@ class SlowNetwork:
                 slots["value"] = slots["value"] - rate * g
         return loss
 
+    def distance_from(self, state: dict) -> float:
+        return float(sum(((self.state[key]["value"] - state[key]["value"]) ** 2).sum() for key in state) ** 0.5)
+
+    def _train_round(self, dealt: list[tuple]) -> float:
+        """Average a copy per list of minibatches, and return the loss summed over their examples."""
+        copies, sizes = [copy.deepcopy(self) for _ in dealt], [sum(map(len, batches)) for batches in dealt]
+        loss = sum(len(batch) * own.train(*zip(*batch)) for own, batches in zip(copies, dealt) for batch in batches)
+        for key, slots in self.state.items():
+            for slot in slots:
+                slots[slot] = np.average([network.state[key][slot] for network in copies], 0, sizes)
+        return loss
+
     def train_by_averaging(self, examples: list[tuple], batch_size: int, rounds: int, frequency: int = 5) -> list[dict]:
         """One epoch over (features, label) pairs in order, with a summary of each round."""
         start, summaries = copy.deepcopy(self.state), []
         shares = list(itertools.batched(examples, frequency * batch_size))
         for round_no in range(min(rounds, len(shares))):
             dealt = shares[round_no::rounds]
-            copies, sizes, loss = [copy.deepcopy(self) for _ in dealt], [len(share) for share in dealt], 0
-            for network, share in zip(copies, dealt):
-                loss += sum(len(batch) * network.train(*zip(*batch)) for batch in itertools.batched(share, batch_size))
-            for key, slots in self.state.items():
-                for slot in slots:
-                    slots[slot] = np.average([network.state[key][slot] for network in copies], 0, sizes)
+            loss = self._train_round([tuple(itertools.batched(share, batch_size)) for share in dealt])
             self.settings["steps_done"] += frequency
-            moved = float(sum(((self.state[key]["value"] - start[key]["value"]) ** 2).sum() for key in start) ** 0.5)
-            summaries.append({"round_no": round_no, "examples": sum(sizes), "loss": loss / sum(sizes), "moved": moved})
+            size, moved = sum(map(len, dealt)), self.distance_from(start)
+            summaries.append({"round_no": round_no, "examples": size, "loss": loss / size, "moved": moved})
         return summaries
 
+    def train_on_workers(self, examples: list[tuple], batch_size: int, workers: int, frequency: int = 5) -> dict:
+        """One epoch in which the minibatches go to a fixed number of workers in turn."""
+        rounds, loss = list(itertools.batched(itertools.batched(examples, batch_size), workers * frequency)), 0
+        for batches in rounds:
+            loss += self._train_round([batches[worker::workers] for worker in range(min(workers, len(batches)))])
+            self.settings["steps_done"] += len(batches[::workers])
+        return {"rounds": len(rounds), "examples": len(examples), "loss": loss / len(examples)}
+
 
 def read_rows(folder: str, name: str, key: str | None = None) -> list[dict]:
     """A table's rows; given a key, each once and in its order."""

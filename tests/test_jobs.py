@@ -1,5 +1,7 @@
 """The jobs as a user runs them: from the command line and as ``pyspark.ml`` stages."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,17 +10,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from netkiln.cli import main
+from netkiln.functions.text import Analyzer, strip_digits
 from netkiln.jobs.images import load_image_classifier, train_with_test_set
 from netkiln.jobs.regression import regress_columns
+from netkiln.jobs.text import score_texts
 from netkiln.ml import NetworkEstimator
 from netkiln.nn import presets
+from netkiln.operators.corpus import labeled_examples
 from netkiln.operators.evaluation import confusion_matrix, regression_errors
 from netkiln.operators.losses import loss_history
 from netkiln.operators.scoring import predict_classes, predict_text, predict_values
 from netkiln.plans import inputs
 from netkiln.sources.commits import KeyedTable, read_table
 from netkiln.sources.examples import examples_from_arrays, read_examples
-from netkiln.sources.models import classifier_locations, load_model, load_text_classifier
+from netkiln.sources.models import classifier_locations, load_model, load_text_classifier, save_text_classifier
 from netkiln.sources.tables import load_table, scan_table
 from netkiln.training.log import TrainingLog
 from tests.compare import assert_same_rows
@@ -58,6 +63,48 @@ def test_a_text_model_replaces_the_last_one_reproduces_its_accuracy_and_scores_t
     assert predictions.count() == load_table(spark, tiny_dir, "incoming_texts").count()
 
 
+def test_a_reloaded_ngram_model_reproduces_the_report_that_was_printed(spark, tiny_dir, tmp_path, capsys):
+    locations = classifier_locations(str(tmp_path))
+    examples = labeled_examples(scan_table(spark, tiny_dir, "corpus_lines"))
+    options = "--embedding 4 --hidden 4 --longest-ngram 2 --min-count 3 --no-use-unk --stop-words bael zua".split()
+    main(["train-text", "16", "1", inputs.corpus_folder(spark, tiny_dir), *locations, *options])
+    (report,) = read_table(spark, f"{tmp_path}/model.reports/epochs").collect()
+    assert f"correct {report.correct}, accuracy" in capsys.readouterr().out
+
+    examples.selectExpr("line_id AS text_id", "text AS body").write.parquet(f"{tmp_path}/texts")
+    main(["score-texts", *locations, f"{tmp_path}/texts", f"{tmp_path}/predictions"])
+    scored = read_table(spark, f"{tmp_path}/predictions").join(examples, F.col("text_id") == F.col("line_id"))
+    assert scored.where("label = prediction").count() == report.correct
+    assert scored.where("prediction IS NOT NULL").count() == report.examples
+
+
+def test_a_model_trained_with_a_custom_tokenizer_is_refused_without_it(spark, tiny_dir, tmp_path):
+    def at_spaces(text):
+        return F.split(text, " ")
+
+    locations, analyzer = classifier_locations(str(tmp_path)), Analyzer(strip_digits, at_spaces, ("the",), 2)
+    save_text_classifier(replace(inputs.review_classifier(spark, tiny_dir), analyzer=analyzer), *locations)
+    with pytest.raises(ValueError, match="tokenizer"):
+        score_texts(spark, *locations, f"{tiny_dir}/incoming_texts.parquet", f"{tmp_path}/predictions")
+    assert load_text_classifier(spark, *locations, tokenizer=at_spaces).analyzer == analyzer
+
+
+def test_the_best_epochs_model_is_kept_when_a_later_one_is_worse(spark, tiny_dir, tmp_path, monkeypatch):
+    # Made-up test losses, of which the third ends training.
+    losses, steps = iter([3.0, 1.0, 2.0]), []
+
+    def measure(model, examples):
+        steps.append(model.network.steps_done)
+        return {"examples": 1, "loss": next(losses), "accuracy": 0.0}
+
+    monkeypatch.setattr("netkiln.jobs.images._loss_and_accuracy", measure)
+    locations = tiny_dir, f"{tiny_dir}/digit_images.parquet", str(tmp_path)
+    main(["train-images-until-stalled", *locations, "--network", "digits_strided"])
+    assert [row.is_best for row in sorted(read_table(spark, f"{tmp_path}/epochs").collect())] == [False, True, False]
+    assert load_model(spark, f"{tmp_path}/model").network.steps_done == steps[1]
+    assert TrainingLog(spark, f"{tmp_path}/log").iterations().agg(F.max("epoch")).first()[0] == 2
+
+
 def test_an_exported_set_trains_a_model_that_reproduces_its_report_and_scores(spark, tiny_dir, odd_dir, tmp_path):
     export = ["export-images", inputs.idx_folder(spark, tiny_dir), f"{tmp_path}/sets"]
     main(export)
@@ -78,8 +125,10 @@ def test_an_exported_set_trains_a_model_that_reproduces_its_report_and_scores(sp
 
 def test_training_with_a_test_set_fills_the_dashboard_tables(spark, tiny_dir, tmp_path):
     main(["train-images-with-test", inputs.idx_folder(spark, tiny_dir), str(tmp_path), "--epochs", "2"])
-    weights = TrainingLog(spark, f"{tmp_path}/log").layer_statistics().where("measure = 'weights'")
+    weights = TrainingLog(spark, f"{tmp_path}/log").average_statistics().where("measure = 'weights'")
     assert set(weights.select("epoch", "layer").collect()) == {(e, layer) for e in (0, 1) for layer in (0, 2, 4, 5)}
+    last, saved = weights.where("epoch = 1").toPandas(), load_model(spark, f"{tmp_path}/model").network.weights
+    assert (last.low.min(), last.high.max(), last.n_values.sum()) == (saved.min(), saved.max(), saved.size)
 
 
 def test_training_without_any_image_fails_clearly(spark, empty_dir, tmp_path):
@@ -141,3 +190,17 @@ def test_a_regressor_works_with_sparks_evaluator(points):
     rows = points.withColumn("inputs", F.array("a", "b"))
     model = NetworkEstimator(spec, featuresCol="inputs", labelCol="value", predictionCol="guess", maxIter=2).fit(rows)
     assert RegressionEvaluator(labelCol="value", predictionCol="guess").evaluate(model.transform(rows)) < 0.05
+
+
+@pytest.mark.parametrize("odd_row", ["array(double('nan'), 0D), 1D", "array(1D), 1D", "array(1D, 0D), 2D", "null, 0D"])
+def test_rows_that_do_not_fit_the_network_fail_the_fit(spark, points, odd_row):
+    rows = points.selectExpr("array(a, b) AS features", "label").union(spark.sql(f"SELECT {odd_row}"))
+    with pytest.raises(ValueError, match="1 rows"):
+        NetworkEstimator(presets.linear_softmax((2,), 2)).fit(rows)
+
+
+def test_skipped_rows_and_partitioning_leave_the_weights_alone(spark, points):
+    rows = points.selectExpr("array(a, b) AS features", "label")
+    spoilt = rows.union(spark.sql("SELECT array(double('nan'), 0D), 1")).repartition(5)
+    estimator = NetworkEstimator(presets.linear_softmax((2,), 2, precision="float64"), handleInvalid="skip")
+    np.testing.assert_allclose(*(estimator.fit(table).model.network.weights for table in (rows, spoilt)), atol=1e-12)

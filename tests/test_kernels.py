@@ -54,10 +54,10 @@ def test_working_batches_cover_every_present_row_once():
     assert len(batches) > 1 and sorted(np.concatenate(batches)) == np.flatnonzero(lengths).tolist()
 
 
-def test_a_gradient_limit_keeps_an_exploded_gradient_out_of_the_weights():
+def test_a_gradient_limit_clips_an_exploded_gradient_but_does_not_hide_a_nan():
     network = Network.zeros(presets.mlp_regressor(3, (), learning_rate=1.0, gradient_limit=2.0))
     network.step(np.array([np.nan, np.inf, -1e30, 0.5]))
-    assert network.weights.tolist() == [0, -2, 2, -0.5]
+    np.testing.assert_array_equal(network.weights, [np.nan, -2, 2, -0.5])
 
 
 def test_sizes_of_the_stock_networks():

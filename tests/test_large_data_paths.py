@@ -3,14 +3,19 @@
 Each test lowers a size limit so that a small input crosses it.
 """
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from netkiln.jobs.reports import summarize_model
 from netkiln.nn import presets
 from netkiln.nn.model import distribute_embedding, fresh_model
-from netkiln.operators import joins, vector_sums
+from netkiln.operators import encoding, joins, vector_sums
 from netkiln.operators.encoding import encode_examples
 from netkiln.operators.numbering import with_group_index, with_lookback
 from netkiln.operators.scoring import predict_classes, predict_text
@@ -96,12 +101,13 @@ def reviews(spark, tiny_dir):
 
 
 def test_an_embedding_table_trains_saves_and_scores_like_a_broadcast_one(spark, reviews, monkeypatch, tmp_path):
-    (saved, encoded), schedule = reviews, Schedule(batch_size=7, max_rounds=2)
+    (saved, encoded), schedule = reviews, Schedule(batch_size=7, rounds=2)
     expected = fit_network(encoded, saved, schedule)
     monkeypatch.setattr("netkiln.nn.model.GROUP_EMBEDDING_BYTES", 1 << 19)
+    monkeypatch.setattr("netkiln.training.blocks.BLOCK_BYTES", 1 << 19)
     log = TrainingLog(spark, str(tmp_path / "log"))
     fit = fit_network(encoded, distribute_embedding(spark, saved), schedule, log=log)
-    np.testing.assert_allclose([r.loss for r in fit.rounds], [r.loss for r in expected.rounds], rtol=1e-10)
+    np.testing.assert_allclose(fit.rounds, expected.rounds, rtol=1e-10)
     assert log.iterations().agg(F.sum("n_examples")).first()[0] == encoded.count()
 
     save_model(spark, fit.model, str(tmp_path / "model"))
@@ -111,6 +117,54 @@ def test_an_embedding_table_trains_saves_and_scores_like_a_broadcast_one(spark,
     assert_same_rows(predict_classes(loaded, encoded), predict_classes(expected.model, encoded))
 
 
+def test_an_embedding_table_resumes_from_its_checkpoint(spark, reviews, tmp_path):
+    (saved, encoded), schedule = reviews, Schedule(batch_size=16, workers=3, interleaved=True)
+    log = TrainingLog(spark, str(tmp_path), checkpoint_every=1)
+    train = partial(fit_network, encoded, distribute_embedding(spark, saved), schedule, log=log)
+    assert not train(stop_after=(0, 0)).finished
+    np.testing.assert_allclose(train().rounds, fit_network(encoded, saved, schedule).rounds, rtol=1e-10)
+
+
+def test_a_large_catalog_embedding_loads_as_a_table_with_the_same_answers(spark, tiny_dir, monkeypatch):
+    def answers():
+        model = load_model(spark, tiny_dir, "review_lstm")
+        queries = training.text_gradient_norms, training.text_training_resume
+        return model, [rows_of(summarize_model(spark, model, "m")), *(rows_of(q(spark, tiny_dir)) for q in queries)]
+
+    in_memory, expected = answers()
+    monkeypatch.setattr("netkiln.nn.model.EMBEDDING_BROADCAST_BYTES", 0)
+    as_table, found = answers()
+    rows = [np.frombuffer(row.weights + row.updater_state) for row in sorted(as_table.embedding.rows.collect())]
+    assert np.array_equal(rows, in_memory.network.split_embedding()[1].reshape(len(rows), -1))
+    for both in zip(found, expected, strict=True):
+        assert_same_rows(*both)
+
+
+def test_saving_and_loading_a_catalog_collects_no_weights(spark, tiny_dir, monkeypatch):
+    for name in ("_assemble", "weights_table"):
+        monkeypatch.delattr(f"netkiln.sources.models.{name}")
+    assert scoring.model_save_load(spark, tiny_dir).count() > 0
+
+
+def test_scoring_broadcasts_once_until_it_is_released(spark, tiny_dir):
+    def broadcast_files():
+        return set(Path(spark.sparkContext._temp_dir).iterdir())
+
+    classifier, texts = inputs.review_classifier(spark, tiny_dir), inputs.tokenized_incoming(spark, tiny_dir)
+    earlier = broadcast_files()
+    for _ in range(3):
+        predict_text(classifier, texts).collect()
+    assert len(broadcast_files() - earlier) == 2
+    classifier.release()
+    assert not broadcast_files() - earlier
+
+
+def test_tokens_whose_hashes_collide_are_told_apart():
+    index = encoding._TokenIndex(pa.table({"token": ["b", "a", "c"], "value": [2, 3, 4]}), default=1)
+    index._hashes[:] = encoding._hashes(pa.array(["a"]))
+    assert index.look_up(pa.array([["a", "z"], []])).to_pylist() == [[3, 1], []]
+
+
 def test_a_growing_embedding_moves_to_a_table(spark, odd_dir, monkeypatch):
     saved, corpus = inputs.review_classifier(spark, odd_dir), inputs.corpus_examples(spark, odd_dir)
     in_memory = recipes.extend_text_classifier(saved, corpus)
@@ -127,7 +181,7 @@ def test_a_network_too_large_to_broadcast_is_refused(spark):
 
 
 def test_many_tasks_are_summed_in_a_tree(spark, reviews, monkeypatch, tmp_path):
-    (saved, encoded), schedule = reviews, Schedule(batch_size=7, max_rounds=2)
+    (saved, encoded), schedule = reviews, Schedule(batch_size=7, rounds=2)
     expected = fit_network(encoded, saved, schedule)
     monkeypatch.setattr(vector_sums, "COLLECT_BYTES", 0)
     monkeypatch.setattr(vector_sums, "FAN_IN", 2)
@@ -139,8 +193,10 @@ def test_many_tasks_are_summed_in_a_tree(spark, reviews, monkeypatch, tmp_path):
 
 def test_sets_too_large_for_a_task_are_trained_by_passes(spark, tiny_dir, monkeypatch):
     expected = rows_of(training.per_set_regressors(spark, tiny_dir))
+    assert max(shallow.TASK_ROWS) <= shallow.ROWS_PER_BUCKET
     third_largest = sorted(row["examples"] for row in expected)[-3]
     monkeypatch.setattr(shallow, "TASK_ROWS", (third_largest - 1, third_largest - 1))
+    monkeypatch.setattr(shallow, "_SETS_PER_WAVE", 2)
     assert_same_rows(training.per_set_regressors(spark, tiny_dir), expected)
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from netkiln.jobs.images import image_predictions
 from netkiln.plans import examples, inputs, runs, scoring, text
+from netkiln.sources.models import load_model
 from netkiln.training.shares import Schedule, Shares
 
 
@@ -76,15 +78,23 @@ def test_nothing_is_gathered_in_one_partition_or_cross_joined(spark, tiny_dir, p
 
 
 def test_a_round_reads_only_its_own_shares_on_every_task_slot(spark, tiny_dir, plan_of):
-    with Shares(inputs.dense_examples(spark, tiny_dir), Schedule(batch_size=2, max_rounds=3)) as shares:
+    with Shares(inputs.dense_examples(spark, tiny_dir), Schedule(batch_size=2, rounds=3)) as shares:
         dealt = shares.of_round(1)
         assert re.search(r"PartitionFilters: \[.*round_no#\d+L = 1", plan_of(dealt)) and shuffles(plan_of(dealt)) == 0
         assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize(
-    ("n_examples", "batch_size", "rounds"), [(10, 32, 1), (3000, 32, 2), (16_000, 100, 4), (10**12, 256, 4)]
-)
-def test_more_data_means_larger_minibatches_and_more_workers_but_no_more_rounds(n_examples, batch_size, rounds):
-    schedule = Schedule(batch_size=32, max_rounds=4, min_workers=8, max_batch_size=256).sized_for(n_examples)
-    assert (schedule.batch_size, schedule.rounds_for(-(-n_examples // (5 * batch_size)))) == (batch_size, rounds)
+def test_scoring_images_shuffles_no_pixels(spark, tiny_dir, plan_of):
+    scored = image_predictions(load_model(spark, tiny_dir, "digits_strided"), inputs.images_to_score(spark, tiny_dir))
+    after_scoring, _, up_to_scoring = plan_of(scored).partition("MapInArrow")
+    assert "pixels" not in after_scoring and (shuffles(after_scoring), shuffles(up_to_scoring)) == (1, 0)
+
+
+def test_decoding_a_folder_shuffles_no_pixels(spark, tiny_dir, plan_of):
+    after_decoding, _, up_to_decoding = plan_of(examples.idx_decode(spark, tiny_dir)).partition("MapInArrow")
+    assert shuffles(after_decoding) == 0 and "pixels" not in up_to_decoding.partition("\n")[2]
+
+
+def test_a_pruned_vocabulary_does_not_sort_all_words(spark, tiny_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("netkiln.operators.numbering.materialize", lambda df: df)
+    assert "TakeOrderedAndProject" in plan_of(text.pruned_vocabulary(spark, tiny_dir))

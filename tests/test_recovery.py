@@ -28,7 +28,7 @@ from netkiln.training.shares import Schedule
 from tests.compare import assert_same_rows
 from tests.odd_tables import at, images_file, labels_file
 
-SCHEDULE = Schedule(batch_size=8, max_rounds=2, seed=1)
+SCHEDULE = Schedule(batch_size=8, rounds=2, seed=1)
 
 
 def crash_before_commit(monkeypatch, marker: str) -> None:
@@ -101,7 +101,7 @@ def test_retried_tasks_do_not_count_twice(rows, start, uninterrupted, monkeypatc
 
 
 def test_the_rate_decays_after_each_epoch_whose_loss_stalls(rows, start):
-    fit = fit_network(rows, start.with_learning_rate(1e-9), Schedule(max_rounds=1), epochs=3, plateau_decay=0.5)
+    fit = fit_network(rows, start.with_learning_rate(1e-9), Schedule(rounds=1), epochs=3, plateau_decay=0.5)
     assert fit.model.spec.learning_rate == 0.25e-9
 
 

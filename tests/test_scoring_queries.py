@@ -1,8 +1,10 @@
 """The queries that apply saved recurrent and convolutional networks, against the brute-force networks."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,28 @@ def test_text_scoring_job(spark, odd_dir, scored_texts):
     assert_same_rows(scoring.text_scoring_job(spark, odd_dir), expected)
 
 
+def test_large_embedding_job(spark, odd_dir):
+    def terms(tokens):
+        return tokens + [" ".join(pair) for pair in pairwise(tokens)]
+
+    network, saved = SlowNetwork.saved(odd_dir, "review_lstm"), brute_force.saved_indices(odd_dir, "word")
+    embedding = network.state[0, "w"]
+    labels = {index: name for name, index in brute_force.saved_indices(odd_dir, "label").items()}
+    added = set().union(*(terms(example["tokens"]) for example in brute_force.text_examples(odd_dir))) - set(saved)
+    ids = saved | {term: index for index, term in enumerate(added, len(embedding["value"]))}
+    rows = [embedding["value"][[saved.get(word, 1) for word in term.split(" ")]].mean(axis=0) for term in added]
+    embedding["value"] = np.vstack([embedding["value"], *rows])
+
+    texts = brute_force.read_rows(odd_dir, "incoming_texts", "text_id")
+    encoded = [[ids.get(term, 1) for term in terms(brute_force.tokens(text["body"]))] for text in texts]
+    outputs, expected = iter(network.predict(list(filter(None, encoded)))), []
+    for text, own in zip(texts, encoded):
+        result = (labels[(row := next(outputs)).argmax()], float(row.max())) if own else (None, None)
+        counts = {"text_id": text["text_id"], "n_terms": len(own), "n_unknown": own.count(1)}
+        expected.append(counts | dict(zip(("prediction", "confidence"), result)))
+    assert_same_rows(scoring.large_embedding_job(spark, odd_dir), expected)
+
+
 def test_stream_text_scoring(spark, odd_dir, scored_texts):
     hours = defaultdict(list)
     for text, n_tokens, prediction, confidence in scored_texts:

@@ -17,11 +17,9 @@ from netkiln.runtime import small_table
 from netkiln.sources import commits, files
 from netkiln.sources.corpus import read_corpus_lines, read_labeled_text, write_corpus_lines
 from netkiln.sources.examples import examples_from_arrays, read_examples, write_examples
-from netkiln.sources.idx import read_idx_images
 from netkiln.sources.models import IncompleteModelError, load_model, load_text_classifier, save_model, weights_table
 from netkiln.sources.vocabularies import load_vocabulary, merge_into_vocabulary, save_vocabulary
 from tests.compare import assert_same_rows
-from tests.odd_tables import images_file, labels_file
 
 # Made-up reviews.
 REVIEWS = [
@@ -163,25 +161,6 @@ def test_a_merge_counts_by_content_and_again_after_an_overwrite(spark, reviews,
     assert total() == 19
 
 
-def test_idx_files_are_found_under_their_published_names(spark, tmp_path, location):
-    Path(location).mkdir()
-    for prefix, labels in (("train", [3, 1, 4]), ("t10k", [0, 9])):
-        Path(location, f"{prefix}-images-idx3-ubyte").write_bytes(images_file(len(labels)))
-        Path(location, f"{prefix}-labels.idx1-ubyte").write_bytes(labels_file(labels))
-    Path(location, "train-7-images.idx").write_bytes(images_file(1))
-    images = read_idx_images(spark, location, str(tmp_path / "aside")).select("split", "image_no", "label")
-    assert tuples(images) == [("test", 0, 0), ("test", 1, 9), ("train", 0, 3), ("train", 1, 1), ("train", 2, 4)]
-    assert tuples(commits.read_table(spark, str(tmp_path / "aside"))) == [(7, "missing_file", 800)]
-
-
-def test_a_shard_number_used_by_both_splits_is_refused(spark, tmp_path):
-    for split in ("train", "test"):
-        Path(tmp_path, f"{split}-1-images.idx").write_bytes(images_file(1))
-        Path(tmp_path, f"{split}-1-labels.idx").write_bytes(labels_file([2]))
-    with pytest.raises(ValueError, match="more than two files"):
-        read_idx_images(spark, str(tmp_path), str(tmp_path / "_aside"))
-
-
 def test_one_split_loads_without_reading_the_other(spark, location):
     rows = [(1, [0.5], 0, "train"), (2, [0.25], 1, "test")]
     examples = small_table(spark, rows, "id long, features array<double>, label int, split string")

@@ -78,6 +78,29 @@ def test_image_training_resume(spark, sample_dir):
     assert_same_rows(training.image_training_resume(spark, sample_dir), expected)
 
 
+def test_fixed_worker_training_job(spark, odd_dir):
+    examples, network = brute_force.encoded_examples(odd_dir), SlowNetwork.saved(odd_dir, "review_lstm")
+    (texts, labels), saved, expected = zip(*examples), SlowNetwork.saved(odd_dir, "review_lstm").state, []
+    for epoch in range(2):
+        trained = network.train_on_workers(examples, 32, 8)
+        correct = int((network.predict(texts).argmax(axis=1) == labels).sum())
+        expected.append({"epoch": epoch, **trained, "correct": correct, "moved": network.distance_from(saved)})
+    assert_same_rows(training.fixed_worker_training_job(spark, odd_dir), expected)
+
+
+def test_early_stopping_job(spark, sample_dir):
+    network, test = SlowNetwork.saved(sample_dir, "digits_strided"), brute_force.sound_images(sample_dir, "test")
+    train, labels, expected = training_images(sample_dir), column(test, "label"), []
+    while len(expected) < 2 or (len(expected) < 10 and expected[-1]["loss"] <= 0.9 * expected[-2]["loss"]):
+        network.train_on_workers(train, 32, 8)
+        outputs = network.predict(column(test, "features"))
+        loss, accuracy = -np.log(outputs[range(len(test)), labels]).mean(), (outputs.argmax(axis=1) == labels).mean()
+        figures = {"examples": len(test), "loss": loss, "accuracy": accuracy}
+        expected.append({"epoch": len(expected), **figures, "is_best": False})
+    min(expected, key=lambda row: row["loss"])["is_best"] = True
+    assert_same_rows(training.early_stopping_job(spark, sample_dir), expected)
+
+
 def test_plateau_decay_training(spark, odd_dir):
     rows, expected = brute_force.sound_rows(odd_dir), []
     network = SlowNetwork.saved(odd_dir, "xor_wide", learning_rate=1.0)
@@ -131,6 +154,8 @@ def test_text_gradient_norms(spark, odd_dir):
         training.averaged_softmax_training,
         training.text_training_resume,
         training.image_training_resume,
+        training.fixed_worker_training_job,
+        training.early_stopping_job,
         training.averaging_frequency_sweep,
         training.plateau_decay_training,
         training.learning_rate_sweep,
@@ -192,6 +217,30 @@ def test_text_holdout_classifier_learns(spark, sample_dir):
     assert (predicted.prediction == predicted.label).mean() >= 0.78
 
 
+def test_text_train_and_serve_job_encodes_by_the_training_terms_and_learns(spark, sample_dir):
+    def by_frequency(texts):
+        return sorted(Counter(chain(*texts)).items(), key=lambda entry: (-entry[1], entry[0]))
+
+    examples = brute_force.text_examples(sample_dir)
+    train = [example["tokens"] for example in examples if example["line_id"] % 5]
+    stop_words = dict(by_frequency(train)[:5])
+
+    def terms(tokens):
+        kept = [token for token in tokens if token not in stop_words]
+        return kept + [" ".join(pair) for pair in pairwise(kept)]
+
+    ids = {term: index for index, (term, freq) in enumerate(by_frequency(map(terms, train)), 2) if freq >= 3}
+    expected = {
+        example["line_id"]: [ids[term] for term in terms(example["tokens"]) if term in ids]
+        for example in examples
+        if example["line_id"] % 5 == 0
+    }
+    served = training.text_train_and_serve_job(spark, sample_dir).collect()
+    assert {row.line_id: row.term_ids for row in served} == expected
+    assert all((row.prediction is None) == (not row.term_ids) for row in served)
+    assert np.mean([row.prediction == row.label for row in served]) >= 0.78
+
+
 def test_language_classifier_learns(spark, sample_dir):
     predicted = training.language_classifier(spark, sample_dir).toPandas()
     assert (predicted.prediction == predicted.lang).mean() >= 0.85
@@ -211,6 +260,12 @@ def test_text_model_refresh_learns_and_leaves_the_old_model_untouched(spark, sam
     assert (predicted.prediction == predicted.label).mean() >= 0.8
 
 
+def test_on_a_large_corpus_the_refreshed_model_beats_the_old_one_and_predicts_a_new_label(spark, large_dir):
+    predicted = training.text_model_refresh(spark, large_dir).toPandas()
+    assert (predicted.prediction == predicted.label).sum() > (predicted.old_prediction == predicted.label).sum()
+    assert set(predicted.prediction) - set(brute_force.saved_indices(large_dir, "label"))
+
+
 def test_image_holdout_classifier_learns(spark, sample_dir):
     predicted = training.image_holdout_classifier(spark, sample_dir).toPandas()
     assert len(predicted) == sum(image["split"] == "test" for image in brute_force.sound_images(sample_dir))
