@@ -103,7 +103,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives, storing equal payloads once, and list what reading them back finds."""
     folder = scratch_folder(spark, "archives")
     write_warc(read_input(spark, sf_dir, "pages"), folder, min_revisit_bytes=100)
-    return page_records(read_warc(spark, folder)).drop("url", "html")
+    return page_records(read_warc(spark, folder)).drop("url")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from netkiln.llm.tasks import PIECE_BYTES, Batches, Columns, gathered, map_batches, text_pieces
 from netkiln.llm.warc_format import ArchiveError, ArchiveReader, Record, format_record, start_archive
-from netkiln.operators.joins import lookup_join
+from netkiln.operators.joins import lookup_join, salted_join
+from netkiln.runtime import materialize
 from netkiln.sources import files
 from netkiln.sources.commits import require_free
 
@@ -53,7 +54,6 @@ def _format_page(page: dict, date: str) -> bytes:
     if revisit:
         headers["WARC-Profile"] = _IDENTICAL_PAYLOAD
         headers["WARC-Refers-To"] = _record_id(page["original"], page["digest"])
-        headers["Refers-To-Page-ID"] = page["original"]
     http = _HTTP_HEAD % len(page["text"])
     return format_record(headers, http if revisit else http + page["text"])
 
@@ -125,24 +125,32 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True, max_record_
     return map_batches(archives, partial(_read_archives, strict, max_record_bytes), _RECORD_SCHEMA)
 
 
-def page_records(records: DataFrame) -> DataFrame:
-    """What the records of ``write_warc`` say of each page.
+def page_records(records: DataFrame, with_html: bool = False) -> DataFrame:
+    """The pages in records of ``write_warc``, where each revisit is resolved to the response that it refers to.
 
     The columns are ``page_id``, the ``payload_bytes`` and hexadecimal SHA-256 ``payload_digest`` of the full payload,
-    ``record_type``, the page that a revisit ``refers_to``, ``url``, and a response's ``html``.
+    ``record_type``, the page that a revisit ``refers_to``, ``url`` and, ``with_html``, the ``html``. What comes from
+    the response is null if that is not among the records.
     """
 
     def header(name: str) -> Column:
         return F.col("headers")[name]
 
-    response = header("warc-type") == "response"
-    stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
-    return records.where(header("warc-type").isin("response", "revisit")).select(
-        header("page-id").try_cast("long").alias("page_id"),
-        F.when(response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
-        F.substring_index(header("warc-payload-digest"), ":", -1).alias("payload_digest"),
-        header("warc-type").alias("record_type"),
-        header("refers-to-page-id").try_cast("long").alias("refers_to"),
-        header("warc-target-uri").alias("url"),
-        F.when(response, F.col("payload").cast("string")).alias("html"),
-    )
+    content = {
+        "original": header("page-id").try_cast("long"),
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.substring_index(header("warc-payload-digest"), ":", -1),
+    } | ({"html": F.col("payload").cast("string")} if with_html else {})
+    own = {
+        "page_id": content["original"],
+        "record_type": header("warc-type"),
+        "url": header("warc-target-uri"),
+        "response_id": F.coalesce(header("warc-refers-to"), header("warc-record-id")),
+    }
+    pages = records.where(header("warc-type").isin("response", "revisit")).withColumns(own | content)
+    pages, is_response = materialize(pages.select(*own, *content)), F.col("record_type") == "response"
+    responses = pages.where(is_response).select("response_id", *content).dropDuplicates(["response_id"])
+    revisits = salted_join(pages.where(~is_response).select(*own), responses, ["response_id"], "page_id", "left")
+    resolved = revisits.unionByName(pages.where(is_response).drop("original"), allowMissingColumns=True)
+    described = "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"), "url"
+    return resolved.select(*described, *["html"] * with_html)

@@ -101,12 +101,11 @@ def test_pages_round_trip_with_equal_payloads_stored_once(spark, tmp_path, monke
     for page_id, url, html in rows:
         payload = (html or "").encode()
         first = min(other for other, _, theirs in rows if theirs == html and other is not None)
-        kept = ("revisit", first, url, None) if len(payload) >= 100 and first != page_id else None
-        digest = hashlib.sha256(payload).hexdigest()
-        expected[page_id, len(payload), digest, *(kept or ("response", None, url, html or ""))] += 1
+        kind = ("revisit", first) if len(payload) >= 100 and first != page_id else ("response", None)
+        expected[page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, url, html or ""] += 1
 
     assert write_warc(pages_of(spark, rows[::-1]), str(folder)) == len(rows)
-    assert Counter(page_records(read_warc(spark, str(folder))).collect()) == expected
+    assert Counter(page_records(read_warc(spark, str(folder)), with_html=True).collect()) == expected
     assert {path.read_bytes()[:4] for path in folder.glob("*.warc.zst")} == {LEADING[:4]}
     headers = [row.headers for row in read_warc(spark, str(folder)).select("headers").collect()]
     responses = {own["warc-record-id"] for own in headers if own["warc-type"] == "response"}
