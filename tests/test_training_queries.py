@@ -203,10 +203,10 @@ def test_ngram_text_classifier_indexes_frequent_words_and_pairs_and_learns(spark
     assert last.accuracy >= 0.78
 
 
-def test_restarted_training_equals_straight_training(spark, odd_dir):
-    report = training.text_classifier_restart(spark, odd_dir).toPandas().set_index(["variant", "epoch"]).sort_index()
+def test_restarted_training_equals_straight_training(spark, sample_dir):
+    report = training.text_classifier_restart(spark, sample_dir).toPandas().set_index(["variant", "epoch"]).sort_index()
     np.testing.assert_allclose(report.loc["restarted"], report.loc["straight"], rtol=1e-9)
-    assert report.examples.tolist() == [len(brute_force.text_examples(odd_dir))] * 4
+    assert report.examples.tolist() == [len(brute_force.text_examples(sample_dir))] * 4
     assert report.loss["straight", 1] < report.loss["straight", 0]
 
 
