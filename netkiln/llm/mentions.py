@@ -49,6 +49,12 @@ class Mentions(NamedTuple):
     terms: np.ndarray
     contexts: np.ndarray
 
+    def select(self, rows: np.ndarray) -> Mentions:
+        return Mentions(*(column[rows] for column in self))
+
+    def are(self, context: str) -> np.ndarray:
+        return context_flags(self.contexts)[:, list(CONTEXT_PRIORS).index(context)] > 0
+
 
 def context_flags(contexts: np.ndarray) -> np.ndarray:
     return contexts[:, None] >> np.arange(len(CONTEXT_PRIORS)) & 1

@@ -24,10 +24,10 @@ from netkiln.llm.mentions import CONTEXT_PRIORS, MentionFinder, Mentions, Prose,
 from netkiln.llm.tasks import Batches, Columns, map_batches, measure_texts, text_pieces
 from netkiln.runtime import materialize
 
-# How many of a corpus's words are taken to be abusive before any labels are seen.
-_EXPECTED_TERMS = 10
-# The bounds of the probability that a plain mention of a term is abuse.
-_WEAKEST, _STRONGEST = 0.02, 0.95
+# How many of a corpus's words are taken to be abusive before any labels are seen, and among how many at least.
+_EXPECTED_TERMS, _SMALLEST_VOCABULARY = 10, 1000
+# Marks on the scale of the probability that a plain mention of a term is abuse.
+_WEAKEST, _BYSTANDER, _PROVEN, _STRONGEST = 0.05, 0.25, 0.85, 0.95
 
 _ORDINARY_WORDS_PER_TERM = 20
 # This bounds what is collected to fit the context weights. Texts with more distinct mentions are plain cases anyway.
@@ -50,7 +50,7 @@ class ToxicityModel:
         margins = self.strengths[mentions.terms] + context_flags(mentions.contexts) @ self.context_weights
         order = np.lexsort((-margins, mentions.texts))
         chosen = order[run_starts(mentions.texts[order])]
-        return Mentions(*(column[chosen] for column in mentions)), margins[chosen]
+        return mentions.select(chosen), margins[chosen]
 
     def probabilities(self, mentions: Mentions, texts: int) -> np.ndarray:
         worst, margins = self.worst(mentions)
@@ -92,7 +92,7 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
         return {}
     usual, share = all_toxic / (all_toxic + all_clean), (toxic + 1) / (toxic + clean + 2)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
-    strength = share / (1 + F.exp(-evidence - math.log(min(_EXPECTED_TERMS / words, _WEAKEST))))
+    strength = share / (1 + F.exp(-evidence - math.log(_EXPECTED_TERMS / max(words, _SMALLEST_VOCABULARY))))
     rated = counts.where((toxic > 1) & (share > (1 + usual) / 2)).select("word", strength.alias("strength"))
     strongest = rated.where(F.col("strength") >= _WEAKEST).orderBy(F.desc("strength"), "word")
     return dict(strongest.limit(max_terms).collect())
@@ -135,6 +135,15 @@ def _collect_mentions(examples: DataFrame, finder: MentionFinder) -> tuple[Menti
     return Mentions(owners, terms.flatten().to_numpy(), contexts.flatten().to_numpy()), labels.to_numpy()
 
 
+def _strengths(certainty: np.ndarray, mentions: Mentions, labels: np.ndarray) -> np.ndarray:
+    """Each term's log-odds. An unproven one that was only seen beside proven ones is too weak to count alone."""
+    texts, terms, _ = mentions.select(~mentions.are("misspelled") & (labels[mentions.texts] == 1))
+    decisive = certainty >= _PROVEN
+    decisive[terms[~np.isin(texts, texts[decisive[terms]])]] = True
+    probability = np.minimum(certainty, np.where(decisive, _STRONGEST, _BYSTANDER))
+    return np.log(probability / (1 - probability))
+
+
 def _fit_weights(finder: MentionFinder, strengths: np.ndarray, mentions: Mentions, labels: np.ndarray) -> ToxicityModel:
     """The likeliest weights under standard normal priors, by resilient backpropagation (Riedmiller and Braun 1993)."""
     priors = np.array([*CONTEXT_PRIORS.values(), _BACKGROUND_PRIOR])
@@ -161,15 +170,16 @@ def fit_toxicity(
     """Learn a lexicon and context weights from ``labels`` of ``doc_id`` and ``label``, where 1 is toxic.
 
     The fit uses the whole texts of at most ``max_examples`` labelled documents, drawn by a hash of the id, and
-    nothing else of them. The lexicon has the ``known_terms``, which are single words, and the ``max_terms`` words that
-    best mark toxic texts. The context weights come from the examples with at most 64 distinct mentions. Null ids and
+    nothing else of them. The lexicon has the ``known_terms``, which are single words, and up to ``max_terms`` words
+    that mark toxic texts. The context weights come from the examples with at most 64 distinct mentions. Null ids and
     labels are ignored. Without examples of both kinds, only known terms count.
     """
     examples = labelled_sample(documents, labels, max_examples)
     counts = materialize(_word_counts(examples))
     terms = _learn_terms(counts, max_terms) | dict.fromkeys(map(str.lower, known_terms), _STRONGEST)
-    finder, certainty = _finder(counts, list(terms)), np.minimum(list(terms.values()), _STRONGEST)
-    return _fit_weights(finder, np.log(certainty / (1 - certainty)), *_collect_mentions(examples, finder))
+    finder = _finder(counts, list(terms))
+    mentions, toxic = _collect_mentions(examples, finder)
+    return _fit_weights(finder, _strengths(np.array(list(terms.values())), mentions, toxic), mentions, toxic)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:

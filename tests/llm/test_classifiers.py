@@ -124,8 +124,9 @@ def toxicity(spark):
     return fit_toxicity(*labelled(spark, [(text, 1) for text in toxic + copies] + [(text, 0) for text in clean]))
 
 
-def test_the_lexicon_has_the_insults_and_not_the_words_of_a_much_copied_text(toxicity):
-    assert set(toxicity.finder.terms[:4]) == set(INSULTS) and "bystander" not in toxicity.finder.terms
+def test_only_the_insults_count_alone_and_not_words_beside_them_by_chance_or_in_copies(toxicity):
+    assert set(np.array(toxicity.finder.terms)[toxicity.strengths > 0]) == set(INSULTS)
+    assert "bystander" not in toxicity.finder.terms
 
 
 @pytest.mark.parametrize(
