@@ -88,7 +88,7 @@ def _scan_ring(
     blocks = rotation.column_blocks(rotated)
 
     def scan() -> Iterator[Matches]:
-        for segment in read_segments(rotation, batches):
+        for segment in (whole.first_copies(k + 1) for whole in read_segments(rotation, batches)):
             promise = rotated @ centroids[segment.list_no]
             probing = np.flatnonzero((rings[:, ring + 1] <= promise) & (promise < rings[:, ring]))
             for rows in even_slices(len(probing), _VALUES_AT_ONCE // segment.originals.size):

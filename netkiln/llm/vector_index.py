@@ -69,13 +69,20 @@ class Rotation:
 
 
 class Segment(NamedTuple):
-    """A bounded part of one list."""
+    """A bounded part of one list, in the order of the ids."""
 
     list_no: int
     ids: np.ndarray
     blocks: list[np.ndarray]
     originals: np.ndarray
 
+    def first_copies(self, copies: int) -> Segment:
+        """Only so many rows of each distinct vector, those with the smallest ids. The others lose every tie."""
+        vectors = self.originals.view(f"V{self.originals[0].nbytes}").ravel()
+        order = np.argsort(vectors, kind="stable")
+        kept = np.delete(order, copies + np.flatnonzero(vectors[order[copies:]] == vectors[order[:-copies]]))
+        return Segment(self.list_no, self.ids[kept], [block[kept] for block in self.blocks], self.originals[kept])
+
 
 @dataclass(frozen=True)
 class VectorIndex:
