@@ -14,14 +14,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netkiln.functions.randomness import uniform_draw
 from netkiln.llm.arrays import even_slices
 from netkiln.llm.tasks import Batches, Columns, map_batches, sorted_groups
-from netkiln.llm.vectors import extent_of, norm, usable_vectors, vector_matrix
+from netkiln.llm.vectors import extent_of, in_full_tasks, norm, usable_vectors, vector_matrix
 from netkiln.runtime import materialize
 
 _SEGMENT_SCHEMA = "list int, size long, ids binary, columns binary, originals binary"
@@ -164,7 +163,7 @@ def build_index(
     is spread over many tasks.
     """
     vectors = materialize(nonzero_vectors(candidates))
-    count, dimensions, largest_norm = extent_of(vectors)
+    count, dimensions, largest_norm = extent = extent_of(vectors)
     matrix, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions + 1, dimensions + 1)))
     rotation = Rotation(matrix, largest_norm or 1.0)
 
@@ -175,6 +174,6 @@ def build_index(
     members = map_batches(vectors, partial(_assign, rotation, centroids), "list int, id long, vector array<double>")
     in_lists = members.repartitionByRange("list", "id").sortWithinPartitions("list", "id")
     segments = materialize(map_batches(in_lists, partial(_pack, rotation), _SEGMENT_SCHEMA))
-    counted: pa.Table = segments.groupBy("list").agg(F.sum("size").alias("size")).toArrow()
+    counted = segments.groupBy("list").agg(F.sum("size").alias("size")).toArrow()
     sizes = np.bincount(counted["list"].to_numpy(), counted["size"].to_numpy(), len(centroids))
-    return VectorIndex(segments, members.drop("vector"), rotation, centroids, sizes)
+    return VectorIndex(in_full_tasks(segments, extent), members.drop("vector"), rotation, centroids, sizes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from netkiln.llm.arrays import even_slices
 from netkiln.llm.tasks import gathered
 from netkiln.operators.numbering import number_rows
-from netkiln.runtime import no_rows, scratch_folder
+from netkiln.runtime import no_rows, scratch_folder, task_slots
 
 # The bounds of a block of queries, which is broadcast.
 _BLOCK_QUERIES = 1 << 15
 _BLOCK_VALUES = 1 << 21
 
+_TASK_VALUES = 1 << 22
 _MATCHES_AT_ONCE = 1 << 20
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -49,6 +51,12 @@ def extent_of(vectors: DataFrame) -> Extent:
     return Extent(count, dimensions or 1, largest_norm or 0.0)
 
 
+def in_full_tasks(candidates: DataFrame, extent: Extent) -> DataFrame:
+    """Merge small partitions of stored candidates. A task sends its best for every query, however few it has."""
+    tasks = math.ceil(extent.count * extent.dimensions / _TASK_VALUES)
+    return candidates.coalesce(max(tasks, task_slots(candidates.sparkSession)))
+
+
 def vector_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """One row per vector, padded with zeros or cut to the given width."""
     lengths = vectors.value_lengths().to_numpy()
