@@ -34,6 +34,7 @@ _VALUES_AT_ONCE = 1 << 20
 _NARROWEST_BLOCK = 16
 _MOST_BLOCKS = 8
 _LLOYD_STEPS = 8
+_ROWS_PER_CENTROID = 48
 
 
 @dataclass(frozen=True)
@@ -158,18 +159,19 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row of ``id`` and ``vector``.
 
-    Only the centroids are fitted on a sample, of at most ``sample_rows`` rows and 64 MB. There are at most ``lists``
-    of them, by default the square root of the row count. Rows are sorted into ranges of list and id, so a huge list
-    is spread over many tasks.
+    There are at most ``lists`` centroids, by default the square root of the row count. Only they are fitted on a
+    sample, which has 48 rows for each but at most ``sample_rows`` rows and 64 MB. Rows are sorted into ranges of list
+    and id, so a huge list is spread over many tasks.
     """
     vectors = materialize(nonzero_vectors(candidates))
     count, dimensions, largest_norm = extent = extent_of(vectors)
     matrix, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions + 1, dimensions + 1)))
     rotation = Rotation(matrix, largest_norm or 1.0)
 
-    sample = sample_of(vectors, count, min(sample_rows, _SAMPLE_VALUES // dimensions), seed).toArrow()
-    points = rotation.of_candidates(vector_matrix(sample["vector"].combine_chunks(), dimensions))
-    centroids = _fit_centroids(points, min(lists or math.isqrt(count), _CENTROID_VALUES // dimensions))
+    lists = min(lists or math.isqrt(count), _CENTROID_VALUES // dimensions)
+    sample = sample_of(vectors, count, min(sample_rows, _ROWS_PER_CENTROID * lists, _SAMPLE_VALUES // dimensions), seed)
+    points = rotation.of_candidates(vector_matrix(sample.toArrow()["vector"].combine_chunks(), dimensions))
+    centroids = _fit_centroids(points, lists)
 
     members = map_batches(vectors, partial(_assign, rotation, centroids), "list int, id long, vector array<double>")
     in_lists = members.repartitionByRange("list", "id").sortWithinPartitions("list", "id")
