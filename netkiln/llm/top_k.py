@@ -26,6 +26,7 @@ from netkiln.llm.vectors import (
     Matches,
     best_matches,
     extent_of,
+    in_full_tasks,
     ranked,
     search_in_blocks,
     usable_vectors,
@@ -141,5 +142,5 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be positive, not {k}")
     candidates = materialize(_integer_vectors(candidates))
     extent = extent_of(candidates)
-    search = partial(_search_block, candidates, extent, k)
+    search = partial(_search_block, in_full_tasks(candidates, extent), extent, k)
     return search_in_blocks(_integer_vectors(queries), extent.dimensions, search, "long")
