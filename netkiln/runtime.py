@@ -107,11 +107,15 @@ def broadcasting[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
         shared.destroy()
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence | dict], schema: str) -> DataFrame:
-    """A DataFrame of a few in-memory rows. Going through Arrow spares the Python tasks that a list would start."""
+def arrow_table(rows: Sequence[Sequence | dict], schema: str) -> pa.Table:
     struct = StructType.fromDDL(schema)
     named = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence | dict], schema: str) -> DataFrame:
+    """A DataFrame of a few in-memory rows. Going through Arrow spares the Python tasks that a list would start."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

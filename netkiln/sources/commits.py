@@ -8,11 +8,14 @@ rows for present ones; use ``read_table``. A location takes one writer at a time
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +88,14 @@ def write_table(df: DataFrame, location: str, overwrite: bool = False) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_small_table(spark: SparkSession, rows: pa.Table, location: str, overwrite: bool = False) -> None:
+    """Publish a few rows that are already in memory, which needs no Spark job."""
+    content = io.BytesIO()
+    pq.write_table(rows, content)
+    with publish(spark, location, overwrite) as folder:
+        files.write_bytes(spark, f"{folder}/rows.parquet", content.getvalue())
+
+
 def quarantine(rejected: DataFrame, location: str) -> DataFrame:
     """Set rejected rows aside for inspection, in place of those of an earlier run."""
     return write_table(rejected, location, overwrite=True)
