@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the same rows as DuckDB: on a sample, on odd rows and on empty tables."""
 
+from concurrent.futures import wait
+from functools import cache, partial
+
 import pytest
 
 from netkiln.plans import (
@@ -14,7 +17,8 @@ from netkiln.plans import (
     text,
     text_sql,
 )
-from tests.compare import assert_same_rows, sql_rows
+from netkiln.runtime import in_background
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 SQL_OF = {
     text.corpus_folder_read: text_sql.LABELED_LINES,
@@ -73,7 +77,24 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def results_of(spark, sample_dir, odd_dir, empty_dir):
+    """Runs a query on all three folders at once, each in its own session, since tiny jobs mostly wait."""
+
+    def run(query, folder):
+        return rows_of(query(spark.newSession(), folder))
+
+    @cache
+    def start(query):
+        folders = sample_dir, odd_dir, empty_dir
+        results = {folder: in_background(spark, partial(run, query, folder)) for folder in folders}
+        wait(results.values())
+        return results
+
+    return start
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, tables):
-    assert_same_rows(query(spark, tables), sql_rows(tables, SQL_OF[query]))
+def test_query_matches_its_sql(results_of, query, tables):
+    assert_same_rows(results_of(query)[tables].result(), sql_rows(tables, SQL_OF[query]))
