@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import os
-from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
-from netkiln.llm.arrays import flat_bytes, joined_ranges, offsets_of
+from netkiln.llm.arrays import even_slices, flat_bytes, joined_ranges, offsets_of
 from netkiln.llm.words import split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_CACHED_WORDS = 690_000
-_WORDS_AT_ONCE = 4096
+# What each Python worker may spend on remembering the ids of words.
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_AT_ONCE = 256
 
 _SPACING_PROBE = " It's  one\ttext,\r\n\nwith\v12 odd\fgaps . "
 
 
-class _Loaded:
-    """A tokenizer, with the ids of the first words that it has met. Those include all the frequent ones."""
+class _WholeTexts:
+    """Encodes texts into one array of ids, with each text's offsets in it."""
 
     def __init__(self, definition: str):
         # Spark already gives each core its own task.
@@ -34,29 +34,50 @@ class _Loaded:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _ids_of(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, TOKEN_TYPE) for (encoding,) in encodings]
+        return np.concatenate([np.empty(0, TOKEN_TYPE), *ids]), offsets_of(np.array([*map(len, ids)], np.int64))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._ids_of(texts.to_pylist())
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in itertools.batched(missing, _WORDS_AT_ONCE):
-            for place, ids in zip(places, self.encode([words[place] for place in places])):
-                encoded[place] = ids
-        room = _CACHED_WORDS - len(self._known)
-        self._known.update((words[place], encoded[place]) for place in missing[:room])
-        return encoded
 
+class _WordByWord(_WholeTexts):
+    """Encodes each distinct word once. The first words that it meets, and so all frequent ones, are remembered."""
 
-_load = functools.lru_cache(maxsize=1)(_Loaded)
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        # With an id for the space, many words can share a call and still be told apart.
+        self._tokenizer.add_special_tokens([AddedToken(" ", normalized=False)])
+        self._space = self._tokenizer.token_to_id(" ")
+        self._remembered = pa.array([], pa.large_binary()), np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
+
+    def _with_new_words(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of the remembered words, followed by those of the given ones."""
+        (words, ids, offsets), spelled = self._remembered, new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        spaced, _ = self._ids_of(" ".join(spelled[rows]) + " " for rows in even_slices(len(new), _WORDS_AT_ONCE))
+        ends = len(ids) + np.flatnonzero(spaced == self._space) - np.arange(len(new))
+        ids, offsets = np.append(ids, spaced[spaced != self._space]), np.append(offsets, ends)
+        if words.nbytes + new.nbytes + ids.nbytes + offsets.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([words, new]), ids, offsets
+        return ids, offsets
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, remembered = split_words(*flat_bytes(texts)), self._remembered[0]
+        places, rows = pc.index_in(remembered, value_set=words.distinct), np.full(len(words.distinct), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(remembered) + np.arange(len(missing))
+        ids, offsets = self._with_new_words(words.distinct.take(missing))
+        starts, lengths = offsets[rows][words.codes], (offsets[rows + 1] - offsets[rows])[words.codes]
+        return ids[joined_ranges(starts, lengths)], offsets_of(lengths)[words.bounds]
 
 
-def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(encoded), np.uint32)
-    return ids, offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize)
+@functools.lru_cache(maxsize=1)
+def _load(definition: str, by_words: bool) -> _WholeTexts:
+    return _WordByWord(definition) if by_words else _WholeTexts(definition)
 
 
 @dataclass(frozen=True)
@@ -76,21 +97,12 @@ class TokenEncoder:
         """Read a tokenizer's file. It travels with the tasks, so the executors need no copy of it."""
         definition = Path(path).read_text(encoding="utf-8")
         if by_words:
-            whole, *words = _load(definition).encode([_SPACING_PROBE.encode(), *_SPACING_PROBE.encode().split()])
-            if whole != b"".join(words):
+            ids, offsets = _load(definition, False).encode(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]))
+            if not np.array_equal(*np.split(ids, offsets[1:2])):
                 raise ValueError(f"the tokens of {path} depend on white space, so it cannot encode by words")
         return TokenEncoder(definition, end_id, by_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts in one array, with the end id after each, and each text's offsets in it."""
-        tokenizer = _load(self.definition)
-        if self.by_words:
-            words = split_words(*flat_bytes(texts))
-            word_ids, word_offsets = _flatten(tokenizer.encode_words(words.distinct.to_numpy(False).tolist()))
-            lengths = np.diff(word_offsets)[words.codes]
-            ids = word_ids[joined_ranges(word_offsets[words.codes], lengths)]
-            offsets = offsets_of(lengths)[words.bounds]
-        else:
-            ids, offsets = _flatten([tokenizer.encode([text])[0] for text in texts.cast(pa.binary()).to_pylist()])
-        ended = np.insert(ids, offsets[1:], self.end_id).astype(TOKEN_TYPE, copy=False)
-        return ended, offsets + np.arange(len(offsets))
+        ids, offsets = _load(self.definition, self.by_words).encode(texts)
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
