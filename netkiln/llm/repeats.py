@@ -17,14 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkiln.llm.arrays import (
-    binary_column,
-    bounded_slices,
-    flat_bytes,
-    joined_ranges,
-    offsets_of,
-    run_starts,
-)
+from netkiln.llm.arrays import binary_column, bounded_slices, flat_bytes, joined_ranges, offsets_of, run_starts
 from netkiln.llm.documents import document_key, keyed_documents, text_bytes
 from netkiln.llm.passages import MAX_LENGTH, cut_passages
 from netkiln.llm.suffix_arrays import SUFFIX_TYPE, SuffixArray, SuffixFamily
@@ -45,6 +38,12 @@ _COMBINED_BYTES = 16 << 20
 _MARK_BITS = 31
 
 
+def _by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
+    """Deal the shards to the shuffle partitions in turn. Hashing so few keys would give some tasks many more."""
+    tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions("shard", *order)
+
+
 def _mark_of(anchors: np.ndarray) -> np.ndarray:
     """The top bits of anchors, which are enough to pick passages out of a document."""
     return anchors >> 63 - _MARK_BITS
@@ -90,7 +89,7 @@ def _repeated_anchors(documents: DataFrame, length: int, shards: int) -> DataFra
     """The ``marks`` of each ``doc``'s anchors that occur twice in the corpus. No other passage can hold a repeat."""
     texts = documents.select(document_key(), text_bytes())
     packed = map_batches(texts, partial(_list_anchors, length, shards), "shard long, pairs binary")
-    marks = map_batches(packed.repartition("shard").sortWithinPartitions("shard"), _pick_repeated, "doc long, mark int")
+    marks = map_batches(_by_shard(packed, shards), _pick_repeated, "doc long, mark int")
     return marks.repartition("doc").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
 
 
@@ -160,7 +159,7 @@ def _scan(texts: DataFrame, length: int, shards: int, levels: DataFrame | None =
 
     dealt, keeps_levels = map_batches(texts, partial(_deal_passages, length, shards), _SHARD_SCHEMA), levels is not None
     rows = dealt.union(levels) if keeps_levels else dealt
-    return map_batches(rows.repartition("shard").sortWithinPartitions("shard", "doc", "start"), scan, _SHARD_SCHEMA)
+    return map_batches(_by_shard(rows, shards, "doc", "start"), scan, _SHARD_SCHEMA)
 
 
 def _texts(keyed: DataFrame) -> DataFrame:
