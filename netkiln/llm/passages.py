@@ -31,7 +31,7 @@ class Passages(NamedTuple):
     anchors: np.ndarray
     periodic: np.ndarray
 
-    def select(self, rows: np.ndarray) -> Passages:
+    def select(self, rows: np.ndarray | slice) -> Passages:
         return Passages(*(column[rows] for column in self))
 
 

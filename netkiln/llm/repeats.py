@@ -108,17 +108,19 @@ def _deal_passages(length: int, shards: int, batches: Batches) -> Iterator[Colum
     a third of the corpus shares thus reaches its shard about once per task.
     """
 
-    def passages_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = flat_bytes(batch["text"])
-        passages = cut_passages(data, offsets, length)
-        if "marks" in batch.column_names:
-            passages = passages.select(np.isin(_mark_of(passages.anchors), batch["marks"].flatten().to_numpy()))
-        sizes, starts = passages.windows + length - 1, passages.starts - offsets[passages.owners]
-        texts = binary_column(data[joined_ranges(passages.starts, sizes)], offsets_of(sizes))
-        columns = [passages.anchors % shards, batch["doc"].take(passages.owners), starts, starts + sizes, texts]
-        return pa.record_batch(columns, ["shard", "doc", "start", "stop", "text"])
-
-    for held in gathered(map(passages_of, text_pieces(batches, 1 << 19)), lambda part: part.nbytes, _COMBINED_BYTES):
+    def cut() -> Batches:
+        for batch in text_pieces(batches):
+            data, offsets = flat_bytes(batch["text"])
+            found = cut_passages(data, offsets, length)
+            if "marks" in batch.column_names:
+                found = found.select(np.isin(_mark_of(found.anchors), batch["marks"].flatten().to_numpy()))
+            for passages in map(found.select, bounded_slices(found.windows + length, _BATCH_BYTES)):
+                sizes, starts = passages.windows + length - 1, passages.starts - offsets[passages.owners]
+                texts = binary_column(data[joined_ranges(passages.starts, sizes)], offsets_of(sizes))
+                columns = [passages.anchors % shards, batch["doc"].take(passages.owners), starts, starts + sizes, texts]
+                yield pa.record_batch(columns, ["shard", "doc", "start", "stop", "text"])
+
+    for held in gathered(cut(), lambda part: part.nbytes, _COMBINED_BYTES):
         rows = pa.concat_batches(held).sort_by([("doc", "ascending"), ("start", "ascending")])
         earliest = np.zeros(len(rows), bool)
         earliest[np.unique(rows["text"].dictionary_encode().indices, return_index=True)[1]] = True

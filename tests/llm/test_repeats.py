@@ -94,6 +94,11 @@ def test_a_stored_index_carries_on_with_later_deliveries(spark, rows, tmp_path):
     assert found == expected_spans(sum(deliveries, []), 100)
 
 
+def test_very_long_periodic_texts_keep_one_period(spark):
+    found = find_repeats(documents_of(spark, [(1, "a" * 2_000_000), (2, "word " * 400_000)]))
+    assert spans_by_id(found) == {1: [(1, 2_000_000)], 2: [(5, 2_000_000)]}
+
+
 def test_a_hot_passage_leaves_each_task_once():
     texts = pa.record_batch({"doc": range(500), "text": [prose(0, 40).encode()] * 500})
     sent = [text for *_, column, _ in repeats._deal_passages(100, 8, iter([texts])) for text in column.to_pylist()]
