@@ -236,5 +236,6 @@ def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     fingerprints = fingerprints.select("fingerprint")
     list_and_probe = partial(_entries, plan_search(fingerprints, distance))
     entries = map_batches(fingerprints, list_and_probe, "bucket long, fingerprint long, probe boolean")
-    tiles = _tiled(entries).repartition("tile").sortWithinPartitions("tile")
+    # A total order makes a task that is run again contract its links in the same way.
+    tiles = _tiled(entries).repartition("tile").sortWithinPartitions("tile", "fingerprint", "probe")
     return map_batches(tiles, lambda batches: contracted(_verified(distance, batches)), LINK_SCHEMA)

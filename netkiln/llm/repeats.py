@@ -87,7 +87,8 @@ def _pick_repeated(batches: Batches) -> Iterator[Columns]:
 
 def _repeated_anchors(documents: DataFrame, length: int, shards: int) -> DataFrame:
     """The ``marks`` of each ``doc``'s anchors that occur twice in the corpus. No other passage can hold a repeat."""
-    texts = documents.select(document_key(), text_bytes())
+    # Where a copy goes depends on the order of the rows, which must be the same if a lost task is run again.
+    texts = documents.select(document_key(), text_bytes()).sortWithinPartitions("doc", "text")
     packed = map_batches(texts, partial(_list_anchors, length, shards), "shard long, pairs binary")
     marks = map_batches(_by_shard(packed, shards), _pick_repeated, "doc long, mark int")
     return marks.repartition("doc").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
