@@ -23,7 +23,7 @@ from netkiln.functions.columns import quotient
 from netkiln.functions.randomness import shuffle_key
 from netkiln.llm.arrays import bit_lengths, joined_ranges, offsets_of, owners_of
 from netkiln.llm.documents import doc_id, document_key
-from netkiln.llm.tasks import Batches, Columns, map_batches, with_running_total
+from netkiln.llm.tasks import Batches, Columns, map_batches, shards_in_turn, with_running_total
 from netkiln.llm.words import WORD_PATTERN
 from netkiln.runtime import materialize, small_table, task_slots
 
@@ -117,6 +117,7 @@ class Mix:
     documents: DataFrame
     sizes: DataFrame
     draws: DataFrame
+    n_shards: int
 
     def report(self) -> DataFrame:
         """Each row's ``doc_id`` and ``size``, its source's ``source_size`` and ``target``, and its words ``taken``."""
@@ -130,8 +131,8 @@ class Mix:
         """One row per draw: its ``shard``, its shuffled ``position`` there, and the ``document`` as a struct."""
         keyed = self.documents.select(document_key(), _content(), F.struct("*").alias("document"))
         drawn = keyed.dropDuplicates(["doc", "content"]).join(self.draws, ["doc", "content"])
-        position = F.row_number().over(Window.partitionBy("shard").orderBy("lot", "offset", "copy")) - 1
-        return drawn.select("shard", position.alias("position"), "document")
+        position = F.row_number().over(Window.partitionBy("task", "shard").orderBy("lot", "offset", "copy")) - 1
+        return shards_in_turn(drawn, self.n_shards).select("shard", position.alias("position"), "document")
 
 
 def _source_sizes(sized: DataFrame) -> dict[Source, int]:
@@ -141,10 +142,9 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
     return dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
 
 
-def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
-    if quotas.sum() > _MAX_BLOCKS:
+def _deal_blocks(spark: SparkSession, tree: SplittingTree) -> DataFrame:
+    if tree.quotas.sum() > _MAX_BLOCKS:
         raise ValueError(f"a mix has at most {_MAX_BLOCKS} blocks; use larger ones")
-    tree = SplittingTree(quotas, math.ceil(quotas.sum() / shard_blocks), seed)
     shards = spark.range(0, tree.shards, numPartitions=max(1, min(tree.shards, task_slots(spark))))
     return map_batches(shards, tree.deal, "shard long, source_no int, block long")
 
@@ -195,8 +195,10 @@ def mix_sources(
     copy = F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size"))))
     middle = F.col("copy") * F.col("source_size") + F.col("offset") - F.col("source_offset") + quotient("size", 2)
     stream = sizes.where(F.col("size") > 0).withColumn("copy", copy).where(middle < F.col("target"))
-    blocks = _deal_blocks(spark, np.ceil(np.array(targets) / block_words).astype(np.int64), shard_blocks, seed)
+    quotas = np.ceil(np.array(targets) / block_words).astype(np.int64)
+    tree = SplittingTree(quotas, math.ceil(quotas.sum() / shard_blocks), seed)
     # Spark's size estimate does not see that each shard turns into many blocks, so it must not choose a broadcast.
-    draws = stream.withColumn("block", quotient(middle, block_words)).join(blocks.hint("merge"), ["source_no", "block"])
+    blocks = _deal_blocks(spark, tree).hint("merge")
+    draws = stream.withColumn("block", quotient(middle, block_words)).join(blocks, ["source_no", "block"])
     lot = shuffle_key("offset", seed, F.col("copy") + 1).alias("lot")
-    return Mix(documents, sizes, draws.select("doc", "content", "offset", "size", "copy", "shard", lot))
+    return Mix(documents, sizes, draws.select("doc", "content", "offset", "size", "copy", "shard", lot), tree.shards)

@@ -21,7 +21,7 @@ from netkiln.llm.arrays import binary_column, bounded_slices, flat_bytes, joined
 from netkiln.llm.documents import document_key, keyed_documents, text_bytes
 from netkiln.llm.passages import MAX_LENGTH, cut_passages
 from netkiln.llm.suffix_arrays import SUFFIX_TYPE, SuffixArray, SuffixFamily
-from netkiln.llm.tasks import Batches, Columns, gathered, map_batches, sorted_groups, text_pieces
+from netkiln.llm.tasks import Batches, Columns, gathered, map_batches, shards_in_turn, sorted_groups, text_pieces
 from netkiln.runtime import materialize, no_rows, ship_package, task_slots
 from netkiln.sources import files
 from netkiln.sources.commits import current_folder, publish
@@ -39,9 +39,7 @@ _MARK_BITS = 31
 
 
 def _by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
-    """Deal the shards to the shuffle partitions in turn. Hashing so few keys would give some tasks many more."""
-    tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions("shard", *order)
+    return shards_in_turn(rows, shards).drop("task").sortWithinPartitions("shard", *order)
 
 
 def _mark_of(anchors: np.ndarray) -> np.ndarray:

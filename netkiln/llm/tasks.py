@@ -60,6 +60,12 @@ def measure_texts(spark: SparkSession, texts: Column, measure: Callable[[pa.Arra
     return run(texts)
 
 
+def shards_in_turn(rows: DataFrame, shards: int) -> DataFrame:
+    """Partition by a new column ``task`` that takes each ``shard`` in turn. Hashing so few keys would be uneven."""
+    tasks = max(1, min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return rows.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def sorted_groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
     """Each value of an integer column that the rows are sorted by, with a stream of its rows."""
 
