@@ -19,7 +19,7 @@ from netkiln.llm.words import split_words
 TOKEN_TYPE = np.dtype("<u4")
 
 # What each Python worker may spend on remembering the ids of words.
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_ONCE = 256
 
 _SPACING_PROBE = " It's  one\ttext,\r\n\nwith\v12 odd\fgaps . "
@@ -52,25 +52,27 @@ class _WordByWord(_WholeTexts):
         # With an id for the space, many words can share a call and still be told apart.
         self._tokenizer.add_special_tokens([AddedToken(" ", normalized=False)])
         self._space = self._tokenizer.token_to_id(" ")
-        self._remembered = pa.array([], pa.large_binary()), np.empty(0, TOKEN_TYPE), np.zeros(1, np.int64)
+        self._remembered = pa.array([], pa.string()), np.empty(0, np.uint8), np.zeros(1, np.int32)
 
     def _with_new_words(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the remembered words, followed by those of the given ones."""
-        (words, ids, offsets), spelled = self._remembered, new.cast(pa.string()).to_numpy(zero_copy_only=False)
+        (words, ids, offsets), spelled = self._remembered, new.to_numpy(zero_copy_only=False)
         spaced, _ = self._ids_of(" ".join(spelled[rows]) + " " for rows in even_slices(len(new), _WORDS_AT_ONCE))
         ends = len(ids) + np.flatnonzero(spaced == self._space) - np.arange(len(new))
-        ids, offsets = np.append(ids, spaced[spaced != self._space]), np.append(offsets, ends)
+        ids = np.append(ids, spaced[spaced != self._space].astype(np.min_scalar_type(spaced.max(initial=0))))
+        offsets = np.append(offsets, ends.astype(offsets.dtype))
         if words.nbytes + new.nbytes + ids.nbytes + offsets.nbytes <= _REMEMBERED_BYTES:
             self._remembered = pa.concat_arrays([words, new]), ids, offsets
         return ids, offsets
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, remembered = split_words(*flat_bytes(texts)), self._remembered[0]
-        places, rows = pc.index_in(remembered, value_set=words.distinct), np.full(len(words.distinct), -1)
+        distinct = words.distinct.cast(pa.string())
+        places, rows = pc.index_in(remembered, value_set=distinct), np.full(len(distinct), -1)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         missing = np.flatnonzero(rows < 0)
         rows[missing] = len(remembered) + np.arange(len(missing))
-        ids, offsets = self._with_new_words(words.distinct.take(missing))
+        ids, offsets = self._with_new_words(distinct.take(missing))
         starts, lengths = offsets[rows][words.codes], (offsets[rows + 1] - offsets[rows])[words.codes]
         return ids[joined_ranges(starts, lengths)], offsets_of(lengths)[words.bounds]
 
@@ -105,4 +107,5 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts in one array, with the end id after each, and each text's offsets in it."""
         ids, offsets = _load(self.definition, self.by_words).encode(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
+        return np.insert(ids.astype(TOKEN_TYPE), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
