@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MOST_TERMS = 3
+_REOPENING_STEPS = 16
 
 
 class Pattern(NamedTuple):
@@ -113,7 +115,24 @@ def best_fit_patterns(counts: np.ndarray) -> list[Pattern]:
     return [pattern for _, pattern in by_room if pattern.pieces]
 
 
+def sequences_of(patterns: list[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
+
+
 def plan_sequences(counts: np.ndarray) -> list[Pattern]:
-    """Patterns for ``counts[length]`` pieces of each length up to the capacity: exact fills, then best fit."""
-    patterns, residuals = exact_patterns(counts)
-    return patterns + best_fit_patterns(residuals)
+    """Patterns for ``counts[length]`` pieces of each length up to the capacity: exact fills, then best fit.
+
+    An exact fill can use up short pieces that would have fitted for free beside long residuals. So unless the plan
+    meets the lower bound, the last fills, which have the shortest pieces, are handed back to the residuals step by
+    step. The plan with the fewest sequences wins, and on a tie the one with more exact fills.
+    """
+    exact, residuals = exact_patterns(counts)
+    lower_bound = -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
+    best, step = exact + best_fit_patterns(residuals), math.ceil(len(exact) / _REOPENING_STEPS)
+    while exact and sequences_of(best) > lower_bound:
+        exact, reopened = exact[:-step], exact[-step:]
+        for pieces, sequences in reopened:
+            for length, times in pieces.items():
+                residuals[length] += times * sequences
+        best = min(best, exact + best_fit_patterns(residuals), key=sequences_of)
+    return best

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from netkiln.llm.arrays import offsets_of
 from netkiln.llm.packing import pack_documents, packed_sequences
-from netkiln.llm.packing_plan import best_fit_patterns, exact_patterns, plan_sequences
+from netkiln.llm.packing_plan import best_fit_patterns, exact_patterns, plan_sequences, sequences_of
 from netkiln.llm.patched_blocks import BLOCK_VALUES, block_headers, decode_blocks, encode_blocks
 from netkiln.llm.plans import word_encoder
 from netkiln.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -137,6 +137,7 @@ def test_a_plan_places_every_piece_and_its_exact_part_leaves_no_gaps(data, capac
     assert sorted(capacity - sum(own) for own in contents(best_fit_patterns(counts))) == sorted(
         room for room in rooms if room < capacity
     )
+    assert len(sequences) <= sum(room < capacity for room in rooms)
 
 
 def test_single_pair_and_triple_complements_are_found_within_their_counts():
@@ -151,6 +152,15 @@ def test_exact_complements_beat_best_fit_alone_at_any_count():
     assert planned == 2 * 10**10 < alone
 
 
+def test_exact_fills_are_reopened_only_where_their_pieces_fit_beside_residuals():
+    beside_long_ones = np.bincount([74, 25] * 4, minlength=101)
+    assert contents(exact_patterns(beside_long_ones)[0]) == [[25] * 4]
+    assert contents(plan_sequences(beside_long_ones)) == [[25, 74]] * 4
+
+    counts = (np.bincount([740, 250] * 4, minlength=1001) + np.bincount([411, 322, 267] * 2, minlength=1001)) * 10**9
+    assert sequences_of(plan_sequences(counts)) == 6 * 10**9 < sequences_of(best_fit_patterns(counts))
+
+
 def test_pieces_are_whole_packed_without_gaps_and_placed_alike_on_reruns(spark, encoder, ids_of):
     documents = documents_of(spark, ROWS)
     placed = pack_documents(documents, encoder, 128).orderBy("sequence_id", "offset").collect()
