@@ -2,14 +2,13 @@
 
 Texts are cut into ``passages`` and dealt to shards by anchor, so that equal strings meet in one shard. There they
 arrive in corpus order, batch after batch, at a logarithmic family of ``suffix_arrays``, which compares their bytes.
-Hashes only decide where a string goes, so the result is exact.
+Hashes only decide where a string goes, so the result is exact. ``suffix_index`` keeps the families between runs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,25 +19,22 @@ from pyspark.sql import functions as F
 from netkiln.llm.arrays import binary_column, bounded_slices, flat_bytes, joined_ranges, offsets_of, run_starts
 from netkiln.llm.documents import document_key, keyed_documents, text_bytes
 from netkiln.llm.passages import MAX_LENGTH, cut_passages
-from netkiln.llm.suffix_arrays import SUFFIX_TYPE, SuffixArray, SuffixFamily
+from netkiln.llm.suffix_arrays import SuffixFamily
 from netkiln.llm.tasks import Batches, Columns, gathered, map_batches, shards_in_turn, sorted_groups, text_pieces
-from netkiln.runtime import materialize, no_rows, ship_package, task_slots
-from netkiln.sources import files
-from netkiln.sources.commits import current_folder, publish
+from netkiln.runtime import ship_package, task_slots
 
 # A shard is responsible for the windows of about this much text.
 SHARD_BYTES = 4 << 20
 
-# What goes into and comes out of a shard. A passage has a text, a span of repeated bytes has none, and a level of
-# the family has no document, its number as start, and suffixes.
-_SHARD_SCHEMA = "shard long, doc long, start long, stop long, text binary, suffixes binary"
+# What goes into and comes out of a shard. A passage has a text, and a span of repeated bytes has none.
+SHARD_SCHEMA = "shard long, doc long, start long, stop long, text binary"
 
 _BATCH_BYTES = 160 << 10
 _COMBINED_BYTES = 16 << 20
 _MARK_BITS = 31
 
 
-def _by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
+def by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
     return shards_in_turn(rows, shards).drop("task").sortWithinPartitions("shard", *order)
 
 
@@ -88,7 +84,7 @@ def _repeated_anchors(documents: DataFrame, length: int, shards: int) -> DataFra
     # Where a copy goes depends on the order of the rows, which must be the same if a lost task is run again.
     texts = documents.select(document_key(), text_bytes()).sortWithinPartitions("doc", "text")
     packed = map_batches(texts, partial(_list_anchors, length, shards), "shard long, pairs binary")
-    marks = map_batches(_by_shard(packed, shards), _pick_repeated, "doc long, mark int")
+    marks = map_batches(by_shard(packed, shards), _pick_repeated, "doc long, mark int")
     return marks.repartition("doc").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
 
 
@@ -97,7 +93,7 @@ def _span_rows(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, shards:
     apart = np.ones(len(docs) + 1, bool)
     apart[1:-1] = (docs[1:] != docs[:-1]) | (starts[1:] > stops[:-1])
     docs, starts, stops = docs[apart[:-1]], starts[apart[:-1]], stops[apart[1:]]
-    return (docs ^ starts) % shards, docs, starts, stops, pa.nulls(len(docs)), pa.nulls(len(docs))
+    return (docs ^ starts) % shards, docs, starts, stops, pa.nulls(len(docs))
 
 
 def _deal_passages(length: int, shards: int, batches: Batches) -> Iterator[Columns]:
@@ -123,19 +119,22 @@ def _deal_passages(length: int, shards: int, batches: Batches) -> Iterator[Colum
         rows = pa.concat_batches(held).sort_by([("doc", "ascending"), ("start", "ascending")])
         earliest = np.zeros(len(rows), bool)
         earliest[np.unique(rows["text"].dictionary_encode().indices, return_index=True)[1]] = True
-        yield *rows.filter(earliest).columns, pa.nulls(earliest.sum())
+        yield rows.filter(earliest).columns
         yield _span_rows(*(rows[name].to_numpy()[~earliest] for name in ("doc", "start", "stop")), shards)
 
 
-def _scan_shard(family: SuffixFamily, shards: int, rows: Batches) -> Iterator[Columns]:
-    """Load a shard's stored levels, which come first, and put its passages through the family in batches."""
+def dealt_passages(keyed: DataFrame, length: int, shards: int, marks: DataFrame | None = None) -> DataFrame:
+    """What ``keyed_documents`` send to the shards, in ``SHARD_SCHEMA``. Given ``marks``, only the marked passages."""
+    texts = keyed.select("doc", "row.text").select("doc", text_bytes())
+    chosen = texts if marks is None else texts.join(marks, "doc")
+    return map_batches(chosen, partial(_deal_passages, length, shards), SHARD_SCHEMA)
+
+
+def scan_shard(family: SuffixFamily, shards: int, rows: Batches) -> Iterator[Columns]:
+    """Put a shard's passages, which come in corpus order, through its family in batches, and give repeated spans."""
 
     def slices() -> Batches:
         for batch in rows:
-            stored, batch = batch[: batch["doc"].null_count], batch[batch["doc"].null_count :]
-            for level in stored.to_pylist():
-                text, suffixes = np.frombuffer(level["text"], np.uint8), np.frombuffer(level["suffixes"], SUFFIX_TYPE)
-                family.levels.append(SuffixArray(text, suffixes, family.depth))
             sizes = np.diff(flat_bytes(batch["text"])[1])
             yield from (batch[part] for part in bounded_slices(sizes, _BATCH_BYTES // 4))
 
@@ -148,26 +147,12 @@ def _scan_shard(family: SuffixFamily, shards: int, rows: Batches) -> Iterator[Co
             yield _span_rows(passages["doc"].to_numpy().repeat(windows)[seen], starts, starts + family.depth, shards)
 
 
-def _scan(texts: DataFrame, length: int, shards: int, levels: DataFrame | None = None) -> DataFrame:
-    """The repeated spans of some texts. Given the ``levels`` of earlier texts, also those levels as they then are."""
-
-    def scan(batches: Batches) -> Iterator[Columns]:
-        for shard, rows in sorted_groups(batches, "shard"):
-            family = SuffixFamily(length)
-            yield from _scan_shard(family, shards, rows)
-            for number, level in enumerate(family.levels if keeps_levels else []):
-                yield [shard], [None], [number], [None], [level.text.tobytes()], [level.suffixes.tobytes()]
-
-    dealt, keeps_levels = map_batches(texts, partial(_deal_passages, length, shards), _SHARD_SCHEMA), levels is not None
-    rows = dealt.union(levels) if keeps_levels else dealt
-    return map_batches(_by_shard(rows, shards, "doc", "start"), scan, _SHARD_SCHEMA)
-
-
-def _texts(keyed: DataFrame) -> DataFrame:
-    return keyed.select("doc", "row.text").select("doc", text_bytes())
+def _scan_from_empty(length: int, shards: int, batches: Batches) -> Iterator[Columns]:
+    for _, rows in sorted_groups(batches, "shard"):
+        yield from scan_shard(SuffixFamily(length), shards, rows)
 
 
-def _with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+def with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
     """Join each document's spans into maximal runs. One ends wherever the n-th stop is below the next start."""
     starts, stops = F.col("starts"), F.col("stops")
     edges = spans.select("doc", "start", "stop").repartition("doc").groupBy("doc").agg(
@@ -182,7 +167,7 @@ def _with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
     return keyed.join(runs, "doc", "left").select(F.col("row").alias("document"), repeats.alias("repeats"))
 
 
-def _check_length(length: int) -> None:
+def check_length(length: int) -> None:
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"the length must be from 1 to {MAX_LENGTH}, not {length}")
 
@@ -198,47 +183,13 @@ def find_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     one document, for which the longest text stands. Rows without an id come after all others, once per text. Other
     columns pass through under any name, and an empty table gives an empty result.
     """
-    _check_length(length)
+    check_length(length)
     total = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards, keyed = max(task_slots(documents.sparkSession), math.ceil(total / SHARD_BYTES)), keyed_documents(documents)
     # Both joins read the same shuffle of the documents, so their text is moved once.
-    marked = _texts(keyed).join(_repeated_anchors(documents, length, shards), "doc")
-    return _with_spans(keyed, _scan(marked, length, shards))
-
-
-@dataclass(frozen=True)
-class SuffixIndex:
-    """The suffix-array families of all text so far, for a corpus that arrives in deliveries.
-
-    Any string may come again later, so this keeps them all, in about eight bytes per distinct byte of text. Choose
-    a shard for every ``SHARD_BYTES`` that the corpus is to reach.
-    """
-
-    levels: DataFrame
-    length: int
-    shards: int
-
-    @staticmethod
-    def empty(spark: SparkSession, shards: int, length: int = 100) -> SuffixIndex:
-        _check_length(length)
-        return SuffixIndex(no_rows(spark, _SHARD_SCHEMA), length, shards)
-
-    @staticmethod
-    def load(spark: SparkSession, location: str) -> SuffixIndex:
-        folder = current_folder(spark, location)
-        return SuffixIndex(spark.read.parquet(f"{folder}/levels"), **files.read_json(spark, f"{folder}/index.json"))
-
-    def save(self, location: str, overwrite: bool = False) -> None:
-        spark = self.levels.sparkSession
-        with publish(spark, location, overwrite) as folder:
-            self.levels.write.parquet(f"{folder}/levels")
-            files.write_json(spark, f"{folder}/index.json", {"length": self.length, "shards": self.shards})
-
-    def add(self, documents: DataFrame) -> tuple[DataFrame, SuffixIndex]:
-        """``find_repeats`` for a delivery, with all earlier deliveries before it, and the index that includes it."""
-        keyed = keyed_documents(documents)
-        rows, is_level = materialize(_scan(_texts(keyed), self.length, self.shards, self.levels)), F.isnull("doc")
-        return _with_spans(keyed, rows.where(~is_level)), replace(self, levels=rows.where(is_level))
+    dealt = dealt_passages(keyed, length, shards, _repeated_anchors(documents, length, shards))
+    scan = partial(_scan_from_empty, length, shards)
+    return with_spans(keyed, map_batches(by_shard(dealt, shards, "doc", "start"), scan, SHARD_SCHEMA))
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array, whole_characters: bool) -> pa.Array:

@@ -9,6 +9,7 @@ Only matches of a given length matter, so suffixes are sorted to that depth and
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,9 +58,8 @@ class SuffixArray:
 class SuffixFamily:
     """All strings of ``depth`` bytes seen so far, in ``levels`` of falling size."""
 
-    def __init__(self, depth: int):
-        self.depth = depth
-        self.levels: list[SuffixArray] = []
+    def __init__(self, depth: int, levels: Iterable[SuffixArray] = ()):
+        self.depth, self.levels = depth, list(levels)
 
     def add(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Take a batch of passages, and tell for each of their windows in turn whether an equal one came before."""

@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from netkiln.llm import repeats
 from netkiln.llm.arrays import flat_bytes
 from netkiln.llm.passages import cut_passages
-from netkiln.llm.repeats import SuffixIndex, find_repeats, without_repeats
+from netkiln.llm.repeats import find_repeats, without_repeats
 from netkiln.llm.suffix_arrays import SuffixFamily
+from netkiln.llm.suffix_index import SuffixIndex
+from netkiln.sources import files
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 
@@ -85,13 +87,43 @@ def test_repeats_match_brute_force_on_odd_rows(spark, rows, monkeypatch, length)
 
 
 def test_a_stored_index_carries_on_with_later_deliveries(spark, rows, tmp_path):
-    deliveries, index, found = [rows[40:], rows[:20], rows[20:40]], SuffixIndex.empty(spark, shards=2), {}
-    for delivery in deliveries:
-        marked, index = index.add(documents_of(spark, delivery))
-        found |= spans_by_id(marked)
-        index.save(str(tmp_path), overwrite=True)
-        index = SuffixIndex.load(spark, str(tmp_path))
+    deliveries, location, found = [rows[40:], rows[:20], [], rows[20:40]], str(tmp_path / "an index"), {}
+    SuffixIndex.create(spark, location, shards=2)
+    for number, delivery in enumerate(deliveries):
+        found |= spans_by_id(SuffixIndex.open(spark, location).add(documents_of(spark, delivery), number))
     assert found == expected_spans(sum(deliveries, []), 100)
+    with pytest.raises(FileExistsError):
+        SuffixIndex.create(spark, location, shards=2)
+
+
+def test_a_delivery_writes_only_the_levels_that_it_changes(spark, tmp_path):
+    def level_sizes() -> dict[str, int]:
+        return {path.relative_to(tmp_path).as_posix(): path.stat().st_size for path in tmp_path.rglob("*.level")}
+
+    index = SuffixIndex.create(spark, str(tmp_path), shards=1)
+    index.add(documents_of(spark, [(1, prose(1, 5000))]), 1)
+    ((large, large_size),) = level_sizes().items()
+    index.add(documents_of(spark, [(2, prose(2, 200)[:400])]), 2)
+    (small,) = level_sizes().keys() - {large}
+    assert index.superseded_files().collect() == []
+
+    index.add(documents_of(spark, [(3, prose(3, 200)[:400])]), 3)
+    assert [row.file for row in index.superseded_files().collect()] == [small]
+    assert len(level_sizes()) == 3 and sum(level_sizes().values()) < 1.1 * large_size
+
+
+def test_a_delivery_counts_once_after_a_crash_or_a_rerun(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("a failure made up for the test")
+
+    rows = [(1, prose(1, 50)), (2, prose(2, 50) + prose(1, 50)), (3, prose(2, 50))]
+    index, first = SuffixIndex.create(spark, str(tmp_path), shards=2), documents_of(spark, rows[:2])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(files, "write_bytes", crash)
+        index.add(first, 1)
+    found = spans_by_id(index.add(first, 1))
+    assert found | spans_by_id(index.add(documents_of(spark, rows[2:]), 2)) == expected_spans(rows, 100)
+    assert spans_by_id(index.add(first, 1)) == found
 
 
 def test_very_long_periodic_texts_keep_one_period(spark):
@@ -101,7 +133,7 @@ def test_very_long_periodic_texts_keep_one_period(spark):
 
 def test_a_hot_passage_leaves_each_task_once():
     texts = pa.record_batch({"doc": range(500), "text": [prose(0, 40).encode()] * 500})
-    sent = [text for *_, column, _ in repeats._deal_passages(100, 8, iter([texts])) for text in column.to_pylist()]
+    sent = [text for *_, column in repeats._deal_passages(100, 8, iter([texts])) for text in column.to_pylist()]
     assert len(set(filter(None, sent))) == len(list(filter(None, sent))) < 30
 
 
