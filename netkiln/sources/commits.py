@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netkiln.operators.joins import lookup_join
 from netkiln.sources import files
 
 _MARKERS, _VERSIONS, _KEYS = "_commits", "_versions", "_keys.json"
@@ -128,10 +129,15 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The present rows at a location, whether they were published, appended or upserted, or are plain Parquet."""
+    return _present_rows(spark, location, narrow=lambda rows: rows)
+
+
+def _present_rows(spark: SparkSession, location: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Resolve the live commits, after ``narrow`` has dropped all versions of the keys that are not wanted."""
     folders = [commit.folder for commit in live_commits(spark, location)] or [current_folder(spark, location)]
     if len(folders) == 1:
-        return spark.read.parquet(*folders)
-    versions = spark.read.option("basePath", f"{location}/{_VERSIONS}").parquet(*folders)
+        return narrow(spark.read.parquet(*folders))
+    versions = narrow(spark.read.option("basePath", f"{location}/{_VERSIONS}").parquet(*folders))
     columns = [name for name in versions.columns if name != "_commit"]
     if files.holds_anything(spark, folders[-1], _KEYS):
         keys = files.read_json(spark, f"{folders[-1]}/{_KEYS}")["keys"]
@@ -168,3 +174,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.location)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of ``wanted``, null parts included. If those are few, no other row is shuffled."""
+        key = F.struct(*self.keys).alias("_key")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows.select("*", key), wanted.select(key), ["_key"], "_key", "semi").drop("_key")
+
+        return _present_rows(self.spark, self.location, narrow)

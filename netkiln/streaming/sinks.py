@@ -51,8 +51,7 @@ def add_to_totals(table: KeyedTable, increments: DataFrame, tag: str, derived: d
     """Add one row of sums per key to a table's, and upsert the new totals with the columns ``derived`` from them."""
     keys, totals = list(table.keys), increments
     if last_commit(table.spark, table.location):
-        stored, touched = table.read().select(*increments.columns), increments.select(F.struct(*keys).alias("_key"))
-        earlier = stored.join(touched, F.struct(*keys) == F.col("_key"), "semi")
+        earlier = table.lookup(increments).select(*increments.columns)
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
         totals = increments.unionByName(earlier).groupBy(*keys).agg(*sums)
     table.upsert(totals.withColumns(derived), tag)

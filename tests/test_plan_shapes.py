@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from netkiln.jobs.images import image_predictions
 from netkiln.plans import examples, inputs, runs, scoring, text
+from netkiln.runtime import small_table
+from netkiln.sources.commits import KeyedTable
 from netkiln.sources.models import load_model
 from netkiln.training.shares import Schedule, Shares
 
@@ -84,6 +86,21 @@ def test_a_round_reads_only_its_own_shares_on_every_task_slot(spark, tiny_dir, p
         assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
+def test_a_lookup_resolves_the_versions_of_the_wanted_keys_only(spark, tmp_path, plan_of, monkeypatch):
+    table, schema = KeyedTable(spark, str(tmp_path), ["day", "channel"]), "day int, channel string, texts long"
+    wanted = small_table(spark, [(1, None, 0), (2, "mail", 0), (3, "new", 0)], schema)
+    table.upsert(small_table(spark, [(1, None, 1), (1, "mail", 2), (2, "mail", 3)], schema))
+    assert set(table.lookup(wanted).collect()) == {(1, None, 1), (2, "mail", 3)}
+
+    table.upsert(small_table(spark, [(1, None, 4), (2, None, 5)], schema))
+    assert set(table.lookup(wanted).collect()) == {(1, None, 4), (2, "mail", 3)}
+    after_narrowing, join, up_to_narrowing = plan_of(table.lookup(wanted)).partition("BroadcastHashJoin")
+    assert join and (shuffles(after_narrowing), shuffles(up_to_narrowing)) == (1, 0)
+
+    monkeypatch.setattr("netkiln.operators.joins.BROADCAST_BYTES", 0)
+    assert set(table.lookup(wanted).collect()) == {(1, None, 4), (2, "mail", 3)}
+
+
 def test_scoring_images_shuffles_no_pixels(spark, tiny_dir, plan_of):
     scored = image_predictions(load_model(spark, tiny_dir, "digits_strided"), inputs.images_to_score(spark, tiny_dir))
     after_scoring, _, up_to_scoring = plan_of(scored).partition("MapInArrow")
