@@ -16,6 +16,7 @@ OVERLAPPING_POOL = (
     Layer("conv", 2, kernel=3, stride=2, activation="relu"),
     Layer("dense", 3, activation="softmax"),
 )
+LINEAR_LSTM = (Layer("embedding", 3), Layer("lstm", 4), Layer("dense", 3, activation="softmax"))
 RANDOM = np.random.default_rng(0)
 LABELS = np.array([0, 2, 1, 2])
 
@@ -27,8 +28,9 @@ LABELS = np.array([0, 2, 1, 2])
         (NetworkSpec((2, 9, 8), OVERLAPPING_POOL), RANDOM.normal(size=(4, 144)).tolist(), LABELS),
         (presets.text_lstm(7, 3, embedding=3, hidden=4, precision="float64"), SEQUENCES, LABELS),
         (presets.text_lstm(7, 3, embedding=3, hidden=4, precision="float64"), [[2], [3], [2], [6]], LABELS),
+        (NetworkSpec((), LINEAR_LSTM, embedding_rows=7), SEQUENCES, LABELS),
     ],
-    ids=["dense", "convolutional", "recurrent", "single tokens"],
+    ids=["dense", "convolutional", "recurrent", "single tokens", "recurrent without activation"],
 )
 def test_gradient_matches_finite_differences(spec, features, targets):
     network, inputs = Network.zeros(spec), network_inputs(spec, pa.array(features))
