@@ -34,6 +34,7 @@ def first_stretch_only(monkeypatch):
         training.exported_set_training,
         training.image_holdout_classifier,
         training.language_classifier,
+        training.ngram_text_classifier,
     ],
 )
 def test_a_query_trains_in_stretches(spark, tiny_dir, first_stretch_only, query):
