@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from netkiln.nn.arrow import binary_from_matrix, matrix_from_binary, renumber_tokens
@@ -33,6 +34,7 @@ GROUP_EMBEDDING_BYTES = 1 << 30
 EMBEDDING_SCHEMA = "token_id long, weights binary, updater_state binary"
 
 _ROWS_PER_DRAW = 256
+_ROWS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -241,9 +243,12 @@ def map_with_model(model: Model, df: DataFrame, token_ids: str, work: Work, sche
     states = model.embedding.rows.select("token_id", F.col("weights").alias("state"))
     # Spark cannot estimate the size of freshly drawn rows, so it must not be left to choose a broadcast.
     deliveries = requests.hint("shuffle_hash").join(states, "token_id").repartitionById(groups, "_for").groupBy("_for")
+    declared = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(table: pa.Table, delivered: pa.Table) -> pa.Table:
         task_model = TaskModel(body.value, *_embedding_rows(delivered, body.value.spec))
-        return pa.Table.from_batches(work(task_model, iter(table.drop_columns("_group").to_batches())))
+        batches = table.drop_columns("_group").to_batches(_ROWS_AT_ONCE)
+        # Spark refuses a grouped result even if it differs only in whether a list's elements may be null.
+        return pa.Table.from_batches(work(task_model, iter(batches))).select(declared.names).cast(declared)
 
     return grouped.repartitionById(groups, "_group").groupBy("_group").cogroup(deliveries).applyInArrow(run, schema)

@@ -3,6 +3,7 @@
 Each test lowers a size limit so that a small input crosses it.
 """
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from netkiln.operators.encoding import encode_examples
 from netkiln.operators.numbering import with_group_index, with_lookback
 from netkiln.operators.scoring import predict_classes, predict_text
 from netkiln.plans import examples, inputs, runs, scoring, streams, text, training
-from netkiln.runtime import materialize
+from netkiln.runtime import materialize, small_table
 from netkiln.sources.models import load_model, save_model
 from netkiln.training import recipes, shallow
 from netkiln.training.descent import Blocks, descend
@@ -175,6 +176,16 @@ def test_a_growing_embedding_moves_to_a_table(spark, odd_dir, monkeypatch):
     assert_same_rows(predict_text(as_table, texts), predict_text(in_memory, texts))
 
 
+def test_term_ids_from_a_joined_vocabulary_pass_through_an_embedding_table(spark, monkeypatch):
+    rows = [(1, "pos", ["good", "tea"]), (2, "neg", ["bad"]), (3, "neg", [])]
+    texts = small_table(spark, rows, "id long, label string, tokens array<string>")
+    classifier = recipes.new_text_classifier(texts, embedding=2, hidden=2, precision="float64")
+    expected = rows_of(predict_text(classifier, texts, ids="term_ids"))
+    monkeypatch.setattr(encoding, "TOKEN_BROADCAST_BYTES", 0)
+    large = replace(classifier, model=distribute_embedding(spark, classifier.model))
+    assert_same_rows(predict_text(large, texts, ids="term_ids"), expected)
+
+
 def test_a_network_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         fresh_model(spark, presets.text_lstm(10, classes=10**6), seed=0)
