@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -101,20 +101,38 @@ def _with_inline_outputs(network: Network, df: DataFrame, features: str, output:
     return df.select(*columns, F.when(F.col(features).isNotNull(), F.array(*units)).alias(output))
 
 
-def with_outputs(model: Model, df: DataFrame, features: str = "features", output: str = "outputs") -> DataFrame:
+def with_outputs(
+    model: Model,
+    df: DataFrame,
+    features: str = "features",
+    output: str = "outputs",
+    beside: Mapping[str, Model] | None = None,
+) -> DataFrame:
     """Replace ``features`` with the model's outputs, which are null where the features do not fit its input.
 
     Features are token ids or numbers. Images may also come unscaled, as integers of 0..255 or as raw bytes.
+    ``beside`` names the output columns of further models that read the same numbers; all run in one pass.
     """
-    checked = df.withColumn(features, F.when(fits_input(model.spec, df, features), F.col(features)))
-    if _can_inline(model.spec):
+    spec, kind, beside = model.spec, df.schema[features].dataType, beside or {}
+    if any(spec.reads_sequences or other.spec.input_shape != spec.input_shape for other in beside.values()):
+        raise ValueError("models that run side by side must read vectors or images of one shape")
+    checked = df.withColumn(features, F.when(fits_input(spec, df, features), F.col(features)))
+    if _can_inline(spec) and not beside:
         return _with_inline_outputs(model.network, checked, features, output).drop(features)
+    if spec.reads_images and isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.IntegralType):
+        # Sound pixels fit in two bytes, which halves the batches that a task holds.
+        checked = checked.withColumn(features, F.col(features).cast("array<smallint>"))
+    others = {name: other.shared_weights for name, other in beside.items()}
 
     def score(task: TaskModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tasks = {output: task} | {name: replace(task, body=shared.value) for name, shared in others.items()}
         for batch in batches:
-            yield batch.append_column(output, _predict(task, batch[features])).drop_columns(features)
+            for name, each in tasks.items():
+                batch = batch.append_column(name, _predict(each, batch[features]))
+            yield batch.drop_columns(features)
 
-    schema = T.StructType([*df.drop(features).schema, T.StructField(output, T.ArrayType(T.DoubleType()))]).toNullable()
+    added = (T.StructField(name, T.ArrayType(T.DoubleType())) for name in (output, *others))
+    schema = T.StructType([*df.drop(features).schema, *added]).toNullable()
     return map_with_model(model, checked, features, score, schema)
 
 

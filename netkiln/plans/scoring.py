@@ -78,11 +78,10 @@ def activation_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def network_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per digit of the test set, which of the two saved convolutional networks is right, and where they agree."""
-    images = inputs.images_to_score(spark, sf_dir, "test")
-    scored = images.selectExpr("image_id", "label", "pixels AS strided", "pixels AS classic")
-    for name, model in load_catalog(spark, sf_dir, "digits_strided", "digits_classic").items():
-        column = name.removeprefix("digits_")
-        scored = scoring.with_outputs(model, scored, column).withColumn(column, argmax("outputs")).drop("outputs")
+    images = inputs.images_to_score(spark, sf_dir, "test").select("image_id", "label", "pixels")
+    strided, classic = load_catalog(spark, sf_dir, "digits_strided", "digits_classic").values()
+    outputs = scoring.with_outputs(strided, images, "pixels", "strided", beside={"classic": classic})
+    scored = outputs.withColumns({name: argmax(name) for name in ("strided", "classic")})
     return evaluation.compare_predictions(scored.dropDuplicates(["image_id"]), "strided", "classic", name="images")
 
 

@@ -107,6 +107,11 @@ def test_scoring_images_shuffles_no_pixels(spark, tiny_dir, plan_of):
     assert "pixels" not in after_scoring and (shuffles(after_scoring), shuffles(up_to_scoring)) == (1, 0)
 
 
+def test_compared_networks_share_one_python_pass_over_narrow_pixels(spark, tiny_dir, plan_of):
+    plan = plan_of(scoring.network_comparison(spark, tiny_dir))
+    assert plan.count("MapInArrow") == 1 and "array<smallint>" in plan
+
+
 def test_decoding_a_folder_shuffles_no_pixels(spark, tiny_dir, plan_of):
     after_decoding, _, up_to_decoding = plan_of(examples.idx_decode(spark, tiny_dir)).partition("MapInArrow")
     assert shuffles(after_decoding) == 0 and "pixels" not in up_to_decoding.partition("\n")[2]
