@@ -52,7 +52,7 @@ def run_stream(
     prepared = job(arrivals, output_at, load(spark, **locations)) if load else job(arrivals, output_at)
     with session_settings(spark, ROCKSDB_STATE):
         if follow:
-            prepared.writer.start().awaitTermination()
+            prepared.follow()
         else:
             prepared.catch_up()
     return prepared.result()

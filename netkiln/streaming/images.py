@@ -25,6 +25,12 @@ _FILE_COLUMNS = ["kind", "split", "modified_micros", "payload"]
 _WAITING_SCHEMA = "kind string, split string, modified_micros long, payload binary"
 _RELEASED = (None, None, None, None)
 
+# A row is a whole file or an image of doubles, so Spark's usual batches of 10,000 would take gigabytes per executor.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 
 def _pair_files(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Hold a shard's first file until the other arrives, then release both and keep only a tiny marker.
@@ -71,7 +77,8 @@ def ingest_image_stream(files: DataFrame, output_at: str) -> StreamJob:
     pairs = arrivals.groupBy("shard_id").applyInPandasWithState(
         _pair_files, f"shard_id long, {_WAITING_SCHEMA}", _WAITING_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    return StreamJob(write_batches(pairs, output_at, write), lambda: shard_summary(read_examples(spark, sets_at)))
+    writer = write_batches(pairs, output_at, write)
+    return StreamJob(writer, lambda: shard_summary(read_examples(spark, sets_at)), _SMALL_BATCHES)
 
 
 def evaluate_image_stream(images: DataFrame, output_at: str, model: Model) -> StreamJob:

@@ -8,26 +8,38 @@ because batch numbers only mean something together with their checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netkiln.runtime import materialize
+from netkiln.runtime import materialize, session_settings
 from netkiln.sources.commits import KeyedTable, last_commit
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start with any trigger, and a function that reads its result so far."""
+    """A stream that is ready to start with any trigger, and a function that reads its result so far.
+
+    ``settings`` are the SQL settings that it should run under.
+    """
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    settings: dict[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the checkpoint, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._run(self.writer.trigger(availableNow=True))
+
+    def follow(self) -> None:
+        """Process what arrives until the stream is stopped."""
+        self._run(self.writer)
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        with session_settings(writer._spark, self.settings):
+            writer.start().awaitTermination()
 
 
 def write_batches(stream: DataFrame, output_at: str, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
