@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkiln.operators.batching import SPLITS
+from netkiln.runtime import session_settings
 from netkiln.sources import files
 from netkiln.sources.commits import publish, read_table
 
 EXAMPLE_COLUMNS = {"id": "bigint", "features": "array<double>", "label": "int", "split": "string"}
 
+# A task that may keep a file open for each split need not sort all its examples by split first.
+_FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def require_columns(df: DataFrame, expected: dict[str, str], source: str) -> None:
     """Refuse a table that lacks one of the expected columns or has it with another type."""
@@ -25,7 +29,8 @@ def require_columns(df: DataFrame, expected: dict[str, str], source: str) -> Non
 def write_splits(examples: DataFrame, folder: str) -> None:
     """Write examples into a new folder, with a subfolder for each split."""
     require_columns(examples, EXAMPLE_COLUMNS, "an example set")
-    examples.write.partitionBy("split").parquet(folder)
+    with session_settings(examples.sparkSession, _FILE_PER_SPLIT):
+        examples.write.partitionBy("split").parquet(folder)
     if not files.holds_anything(examples.sparkSession, folder, "split=*"):
         # A partitioned write of no rows leaves no file, and so no schema to read back.
         examples.drop("split").where(F.lit(False)).write.parquet(f"{folder}/split={SPLITS[0]}")

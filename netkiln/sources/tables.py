@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netkiln.operators.joins import LookupTable
 from netkiln.runtime import task_slots
 from netkiln.sources import files
 
@@ -19,11 +20,12 @@ SMALL_SHUFFLE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Table:
-    """A schema, the columns that identify a row, and whether exact copies of a row can occur."""
+    """A schema, the columns that identify a row, whether exact copies can occur, and whether a row takes kilobytes."""
 
     schema: str
     key: tuple[str, ...] = ()
     repeats: bool = False
+    wide: bool = False
 
 
 TABLES = {
@@ -35,7 +37,9 @@ TABLES = {
     ),
     "documents": Table("doc_id long, text string, lang string", ("doc_id",)),
     "saved_vocab": Table("token string, kind string, freq long, token_index int", ("kind", "token")),
-    "digit_images": Table("image_id long, pixels array<int>, label int, split string", ("image_id",), repeats=True),
+    "digit_images": Table(
+        "image_id long, pixels array<int>, label int, split string", ("image_id",), repeats=True, wide=True
+    ),
     "idx_files": Table(
         "shard_id long, kind string, split string, file_name string, modified_at timestamp, payload binary",
         ("shard_id", "kind"),
@@ -105,9 +109,19 @@ def load_table(spark: SparkSession, folder: str, name: str, where: Column | None
 
     ``where`` is applied at the scan; Spark could not push it below the removal of repeats by itself.
     """
-    table, rows = TABLES[name], scan_table(spark, folder, name)
-    prepare = spread_distinct if table.repeats else spread_if_small
-    return prepare(rows if where is None else rows.where(where), table_path(folder, name), *table.key)
+    table, stored, path = TABLES[name], scan_table(spark, folder, name), table_path(folder, name)
+    rows = stored if where is None else stored.where(where)
+    if table.repeats and table.wide:
+        return spread_if_small(_merge_repeated_keys(rows, stored, table.key), path, *table.key)
+    return (spread_distinct if table.repeats else spread_if_small)(rows, path, *table.key)
+
+
+def _merge_repeated_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key. Spark sorts whole rows to drop repeats, so only those whose key is stored twice go that way."""
+    identity = F.struct(*key).alias("_key")
+    repeated = LookupTable(stored.groupBy(identity).count().where("count > 1").select("_key"), ["_key"])
+    single, copies = (repeated.join(rows.select("*", identity), "_key", how).drop("_key") for how in ("anti", "semi"))
+    return single.unionByName(copies.dropDuplicates(list(key)))
 
 
 def spread_if_small(rows: DataFrame, path: str, *key: str) -> DataFrame:
