@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from netkiln.jobs.regression import regress_columns
 from netkiln.plans import training
 from netkiln.training.averaging import Trainer
 from netkiln.training.lockstep import LockstepTrainer
@@ -49,3 +51,9 @@ def first_stretch_only(monkeypatch):
 def test_a_query_trains_in_stretches(spark, tiny_dir, first_stretch_only, query):
     with pytest.raises(StretchTrained):
         query(spark, tiny_dir)
+
+
+def test_a_regression_on_columns_trains_in_stretches(spark, tmp_path, first_stretch_only):
+    rows = spark.range(200).selectExpr("id", "sin(id) AS x", "3 * sin(id) AS y")
+    with pytest.raises(StretchTrained):
+        regress_columns(rows, ["x"], "y", F.col("id") % 5 == 0, str(tmp_path))
