@@ -18,6 +18,15 @@ _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-8
 # Weights are updated in runs that stay in the CPU cache.
 _UPDATE_RUN = 1 << 15
 
+# The weights of unused units decay without end, as do their moments and the errors on well-learned examples. Single
+# precision would turn them or their products subnormal, which CPUs compute many times slower. So below these sizes,
+# far under the rounding error of any value that matters, they become 0. They fade too slowly to check at every step.
+_FADED = {"value": 1e-12, "velocity": 1e-20, "m": 1e-20, "v": 1e-34}
+_FADED_ERROR = 1e-24
+_CLEAR_EVERY = 32
+# Doubles reach so many times further: those sizes are raised to this power, and checked so many times less often.
+_REACH = {np.dtype("float32"): 1, np.dtype("float64"): 8}
+
 Inputs = np.ndarray | Sequences
 
 
@@ -138,6 +147,15 @@ def apply_updater(spec: NetworkSpec, state: np.ndarray, gradient: np.ndarray, st
             v *= _BETA2
             v += (1 - _BETA2) * g * g
             weights -= rate / (1 - _BETA1**step_no) * m / (np.sqrt(v / (1 - _BETA2**step_no)) + _EPSILON)
+    _clear_faded(spec, state, range(step_no, step_no + 1))
+
+
+def _clear_faded(spec: NetworkSpec, state: np.ndarray, steps: range) -> None:
+    """Set faded values to 0, if that was due in one of the given steps."""
+    reach = _REACH.get(state.dtype, 1)
+    if -steps.start % (reach * _CLEAR_EVERY) < len(steps):
+        for slot, values in zip(spec.slots, state):
+            values *= np.abs(values) >= _FADED[slot] ** reach
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -148,6 +166,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     log_p, at_label = _log_softmax(logits), (labels, np.arange(len(labels)))
     slope = np.exp(log_p)
+    slope[slope < _FADED_ERROR ** _REACH.get(slope.dtype, 1)] = 0
     slope[at_label] -= 1
     return -float(log_p[at_label].mean()), slope / len(labels)
 
