@@ -36,3 +36,14 @@ def test_a_position_costs_no_python_function_call():
         network.gradient(sequences, labels)
     calls = pstats.Stats(profile).stats.items()
     assert sum(count for (source, _, _), (count, *_) in calls if "netkiln" in source) < 1000
+
+
+@pytest.mark.filterwarnings("error")
+def test_a_trained_network_with_shut_and_open_gates_takes_the_narrow_route_safely(monkeypatch):
+    network, sequences, labels = random_case([600, *range(1, 32)], embedding=32, hidden=24)
+    biases = network.by_layer(network.weights)[1]["b"]
+    biases[::5], biases[1::7] = -1000, 1000
+    with monkeypatch.context() as without_general_kernel:
+        without_general_kernel.delattr(layers, "_sigmoid")
+        network.gradient(sequences, labels)
+    assert_both_routes_agree(monkeypatch, network, sequences, labels)
