@@ -34,3 +34,13 @@ def test_idle_rows_end_where_single_steps_would_without_taking_them_singly(monke
         monkeypatch.delattr(module, "apply_updater", raising=False)
     averaging.idle_rows(SPEC, steps_done, np.array(counts), state)
     assert_same_state(state, expected)
+
+
+def test_a_rare_term_idles_in_the_copies_that_did_not_train_it(monkeypatch):
+    state, trained, counts = random_state(4), 2 * random_state(4), np.array([0, 6, 0, 30])
+    course = after_each_step(state, 10, len(counts))
+    for module in (network, averaging):
+        monkeypatch.delattr(module, "apply_updater", raising=False)
+    sums = np.append(10 * trained, [0, 0, 0, 10])
+    (merged,) = averaging.merge_rows(SPEC, 10, counts, state[None], sums[None])
+    assert_same_state(merged, (10 * trained + 6 * course[1] + 20 * course[3]) / 36)
