@@ -100,3 +100,20 @@ def batch_gradient(network: Network, features: pa.Array, labels: pa.Array) -> tu
         mean_loss += len(rows) / len(labels) * loss
         mean_gradient += len(rows) / len(labels) * gradient
     return mean_loss, mean_gradient
+
+
+def minibatch_gradients(
+    network: Network, features: pa.Array, labels: pa.Array, batch_size: int
+) -> Iterator[tuple[float, np.ndarray]]:
+    """The ``batch_gradient`` of each minibatch in turn, at the weights that the network has by then.
+
+    Short vectors are converted all at once, since converting a small minibatch costs as much as its gradient.
+    """
+    spec, starts = network.spec, range(0, len(labels), batch_size)
+    if spec.reads_sequences or spec.reads_images or batch_size > _IMAGES_AT_ONCE or features.null_count:
+        for start in starts:
+            yield batch_gradient(network, features.slice(start, batch_size), labels.slice(start, batch_size))
+    else:
+        inputs, targets = network_inputs(spec, features), network_targets(spec, labels)
+        for start in starts:
+            yield network.gradient(inputs[..., start : start + batch_size], targets[..., start : start + batch_size])

@@ -57,7 +57,7 @@ class Tensor:
     shape: tuple[int, ...]
     start: int
 
-    @property
+    @cached_property
     def span(self) -> slice:
         return slice(self.start, self.start + math.prod(self.shape))
 

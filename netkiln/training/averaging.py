@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netkiln.nn.arrow import batch_gradient, matrix_from_binary, network_inputs, renumber_tokens
+from netkiln.nn.arrow import matrix_from_binary, minibatch_gradients, network_inputs, renumber_tokens
 from netkiln.nn.model import Model, TaskModel, broadcast_network, map_with_network
 from netkiln.nn.network import Network, take_idle_steps
 from netkiln.nn.spec import NetworkSpec
@@ -75,15 +75,15 @@ class RoundResult:
 
 def _train_copy(network: Network, features: pa.Array, labels: pa.Array, batch_size: int, watched: bool) -> list[dict]:
     """Take one step per minibatch, in place, and report on each."""
-    reports = []
+    reports, gradients = [], minibatch_gradients(network, features, labels, batch_size)
     for step, start in enumerate(range(0, len(labels), batch_size)):
-        minibatch, before = features.slice(start, batch_size), network.with_settings(updater="sgd") if watched else None
+        size, before = min(batch_size, len(labels) - start), network.with_settings(updater="sgd") if watched else None
         began = time.perf_counter()
-        loss, gradient = batch_gradient(network, minibatch, labels.slice(start, batch_size))
+        loss, gradient = next(gradients)
         network.step(gradient)
-        report = {"step": step, "n_examples": len(minibatch), "loss": loss, "seconds": time.perf_counter() - began}
+        report = {"step": step, "n_examples": size, "loss": loss, "seconds": time.perf_counter() - began}
         if before:
-            activations = before.activations(network_inputs(network.spec, minibatch))
+            activations = before.activations(network_inputs(network.spec, features.slice(start, size)))
             report["stats"] = list(step_statistics(network, before.weights, activations))
         reports.append(report | {"logged_at": datetime.now(UTC).isoformat()})
     return reports
